@@ -38,5 +38,6 @@ def stage(log: DataFrame, table: SourceTable) -> DataFrame:
 
 def publish_staging_view(log: DataFrame, table: SourceTable) -> DataFrame:
     """Make the staging model available to SQL as the session view `stg_<table>`, and return it."""
-    stage(log, table).createOrReplaceTempView(staging_name(table))
-    return log.sparkSession.table(staging_name(table))
+    staged = stage(log, table)
+    staged.createOrReplaceTempView(staging_name(table))
+    return staged

@@ -22,7 +22,7 @@ from tallyhouse.plans.marts import (
     dimension_rows,
 )
 from tallyhouse.plans.raw import RawLayer
-from tallyhouse.plans.staging import staged_columns
+from tallyhouse.plans.staging import publish_staging_view, staged_columns
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import StoredTable
 
@@ -61,6 +61,9 @@ class Warehouse:
             for mart, columns in {**layouts, FACT: {**FACT_COLUMNS, **_RUN_COLUMNS}}.items()
         }
 
+    def stored_tables(self) -> list[StoredTable]:
+        return [*self.snapshots.values(), *self.mart_tables.values()]
+
     def dimension(self, table: SourceTable) -> DataFrame:
         return self.mart_tables[dimension_name(table)].read()
 
@@ -106,8 +109,10 @@ class Warehouse:
         self._register_mart(FACT)
 
     def register(self) -> None:
-        """Make everything that is stored readable from SQL; the snapshots become session views."""
+        """Make every layer readable from SQL; staging and the snapshots become session views."""
         self.raw.register()
+        for table, changes in self.raw.logs().by_table():
+            publish_staging_view(changes, table)
         for table, snapshot in self.snapshots.items():
             snapshot.read().createOrReplaceTempView(snapshot_name(table))
         for mart in self.mart_tables:

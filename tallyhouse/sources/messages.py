@@ -74,7 +74,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .drop("document", "envelope")
     )
-    return computed_once(decoded, "op", "ts_ms", "row_id", "reason")
+    return computed_once(decoded, "op", "ts_ms", "after", "row_id", "reason")
 
 
 def changes(decoded: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.definitions import standalone_sql
+
 TABLE_NAMES = ("raw_customers", "raw_account", "raw_transactions", "change_messages", "landed_files")
 
 
@@ -37,8 +39,13 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def defined_rows(name: str, data_dir: str, columns: str = "*", where: str = "true") -> list[tuple]:
+    """Some of what the SQL definition of that name gives."""
+    return rows_of(run_sql(f"SELECT {columns} FROM ({standalone_sql(name)}) WHERE {where}", data_dir))
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    expected = run_sql(sql, data_dir)
     assert _layout(actual) == _layout(expected)
     assert_same_rows(actual, expected)
 
