@@ -1,56 +1,62 @@
-"""Typed access to JSON through Spark's variant type, which keeps 7, 7.5 and "7" apart."""
+"""Strict reading of JSON into typed columns, in which 7, 7.5 and "7" are three different things."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text_values import iso_timestamp
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
-    inside an array that ends with its own checksum: finding that checksum in second place proves that
-    the parser consumed all of the text as one value.
-    """
-    checksum = F.xxhash64(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-
-    def unframe(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
-
-    # Binding the parsed array to a lambda variable keeps it from being parsed once per use.
-    return F.transform(F.array(framed), unframe)[0]
 
+def object_type(members: Mapping[str, str]) -> str:
+    """The struct type to parse an object into, given each member's column type or nested `object_type`.
 
-def member(document: Column, name: str) -> Column:
-    """A direct member as a variant; null if it is absent or the document isn't an object."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+    Spark's parser is strict about integers only: it takes anything for text, and text for money. Such
+    members are parsed as variants, which remember their JSON type, and `from_json_value` finishes them.
+    """
 
+    def parsed_as(sql_type: str) -> str:
+        if sql_type == "string" or sql_type.startswith("decimal"):
+            return "variant"
+        return "string" if sql_type == "timestamp" else sql_type
 
-def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    return f"struct<{', '.join(f'{name}: {parsed_as(sql_type)}' for name, sql_type in members.items())}>"
 
 
-def from_json_value(value: Column, sql_type: str) -> Column:
-    """Convert a JSON value to a column type; null if it is of another JSON type or doesn't fit.
+def from_json_value(member: Column, sql_type: str) -> Column:
+    """Give a parsed member its column type; null if it is of another JSON type or doesn't fit.
 
     Text and ISO-8601 timestamps come from strings, money (half-up) from any number, and integers from
     numbers written without fraction or exponent.
     """
-    kind = F.schema_of_variant(value)
-    if sql_type in ("string", "timestamp"):
-        text = F.when(kind == "STRING", value.try_cast("string"))
-        return iso_timestamp(text) if sql_type == "timestamp" else text
+    if sql_type == "string":
+        return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
     if sql_type.startswith("decimal"):
-        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.try_cast(sql_type))
-    return F.when(kind == "BIGINT", value.try_cast(sql_type))
+        return F.when(~F.schema_of_variant(member).isin("STRING", "BOOLEAN"), member.try_cast(sql_type))
+    return iso_timestamp(member) if sql_type == "timestamp" else member
 
 
-def member_nullness(document: Column) -> Column:
-    """An object's direct members as an array of (key, value) pairs: the name, and whether it is null."""
-    members = F.try_variant_get(document, "$", "map<string,variant>")
-    return F.map_entries(F.transform_values(members, lambda _, value: F.is_variant_null(value)))
+def with_parsed_object(rows: DataFrame, name: str, text: Column, members: Mapping[str, str]) -> DataFrame:
+    """Add the struct `name`, null unless the text is exactly one JSON object. Unfit members are null.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
+    inside an array that ends with its own checksum: finding that checksum in second place proves that
+    the parser consumed all of the text as one value.
+    """
+    checksum = F.xxhash64(text)
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]}"))
+    schema = f"pair array<{object_type({**members, '_checksum': 'bigint'})}>, misfit string"
+    # The parser reports a member of the wrong type just like broken syntax. Only for these few rows, a
+    # second parser that needs no schema tells which of the two it was.
+    found = F.when(F.col("_parsed.misfit").isNull(), F.get("_parsed.pair", 1)["_checksum"]).otherwise(
+        F.try_variant_get(F.try_parse_json(framed), "$.pair[1]._checksum", "bigint")
+    )
+    return (
+        rows.withColumn("_parsed", F.from_json(framed, schema, _STRICT))
+        .withColumn(name, F.when(found == checksum, F.get("_parsed.pair", 0)))
+        .drop("_parsed")
+    )

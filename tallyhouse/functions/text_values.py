@@ -32,7 +32,7 @@ def iso_timestamp(text: Column) -> Column:
 def from_text(text: Column, sql_type: str) -> Column:
     """Convert text to a string, timestamp, decimal (half-up) or integer type."""
     if sql_type == "string":
-        return text
+        return F.try_validate_utf8(text)
     if sql_type == "timestamp":
         return iso_timestamp(text)
     shape = _NUMBER if sql_type.startswith("decimal") else _INTEGER

@@ -18,6 +18,7 @@ def column_changes(changes: DataFrame, table: SourceTable) -> DataFrame:
     ]
     return (
         tracked_changes(changes, table.key, table.tracked)
+        .rows()
         .where("before IS NOT NULL")
         .select(
             F.lit(table.raw_name).alias("table_name"),

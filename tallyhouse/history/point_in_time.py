@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import EPOCH, event_time, instant, millis, utc_month
 from tallyhouse.functions.numbers import money_sum_or_zero
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import change_order, latest_by_key
 from tallyhouse.operators.temporal import as_of_join
 
@@ -31,21 +30,18 @@ def account_states(account_log: DataFrame, moment: datetime) -> DataFrame:
 
 def owners_at_the_time(transactions: DataFrame, account_log: DataFrame) -> DataFrame:
     """Give current transactions their account's owner and type at capture time, and its owner today."""
-    states = latest_by_key(account_log, ["account_id", "ts_ms"]).select(
-        "account_id", "ts_ms", "customer_id", "account_type"
-    )
+    order = change_order(account_log)
+    states = account_log.select("account_id", *order, "customer_id", "account_type")
     events = transactions.select("transaction_id", "account_id", "amount", "ts_ms")
-    attributed = as_of_join(events, states, "account_id", "ts_ms", "transaction_id")
-    today = latest_by_key(account_log, "account_id").selectExpr("account_id", "customer_id AS customer_id_now")
-    return lookup(attributed, today, "account_id").select(
+    return as_of_join(events, states, "account_id", order, "transaction_id").select(
         "transaction_id",
         "account_id",
         "amount",
         event_time().alias("event_time"),
-        F.col("state.customer_id").alias("customer_id_then"),
-        F.col("state.account_type").alias("account_type_then"),
-        "customer_id_now",
-        F.expr("coalesce(state.customer_id <> customer_id_now, false) AS owner_changed"),
+        F.col("state_then.customer_id").alias("customer_id_then"),
+        F.col("state_then.account_type").alias("account_type_then"),
+        F.col("state_now.customer_id").alias("customer_id_now"),
+        F.expr("coalesce(state_then.customer_id <> state_now.customer_id, false) AS owner_changed"),
     )
 
 

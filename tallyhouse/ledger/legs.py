@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.bank import OUTFLOW_TYPES
 from tallyhouse.functions.instants import event_time
 from tallyhouse.functions.numbers import TOTAL, money_sum_or_zero
-from tallyhouse.operators.ordered import running_count, running_sum, scan
+from tallyhouse.operators.ordered import Timelines, running_count, running_sum
+from tallyhouse.storage.scratch import materialize
 
 LEG_ORDER = ("ts_ms", "transaction_id", "side")
 """The order of an account's legs. 'source' sorts before 'target', so a transfer's paying leg is first."""
@@ -56,9 +57,10 @@ def movements(legs: DataFrame, *by: Column) -> DataFrame:
 
 def running_balances(legs: DataFrame) -> DataFrame:
     """Number each account's legs and give the balance after each, starting from zero."""
-    entries = legs.select("account_id", *LEG_ORDER, "signed_amount")
-    balanced = scan(entries, ["account_id"], LEG_ORDER, entry_no=running_count(), total=running_sum("signed_amount"))
-    return balanced.select(
+    entries = materialize(legs.select("account_id", *LEG_ORDER, "signed_amount"))
+    accounts = Timelines.of(entries, ["account_id"], LEG_ORDER)
+    balanced = accounts.scan(entry_no=running_count(), total=running_sum("signed_amount"))
+    return balanced.rows().select(
         "account_id",
         "entry_no",
         "transaction_id",

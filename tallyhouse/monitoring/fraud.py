@@ -23,7 +23,7 @@ def amount_outliers(
         "transaction_id", "account_id", "created_at", "amount"
     )
     history = {"history_count": F.lit(1), "history_volume": F.col("amount")}
-    compared = trailing_sums(booked, "account_id", "created_at", "transaction_id", lookback, **history)
+    compared = trailing_sums(booked, "account_id", "created_at", "transaction_id", lookback, history)
     # Multiplying out the mean keeps the comparison exact.
     is_outlier = F.col("amount") * F.col("history_count") > F.col("history_volume") * factor
     flagged = compared.where((F.col("history_count") >= min_history) & is_outlier)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.bank import Columns
 
@@ -53,6 +55,13 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
+def map_in_arrow(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: pa.Schema
+) -> DataFrame:
+    """`mapInArrow` for a function that declares its result as an Arrow schema."""
+    return rows.mapInArrow(function, from_arrow_schema(schema))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan over the cluster before costly per-row work, if it has too few splits to fill it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

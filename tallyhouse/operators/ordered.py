@@ -1,31 +1,73 @@
-"""Running totals and neighbouring rows along each key's order, with no key confined to one task.
+"""Running totals and neighbouring rows along each key's order, with no hot key confined to one task.
 
-A plain window sorts all rows of a key in one task, and a clearing account can hold a third of a log.
-`scan` range-partitions the rows by key and order instead, which cuts them into even slices wherever
-the keys fall. Windows run inside the slices. Only a key that a cut passes through needs anything from
-its other slices, and gets it from a table of per-slice summaries.
+A plain window sorts all rows of a key in one task. That is the fastest way for ordinary keys, but a
+clearing account can hold a third of a log. The rows of such keys are range-partitioned by key and order
+instead, which cuts them into even slices. Windows run inside the slices, and each slice gets what it
+needs from the others out of a small table of per-slice summaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.skew import shuffle_partitions, split_hot_keys
 from tallyhouse.storage.scratch import materialize
 
 SLICE = "_slice"
 
 
+@dataclass(frozen=True)
+class Timelines:
+    """Rows to be worked through in `order` within each `key`; null is a key like any other.
+
+    Steps can be chained, and the ordinary keys are shuffled only once for all of them:
+
+        Timelines.of(legs, ["account_id"], ["ts_ms"]).scan(balance=running_sum("amount")).rows()
+    """
+
+    key: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
+        """`rows` is read up to three times, so materialize it first if it is costly to compute."""
+        return cls(key, order, *split_hot_keys(rows, key))
+
+    def without_copies(self) -> Timelines:
+        """Keep one of each set of equal rows. Copies in a hot key collapse before they are shuffled."""
+        return self._map(lambda rows: rows.repartition(*self.key).distinct(), lambda rows: rows.distinct())
+
+    def where(self, condition: Column) -> Timelines:
+        return self._map(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+
+    def scan(self, **scans: Scan) -> Timelines:
+        """Add one column per scan. Rows that tie in key and order are taken in any sequence."""
+        window = Window.partitionBy(*self.key).orderBy(*self.order)
+        return self._map(
+            lambda rows: rows.withColumns({name: scan.within(window) for name, scan in scans.items()}),
+            lambda rows: scan_in_slices(rows, self.key, self.order, scans),
+        )
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def _map(self, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]) -> Timelines:
+        return replace(self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot))
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window computation that can be carried from slice to slice."""
 
     within: Callable[[WindowSpec], Column]
-    """The result over the rows of one slice alone."""
+    """The result over the rows of one window partition: a whole key, or one slice of a hot key."""
     summary: Callable[[Column], Column]
     """The aggregate that stands for a slice, given each row's position in the order."""
     carry: Callable[[Column, WindowSpec], Column]
@@ -34,14 +76,6 @@ class Scan:
     """The final result, from the one within the slice and the inherited one, which may be null."""
 
 
-def _through_this(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before_this(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def running_sum(value: Column | str) -> Scan:
     """The sum of a non-null value over this and all earlier rows."""
     return Scan(
@@ -67,6 +101,16 @@ def running_max(value: Column | str) -> Scan:
     )
 
 
+def overall_sum(value: Column | str) -> Scan:
+    """The sum over all rows of the key."""
+    return Scan(
+        within=lambda rows: F.sum(value).over(_all(rows)),
+        summary=lambda _: F.sum(value),
+        carry=lambda total, slices: F.sum(total).over(_all(slices)),
+        combine=lambda _, inherited: inherited,
+    )
+
+
 def last_known(value: Column | str) -> Scan:
     """The last non-null value in this and all earlier rows."""
     return Scan(
@@ -76,6 +120,16 @@ def last_known(value: Column | str) -> Scan:
     )
 
 
+def finally_known(value: Column | str) -> Scan:
+    """The last non-null value in all rows of the key."""
+    return replace(
+        last_known(value),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_all(rows)),
+        carry=lambda last, slices: F.last(last, ignorenulls=True).over(_all(slices)),
+        combine=lambda _, inherited: inherited,
+    )
+
+
 def previous(value: Column | str) -> Scan:
     """The value in the row before, null for a key's first row. Wrap nullable values in a struct."""
     return Scan(
@@ -102,34 +156,35 @@ def sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return materialize(rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add one column per scan, computed along `order` within each key; null is a key like any other.
+def one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Bring each slice together again. Hashing so few values would pile several on one task."""
+    return slices.repartitionById(shuffle_partitions(slices.sparkSession), SLICE)
 
-    Rows that tie in key and order are taken in any sequence and can't be split, so drop copies first.
-    """
-    slices = sliced(rows, key, order)
-    window = Window.partitionBy(*key, SLICE).orderBy(*order)
-    own = slices.withColumns({f"_own_{name}": step.within(window) for name, step in scans.items()})
-    # At most two rows per slice, so the size is bounded by spark.sql.shuffle.partitions, not by the data.
-    inherited = F.broadcast(_inherited(slices, key, order, scans))
-    results = [
-        step.combine(F.col(f"_own_{name}"), F.col(f"_inherited_{name}")).alias(name)
-        for name, step in scans.items()
-    ]
-    return join_null_safe(own, inherited, [*key, SLICE], "left").select(*rows.columns, *results)
-
-
-def _inherited(slices: DataFrame, key: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    """What each slice of a split key inherits. A key that is split is the first key of some slice."""
-    first_keys = slices.groupBy(SLICE).agg(F.min(F.struct(*key)).alias("first")).select("first.*")
-    summaries = (
-        join_null_safe(slices, F.broadcast(first_keys), key, "semi")
-        .groupBy(*key, SLICE)
-        .agg(*(step.summary(F.struct(*order)).alias(f"_summary_{name}") for name, step in scans.items()))
+
+def scan_in_slices(hot: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """Add one column per scan to the hot part of `split_hot_keys`."""
+    slices = sliced(hot, key, order)
+    summaries = slices.groupBy(*key, SLICE).agg(
+        *(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items())
+    )
+    across = Window.partitionBy(*key).orderBy(SLICE)
+    inherited = summaries.select(
+        *key, SLICE, *(scan.carry(F.col(name), across).alias(f"_inherited_{name}") for name, scan in scans.items())
     )
-    window = Window.partitionBy(*key).orderBy(SLICE)
-    carries = [
-        step.carry(F.col(f"_summary_{name}"), window).alias(f"_inherited_{name}")
-        for name, step in scans.items()
-    ]
-    return summaries.select(*key, SLICE, *carries)
+    inside = Window.partitionBy(*key, SLICE).orderBy(*order)
+    own = one_task_per_slice(slices).withColumns({name: scan.within(inside) for name, scan in scans.items()})
+    results = [scan.combine(F.col(name), F.col(f"_inherited_{name}")).alias(name) for name, scan in scans.items()]
+    # Neither hot keys nor slices outnumber the shuffle partitions, so there are at most twice as many summaries.
+    return join_null_safe(own, F.broadcast(inherited), [*key, SLICE], "left").select(*hot.columns, *results)
+
+
+def _through_this(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before_this(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _all(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,11 +1,13 @@
 """Replaying a ledger under the rule that no debit may leave an account below zero.
 
-Whether a leg is refused depends on every earlier refusal, so no window can express it. To keep a busy
-account from running in one task, its legs are cut into segments that are replayed in parallel from a
-guessed entry balance. Each replay also reports the range of entry balances for which its decisions
-hold. The entries are then recomputed from the earlier segments' results, and only segments whose entry
-left that range are replayed again. Each iteration settles at least the first open segment of every
-account, so the result is exactly that of a sequential replay.
+Whether a leg is refused depends on every earlier refusal, so no window can express it. Spark sorts the
+legs, and a small loop consumes them as they stream by.
+
+To keep a hot account from running in one task, its legs are cut into segments that are replayed in
+parallel from a guessed entry balance. Each replay also reports the range of entry balances for which
+its decisions hold. The entries are then recomputed from the earlier segments' results, and only segments
+whose entry left that range are replayed again. Each iteration settles at least the first open segment
+of every account, so the result is exactly that of a sequential replay.
 """
 
 from __future__ import annotations
@@ -15,34 +17,37 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.numbers import TOTAL, money_or_zero
 from tallyhouse.operators import overdraft_steps
-from tallyhouse.operators.ordered import SLICE, sliced
+from tallyhouse.operators.frames import map_in_arrow
+from tallyhouse.operators.ordered import SLICE, one_task_per_slice, sliced
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.storage.scratch import materialize, materialize_measuring
 
 cloudpickle.register_pickle_by_value(overdraft_steps)
 
 _SEGMENT = ["account_id", "segment"]
+_FIGURES = ("legs_applied", "legs_refused", "refused", "net")
 _CENTS = "decimal(38,0)"
 
 
 def replay_without_overdraft(openings: DataFrame, legs: DataFrame, order: Sequence[str]) -> DataFrame:
     """Apply each account's legs in `order`, refusing those that would lower its balance to below zero.
 
-    `openings` has one `opening_balance` per `account_id`; `legs` has `account_id` and `signed_amount`.
+    `openings` has one `opening_balance` per `account_id`; `legs` has both columns and `signed_amount`.
     Returns the openings with legs_applied, legs_refused, amount_refused and closing_balance.
     """
-    in_cents = legs.select("account_id", *order, (F.col("signed_amount") * 100).cast("bigint").alias("cents"))
-    segmented = sliced(in_cents, ["account_id"], order).withColumnRenamed(SLICE, "segment")
-    opening = openings.select("account_id", (F.col("opening_balance") * 100).cast(_CENTS).alias("opening"))
-
-    totals = (
-        _settle(segmented, opening, order)
-        .groupBy("account_id")
-        .agg(*(F.sum(name).alias(name) for name in ("legs_applied", "legs_refused", "refused", "net")))
+    in_cents = legs.selectExpr(
+        "account_id", *order, "bigint(opening_balance * 100) AS opening", "bigint(signed_amount * 100) AS cents"
     )
+    ordinary, hot = split_hot_keys(materialize(in_cents), ["account_id"])
+    in_one_piece = ordinary.repartition("account_id").withColumns({"segment": F.lit(0), "entry": F.col("opening")})
+    totals = _replay(in_one_piece, order).select("account_id", *_FIGURES)
+    if hot is not None:
+        segments = _settle(sliced(hot, ["account_id"], order).withColumn("segment", F.col(SLICE)), order)
+        totals = totals.unionByName(segments.groupBy("account_id").agg(*(F.sum(f).alias(f) for f in _FIGURES)))
+
     return openings.join(totals, "account_id", "left").select(
         *openings.columns,
         F.zeroifnull("legs_applied").alias("legs_applied"),
@@ -52,31 +57,23 @@ def replay_without_overdraft(openings: DataFrame, legs: DataFrame, order: Sequen
     )
 
 
-def _settle(legs: DataFrame, opening: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The outcome of every segment, replayed from its true entry balance."""
-    # The first guess is that nothing was refused before the segment.
-    unrefused = legs.groupBy(*_SEGMENT).agg(F.sum(F.col("cents").cast(_CENTS)).alias("net"))
-    guesses = materialize(
-        unrefused.join(opening, "account_id").select(
-            *_SEGMENT,
-            "opening",
-            _entry().alias("entry"),
-            (F.count("*").over(Window.partitionBy("account_id")) > 1).alias("is_split"),
-        )
-    )
-    outcomes = materialize(_replay(legs, guesses, order))
+def _settle(legs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The outcome of every segment of the hot accounts, replayed from its true entry balance."""
 
-    # Accounts with one segment are settled now. The others have at most two segments per slice in all.
-    split = F.broadcast(guesses.where("is_split").select(*_SEGMENT, "opening"))
-    unsettled = outcomes.join(split, _SEGMENT, "semi")
+    def replay_from(entries: DataFrame) -> DataFrame:
+        # There are at most two segments per shuffle partition.
+        entered = legs.join(F.broadcast(entries.select(*_SEGMENT, "entry")), _SEGMENT)
+        return _replay(one_task_per_slice(entered), order)
+
+    # The first guess is that nothing was refused before the segment.
+    unrefused = legs.groupBy(*_SEGMENT, "opening").agg(F.sum(F.col("cents").cast(_CENTS)).alias("net"))
+    outcomes = replay_from(unrefused.withColumn("entry", _entry()))
+    is_stale = F.expr("coalesce(entry < holds_from OR entry >= holds_below, false)")
     while True:
-        entered = unsettled.join(split, _SEGMENT).withColumn("entry", _entry())
-        is_stale = F.expr("coalesce(entry < holds_from OR entry >= holds_below, false)")
-        checked, stale = materialize_measuring(entered.withColumn("is_stale", is_stale), F.count_if("is_stale"))
-        unsettled = checked.where("NOT is_stale").select(*outcomes.columns)
+        checked, stale = materialize_measuring(outcomes.withColumn("entry", _entry()), F.count_if(is_stale))
         if not stale:
-            return outcomes.join(split, _SEGMENT, "anti").unionByName(unsettled)
-        unsettled = unsettled.unionByName(_replay(legs, F.broadcast(checked.where("is_stale")), order))
+            return checked
+        outcomes = checked.where(~is_stale).drop("entry").unionByName(replay_from(checked.where(is_stale)))
 
 
 def _entry() -> Column:
@@ -84,11 +81,7 @@ def _entry() -> Column:
     return F.col("opening") + F.coalesce(F.sum("net").over(earlier), F.lit(0))
 
 
-def _replay(legs: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-    return (
-        legs.join(entries.select(*_SEGMENT, F.col("entry").cast("string")), _SEGMENT)
-        .repartition(*_SEGMENT)
-        .sortWithinPartitions(*_SEGMENT, *order)
-        .select(*_SEGMENT, "entry", "cents")
-        .mapInArrow(overdraft_steps.replay_segments, from_arrow_schema(overdraft_steps.SEGMENT_SCHEMA))
-    )
+def _replay(legs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One outcome per segment, from legs that are partitioned so that no segment is divided."""
+    in_order = legs.sortWithinPartitions(*_SEGMENT, *order).select(*_SEGMENT, "opening", "entry", "cents")
+    return map_in_arrow(in_order, overdraft_steps.replay_segments, overdraft_steps.OUTCOME_SCHEMA)

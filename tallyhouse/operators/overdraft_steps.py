@@ -1,4 +1,4 @@
-"""The leg-by-leg part of the no-overdraft replay, which runs inside Spark tasks.
+"""The leg-by-leg part of the no-overdraft replay, which runs inside Spark tasks. Money is in cents.
 
 This module is shipped to the executors by value, so it imports nothing from the package.
 """
@@ -6,53 +6,74 @@ This module is shipped to the executors by value, so it imports nothing from the
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from decimal import Decimal
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
-CENTS = pa.decimal128(38, 0)
-SEGMENT_SCHEMA = pa.schema(
+_SUM = pa.decimal128(38, 0)
+OUTCOME_SCHEMA = pa.schema(
     {
         "account_id": pa.int64(),
         "segment": pa.int32(),
+        "opening": pa.int64(),
         "legs_applied": pa.int64(),
         "legs_refused": pa.int64(),
-        "refused": CENTS,
-        "net": CENTS,
-        "holds_from": CENTS,
-        "holds_below": CENTS,
+        "refused": _SUM,
+        "net": _SUM,
+        "holds_from": _SUM,
+        "holds_below": _SUM,
     }
 )
-_SEGMENTS_PER_BATCH = 10_000
+
+
+class SegmentReplay:
+    """A replay from the balance `entry`. Every entry in [holds_from, holds_below) would decide alike."""
+
+    def __init__(self, account_id: int, segment: int, opening: int, entry: int):
+        self.account_id, self.segment, self.opening, self.entry = account_id, segment, opening, entry
+        self.legs_applied = self.legs_refused = self.refused = self.net = 0
+        self.holds_from = self.holds_below = None
+
+    def apply(self, amounts: Iterable[int]) -> None:
+        for cents in amounts:
+            if cents < 0:
+                needed = -(self.net + cents)
+                if self.entry < needed:
+                    self.legs_refused += 1
+                    self.refused -= cents
+                    if self.holds_below is None or needed < self.holds_below:
+                        self.holds_below = needed
+                    continue
+                if self.holds_from is None or needed > self.holds_from:
+                    self.holds_from = needed
+            self.legs_applied += 1
+            self.net += cents
 
 
 def replay_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn sorted (account_id, segment, entry, cents) rows into one outcome per segment, as they stream by."""
-    legs = (leg for batch in batches for leg in zip(*(column.to_pylist() for column in batch.columns)))
-    outcomes = (
-        (account_id, segment, *_replay(int(entry), map(itemgetter(3), group)))
-        for (account_id, segment, entry), group in groupby(legs, key=itemgetter(0, 1, 2))
-    )
-    while chunk := list(islice(outcomes, _SEGMENTS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=SEGMENT_SCHEMA)
-
-
-def _replay(entry: int, amounts: Iterable[int]) -> tuple:
-    """Replay from the balance `entry`, and find the range of entries that lead to the same decisions."""
-    applied = refusals = refused = net = 0
-    holds_from = holds_below = None
-    for cents in amounts:
-        if cents < 0:
-            needed = -(net + cents)
-            if entry < needed:
-                refusals += 1
-                refused -= cents
-                holds_below = needed if holds_below is None else min(holds_below, needed)
-                continue
-            holds_from = needed if holds_from is None else max(holds_from, needed)
-        applied += 1
-        net += cents
-    money = (None if value is None else Decimal(value) for value in (refused, net, holds_from, holds_below))
-    return applied, refusals, *money
+    """Turn sorted (account_id, segment, opening, entry, cents) rows into one outcome per segment."""
+    replays: list[SegmentReplay] = []
+    for batch in batches:
+        for (account_id, segment, opening, entry), amounts in _runs(batch):
+            if not replays or (replays[-1].account_id, replays[-1].segment) != (account_id, segment):
+                replays.append(SegmentReplay(account_id, segment, opening, int(entry)))
+            replays[-1].apply(amounts)
+        # The last segment may go on in the next batch.
+        yield _outcomes(replays[:-1])
+        replays = replays[-1:]
+    yield _outcomes(replays)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, list[int]]]:
+    """The leading columns and the amounts of each stretch of rows that belong to one segment."""
+    accounts, segments, cents = (batch[name].to_numpy() for name in ("account_id", "segment", "cents"))
+    is_first = np.ones(len(batch), dtype=bool)
+    is_first[1:] = (accounts[1:] != accounts[:-1]) | (segments[1:] != segments[:-1])
+    heads = zip(*batch.drop_columns("cents").filter(is_first).to_pydict().values())
+    borders = pairwise([*np.flatnonzero(is_first), len(batch)])
+    return zip(heads, (cents[start:end].tolist() for start, end in borders))
+
+
+def _outcomes(replays: list[SegmentReplay]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([vars(replay) for replay in replays], OUTCOME_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,42 +10,64 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import micros, period_no
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.ordered import last_known, running_sum, scan
+from tallyhouse.operators.ordered import Timelines, finally_known, last_known, running_sum, scan_in_slices
+from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.storage.scratch import materialize
 
 
-def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, event_id: str) -> DataFrame:
-    """Give each event the struct `state`: its key's last row of `states` at or before its time, else null.
+def as_of_join(events: DataFrame, states: DataFrame, key: str, order: Sequence[str], event_id: str) -> DataFrame:
+    """Give each event two structs: its key's last state at or before its time, and its key's last overall.
 
-    `states` must be unique on key and time. Both sides are merged into one timeline per key, along
-    which the last state is carried forward.
+    They are called `state_then` and `state_now`, and are null if there is no such state. The first column
+    of `order` is the time, which both sides have; the others decide between states of the same time.
+    Both sides are merged into one timeline per key, along which the last state is carried forward.
     """
-    values = F.struct(*(name for name in states.columns if name not in (key, time)))
-    settings = states.where(F.col(key).isNotNull()).select(key, time, values.alias("_state"))
+    time, *tie_breaks = order
+    values = F.struct(*(name for name in states.columns if name != key and name not in order))
+    settings = states.where(F.col(key).isNotNull()).select(key, *order, values.alias("_state"))
     # A state has no event id, and null sorts first, so it precedes the events of its own instant.
-    timeline = scan(union_all([events, settings]), [key], [time, event_id], state=last_known("_state"))
-    return timeline.where("_state IS NULL").drop("_state")
+    timelines = Timelines.of(union_all([materialize(events), settings]), [key], [time, event_id, *tie_breaks])
+    carried = timelines.without_copies().scan(state_then=last_known("_state"), state_now=finally_known("_state"))
+    return carried.rows().where("_state IS NULL").select(*events.columns, "state_then", "state_now")
 
 
 def trailing_sums(
-    rows: DataFrame, key: str, time: str, row_id: str, span: timedelta, **values: Column
+    rows: DataFrame, key: str, time: str, row_id: str, span: timedelta, values: Mapping[str, Column]
 ) -> DataFrame:
     """Add sums of non-null values over the key's rows that are strictly earlier, by at most `span`.
 
-    Each row enters a running sum at its time and leaves it `span` later, so the work is linear. Spark's
-    sliding range frame would add up the whole frame again for every row.
+    The work is linear in the rows. Spark's sliding range frame would add up the whole frame again for
+    every row, so each sum is taken as the difference between two frames that only grow.
     """
+    ordinary, hot = split_hot_keys(materialize(rows), [key])
+    in_time = Window.partitionBy(key).orderBy("_at")
+
+    def older_than(value: Column, age: int) -> Column:
+        return F.coalesce(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, -age - 1)), F.lit(0))
+
+    sums = {name: older_than(value, 0) - older_than(value, micros(span)) for name, value in values.items()}
+    summed = ordinary.withColumn("_at", F.unix_micros(time)).withColumns(sums).drop("_at")
+    if hot is None:
+        return summed
+    return summed.unionByName(_trailing_sums_in_slices(hot, key, time, row_id, span, values))
+
+
+def _trailing_sums_in_slices(
+    hot: DataFrame, key: str, time: str, row_id: str, span: timedelta, values: Mapping[str, Column]
+) -> DataFrame:
+    """A frame can't reach into other slices, so each row enters a running sum and leaves it `span` later."""
     at = F.unix_micros(time)
 
     def step(moment: Column, phase: int, sign: int) -> Column:
         deltas = ((value * sign).alias(f"_delta_{name}") for name, value in values.items())
-        row = F.when(F.lit(sign == 0), F.struct(*rows.columns)).alias("_row")
+        row = F.when(F.lit(sign == 0), F.struct(*hot.columns)).alias("_row")
         return F.struct(moment.alias("_at"), F.lit(phase).alias("_phase"), row, *deltas)
 
     # Within one instant, every row reads the sum before any row enters or leaves it.
     read, enter, leave = step(at, 0, 0), step(at, 1, 1), step(at + micros(span), 2, -1)
-    steps = rows.select(key, row_id, F.inline(F.array(read, enter, leave)))
+    steps = hot.select(key, row_id, F.inline(F.array(read, enter, leave)))
     sums = {name: running_sum(f"_delta_{name}") for name in values}
-    return scan(steps, [key], ["_at", "_phase", row_id], **sums).where("_phase = 0").select("_row.*", *values)
+    return scan_in_slices(steps, [key], ["_at", "_phase", row_id], sums).where("_phase = 0").select("_row.*", *values)
 
 
 def sessions(rows: DataFrame, key: str, time: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import event_time, instant, next_midnight
 from tallyhouse.operators.latest import change_order, latest_by_key
-from tallyhouse.operators.ordered import following, previous, running_count, scan
+from tallyhouse.operators.ordered import Timelines, following, previous, running_count
 
 VALIDITY_COLUMNS = {"valid_from": "timestamp", "valid_to": "timestamp"}
 
@@ -38,22 +38,21 @@ def snapshot_changes(
     )
 
 
-def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str]) -> Timelines:
     """Each key's first row and every row whose tracked columns differ from the row before.
 
     The struct `before` holds the tracked columns of that earlier row, and is null for a first row.
     """
     order = change_order(log)
     values = F.struct(*tracked)
-    rows = scan(log.select(key, *order, *tracked).distinct(), [key], order, before=previous(values))
-    return rows.where(~values.eqNullSafe(F.col("before")))
+    timelines = Timelines.of(log.select(key, *order, *tracked), [key], order).without_copies()
+    return timelines.scan(before=previous(values)).where(~values.eqNullSafe(F.col("before")))
 
 
 def versions_from_log(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Every version that the log shows, numbered per key and valid from its capture time."""
-    openings = tracked_changes(log, key, tracked).drop("before")
-    numbered = scan(openings, [key], change_order(log), version_no=running_count(), next_ms=following("ts_ms"))
-    return numbered.select(
+    numbered = tracked_changes(log, key, tracked).scan(version_no=running_count(), next_ms=following("ts_ms"))
+    return numbered.rows().select(
         key, "version_no", *tracked, event_time().alias("valid_from"), event_time("next_ms").alias("valid_to")
     )
 

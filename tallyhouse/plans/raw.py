@@ -15,7 +15,7 @@ from tallyhouse.plans.catalog import Namespace
 from tallyhouse.sources.file_audits import file_counters
 from tallyhouse.sources.landed_files import LEDGER_COLUMNS, LOADED, loaded_columns, open_files
 from tallyhouse.sources.landing_folder import LandingFolder
-from tallyhouse.storage.scratch import materialize_measuring, scratch_scope
+from tallyhouse.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -73,14 +73,16 @@ class RawLayer:
         A loaded path is never read again. A rejected one is, once its size or landing time changes.
         """
         with scratch_scope():
-            pending, count = materialize_measuring(self._pending(landing.listing()), F.count("*"))
-            if not count:
+            objects = landing.fetch(self._pending)
+            if objects is None:
                 log.info("load: no new files in %s", landing.folder)
                 return None
-            files = open_files(landing.fetch(pending)).materialized()
+            files = open_files(objects).materialized()
             load_no = self.append(RawLogs(*(files.rows_of(table) for table in TABLES)), files.ledger())
-        for counters in file_counters(self.ledger(load_no)).collect():
-            log.info("load %d: %s", load_no, counters.asDict())
+        if log.isEnabledFor(logging.INFO):
+            # One row per table, and their total.
+            for counters in file_counters(self.ledger(load_no)).collect():
+                log.info("load %d: %s", load_no, counters.asDict())
         return load_no
 
     def _pending(self, listing: DataFrame) -> DataFrame:

@@ -3,42 +3,41 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ARRIVAL_COLUMNS, TABLES, RawLogs, SourceTable
+from tallyhouse.bank import ARRIVAL_COLUMNS, RawLogs, SourceTable
 from tallyhouse.functions.instants import DAY, event_time, millis, period_no, utc_day
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import running_max, running_sum, scan
+from tallyhouse.operators.ordered import Timelines, overall_sum, running_max, running_sum
+from tallyhouse.parallel import concurrently
 from tallyhouse.storage.scratch import materialize
 
 
 def profile(logs: RawLogs) -> DataFrame:
     """Rows, distinct ids and time span per table and op, plus a total per table, whose op is null."""
-    per_id = (
-        _stacked(logs)
-        .groupBy("table_name", "op", "row_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("ts_ms").alias("first_ms"),
-            F.max("ts_ms").alias("last_ms"),
-            F.max("landed_at").alias("landed_at"),
-        )
-        .withColumn("op", F.explode(F.array("op", F.lit(None))))
-    )
-    every_table = literal_rows(per_id.sparkSession, {"table_name": "string"}, [[t.raw_name] for t in TABLES])
+    return union_all(_profile(changes, table) for table, changes in logs.by_table())
+
+
+def _profile(changes: DataFrame, table: SourceTable) -> DataFrame:
+    # A rollup of nothing has no total row, so a blank row that counts nowhere is added.
+    blank = literal_rows(changes.sparkSession, {"op": "string"}, [[None]])
     return (
-        union_all([per_id, every_table])
-        .groupBy("table_name", "op")
+        union_all([changes, blank])
+        .rollup("op")
         .agg(
-            F.zeroifnull(F.sum("rows")).alias("row_count"),
-            F.count_distinct("row_id").alias("distinct_ids"),
-            event_time(F.min("first_ms")).alias("first_event"),
-            event_time(F.max("last_ms")).alias("last_event"),
+            F.count("ts_ms").alias("row_count"),
+            F.count_distinct(table.key).alias("distinct_ids"),
+            event_time(F.min("ts_ms")).alias("first_event"),
+            event_time(F.max("ts_ms")).alias("last_event"),
             F.max("landed_at").alias("last_landed"),
+            (F.grouping("op") == 1).alias("is_total"),
         )
+        .where("is_total OR row_count > 0")
+        .select(F.lit(table.raw_name).alias("table_name"), "*")
+        .drop("is_total")
     )
 
 
@@ -61,20 +60,13 @@ def landing_delays(logs: RawLogs, late_after: timedelta = DAY) -> DataFrame:
     The percentiles are read off a running count over the distinct delays, so no day is gathered in one
     task as Spark's exact percentile aggregate would.
     """
-    arrivals = _stacked(logs).drop("op").distinct()
-    # Rows that land together are taken oldest first, so only an earlier landing can hold a newer change.
-    marked = scan(arrivals, ["table_name", "row_id"], ["landed_at", "ts_ms", "file_row"], newest=running_max("ts_ms"))
-    day = ["table_name", "landed_day"]
-    delay = period_no("landed_at", timedelta(milliseconds=1)) - F.col("ts_ms")
-    histogram = materialize(
-        marked.groupBy("table_name", utc_day("landed_at").alias("landed_day"), delay.alias("delay")).agg(
-            F.count("*").alias("rows"), F.count_if(F.col("newest") > F.col("ts_ms")).alias("stale")
-        )
-    )
-    totals = histogram.groupBy(*day).agg(F.sum("rows").alias("total"))
+    spark = logs.account.sparkSession
+    histograms = concurrently(spark, [partial(_delay_histogram, changes, table) for table, changes in logs.by_table()])
+    days = Timelines.of(materialize(union_all(histograms)), ["landed_day", "table_name"], ["delay"])
     return (
-        lookup(scan(histogram, day, ["delay"], within=running_sum("rows")), totals, day)
-        .groupBy(*day)
+        days.scan(within=running_sum("rows"), total=overall_sum("rows"))
+        .rows()
+        .groupBy("table_name", "landed_day")
         .agg(
             F.sum("rows").alias("row_count"),
             F.expr("min(delay) FILTER (WHERE 100 * within >= 50 * total) AS median_delay_ms"),
@@ -86,10 +78,16 @@ def landing_delays(logs: RawLogs, late_after: timedelta = DAY) -> DataFrame:
     )
 
 
-def _stacked(logs: RawLogs) -> DataFrame:
-    return union_all(
-        changes.selectExpr(
-            f"'{table.raw_name}' AS table_name", f"string({table.key}) AS row_id", "op", "ts_ms", *ARRIVAL_COLUMNS
-        )
-        for table, changes in logs.by_table()
+def _delay_histogram(changes: DataFrame, table: SourceTable) -> DataFrame:
+    """Per landing day and delay in milliseconds, the number of `rows` and how many of them were `stale`."""
+    # Rows that land together are taken oldest first, so only an earlier landing can hold a newer change.
+    order = ["landed_at", "ts_ms", "file_row"]
+    arrivals = Timelines.of(changes.select(table.key, *order), [table.key], order).without_copies()
+    delay = period_no("landed_at", timedelta(milliseconds=1)) - F.col("ts_ms")
+    return (
+        arrivals.scan(newest=running_max("ts_ms"))
+        .rows()
+        .groupBy(utc_day("landed_at").alias("landed_day"), delay.alias("delay"))
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("newest") > F.col("ts_ms")).alias("stale"))
+        .withColumn("table_name", F.lit(table.raw_name))
     )

@@ -7,33 +7,57 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import ACCOUNT, CUSTOMERS, OFFSET_COLUMNS, TRANSACTIONS
 from tallyhouse.functions.instants import file_stamp
-from tallyhouse.functions.json_values import member_nullness
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.ordered import previous, running_count, scan
-from tallyhouse.sources.messages import DELETE_OP, POSITION, changes, flatten, per_table
+from tallyhouse.operators.ordered import Timelines, running_count
+from tallyhouse.sources.messages import DELETE_OP, POSITION, changes, flatten, image_fields, per_table
 from tallyhouse.storage.scratch import materialize
 
+_OFFSETS_PER_BLOCK = 2**14
+
 
 def offset_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition, how many deliveries were repeats and which runs of offsets never came."""
+    """Per topic partition, how many deliveries were repeats and which runs of offsets never came.
+
+    Offsets are audited in blocks first, and the blocks then against each other, so that a partition's
+    offsets never meet in one task.
+    """
     partition = ["topic", "partition_no"]
-    offsets = messages.groupBy(*POSITION).agg(F.count("*").alias("copies"))
-    skipped = F.zeroifnull(F.col("log_offset") - F.col("offset_before") - 1)
+    offset = F.col("log_offset")
+    offsets = (
+        messages.groupBy(*POSITION)
+        .agg(F.count("*").alias("deliveries"))
+        .withColumns({"first_offset": offset, "last_offset": offset, "block": floor_div(offset, _OFFSETS_PER_BLOCK)})
+        .withColumns({"messages": F.lit(1), "gaps": F.lit(0), "longest_gap": F.lit(0)})
+    )
+    return _join_stretches(_join_stretches(offsets, [*partition, "block"]), partition).selectExpr(
+        *partition,
+        "deliveries",
+        "messages",
+        "deliveries - messages AS repeats",
+        "first_offset",
+        "last_offset",
+        "last_offset - first_offset + 1 - messages AS missing_offsets",
+        "gaps",
+        "longest_gap",
+    )
+
+
+def _join_stretches(stretches: DataFrame, group: list[str]) -> DataFrame:
+    """Combine the audits of a group's disjoint stretches of offsets, adding the gaps between them."""
+    offset_before = F.lag("last_offset").over(Window.partitionBy(*group).orderBy("first_offset"))
     return (
-        scan(offsets, partition, ["log_offset"], offset_before=previous("log_offset"))
-        .groupBy(*partition)
+        stretches.withColumn("skipped", F.col("first_offset") - offset_before - 1)
+        .groupBy(*group)
         .agg(
-            F.sum("copies").alias("deliveries"),
-            F.count("*").alias("messages"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-            F.sum(skipped).alias("missing_offsets"),
-            F.count_if(skipped > 0).alias("gaps"),
-            F.max(skipped).alias("longest_gap"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("messages").alias("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            (F.sum("gaps") + F.count_if(F.col("skipped") > 0)).alias("gaps"),
+            F.max(F.greatest("longest_gap", "skipped")).alias("longest_gap"),
         )
     )
 
@@ -41,7 +65,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 def field_drift(decoded: DataFrame) -> DataFrame:
     """Per table and field of `after`, how often and since when it is present, null or absent."""
     shapes = changes(decoded).select(
-        "table_name", *OFFSET_COLUMNS, "broker_time", member_nullness(F.col("after")).alias("members")
+        "table_name", *OFFSET_COLUMNS, "broker_time", image_fields(F.col("message_value")).alias("members")
     )
     fields = (
         shapes.distinct()
@@ -71,9 +95,11 @@ def field_drift(decoded: DataFrame) -> DataFrame:
 def batch_manifest(decoded: DataFrame, batch_rows: int) -> DataFrame:
     """Cut each table's changes, in broker order, into files of `batch_rows` named after their flush time."""
     order = ["broker_time", *OFFSET_COLUMNS]
-    arrivals = changes(decoded).select("table_name", *order).distinct()
+    arrivals = Timelines.of(materialize(changes(decoded).select("table_name", *order)), ["table_name"], order)
     batches = (
-        scan(arrivals, ["table_name"], order, row_no=running_count())
+        arrivals.without_copies()
+        .scan(row_no=running_count())
+        .rows()
         .groupBy("table_name", (floor_div(F.col("row_no") - 1, batch_rows) + 1).alias("batch_no"))
         .agg(
             F.count("*").alias("row_count"),

@@ -6,16 +6,15 @@ whole or not at all, and a bad file never affects another. Zoneless times are re
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.bank import CHANGE_COLUMNS, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, SourceTable
 from tallyhouse.functions.text_values import from_text
-from tallyhouse.operators.frames import cast_to, computed_once, on_all_cores, union_all
+from tallyhouse.operators.frames import cast_to, computed_once, map_in_arrow
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import parquet_cells
 from tallyhouse.sources.messages import per_table
@@ -63,21 +62,38 @@ def table_of_path() -> Column:
 
 @dataclass(frozen=True)
 class OpenedFiles:
-    """Landed objects after reading: `records` of those that could be table data, and the `ignored` rest."""
+    """Landed objects after reading.
+
+    `records` holds a header per object and a record per row; `rejected` holds the paths of the files
+    with a bad row.
+    """
 
     records: DataFrame
-    ignored: DataFrame
+    rejected: DataFrame
 
     def materialized(self) -> OpenedFiles:
-        """Open every file once now, for callers that need both the rows and the verdicts."""
-        return replace(self, records=materialize(self.records))
+        """Open every file once now, for callers that need the rows.
+
+        Storing the rejected paths tells Spark how few they are, so that the rows needn't be shuffled.
+        """
+        records = materialize(self.records)
+        return OpenedFiles(records, materialize(_rejected(records)))
 
     def ledger(self) -> DataFrame:
-        """One row per object: loaded, bad_values, unreadable, other_suffix or other_folder."""
-        wrong_place = F.when(F.col("table_name").isNull(), "other_folder").otherwise("other_suffix")
-        ignored = self.ignored.withColumns({"outcome": wrong_place, "rows_loaded": F.lit(0)})
-        entries = union_all([self._verdicts(), ignored])
-        return cast_to(entries.withColumn("file_name", F.substring_index("object_path", "/", -1)), LEDGER_COLUMNS)
+        """One row per object: other_folder, other_suffix, unreadable, bad_values or loaded."""
+        outcome = (
+            F.when(F.col("table_name").isNull(), "other_folder")
+            .when(~F.col("object_path").endswith(SUFFIX), "other_suffix")
+            .when(F.count("file_columns") == 0, "unreadable")
+            .when(F.bool_or("is_bad"), "bad_values")
+            .otherwise(LOADED)
+        )
+        verdicts = self.records.groupBy("object_path", "table_name", "size_bytes", "landed_at").agg(
+            F.substring_index("object_path", "/", -1).alias("file_name"),
+            outcome.alias("outcome"),
+            F.when(outcome == LOADED, F.count("file_row")).otherwise(0).alias("rows_loaded"),
+        )
+        return cast_to(verdicts, LEDGER_COLUMNS)
 
     def schemas(self) -> DataFrame:
         """The names and kinds of the `file_columns` of each readable file."""
@@ -86,41 +102,37 @@ class OpenedFiles:
 
     def rows(self) -> DataFrame:
         """The rows of the good files, all tables together, each with its own id as `row_id`."""
-        rejected = self.records.where("is_bad").select("object_path").distinct()
-        rows = lookup(self.records.where("file_row IS NOT NULL"), rejected, "object_path", "anti")
+        rows = lookup(self.records.where("file_row IS NOT NULL"), self.rejected, "object_path", "anti")
         return cast_to(rows, {**LOADED_ROW_COLUMNS, **OFFSET_COLUMNS, "row_id": "bigint"})
 
     def rows_of(self, table: SourceTable) -> DataFrame:
         return cast_to(self.rows().where(F.col("table_name") == table.name), loaded_columns(table))
 
-    def _verdicts(self) -> DataFrame:
-        outcome = (
-            F.when(F.count("file_columns") == 0, "unreadable")
-            .when(F.bool_or("is_bad"), "bad_values")
-            .otherwise(LOADED)
-        )
-        return self.records.groupBy("object_path", "table_name", "landed_at").agg(
-            F.max("size_bytes").alias("size_bytes"),
-            outcome.alias("outcome"),
-            F.when(outcome == LOADED, F.count("file_row")).otherwise(0).alias("rows_loaded"),
-        )
-
 
 def open_files(objects: DataFrame) -> OpenedFiles:
-    """Read objects given as (object_path, landed_at, content), many files per task."""
-    placed = objects.withColumn("table_name", table_of_path())
+    """Read objects given as (object_path, landed_at, content), in the tasks that hold them."""
     is_candidate = F.col("table_name").isNotNull() & F.col("object_path").endswith(SUFFIX)
-    candidates = placed.where(is_candidate).select(
-        "object_path", F.unix_micros("landed_at").alias("landed_micros"), "table_name", "content"
+    inputs = objects.withColumn("table_name", table_of_path()).select(
+        "object_path",
+        F.unix_micros("landed_at").alias("landed_micros"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        "table_name",
+        F.when(is_candidate, F.col("content")).alias("content"),
     )
     reader = parquet_cells.CellReader({table.name: list(table.landed_columns) for table in TABLES})
-    cells = on_all_cores(candidates).mapInArrow(reader, from_arrow_schema(reader.schema))
-    ignored = placed.where(~is_candidate).withColumn("size_bytes", F.octet_length("content")).drop("content")
-    return OpenedFiles(_convert(cells), ignored)
+    records = _convert(map_in_arrow(inputs, reader, reader.schema))
+    return OpenedFiles(records, _rejected(records))
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.where("is_bad").select("object_path").distinct()
 
 
 def _convert(cells: DataFrame) -> DataFrame:
-    """Give the cells their raw types, and mark the records that spoil their file as `is_bad`."""
+    """Give the cells their raw types, and mark the rows that spoil their file as `is_bad`.
+
+    A value that doesn't convert becomes null, so a row has lost one if it ends up with fewer filled cells.
+    """
     cell_columns = {**_CHECKED_COLUMNS, **OFFSET_COLUMNS}
     filled_cells = F.expr(" + ".join(f"CAST({name} IS NOT NULL AS int)" for name in _CHECKED_COLUMNS))
     typed = cells.withColumns(
@@ -131,7 +143,6 @@ def _convert(cells: DataFrame) -> DataFrame:
             **{name: from_text(F.col(name), sql_type) for name, sql_type in cell_columns.items()},
         }
     ).withColumn("row_id", per_table(lambda table: F.col(table.key)))
-    incomplete = F.expr("file_row IS NOT NULL AND (row_id IS NULL OR op IS NULL OR ts_ms IS NULL)")
-    is_bad = incomplete | (filled_cells < F.col("_texts")) | F.col("has_opaque_values").isNotNull()
-    flagged = typed.withColumn("is_bad", is_bad).drop("landed_micros", "_texts", "has_opaque_values")
-    return computed_once(flagged, "is_bad")
+    incomplete = F.expr("row_id IS NULL OR op IS NULL OR ts_ms IS NULL")
+    is_bad = F.col("file_row").isNotNull() & (incomplete | (filled_cells < F.col("_texts")) | F.col("is_opaque"))
+    return computed_once(typed.withColumn("is_bad", is_bad).drop("landed_micros", "_texts", "is_opaque"), "is_bad")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import on_all_cores
 from tallyhouse.sources.dataset import OBJECT_COLUMNS
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.scratch import materialize_measuring
 from tallyhouse.storage.tables import StoredTable
 
 _LISTING_COLUMNS = {
@@ -20,6 +21,8 @@ _LISTING_COLUMNS = {
     "landed_at": "timestamp",
     "size_bytes": "bigint",
 }
+_FILES_PER_TASK = 2_000
+_BYTES_PER_TASK = 32 * 2**20
 # Folder names without a dot and a file name with one, none of them hidden. Such paths can't collide,
 # leave the landing folder or be overlooked by Spark's listing.
 _PLAIN_PATH = r"\A([A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,149}(\.[A-Za-z0-9]{1,20}){1,3}\z"
@@ -36,28 +39,26 @@ class LandingFolder:
         self.folder = folder
         self._restored = StoredTable(folder / "_restored", _LISTING_COLUMNS)
 
-    def listing(self) -> DataFrame:
-        """Every object at any depth, with its size and time. No file is opened."""
-        on_disk = self._files().select("stored_path", "length", "modificationTime")
-        return on_disk.join(self._restored.read().distinct(), "stored_path", "full").select(
-            "stored_path",
-            F.coalesce("object_path", "stored_path").alias("object_path"),
-            F.coalesce("landed_at", "modificationTime").alias("landed_at"),
-            F.coalesce("length", "size_bytes").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+    def fetch(self, choose: Callable[[DataFrame], DataFrame] = lambda listing: listing) -> DataFrame | None:
+        """Objects at any depth as (object_path, landed_at, content), or None if there are none.
 
-    def fetch(self, listed: DataFrame) -> DataFrame:
-        """The objects of a part of the listing, with their content.
-
-        Spark applies a filter on the modification time before it opens a file, so files older than all
-        of those asked for are never read again.
+        `choose` filters the listing, which has object_path, landed_at and size_bytes. Spark applies a
+        filter on the modification time before it opens a file, so files older than all of the chosen ones
+        are never read again.
         """
-        oldest = listed.agg(F.min(F.unix_micros("modified_at"))).first()[0]
-        recent = self._files().where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-        # Spark's scan passes over empty files, which leaves them without a match.
-        fetched = listed.join(recent.select("stored_path", "content"), "stored_path", "left")
-        return fetched.withColumn("content", F.coalesce("content", F.lit(b""))).select(*OBJECT_COLUMNS)
+        files = self._files()
+        chosen, (count, size, oldest) = materialize_measuring(
+            choose(self._listing(files)), F.struct(F.count("*"), F.sum("size_bytes"), F.min("modified_micros"))
+        )
+        if not count:
+            return None
+        # Left alone, Spark starts a task for every 32 files, however small they are.
+        tasks = max(self._cores, count // _FILES_PER_TASK, size // _BYTES_PER_TASK)
+        recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+        filled = recent.coalesce(tasks).join(chosen, "stored_path")
+        # Spark's scan passes over empty files.
+        empty = chosen.where("size_bytes = 0").withColumn("content", F.lit(b""))
+        return filled.select(*OBJECT_COLUMNS).union(empty.select(*OBJECT_COLUMNS))
 
     def restore(self, objects: DataFrame) -> None:
         """Write archived (object_path, landed_at, content) rows as files, from the executors."""
@@ -83,6 +84,21 @@ class LandingFolder:
         )
         self._restored.append(on_all_cores(sized).mapInArrow(write_files, sized.select(*listing_names).schema))
 
+    def _listing(self, files: DataFrame) -> DataFrame:
+        """Every object with its size and time. No file is opened."""
+        on_disk = files.select("stored_path", "length", "modificationTime").coalesce(self._cores)
+        return on_disk.join(self._restored.read().distinct(), "stored_path", "full").select(
+            "stored_path",
+            F.coalesce("object_path", "stored_path").alias("object_path"),
+            F.coalesce("landed_at", "modificationTime").alias("landed_at"),
+            F.coalesce("length", "size_bytes").alias("size_bytes"),
+            F.unix_micros("modificationTime").alias("modified_micros"),
+        )
+
+    @property
+    def _cores(self) -> int:
+        return self.folder.spark.sparkContext.defaultParallelism
+
     def _files(self) -> DataFrame:
         files = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         inside = F.substr(F.col("path"), F.lit(len(str(self.folder).rstrip("/")) + 2))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, SourceTable
 from tallyhouse.functions.instants import event_time
-from tallyhouse.functions.json_values import from_json_value, is_object, member, parse_document
+from tallyhouse.functions.json_values import from_json_value, object_type, with_parsed_object
 from tallyhouse.operators.frames import computed_once
 
 TOPICS = tuple(f"banking.public.{table.name}" for table in TABLES)
@@ -36,37 +36,35 @@ QUARANTINE_COLUMNS = {
     "broker_time": "timestamp",
 }
 
+_KEYS = object_type({table.key: "bigint" for table in TABLES})
+_ENVELOPE = {"op": "string", "ts_ms": "bigint", "before": _KEYS, "after": object_type(SOURCE_COLUMNS)}
+
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add table_name, op, ts_ms, row_id, the variant `after` and, for an unusable message, a `reason`.
+    """Add table_name, op, ts_ms, row_id, the parsed `after` and, for an unusable message, a `reason`.
 
     No content can make this fail. It shuffles nothing, so it works on streams and keeps repeats.
     """
-    document, envelope, after, op = F.col("document"), F.col("envelope"), F.col("after"), F.col("op")
-    payload = member(document, "payload")
-    opened = (
-        messages.withColumns(
-            {
-                "table_name": F.when(F.col("topic").isin(*TOPICS), F.substring_index("topic", ".", -1)),
-                "document": parse_document(F.col("message_value")),
-            }
-        )
-        .withColumn("envelope", F.coalesce(F.when(~F.is_variant_null(payload), payload), document))
-        .withColumns(
-            {
-                "op": from_json_value(member(envelope, "op"), "string"),
-                "ts_ms": from_json_value(member(envelope, "ts_ms"), "bigint"),
-                "after": member(envelope, "after"),
-            }
-        )
+    text, document, after, op = F.col("message_value"), F.col("document"), F.col("after"), F.col("op")
+    parsed = with_parsed_object(messages, "document", text, {"payload": object_type(_ENVELOPE), **_ENVELOPE})
+    # A payload that isn't an object parses as null, like an absent one, but is the envelope all the same.
+    lacks_payload = ~text.contains('"payload"') | F.get_json_object(text, "$.payload").isNull()
+    itself = F.struct(*(document[name].alias(name) for name in _ENVELOPE))
+    opened = parsed.withColumn("envelope", F.coalesce(document["payload"], F.when(lacks_payload, itself))).withColumns(
+        {
+            "table_name": F.when(F.col("topic").isin(*TOPICS), F.substring_index("topic", ".", -1)),
+            "op": from_json_value(F.col("envelope.op"), "string"),
+            "ts_ms": F.col("envelope.ts_ms"),
+            "after": F.col("envelope.after"),
+        }
     )
-    deleted_id = F.coalesce(_row_id(member(envelope, "before")), _row_id(F.try_parse_json("message_key")))
+    deleted_id = F.coalesce(_row_id(F.col("envelope.before")), _row_id(F.from_json("message_key", _KEYS)))
     reason = (
         F.when(F.col("table_name").isNull(), "other_topic")
-        .when(F.coalesce("message_value", F.lit("")) == "", "empty")
-        .when(~is_object(document), "not_json")
+        .when(F.coalesce(text, F.lit("")) == "", "empty")
+        .when(document.isNull(), "not_json")
         .when(op.isNull() | F.col("ts_ms").isNull(), "bad_envelope")
-        .when((op != DELETE_OP) & ~is_object(after), "no_image")
+        .when((op != DELETE_OP) & after.isNull(), "no_image")
         .when((op != DELETE_OP) & F.col("row_id").isNull(), "no_key")
     )
     decoded = (
@@ -102,17 +100,31 @@ def flatten(decoded: DataFrame) -> DataFrame:
     fields = {
         name: F.when(
             F.col("table_name").isin([table.name for table in TABLES if name in table.columns]),
-            from_json_value(member(F.col("after"), name), sql_type),
+            from_json_value(F.col("after")[name], sql_type),
         )
         for name, sql_type in SOURCE_COLUMNS.items()
     }
     return decoded.withColumns({**fields, "event_time": event_time()}).drop("after")
 
 
+def image_fields(text: Column) -> Column:
+    """The direct members of a usable message's `after`, declared or not, as (name, is null) pairs."""
+    image = "after map<string, string>"
+    document = F.from_json(text, f"payload struct<{image}>, {image}")
+    # Binding the document to a lambda variable keeps it from being parsed once per use.
+    members = F.transform(F.array(document), lambda parsed: F.coalesce(parsed["payload"]["after"], parsed["after"]))
+    return F.array_distinct(F.map_entries(F.transform_values(members[0], lambda _, value: value.isNull())))
+
+
+def may_be_delete(text: Column) -> Column:
+    """A cheap test that every delete passes, since JSON has only two ways to spell its op."""
+    return text.contains(f'"{DELETE_OP}"') | text.contains(f"\\u{ord(DELETE_OP):04x}")
+
+
 def per_table(value: Callable[[SourceTable], Column]) -> Column:
     """The value for the table that the row's table_name names."""
     return F.coalesce(*(F.when(F.col("table_name") == table.name, value(table)) for table in TABLES))
 
 
 def _row_id(image: Column) -> Column:
-    return from_json_value(per_table(lambda table: member(image, table.key)), "bigint")
+    return per_table(lambda table: image[table.key])

@@ -8,20 +8,17 @@ nothing from the package.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 _ROWS_PER_BATCH = 20_000
-_OBJECT_FIELDS = {"object_path": pa.string(), "landed_micros": pa.int64()}
-_FILE_FIELDS = {
-    "size_bytes": pa.int64(),
-    "file_columns": pa.list_(pa.struct({"name": pa.string(), "kind": pa.string()})),
-    "has_opaque_values": pa.bool_(),
-}
+_OBJECT_FIELDS = {"object_path": pa.string(), "landed_micros": pa.int64(), "size_bytes": pa.int64()}
+_FILE_COLUMNS = pa.list_(pa.struct({"name": pa.string(), "kind": pa.string()}))
 _KINDS = (
     (pa.types.is_integer, "integer"),
     (pa.types.is_floating, "float"),
@@ -34,65 +31,100 @@ _KINDS = (
 
 
 class CellReader:
-    """A `mapInArrow` function over (object_path, landed_micros, table_name, content).
+    """A `mapInArrow` function over (object_path, landed_micros, size_bytes, table_name, content).
 
-    Each file gives a header record, whose `file_row` is null and whose `file_columns` is null if the
-    file is unreadable, and one record per row with the text of the columns wanted for its table.
+    Each object gives a header record, whose `file_row` is null and whose `file_columns` is null unless
+    the content is readable. A readable file also gives one record per row, with the text of the columns
+    wanted for its table. `is_opaque` marks a row with a value that has no text, such as a list.
     """
 
     def __init__(self, wanted: Mapping[str, Sequence[str]]):
         self.wanted = wanted
         cells = {name: pa.string() for names in wanted.values() for name in names}
-        self.schema = pa.schema({**_OBJECT_FIELDS, **_FILE_FIELDS, "file_row": pa.int32(), **cells})
+        self.schema = pa.schema(
+            {**_OBJECT_FIELDS, "file_columns": _FILE_COLUMNS, "file_row": pa.int32(), "is_opaque": pa.bool_(), **cells}
+        )
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers, tables, buffered = [], [], 0
-            for item in batch.to_pylist():
-                header, rows = self._read(item)
-                headers.append(header)
-                tables.append(rows)
-                buffered += rows.num_rows
-                if buffered >= _ROWS_PER_BATCH:
-                    yield from self._as_batches(tables)
-                    tables, buffered = [], 0
-            yield from self._as_batches([*tables, pa.Table.from_pylist(headers, self.schema)])
-
-    def _read(self, item: dict) -> tuple[dict, pa.Table]:
-        header = {name: item[name] for name in _OBJECT_FIELDS} | {"size_bytes": len(item["content"])}
-        try:
-            table = pq.ParquetFile(pa.BufferReader(item["content"])).read(use_threads=False)
-        except MemoryError:
-            # Arrow's out-of-memory error is an ArrowException too, but says nothing about the file.
-            raise
-        except (pa.ArrowException, OSError, ValueError):
-            return header, pa.table({})
-
-        header["file_columns"] = [{"name": field.name, "kind": _kind(field.type)} for field in table.schema]
-        rows = {name: pa.repeat(item[name], table.num_rows) for name in _OBJECT_FIELDS}
-        rows["file_row"] = np.arange(table.num_rows, dtype=np.int32)
-        for name, column in zip(map(str.lower, table.column_names), table.columns):
-            if name in self.wanted[item["table_name"]] and name not in rows and column.null_count < len(column):
+            objects = batch.drop_columns("content")
+            for positions, files in _by_layout(batch):
+                for columns in self._records(objects.take(positions), files):
+                    nulls = {field.name: pa.nulls(len(columns["object_path"]), field.type) for field in self.schema}
+                    yield from pa.table(nulls | columns, self.schema).to_batches(_ROWS_PER_BATCH)
+
+    def _records(self, objects: pa.RecordBatch, files: Sequence[pa.Table | None]) -> Iterator[dict]:
+        """The columns of the header records, then those of the row records, for files of one layout."""
+        headers = {name: objects[name] for name in _OBJECT_FIELDS}
+        if files[0] is None:
+            yield headers
+            return
+        layout = [{"name": field.name, "kind": _kind(field.type)} for field in files[0].schema]
+        yield headers | {"file_columns": pa.repeat(pa.scalar(layout, _FILE_COLUMNS), len(files))}
+
+        sizes = [file.num_rows for file in files]
+        owners = np.repeat(np.arange(len(files)), sizes)
+        rows = {name: column.take(owners) for name, column in headers.items()}
+        rows["file_row"] = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
+        rows["is_opaque"] = pa.repeat(False, len(owners))
+        wanted = self.wanted[objects["table_name"][0].as_py()]
+        stacked = pa.concat_tables(files).combine_chunks()
+        for name, column in zip(map(str.lower, stacked.column_names), stacked.columns):
+            if name in wanted and name not in rows:
                 try:
                     rows[name] = _as_text(column)
-                except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-                    header["has_opaque_values"] = True
-        return header, pa.table(rows)
-
-    def _as_batches(self, tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        stacked = pa.concat_tables([self.schema.empty_table(), *tables], promote_options="default")
-        return stacked.combine_chunks().to_batches(_ROWS_PER_BATCH)
+                except pa.ArrowNotImplementedError:
+                    rows["is_opaque"] = pc.or_(rows["is_opaque"], column.is_valid())
+        yield rows
+
+
+def _by_layout(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[pa.Table | None]]]:
+    """Open the files and group them by table and schema, so that small ones are converted together."""
+    groups, buffered = defaultdict(lambda: ([], [])), 0
+    for position, (table_name, content) in enumerate(zip(batch["table_name"].to_pylist(), batch["content"])):
+        file = _open(content)
+        positions, files = groups[None if file is None else (table_name, file.schema.remove_metadata())]
+        positions.append(position)
+        files.append(file)
+        buffered += 0 if file is None else file.num_rows
+        if buffered >= _ROWS_PER_BATCH:
+            yield from groups.values()
+            groups.clear()
+            buffered = 0
+    yield from groups.values()
+
+
+def _open(content: pa.BinaryScalar) -> pa.Table | None:
+    if not content.is_valid:
+        return None
+    try:
+        file = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+    except MemoryError:
+        # Arrow's out-of-memory error is an ArrowException too, but says nothing about the file.
+        raise
+    except (pa.ArrowException, OSError, ValueError):
+        return None
+    # The dictionaries of many files may not fit one index type, so they are resolved file by file.
+    for index, arrow_type in enumerate(file.schema.types):
+        if pa.types.is_dictionary(arrow_type):
+            file = file.set_column(index, file.schema.names[index], file.column(index).cast(arrow_type.value_type))
+    return file
 
 
 def _kind(arrow_type: pa.DataType) -> str:
-    if pa.types.is_dictionary(arrow_type):
-        arrow_type = arrow_type.value_type
     return next((kind for is_kind, kind in _KINDS if is_kind(arrow_type)), "other")
 
 
 def _as_text(column: pa.ChunkedArray) -> pa.ChunkedArray:
-    # Ids next to a null are written as floats. If all are whole, they get their plain digits back.
-    if pa.types.is_floating(column.type) or pa.types.is_decimal(column.type):
-        with suppress(pa.ArrowInvalid):
-            column = column.cast(pa.int64())
-    return column.cast(pa.string())
+    """Each value's text. Only the column's type can make this fail, so one file can't spoil its group."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp(column.type.unit))
+    text = column.cast(pa.string(), safe=False)
+    if pa.types.is_decimal(column.type):
+        return pc.replace_substring_regex(text, r"\.0+$", "")
+    if pa.types.is_floating(column.type):
+        # Ids next to a null are written as floats, which print with an exponent when they are large.
+        number = column.cast(pa.float64())
+        is_whole = pc.and_(pc.equal(number, pc.floor(number)), pc.less(pc.abs(number), 2.0**63))
+        return pc.if_else(is_whole, number.cast(pa.int64(), safe=False).cast(pa.string()), text)
+    return text

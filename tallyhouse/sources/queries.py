@@ -22,7 +22,8 @@ def change_message_quarantine(spark: SparkSession, data_dir: str, location: str
 
 def change_deletes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the delete events, which carry no row image and so never reach the raw tables."""
-    return store(messages.deletes(_decoded(spark, data_dir)).distinct(), "deletes", location)
+    candidates = read_messages(spark, data_dir).where(messages.may_be_delete(F.col("message_value")))
+    return store(messages.deletes(messages.decode(candidates)).distinct(), "deletes", location)
 
 
 def row_state_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +107,4 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, data_dir: str) -> OpenedFiles:
-    return open_files(read_landed_objects(spark, data_dir))
+    return open_files(on_all_cores(read_landed_objects(spark, data_dir)))
