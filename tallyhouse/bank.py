@@ -19,6 +19,9 @@ OFFSET_COLUMNS = {"partition_no": "int", "log_offset": "bigint"}
 # What orders the changes of one id: capture time, then broker position where known, then arrival.
 ORDER_COLUMNS = {"ts_ms": "bigint", **OFFSET_COLUMNS, **ARRIVAL_COLUMNS}
 
+# Kinds of change. The rows of the initial copy have a fourth, "r", and are treated like any other.
+INSERT_OP, UPDATE_OP, DELETE_OP = "c", "u", "d"
+
 # The values that the source application writes.
 ACCOUNT_TYPES = ("current", "savings")
 TRANSACTION_TYPES = ("deposit", "withdrawal", "transfer")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import ORDER_COLUMNS
+from tallyhouse.operators.frames import union_all
 
 
 def change_order(log: DataFrame) -> list[str]:
@@ -26,6 +27,21 @@ def earliest_by_key(log: DataFrame, key: str | Sequence[str], order: Sequence[st
     return _first_per_key(log, key, [F.asc_nulls_first(name) for name in order or change_order(log)])
 
 
+def challenge(holders: DataFrame, challengers: DataFrame, key: str, earliest: bool = False) -> DataFrame:
+    """Set new rows against stored ones: per key, the structs `old` and `new`.
+
+    `old` is the latest of the holders, or with `earliest` the earliest. `new` is the best challenger if it
+    beats `old`, else null, so an exact copy changes nothing.
+    """
+    order = change_order(challengers)
+    row = F.struct(*order, *(name for name in challengers.columns if name not in order))
+    best = F.min if earliest else F.max
+    sides = union_all([holders.select(key, row.alias("old")), challengers.select(key, row.alias("new"))])
+    old, new = best("old"), best("new")
+    wins = old.isNull() | (new < old if earliest else new > old)
+    return sides.groupBy(key).agg(old.alias("old"), F.when(wins, new).alias("new"))
+
+
 def _first_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     # Spark plans a filter on rank one as a group limit on both sides of the shuffle, so a hot key sends
     # one row per map task. Unlike max_by over a struct, this lets unused columns be pruned from the scan.

@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import ORDER_COLUMNS
 from tallyhouse.functions.instants import EPOCH, event_time, micros
-from tallyhouse.operators.frames import cast_to, literal_rows
+from tallyhouse.operators.frames import cast_to, literal_rows, pad_to
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.latest import challenge, latest_by_key
 from tallyhouse.operators.upsert import side_by_side
-from tallyhouse.parallel import concurrently
 from tallyhouse.plans.marts import FACT, FACT_COLUMNS
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import scratch_scope
-from tallyhouse.storage.state import WinningRows
 from tallyhouse.storage.tables import StoredTable
 
 _OWNER_COLUMNS = {"account_id": "bigint", "customer_id": "bigint", **ORDER_COLUMNS}
-# Ids stay numbers in storage, where their ranges let lookups skip files.
+# Ids stay numbers in storage, which makes them cheaper to compare and to shuffle.
 _STORED_FACT_COLUMNS = {
     **{name: "bigint" if name.endswith("_id") else sql_type for name, sql_type in FACT_COLUMNS.items()},
     **ORDER_COLUMNS,
@@ -33,34 +29,30 @@ class MaintainedFact:
     """The fact, with what it takes to update it from a batch: each row's order, and each account's owner."""
 
     def __init__(self, folder: Folder):
-        self.owners = WinningRows(folder / "account_owners", _OWNER_COLUMNS, "account_id")
-        self.transactions = WinningRows(folder / FACT, _STORED_FACT_COLUMNS, "transaction_id")
+        self.owners = StoredTable(folder / "account_owners", {**_OWNER_COLUMNS, "is_new_owner": "boolean"}, ["account_id"])
+        self.transactions = StoredTable(folder / FACT, _STORED_FACT_COLUMNS, ["transaction_id"])
 
     def read(self) -> DataFrame:
-        return cast_to(self.transactions.table.read(), FACT_COLUMNS)
+        return cast_to(self.transactions.read(), FACT_COLUMNS)
 
     def apply(self, accounts: DataFrame, transactions: DataFrame, version: int) -> None:
         """Merge the batch's winning transactions, and those whose account arrived or changed owner."""
-        unowned = transactions.withColumns(
-            {"transaction_type": F.col("run_type"), "event_time": event_time(), "customer_id": F.lit(None)}
-        )
-        owner_revisions, revisions = concurrently(
-            accounts.sparkSession,
-            [
-                partial(self.owners.update, accounts, version),
-                partial(self.transactions.revisions, unowned, version),
-            ],
-        )
-        revised = revisions.select("new.*")
-        reowned = owner_revisions.where("NOT new.customer_id <=> old.customer_id").select("new.account_id")
-        stored = lookup(self.transactions.table.read(before=version), reowned, "account_id", "semi")
-        rows = revised.unionByName(stored.join(revised, "transaction_id", "anti")).drop("customer_id")
-        owners = self.owners.table.read(before=version + 1).select("account_id", "customer_id")
-        self.transactions.table.merge(lookup(rows, owners, "account_id"), version)
+        reowned = self._update_owners(accounts, version)
+        renamed = transactions.drop("customer_id").withColumnRenamed("run_type", "transaction_type")
+        batch = pad_to(renamed.withColumn("event_time", event_time()), _STORED_FACT_COLUMNS)
+        affected = lookup(self.transactions.unresolved(before=version), reowned, "account_id", "semi")
+        ids = batch.select("transaction_id").union(affected.select("transaction_id"))
+        pairs = challenge(self.transactions.matching(ids, before=version), batch, "transaction_id")
+        rows = pairs.select(F.coalesce("new", "old").alias("row"), F.col("new").isNotNull().alias("is_revised"))
+
+        owners = self.owners.read(before=version + 1).selectExpr("account_id", "customer_id AS owner")
+        owned = lookup(rows.select("row.*", "is_revised"), owners, "account_id")
+        changed = owned.where("is_revised OR NOT owner <=> customer_id").withColumn("customer_id", F.col("owner"))
+        self.transactions.merge(changed, version)
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that this and later versions inserted or altered, with their former owner and amount."""
-        table = self.transactions.table
+        table = self.transactions
         written = table.changes(version)
         former = table.matching(written.select("transaction_id"), before=version)
         pairs = side_by_side(cast_to(former, FACT_COLUMNS), cast_to(written, FACT_COLUMNS), table.key)
@@ -72,6 +64,14 @@ class MaintainedFact:
             F.col("old.amount").alias("old_amount"),
         )
 
+    def _update_owners(self, accounts: DataFrame, version: int) -> DataFrame:
+        """Merge the batch's winning account rows, and return the ids of those that name another owner."""
+        batch = pad_to(accounts, _OWNER_COLUMNS)
+        stored = self.owners.matching(batch.select("account_id"), before=version)
+        won = challenge(stored, batch, "account_id").where("new IS NOT NULL")
+        self.owners.merge(won.selectExpr("new.*", "NOT new.customer_id <=> old.customer_id AS is_new_owner"), version)
+        return self.owners.changes(since=version).where("is_new_owner").select("account_id")
+
 
 class IncrementalFact:
     """A batch job that feeds a `MaintainedFact` the log rows landed since its last run.
@@ -100,8 +100,7 @@ class IncrementalFact:
             end = max(since, since if end is None else end)
             unread = F.col("landed_at").between(*(F.timestamp_micros(F.lit(at)) for at in (since, end - 1)))
             self._note(run_no, end, is_reached=False)
-            with scratch_scope():
-                self.fact.apply(accounts.where(unread), transactions.where(unread), run_no)
+            self.fact.apply(accounts.where(unread), transactions.where(unread), run_no)
             self._note(run_no, end, is_reached=True)
             since = end
         return self.fact.changes_since(first_run)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, CUSTOMERS, OFFSET_COLUMNS, TRANSACTIONS
+from tallyhouse.bank import ACCOUNT, CUSTOMERS, DELETE_OP, OFFSET_COLUMNS, TRANSACTIONS
 from tallyhouse.functions.instants import file_stamp
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.ordered import Timelines, running_count
-from tallyhouse.sources.messages import DELETE_OP, POSITION, changes, flatten, image_fields, per_table
+from tallyhouse.sources.messages import POSITION, changes, flatten, image_fields, per_table
 from tallyhouse.storage.scratch import materialize
 
 _OFFSETS_PER_BLOCK = 2**14

@@ -121,6 +121,5 @@ def compact(files: OpenedFiles, target: Folder, rows_per_file: int) -> DataFrame
     partitions = ["table_name", "event_date"]
     rows = files.rows().withColumn("event_date", utc_day(event_time()))
     table = StoredTable(target, dict(rows.dtypes), rows_per_file=rows_per_file)
-    # Rebalancing brings a quiet day's rows into one task, yet splits a heavy day over many.
-    table.replace(rows.hint("rebalance", *partitions), partitions)
+    table.replace(rows, partitions)
     return table.read()

@@ -11,14 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, SourceTable
+from tallyhouse.bank import DELETE_OP, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, SourceTable
 from tallyhouse.functions.instants import event_time
 from tallyhouse.functions.json_values import from_json_value, object_type, with_parsed_object
 from tallyhouse.operators.frames import computed_once
 
 TOPICS = tuple(f"banking.public.{table.name}" for table in TABLES)
 POSITION = ("topic", "partition_no", "log_offset")
-DELETE_OP = "d"
 
 DELETE_COLUMNS = {
     "table_name": "string",

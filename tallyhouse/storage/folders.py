@@ -66,10 +66,12 @@ class Folder:
         Readers see all of it or nothing, and an existing entry is never replaced. Like Spark's own
         streaming checkpoints, this relies on a file system with atomic renames.
         """
-        target = self / name
         with self.temporary_child("_draft") as draft:
             yield draft
-            if target.exists():
-                raise FileExistsError(f"{target} was published by another writer")
-            if not self._fs.rename(draft._path, target._path):
-                raise OSError(f"could not rename {draft} to {target}")
+            draft.move_to(self / name)
+
+    def move_to(self, target: Folder) -> None:
+        if target.exists():
+            raise FileExistsError(f"{target} was published by another writer")
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")

@@ -6,77 +6,58 @@ after it stopped halfway through several tables, therefore gives the same result
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import Columns
-from tallyhouse.operators.frames import cast_to, pad_to
-from tallyhouse.operators.latest import change_order, earliest_by_key, latest_by_key
+from tallyhouse.operators.frames import cast_to, lowest, pad_to
+from tallyhouse.operators.latest import challenge
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import StoredTable
 
 
-class WinningRows:
-    """The latest, or earliest, log row of every id seen so far."""
+class CountedRows:
+    """The one log row that counts for each id: its latest so far, or its earliest.
+
+    They are kept as an append-only journal. A row is entered with `sign` 1 when it starts to count, and
+    again with -1 when another displaces it. Sums over the journal therefore need no lookup by id, and
+    can be filtered on any column.
+    """
 
     def __init__(self, folder: Folder, columns: Columns, key: str, earliest: bool = False):
-        self.table = StoredTable(folder, columns, [key])
+        self.columns = columns
         self.key = key
         self.earliest = earliest
-
-    def revisions(self, batch: DataFrame, version: int) -> DataFrame:
-        """For each id whose winner is in the batch, the structs `new` and `old`, null for a new id."""
-        rows = pad_to(batch, self.table.columns)
-        best = (earliest_by_key if self.earliest else latest_by_key)(rows, self.key)
-        stored = self.table.matching(rows.select(self.key), before=version)
-        pairs = best.select(self.key, F.struct("*").alias("new")).join(
-            stored.select(self.key, F.struct("*").alias("old")), self.key, "left"
-        )
-        new, old = (F.struct(*(f"{side}.{name}" for name in change_order(rows))) for side in ("new", "old"))
-        wins = new < old if self.earliest else new > old
-        return materialize(pairs.where(F.col("old").isNull() | wins).select("new", "old"))
-
-    def accept(self, revisions: DataFrame, version: int) -> None:
-        self.table.merge(revisions.select("new.*"), version)
+        self.journal = StoredTable(folder, {**columns, "sign": "int"})
 
     def update(self, batch: DataFrame, version: int) -> DataFrame:
-        """Find the batch's revisions, accept them and return them."""
-        revisions = self.revisions(batch, version)
-        self.accept(revisions, version)
-        return revisions
-
-
-def signed(revisions: DataFrame) -> DataFrame:
-    """Each new row with `sign` 1 and each row that it displaces with `sign` -1."""
-    sides = revisions.selectExpr("stack(2, 1, new, -1, old) AS (sign, row)")
-    return sides.where("row IS NOT NULL").select("sign", "row.*")
+        """Enter what the batch changes, and return these entries."""
+        rows = pad_to(batch, self.columns)
+        # Ids are serial, so files from before the batch's oldest id are skipped unread.
+        entered = self.journal.read(before=version).where((F.col("sign") == 1) & (F.col(self.key) >= lowest(rows, self.key)))
+        holders = entered.drop("sign").join(rows.select(self.key).distinct(), self.key, "semi")
+        won = challenge(holders, rows, self.key, self.earliest).where("new IS NOT NULL")
+        entries = won.selectExpr("stack(2, 1, new, -1, old) AS (sign, row)").where("row IS NOT NULL")
+        self.journal.append(entries.select("row.*", "sign"), version)
+        return self.journal.changes(since=version)
 
 
-class RunningAggregate:
-    """An aggregate per key into which batches are folded, writing only the keys that a batch touches.
+class RunningTotals:
+    """Sums per key to which batches are added, writing only the keys that a batch touches.
 
-    Columns outside the key are summed unless `folds` names another function. A key whose `alive` column
-    returns to zero, because all its rows were taken back, is deleted.
+    A key is deleted once its `count` column is back at zero, because all its rows were taken back.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        columns: Columns,
-        key: Sequence[str],
-        alive: str | None = None,
-        **folds: Callable[[str], Column],
-    ):
+    def __init__(self, folder: Folder, columns: Columns, key: Sequence[str], count: str):
         self.table = StoredTable(folder, columns, key)
-        self.alive = alive
-        self.folds = {name: folds.get(name, F.sum) for name in columns if name not in key}
+        self.count = count
 
     def add(self, contributions: DataFrame, version: int) -> None:
         key = self.table.key
         rows = cast_to(contributions, self.table.columns)
         stored = self.table.matching(rows.select(*key), before=version)
-        folded = rows.unionByName(stored).groupBy(*key).agg(*(fold(n).alias(n) for n, fold in self.folds.items()))
-        self.table.merge(folded, version, delete_when=F.col(self.alive) == 0 if self.alive else None)
+        sums = [F.sum(name).alias(name) for name in self.table.columns if name not in key]
+        totals = rows.unionByName(stored).groupBy(*key).agg(*sums)
+        self.table.merge(totals, version, delete_when=F.col(self.count) == 0)

@@ -1,4 +1,8 @@
-"""Parquet tables that can be replaced, appended to and merged into without MERGE support."""
+"""Parquet tables that can be replaced, appended to and merged into.
+
+Plain Parquet has neither MERGE nor an atomic overwrite. This is the one place that makes up for both,
+so it is also the only one to change in order to keep the tables in a lakehouse format instead.
+"""
 
 from __future__ import annotations
 
@@ -36,7 +40,9 @@ class StoredTable:
 
     A subfolder holds either the full table or a delta: appended rows or, if the table has a `key`, the
     rows that replace or delete earlier ones. Readers combine the newest full copy with the deltas after
-    it, so a failed write leaves the table as it was and a merge writes only what changed.
+    it, so a failed write leaves the table as it was and a merge writes only what changed. After
+    `compact_after` deltas a new full copy is written, sorted so that filters on the key, or else on the
+    first column, skip files.
 
     A write may name its version, and does nothing if that version exists. A stream that writes under
     its batch id and reads `before` it can thus replay a batch safely. One writer at a time is assumed.
@@ -49,7 +55,7 @@ class StoredTable:
         key: Sequence[str] = (),
         *,
         rows_per_file: int = 0,
-        compact_after: int = 16,
+        compact_after: int | None = 32,
     ):
         self.folder = folder
         self.columns = dict(columns)
@@ -64,52 +70,54 @@ class StoredTable:
         """The version that the next write gets unless it names one; the first is 0."""
         return max((write.version for write in self._writes()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before a version. Later writes don't alter them."""
-        return self._combine(self._live(before), lambda rows: rows)
-
-    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of `keys`, whose columns are some of the key columns.
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they are now, or as they were before a version. Later writes don't alter them.
 
-        The span of the first of them is pushed down to Parquet, so that recent serial ids don't read
-        old files, and only the matches are shuffled to resolve the deltas.
+        `narrow` filters the files before the deltas are resolved, so that only the rows that it keeps
+        are shuffled. It may look at key columns only.
         """
+        writes = self._live(before)
+        deltas = [write for write in writes if write.kind == _DELTA]
+        if not self.key or not deltas:
+            return narrow(self._scan(writes, self.columns))
+        changed = narrow(self._scan(deltas, self._delta_columns))
+        kept = self._newest(changed, deltas).where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        if writes[0].kind != _FULL:
+            return kept
+        base = narrow(self._scan(writes[:1], self.columns))
+        return join_null_safe(base, changed.select(*self.key), self.key, "anti").unionByName(kept)
+
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a row of `keys`, whose columns are some of the key columns."""
         if not set(keys.columns) <= set(self.key):
             raise ValueError(f"{keys.columns} are not all part of the key {self.key}")
-        writes = self._live(before)
-        if not writes:
-            return no_rows(self.folder.spark, self.columns)
-        leading = F.col(keys.columns[0])
-        in_span = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-        return self._combine(
-            writes, lambda rows: join_null_safe(rows.where(in_span), keys.distinct(), keys.columns, "semi")
-        )
+        return self.read(before, lambda rows: join_null_safe(rows, keys.distinct(), keys.columns, "semi"))
+
+    def unresolved(self, before: int | None = None) -> DataFrame:
+        """A superset of the rows that needs no shuffle: it may still hold replaced and deleted ones."""
+        return self._scan(self._live(before), self.columns)
 
     def changes(self, since: int) -> DataFrame:
-        """The last row merged for each key in this version or a later one, even if it was a deletion."""
+        """What this and later versions appended, or the last row that they merged or deleted for each key."""
         deltas = [write for write in self._writes() if write.kind == _DELTA and write.version >= since]
-        return self._newest(self._scan(deltas, self._delta_columns), len(deltas)).drop(_VERSION, _DELETED)
+        return self._newest(self._scan(deltas, self._delta_columns), deltas).drop(_VERSION, _DELETED)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. They may be derived from its present contents."""
-        self._publish(_Write(self.next_version(), _FULL), cast_to(rows, self.columns), partition_by)
+        # Rebalancing gives a quiet partition one file, yet splits a heavy one over many tasks.
+        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+        self._publish(_Write(self.next_version(), _FULL), cast_to(balanced, self.columns), partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         if self.key:
             raise ValueError("a table with a key takes merges, not appends")
-        version = self.next_version() if version is None else version
-        self._publish(_Write(version, _DELTA), cast_to(rows, self.columns))
+        self._add_delta(rows, version)
 
     def merge(self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None) -> None:
         """Insert, replace or delete by key; `rows` must not hold a key twice."""
         if not self.key:
             raise ValueError("merging needs a key")
-        version = self.next_version() if version is None else version
-        marks = {_VERSION: F.lit(version), _DELETED: F.lit(False) if delete_when is None else delete_when}
-        self._publish(_Write(version, _DELTA), cast_to(rows.withColumns(marks), self._delta_columns))
-        live = self._live()
-        if len(live) > self.compact_after:
-            self._publish(_Write(live[-1].version, _FULL), self.read().orderBy(*self.key))
+        self._add_delta(rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when), version)
 
     def reconcile(self, stored: DataFrame, wanted: DataFrame, version: int | None = None) -> None:
         """Turn `stored`, a part of this table, into `wanted`, writing only the rows that differ."""
@@ -127,12 +135,13 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that neither a new reader nor a replay of the last write needs any more."""
-        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
-        return self._paths([write for write in self._writes()[:-1] if write not in needed])
+        last = self.next_version() - 1
+        needed = {*self._live(), *self._live(before=last)}
+        return self._paths([write for write in self._writes() if write.version < last and write not in needed])
 
     @property
     def _delta_columns(self) -> Columns:
-        return {**self.columns, _VERSION: "bigint", _DELETED: "boolean"}
+        return {**self.columns, _VERSION: "bigint", _DELETED: "boolean"} if self.key else self.columns
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
@@ -157,23 +166,19 @@ class StoredTable:
             return no_rows(self.folder.spark, columns)
         return self.folder.spark.read.schema(ddl(columns)).parquet(*self._paths(writes)).selectExpr(*columns)
 
-    def _combine(self, writes: Sequence[_Write], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        deltas = [write for write in writes if write.kind == _DELTA]
-        if not self.key or not deltas:
-            return narrow(self._scan(writes, self.columns))
-        changed = narrow(self._scan(deltas, self._delta_columns))
-        kept = self._newest(changed, len(deltas)).where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
-        if writes[0].kind != _FULL:
-            return kept
-        base = narrow(self._scan(writes[:1], self.columns))
-        return join_null_safe(base, changed.select(*self.key), self.key, "anti").unionByName(kept)
+    def _newest(self, changed: DataFrame, deltas: Sequence[_Write]) -> DataFrame:
+        return latest_by_key(changed, self.key, [_VERSION]) if self.key and len(deltas) > 1 else changed
 
-    def _newest(self, changed: DataFrame, deltas: int) -> DataFrame:
-        return latest_by_key(changed, self.key, [_VERSION]) if deltas > 1 else changed
+    def _add_delta(self, rows: DataFrame, version: int | None) -> None:
+        unused = self.next_version()
+        version = unused if version is None else version
+        if version < unused:
+            return
+        self._publish(_Write(version, _DELTA), cast_to(rows.withColumn(_VERSION, F.lit(version)), self._delta_columns))
+        if self.compact_after and len(self._live()) > self.compact_after:
+            self._publish(_Write(version, _FULL), self.read().orderBy(self.key or next(iter(self.columns))))
 
     def _publish(self, write: _Write, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if (self.folder / write.name).exists():
-            return
         with self.folder.publish(write.name) as draft:
             writer = rows.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)
             writer.partitionBy(*partition_by).parquet(str(draft))
@@ -184,6 +189,5 @@ def store(
 ) -> DataFrame:
     """Write the rows as the table at `location`, or in a new folder, and return them read back."""
     table = StoredTable(job_folder(rows.sparkSession, name, location), dict(rows.dtypes))
-    # Rebalancing gives each partition few files, and splits a large one over many tasks.
-    table.replace(rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by)
+    table.replace(rows, partition_by)
     return table.read()

@@ -11,51 +11,54 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, OUTFLOW_TYPES, TRANSACTIONS
-from tallyhouse.functions.instants import event_time, millis
-from tallyhouse.functions.numbers import TOTAL, floor_div
-from tallyhouse.operators.frames import pad_to
+from tallyhouse.bank import ACCOUNT, INSERT_OP, OUTFLOW_TYPES, TRANSACTIONS, UPDATE_OP
+from tallyhouse.functions.instants import HOUR, event_time, micros, millis
+from tallyhouse.functions.numbers import TOTAL, floor_div, money_sum_or_zero
+from tallyhouse.operators.frames import lowest, pad_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import sessions
 from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.state import RunningAggregate, WinningRows
 from tallyhouse.storage.tables import StoredTable
-from tallyhouse.streaming.job import StreamJob, interleave, separate
-from tallyhouse.streaming.totals import RevisingJob, counted_columns
+from tallyhouse.streaming.job import RevisingJob, StreamJob, counted_transactions, interleave, separate
 
 _PLACED = "account_id IS NOT NULL AND created_at IS NOT NULL"
 
 
 class OutflowAlerts(RevisingJob):
-    """An alert for each account and sliding hour with at least `min_payments` withdrawals and transfers."""
+    """An alert for each account and sliding hour with at least `min_payments` withdrawals and transfers.
+
+    A batch counts an account's windows afresh from the first one that it touches, so a late booking can
+    raise an alert for a past hour, and a corrected one can withdraw it.
+    """
 
     needs = ("account_id", "run_type", "amount", "created_at")
     by_booking = True
 
     def __init__(self, folder: Folder, min_payments: int = 4):
+        if min_payments < 1:
+            raise ValueError("an alert takes at least one payment")
         super().__init__(folder)
-        self.min_payments = max(min_payments, 1)
-        key = {"account_id": "bigint", "window_start": "timestamp", "window_end": "timestamp"}
-        columns = {**key, "payments": "bigint", "outflow": TOTAL}
-        by_time = ["window_start", "window_end", "account_id"]
-        self._windows = RunningAggregate(self.tables / "windows", columns, by_time, alive="payments")
-        self.alerts = StoredTable(self.tables / "alerts", columns, by_time)
-
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        payments = rows.where(_PLACED).where(F.col("run_type").isin(*OUTFLOW_TYPES))
-        windowed = payments.withColumn("hour", F.window("created_at", "60 minutes", "15 minutes")).selectExpr(
-            "account_id",
-            "hour.start AS window_start",
-            "hour.end AS window_end",
-            "sign AS payments",
-            "sign * coalesce(amount, 0) AS outflow",
+        self.min_payments = min_payments
+        window = {"account_id": "bigint", "window_start": "timestamp", "window_end": "timestamp"}
+        self.alerts = StoredTable(
+            self.tables / "alerts", {**window, "payments": "bigint", "outflow": TOTAL}, ["window_start", "account_id"]
+        )
+
+    def revise(self, entries: DataFrame, batch_id: int) -> None:
+        is_payment = F.expr(_PLACED) & F.col("run_type").isin(*OUTFLOW_TYPES)
+        horizons = materialize(_horizons(entries.where(is_payment), reach=HOUR))
+        payments = _from_horizon(self.counted.journal.read().where(is_payment), "created_at", horizons)
+        alerts = (
+            payments.withColumn("hour", F.window("created_at", "60 minutes", "15 minutes"))
+            .where("hour.start >= horizon")
+            .groupBy("account_id", F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"))
+            .agg(F.sum("sign").alias("payments"), money_sum_or_zero(F.expr("sign * amount")).alias("outflow"))
+            .where(F.col("payments") >= self.min_payments)
         )
-        self._windows.add(windowed, batch_id)
-        touched = self._windows.table.changes(since=batch_id)
-        raised = self.alerts.matching(touched.select(*self.alerts.key), before=batch_id)
-        self.alerts.reconcile(raised, touched.where(F.col("payments") >= self.min_payments), batch_id)
+        raised = self.alerts.read(batch_id, lambda rows: _from_horizon(rows, "window_start", horizons))
+        self.alerts.reconcile(raised.drop("horizon"), alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -74,98 +77,106 @@ class ActivitySessions(RevisingJob):
     def __init__(self, folder: Folder, gap: timedelta = timedelta(minutes=30)):
         super().__init__(folder)
         self.gap = gap
-        measures = {"transactions": "bigint", "volume": TOTAL}
-        key = {"created_at": "timestamp", "account_id": "bigint"}
-        self._instants = RunningAggregate(self.tables / "instants", {**key, **measures}, list(key), "transactions")
         bounds = {"account_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"}
-        self.sessions = StoredTable(self.tables / "sessions", {**bounds, **measures}, ["session_start", "account_id"])
-
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        booked = rows.where(_PLACED).selectExpr(
-            "account_id", "created_at", "sign AS transactions", "sign * coalesce(amount, 0) AS volume"
+        self.sessions = StoredTable(
+            self.tables / "sessions", {**bounds, "transactions": "bigint", "volume": TOTAL}, ["session_end", "account_id"]
         )
-        touched = booked.groupBy("account_id").agg(F.min("created_at").alias("since"))
-        within_reach = F.col("session_end") >= F.col("since") - F.lit(self.gap)
-        reopened = lookup(self.sessions.read(before=batch_id), touched, "account_id", "inner").where(within_reach)
-        reopened, _ = concurrently(
-            self.spark, [partial(materialize, reopened.drop("since")), partial(self._instants.add, booked, batch_id)]
+
+    def revise(self, entries: DataFrame, batch_id: int) -> None:
+        touched = _horizons(entries.where(_PLACED), reach=self.gap)
+        reopened = self.sessions.read(batch_id, lambda rows: _from_horizon(rows, "session_end", touched))
+        # A reopened session is derived again as a whole, which moves the horizon back to its start.
+        starts = touched.unionByName(reopened.selectExpr("account_id", "session_start AS horizon"))
+        horizons = materialize(starts.groupBy("account_id").agg(F.min("horizon").alias("horizon")))
+        booked = (
+            _from_horizon(self.counted.journal.read(), "created_at", horizons)
+            .groupBy("account_id", "created_at")
+            .agg(F.sum("sign").alias("transactions"), money_sum_or_zero(F.expr("sign * amount")).alias("volume"))
+            .where("transactions > 0")
         )
-        starts = touched.union(reopened.select("account_id", "session_start"))
-        horizons = starts.groupBy("account_id").agg(F.min("since").alias("since"))
-        recent = lookup(self._instants.table.read(), horizons, "account_id", "inner").where("created_at >= since")
-        regrouped = sessions(recent, "account_id", "created_at", self.gap, sums=["transactions", "volume"])
-        self.sessions.reconcile(reopened, regrouped, batch_id)
+        regrouped = sessions(booked, "account_id", "created_at", self.gap, sums=["transactions", "volume"])
+        stored = self.sessions.read(batch_id, lambda rows: _from_horizon(rows, "session_end", horizons))
+        self.sessions.reconcile(stored.drop("horizon"), regrouped, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
 
+def _horizons(entries: DataFrame, reach: timedelta) -> DataFrame:
+    """Per account, the `horizon` before which its journal entries can't affect anything."""
+    return entries.groupBy("account_id").agg(
+        F.timestamp_micros(F.unix_micros(F.min("created_at")) - micros(reach)).alias("horizon")
+    )
+
+
+def _from_horizon(rows: DataFrame, time: str, horizons: DataFrame) -> DataFrame:
+    """The rows at or after their account's `horizon`. Files from before all horizons are skipped unread."""
+    recent = rows.where(F.col(time) >= lowest(horizons, "horizon"))
+    return lookup(recent, horizons, "account_id", "inner").where(F.col(time) >= F.col("horizon"))
+
+
 class UnmatchedBookings(StreamJob):
     """Bookings without a balance update of their account within `tolerance` of their capture time.
 
-    Bookings are never paired with updates. Time is cut into slots as long as the tolerance, and each
-    update covers its own slot, the end of the one before and the start of the one after. Per account and
-    slot, only how far it is covered from either side is kept, so a booking needs one lookup.
+    Bookings are never paired with updates. Time is cut into slots of twice the tolerance, so an update
+    covers the end of one slot and the start of the next. Per account and slot, only how far it is covered
+    from either side matters, so a booking needs one lookup however many updates surround it.
     """
 
     reads = (ACCOUNT, TRANSACTIONS)
 
     def __init__(self, folder: Folder, tolerance: timedelta = timedelta(seconds=5)):
+        if millis(tolerance) < 1:
+            raise ValueError("the tolerance must be at least a millisecond")
         super().__init__(folder)
         self.tolerance_ms = millis(tolerance)
         shown = ("account_id", "run_type", "amount")
-        self._bookings = WinningRows(self.tables / "bookings", counted_columns(*shown), TRANSACTIONS.key, earliest=True)
-        self._coverage = RunningAggregate(
-            self.tables / "coverage",
-            dict.fromkeys(("slot", "account_id", "covered_until", "covered_from"), "bigint"),
-            ["slot", "account_id"],
-            covered_until=F.max,
-            covered_from=F.min,
-        )
-        self._accounts = StoredTable(self.tables / "accounts", {"account_id": "bigint"}, ["account_id"])
+        self._bookings = counted_transactions(self.tables / "bookings", shown, earliest=True)
+        self._updates = StoredTable(self.tables / "updates", {"ts_ms": "bigint", "account_id": "bigint"})
+        self._accounts = StoredTable(self.tables / "accounts", {"account_id": "bigint"})
         columns = {name: TRANSACTIONS.raw_columns[name] for name in (TRANSACTIONS.key, *shown, "ts_ms")}
-        self.unmatched = StoredTable(self.tables / "unmatched", {**columns, "account_known": "boolean"}, [TRANSACTIONS.key])
+        self.unmatched = StoredTable(
+            self.tables / "unmatched", {**columns, "account_known": "boolean"}, [TRANSACTIONS.key]
+        )
 
     def prepare(self, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-        inserts = pad_to(transactions.where("op = 'c'"), self._bookings.table.columns)
+        inserts = pad_to(transactions.where(F.col("op") == INSERT_OP), self._bookings.columns)
         return interleave(accounts.select("account_id", "op", "ts_ms"), inserts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         accounts, inserts = separate(batch)
-        revisions, *_ = concurrently(
+        first_seen = accounts.select("account_id").distinct().join(self._accounts.read(batch_id), "account_id", "anti")
+        entries, *_ = concurrently(
             self.spark,
             [
                 partial(self._bookings.update, inserts, batch_id),
-                partial(self._coverage.add, self._covered_by(accounts.where("op = 'u'")), batch_id),
-                partial(self._accounts.merge, accounts.select("account_id").distinct(), batch_id),
+                partial(self._updates.append, accounts.where(F.col("op") == UPDATE_OP), batch_id),
+                partial(self._accounts.append, first_seen, batch_id),
             ],
         )
         reported = self.unmatched.read(before=batch_id)
-        waiting = reported.drop("account_known")
-        booked = revisions.select("new.*").select(*waiting.columns)
-        candidates = waiting.join(booked, TRANSACTIONS.key, "anti").unionByName(booked.where("account_id IS NOT NULL"))
+        waiting = reported.drop("account_known").join(entries.where("sign = -1"), TRANSACTIONS.key, "anti")
+        booked = entries.where("sign = 1 AND account_id IS NOT NULL").select(*waiting.columns)
+        # The waiting bookings have been checked against the earlier updates already.
+        near_booked = F.col("ts_ms") >= lowest(booked, F.col("ts_ms") - self.tolerance_ms)
+        updates = self._updates.changes(batch_id).unionByName(self._updates.read(batch_id).where(near_booked))
+
         known = self._accounts.read().withColumn("account_known", F.lit(True))
-        still_open = lookup(self._uncovered(candidates), known, "account_id").fillna(False, ["account_known"])
-        self.unmatched.reconcile(reported, still_open, batch_id)
+        still_open = lookup(self._uncovered(waiting.unionByName(booked), updates), known, "account_id")
+        self.unmatched.reconcile(reported, still_open.fillna(False, ["account_known"]), batch_id)
 
     def result(self) -> DataFrame:
         timed = self.unmatched.read().withColumn("ts_ms", event_time())
         return timed.withColumnRenamed("ts_ms", "event_time")
 
-    def _covered_by(self, updates: DataFrame) -> DataFrame:
-        return self._slotted(updates).selectExpr(
-            "account_id",
-            f"""stack(3,
-                slot - 1, NULL, ts_ms - {self.tolerance_ms},
-                slot, NULL, ts_ms - {self.tolerance_ms},
-                slot + 1, ts_ms + {self.tolerance_ms}, NULL
-            ) AS (slot, covered_until, covered_from)""",
+    def _uncovered(self, bookings: DataFrame, updates: DataFrame) -> DataFrame:
+        at, width = F.col("ts_ms"), 2 * self.tolerance_ms
+        coverage = (
+            updates.select("account_id", (at - self.tolerance_ms).alias("start"), (at + self.tolerance_ms).alias("end"))
+            .withColumn("slot", floor_div(F.col("start"), width))
+            .selectExpr("account_id", "stack(2, slot, start, NULL, slot + 1, NULL, end) AS (slot, start, end)")
+            .groupBy("account_id", "slot")
+            .agg(F.min("start").alias("covered_from"), F.max("end").alias("covered_until"))
         )
-
-    def _uncovered(self, bookings: DataFrame) -> DataFrame:
-        slotted, key = self._slotted(bookings), self._coverage.table.key
-        checked = lookup(slotted, self._coverage.table.matching(slotted.select(*key)), key)
-        return checked.where("(ts_ms <= covered_until OR ts_ms >= covered_from) IS NOT TRUE")
-
-    def _slotted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", floor_div(F.col("ts_ms"), self.tolerance_ms))
+        checked = lookup(bookings.withColumn("slot", floor_div(at, width)), coverage, ["account_id", "slot"])
+        return checked.where("(ts_ms <= covered_until OR ts_ms >= covered_from) IS NOT TRUE").select(*bookings.columns)

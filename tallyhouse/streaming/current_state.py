@@ -14,7 +14,6 @@ from tallyhouse.operators.versions import VALIDITY_COLUMNS, versions_from_log
 from tallyhouse.plans.incremental import MaintainedFact
 from tallyhouse.plans.staging import staged_columns
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import StoredTable
 from tallyhouse.streaming.job import StreamJob, interleave, separate
 
@@ -38,8 +37,11 @@ class LatestAccounts(StreamJob):
         return latest.select("image.*").withColumn("event_time", event_time())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store only commits a batch that is read in full, which a skipped replay wouldn't do.
-        self.accounts.merge(materialize(batch), batch_id)
+        if batch_id < self.accounts.next_version():
+            # The table has this batch already, but the state store only commits one that is read in full.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.accounts.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.accounts.read()

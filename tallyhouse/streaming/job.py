@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.bank import SourceTable
-from tallyhouse.operators.frames import union_all
+from tallyhouse.bank import INSERT_OP, ORDER_COLUMNS, TRANSACTIONS, SourceTable
+from tallyhouse.operators.frames import pad_to, union_all
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import scratch_scope
+from tallyhouse.storage.state import CountedRows
 
 
 class StreamJob(ABC):
@@ -60,6 +62,38 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
 
+class RevisingJob(StreamJob):
+    """A job that counts each transaction by one row: its latest, or with `by_booking` its first insert.
+
+    Spark's streaming aggregates only ever add. Here a row that displaces another also takes it back.
+    """
+
+    reads = (TRANSACTIONS,)
+    needs: tuple[str, ...] = ()
+    """The transaction columns that the job uses."""
+    by_booking = False
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self.counted = counted_transactions(self.tables / "counted", self.needs, earliest=self.by_booking)
+
+    @abstractmethod
+    def revise(self, entries: DataFrame, batch_id: int) -> None:
+        """Count the rows whose `sign` is 1, and take back those whose `sign` is -1."""
+
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        return pad_to(changes.where(F.col("op") == INSERT_OP) if self.by_booking else changes, self.counted.columns)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.revise(self.counted.update(batch, batch_id), batch_id)
+
+
+def counted_transactions(folder: Folder, names: Sequence[str], earliest: bool) -> CountedRows:
+    """State that keeps each transaction's id, its place in the order and the named columns."""
+    columns = {name: TRANSACTIONS.columns[name] for name in (TRANSACTIONS.key, *names)}
+    return CountedRows(folder, {**columns, **ORDER_COLUMNS}, TRANSACTIONS.key, earliest)
+
+
 def interleave(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Two streams as one, so that they share their batches and progress; `separate` undoes it."""
     return union_all([accounts.withColumn("_is_account", F.lit(True)), transactions])

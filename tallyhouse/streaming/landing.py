@@ -8,59 +8,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import CHANGE_COLUMNS, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES
-from tallyhouse.operators.frames import pad_to, union_all
+from tallyhouse.functions.instants import utc_day
+from tallyhouse.operators.frames import lowest, pad_to, union_all
 from tallyhouse.parallel import concurrently
 from tallyhouse.sources import messages
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.state import RunningAggregate
 from tallyhouse.storage.tables import StoredTable
 from tallyhouse.streaming.job import StreamJob
 
 ROWS_PER_FILE = 500_000
 
 _LANDED_COLUMNS = {"table_name": "string", **OFFSET_COLUMNS, **SOURCE_COLUMNS, **CHANGE_COLUMNS}
-_BLOCK_COLUMNS = {"block": "bigint", "topic": "string", "partition_no": "int"}
+# A block is 64 consecutive offsets. A redelivery keeps its broker time, so the day narrows the search.
+_BLOCK_COLUMNS = {"broker_day": "date", "topic": "string", "partition_no": "int", "block": "bigint"}
 
 
 class ChangeLanding(StreamJob):
     """Writes each message once: to its table's landing folder, to the deletes or to the quarantine.
 
     Every batch gets new files with the table's one schema, and nothing is held back between batches.
-    Redelivered messages are recognised however late they come, from one stored bit per offset.
+    Redelivered messages are recognised however late they come, from a stored bit per offset. Quarantined
+    offsets have a bit of their own, so a message that is repaired and delivered again still lands.
     """
 
     def __init__(self, folder: Folder, rows_per_file: int = ROWS_PER_FILE):
         super().__init__(folder)
         self.landing = LandingFolder(self.tables / "landed")
+        # A compacted copy would look like new files to the load, so these tables never get one.
         self.landed = {
-            table: StoredTable(self.landing.folder / table.name, table.landed_columns, rows_per_file=rows_per_file)
+            table: StoredTable(
+                self.landing.folder / table.name, table.landed_columns, rows_per_file=rows_per_file, compact_after=None
+            )
             for table in TABLES
         }
         self.deletes = StoredTable(self.tables / "deletes", messages.DELETE_COLUMNS)
         self.quarantine = StoredTable(self.tables / "quarantine", messages.QUARANTINE_COLUMNS)
-        self._seen = RunningAggregate(
-            self.tables / "seen_offsets", {**_BLOCK_COLUMNS, "bits": "bigint"}, list(_BLOCK_COLUMNS), bits=F.bit_or
+        self._seen = StoredTable(
+            self.tables / "seen_offsets", {**_BLOCK_COLUMNS, "accepted": "bigint", "quarantined": "bigint"}
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # A block is 64 consecutive offsets, and a message's bit marks its place in the block.
-        bit = F.expr("shiftleft(1L, int(log_offset & 63))")
-        return feed.withColumns({"block": F.shiftright("log_offset", 6), "bit": bit})
+        return feed.withColumns(
+            {
+                "broker_day": utc_day("broker_time"),
+                "block": F.shiftright("log_offset", 6),
+                "bit": F.expr("shiftleft(1L, int(log_offset & 63))"),
+            }
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._seen.table.matching(batch.select(*_BLOCK_COLUMNS), before=batch_id)
-        unseen = batch.distinct().join(seen, list(_BLOCK_COLUMNS), "left").where("coalesce(bits, 0) & bit = 0")
-        decoded = messages.flatten(messages.decode(unseen.drop("bits")))
-        routed = materialize(decoded.withColumn("message_value", F.expr("IF(reason IS NULL, NULL, message_value)")))
-
-        outputs = {self.deletes: messages.deletes(routed), self.quarantine: messages.quarantined(routed)}
+        # Only the quarantine keeps the text, which is most of a message.
+        kept_text = F.when(F.col("reason").isNotNull(), F.col("message_value"))
+        routed = materialize(messages.flatten(self._unseen(batch, batch_id)).withColumn("message_value", kept_text))
+        outputs = {
+            self.deletes: messages.deletes(routed),
+            self.quarantine: messages.quarantined(routed),
+            self._seen: routed.groupBy(*_BLOCK_COLUMNS).agg(
+                F.expr("bit_or(IF(reason IS NULL, bit, 0)) AS accepted"),
+                F.expr("bit_or(IF(reason IS NULL, 0, bit)) AS quarantined"),
+            ),
+        }
         for table, stored in self.landed.items():
             outputs[stored] = messages.changes(routed).where(F.col("table_name") == table.name)
-        appends = [partial(stored.append, rows, batch_id) for stored, rows in outputs.items()]
-        mark_seen = partial(self._seen.add, routed.withColumnRenamed("bit", "bits"), batch_id)
-        concurrently(self.spark, [*appends, mark_seen])
+        concurrently(self.spark, [partial(stored.append, rows, batch_id) for stored, rows in outputs.items()])
 
     def result(self) -> DataFrame:
         """The landed rows of all three tables, with null in the columns of the other tables."""
@@ -68,3 +80,17 @@ class ChangeLanding(StreamJob):
             pad_to(stored.read().withColumn("table_name", F.lit(table.name)), _LANDED_COLUMNS)
             for table, stored in self.landed.items()
         )
+
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's decoded messages, each once, less those that an earlier batch wrote to the same place."""
+        block = list(_BLOCK_COLUMNS)
+        blocks = batch.select(*block).distinct()
+        seen = (
+            self._seen.read(before=batch_id)
+            .where(F.col("broker_day") >= lowest(blocks, "broker_day"))
+            .join(blocks, block, "semi")
+            .groupBy(*block)
+            .agg(F.bit_or("accepted").alias("accepted"), F.bit_or("quarantined").alias("quarantined"))
+        )
+        unaccepted = batch.distinct().join(seen, block, "left").where("coalesce(accepted, 0) & bit = 0")
+        return messages.decode(unaccepted).where("reason IS NULL OR coalesce(quarantined, 0) & bit = 0")

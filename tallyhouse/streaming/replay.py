@@ -4,46 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import Columns, ddl
-from tallyhouse.operators.frames import union_all
+from tallyhouse.functions.numbers import floor_div
+from tallyhouse.operators.frames import cast_to, union_all
 from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.tables import StoredTable
 from tallyhouse.streaming.job import StreamJob
 
 
 class Inbox:
-    """A folder that a stream watches. Each delivery becomes visible to it as a whole."""
+    """A folder of Parquet files that a stream watches. Each delivery becomes visible to it as a whole."""
 
     def __init__(self, folder: Folder, columns: Columns):
         folder.create()
-        self._table = StoredTable(folder, columns)
+        self.folder = folder
+        self.columns = columns
 
     def deliver(self, rows: DataFrame) -> None:
-        self._table.append(rows)
+        with self.folder.publish(_delivery_name()) as draft:
+            cast_to(rows, self.columns).write.mode("append").parquet(str(draft))
+
+    def deliver_files(self, files: Folder) -> None:
+        files.move_to(self.folder / _delivery_name())
 
     def stream(self) -> DataFrame:
-        reader = self._table.folder.spark.readStream.schema(ddl(self._table.columns))
-        return reader.option("recursiveFileLookup", True).parquet(str(self._table.folder))
+        reader = self.folder.spark.readStream.schema(ddl(self.columns))
+        return reader.option("recursiveFileLookup", True).parquet(str(self.folder))
 
 
 def replay(job: StreamJob, inputs: Sequence[DataFrame], inboxes: Folder, clock: str, batches: int = 3) -> None:
-    """Deliver all rows in equal stretches of the timestamp column `clock`, draining the job after each."""
-    boxes = [Inbox(inboxes / str(number), dict(rows.dtypes)) for number, rows in enumerate(inputs)]
-    for stretch in _stretches(inputs, clock, batches):
-        concurrently(job.spark, [partial(box.deliver, rows.where(stretch)) for box, rows in zip(boxes, inputs)])
-        job.drain(*(box.stream() for box in boxes))
-
+    """Deliver all rows in equal stretches of the timestamp column `clock`, running the job after each.
 
-def _stretches(inputs: Sequence[DataFrame], clock: str, count: int) -> list[Column]:
-    times = union_all(rows.select(F.unix_micros(clock).alias("at")) for rows in inputs)
-    first, last = times.agg(F.min("at"), F.max("at")).first()
+    Each input is read once, however many batches it is cut into.
+    """
+    at = F.unix_micros(clock).alias("at")
+    first, last = union_all(rows.select(at) for rows in inputs).agg(F.min("at"), F.max("at")).first()
     if first is None:
-        return []
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count)) for step in range(count + 1)]
-    return [(F.col(clock) >= start) & (F.col(clock) < end) for start, end in pairwise(cuts)]
+        return
+    stretch = floor_div(at - first, (last - first) // batches + 1)
+    boxes = {str(number): Inbox(inboxes / str(number), dict(rows.dtypes)) for number, rows in enumerate(inputs)}
+    with inboxes.temporary_child("undelivered") as depot:
+        writers = (rows.withColumn("stretch", stretch).write.partitionBy("stretch") for rows in inputs)
+        concurrently(job.spark, [partial(writer.parquet, f"{depot}/{name}") for writer, name in zip(writers, boxes)])
+        for number in range(batches):
+            for name, box in boxes.items():
+                files = depot / f"{name}/stretch={number}"
+                if files.exists():
+                    box.deliver_files(files)
+            job.drain(*(box.stream() for box in boxes.values()))
+
+
+def _delivery_name() -> str:
+    return f"delivery-{uuid4().hex}"

@@ -1,58 +1,16 @@
-"""Streaming totals in which an updated transaction takes back what it contributed before.
-
-Spark's streaming aggregates only ever add. These jobs keep each transaction's counted row and fold the
-difference between its new and its former row into the stored totals.
-"""
+"""Streaming totals in which an updated transaction takes back what it contributed before."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ORDER_COLUMNS, TRANSACTIONS
 from tallyhouse.functions.instants import event_time, utc_day
 from tallyhouse.functions.numbers import TOTAL
 from tallyhouse.ledger.legs import to_legs
-from tallyhouse.operators.frames import pad_to
-from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.state import RunningAggregate, WinningRows, signed
-from tallyhouse.streaming.job import StreamJob
-
-
-def counted_columns(*names: str) -> dict[str, str]:
-    """The state to keep per transaction: its id, its place in the order and the named columns."""
-    return {**{name: TRANSACTIONS.columns[name] for name in (TRANSACTIONS.key, *names)}, **ORDER_COLUMNS}
-
-
-class RevisingJob(StreamJob):
-    """A job that counts each transaction by one row: its latest, or with `by_booking` its first insert."""
-
-    reads = (TRANSACTIONS,)
-    needs: tuple[str, ...] = ()
-    """The transaction columns that the job uses."""
-    by_booking = False
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._counted = WinningRows(
-            self.tables / "counted", counted_columns(*self.needs), TRANSACTIONS.key, earliest=self.by_booking
-        )
-
-    @abstractmethod
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        """Count the rows whose `sign` is 1, and take back those whose `sign` is -1."""
-
-    def prepare(self, changes: DataFrame) -> DataFrame:
-        return pad_to(changes.where("op = 'c'") if self.by_booking else changes, self._counted.table.columns)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revisions = self._counted.revisions(batch, batch_id)
-        remember = partial(self._counted.accept, revisions, batch_id)
-        concurrently(self.spark, [remember, partial(self.revise, signed(revisions), batch_id)])
+from tallyhouse.storage.state import RunningTotals
+from tallyhouse.streaming.job import RevisingJob
 
 
 class MoneyFlow(RevisingJob):
@@ -64,10 +22,10 @@ class MoneyFlow(RevisingJob):
         super().__init__(folder)
         key = {"day": "date", "transaction_type": "string"}
         measures = {"transactions": "bigint", "amounts": "bigint", "volume": TOTAL}
-        self.flow = RunningAggregate(self.tables / "flow", {**key, **measures}, list(key), alive="transactions")
+        self.flow = RunningTotals(self.tables / "flow", {**key, **measures}, list(key), count="transactions")
 
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        contributions = rows.select(
+    def revise(self, entries: DataFrame, batch_id: int) -> None:
+        contributions = entries.select(
             utc_day(event_time()).alias("day"),
             F.col("run_type").alias("transaction_type"),
             F.col("sign").alias("transactions"),
@@ -89,10 +47,10 @@ class NetMovement(RevisingJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         columns = {"account_id": "bigint", "net_movement": TOTAL, "legs": "bigint"}
-        self.movement = RunningAggregate(self.tables / "movement", columns, ["account_id"], alive="legs")
+        self.movement = RunningTotals(self.tables / "movement", columns, ["account_id"], count="legs")
 
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        legs = to_legs(rows).selectExpr("account_id", "sign * signed_amount AS net_movement", "sign AS legs")
+    def revise(self, entries: DataFrame, batch_id: int) -> None:
+        legs = to_legs(entries).selectExpr("account_id", "sign * signed_amount AS net_movement", "sign AS legs")
         self.movement.add(legs, batch_id)
 
     def result(self) -> DataFrame:
