@@ -23,6 +23,7 @@ from tallyhouse.sources.dataset import MESSAGE_COLUMNS, read_logs
 from tallyhouse.sources.kafka import read_topics
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.tables import StoredTable
 from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts, UnmatchedBookings
 from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, LatestAccounts
 from tallyhouse.streaming.landing import ROWS_PER_FILE, ChangeLanding
@@ -72,7 +73,7 @@ def _query(arguments: Namespace) -> None:
 
 
 def _land(arguments: Namespace) -> None:
-    """Land change messages as Parquet files under LOCATION/tables/landed."""
+    """Land change messages as Parquet files under LOCATION/landed."""
     spark = _session()
     if arguments.kafka:
         feed = read_topics(spark, arguments.kafka)
@@ -143,8 +144,9 @@ def _sql(arguments: Namespace) -> None:
 
 def _superseded(arguments: Namespace) -> None:
     """Print the folders of old table versions, for a retention job to remove."""
-    for table in _warehouse(arguments).stored_tables():
-        for folder in table.superseded_folders():
+    tables = Folder(_session(), arguments.tables)
+    for name in tables.names():
+        for folder in StoredTable(tables / name, columns={}).superseded_folders():
             print(folder)
 
 
@@ -211,5 +213,5 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, *warehouse)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    command("superseded", _superseded, *warehouse)
+    command("superseded", _superseded).add_argument("tables", help="WAREHOUSE/analytics or a job's LOCATION/tables")
     return parser

@@ -30,8 +30,9 @@ def millis(span: timedelta) -> int:
     return span // timedelta(milliseconds=1)
 
 
-def from_micros(epoch_micros: int) -> datetime:
-    return EPOCH + timedelta(microseconds=epoch_micros)
+def first_ms_from(moment: datetime) -> int:
+    """The lowest ts_ms that isn't before the moment."""
+    return -millis(EPOCH - moment)
 
 
 def instant(moment: datetime) -> Column:

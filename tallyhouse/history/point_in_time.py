@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import EPOCH, event_time, instant, millis, utc_month
+from tallyhouse.functions.instants import event_time, first_ms_from, instant, utc_month
 from tallyhouse.functions.numbers import money_sum_or_zero
 from tallyhouse.operators.latest import change_order, latest_by_key
 from tallyhouse.operators.temporal import as_of_join
@@ -15,8 +15,7 @@ from tallyhouse.operators.temporal import as_of_join
 
 def account_states(account_log: DataFrame, moment: datetime) -> DataFrame:
     """Each account's true state just before `moment`, beside the balance that had landed by then."""
-    # Rounding up keeps the comparison strict for a moment between two milliseconds.
-    captured = account_log.where(F.col("ts_ms") < -millis(EPOCH - moment))
+    captured = account_log.where(F.col("ts_ms") < first_ms_from(moment))
     order = F.struct(*change_order(account_log))
     had_landed = F.col("landed_at") < instant(moment)
     states = captured.groupBy("account_id").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,10 @@ from tallyhouse.history import point_in_time
 from tallyhouse.history.audit_trail import column_changes
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.versions import versions_from_log
+from tallyhouse.parallel import concurrently
+from tallyhouse.plans.backfill import backfill_nightly
 from tallyhouse.plans.queries import open_warehouse
 from tallyhouse.plans.staging import current_rows
-from tallyhouse.plans.transform import backfill_nightly
 from tallyhouse.sources.dataset import read_log
 from tallyhouse.storage.tables import store
 
@@ -39,7 +41,8 @@ def account_snapshot_daily_backfill(spark: SparkSession, data_dir: str, location
 
 def tracked_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change to a tracked customer or account column, with its old and new value."""
-    return union_all(column_changes(read_log(spark, data_dir, table), table) for table in VERSIONED_TABLES)
+    audits = [partial(column_changes, read_log(spark, data_dir, table), table) for table in VERSIONED_TABLES]
+    return union_all(concurrently(spark, audits))
 
 
 def account_state_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_DATE) -> DataFrame:

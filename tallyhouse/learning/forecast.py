@@ -35,9 +35,11 @@ def backtest(transactions: DataFrame, held_out_days: int = 14, history_weeks: in
         .withColumn("transaction_type", F.explode(F.lit(list(TRANSACTION_TYPES))))
         .withColumn("day", F.date_add("origin", "offset"))
     )
-    series = calendar.join(daily, ["day", "transaction_type"], "left").withColumn("actual_volume", money_or_zero("volume"))
-    known = F.when(F.col("offset") < 0, F.col("actual_volume").cast("double"))
-    forecast = _extrapolate(series.withColumn("known", known)).where("offset >= 0")
+    actual = money_or_zero("volume")
+    series = calendar.join(daily, ["day", "transaction_type"], "left").withColumns(
+        {"actual_volume": actual, "known": F.when(F.col("offset") < 0, actual.cast("double"))}
+    )
+    forecast = _extrapolate(series).where("offset >= 0")
     return forecast.select("day", "transaction_type", "actual_volume", "forecast_volume")
 
 

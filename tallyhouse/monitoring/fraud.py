@@ -14,6 +14,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import trailing_sums
 from tallyhouse.storage.scratch import materialize
 
+_EDGE_COLUMNS = ("src", "dst", "weight", "at")
+
 
 def amount_outliers(
     transactions: DataFrame, lookback: timedelta, min_history: int, factor: int | Decimal
@@ -31,9 +33,9 @@ def amount_outliers(
 
 
 def transfer_edges(transactions: DataFrame) -> DataFrame:
-    """Transfers of a positive amount between two different accounts, as (src, dst, weight, at)."""
+    """Transfers of a positive amount between two different accounts, as the edges of a graph."""
     transfers = transactions.where("run_type = 'transfer' AND amount > 0 AND account_id <> related_account_id")
-    return transfers.selectExpr("account_id AS src", "related_account_id AS dst", "amount AS weight", "created_at AS at")
+    return transfers.select("account_id", "related_account_id", "amount", "created_at").toDF(*_EDGE_COLUMNS)
 
 
 def linked_groups(edges: DataFrame) -> DataFrame:

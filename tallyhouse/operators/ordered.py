@@ -44,6 +44,10 @@ class Timelines:
         """Keep one of each set of equal rows. Copies in a hot key collapse before they are shuffled."""
         return self._map(lambda rows: rows.repartition(*self.key).distinct(), lambda rows: rows.distinct())
 
+    def without_hot_copies(self) -> Timelines:
+        """The cheaper choice where copies don't alter the result: no slicing can part equal rows."""
+        return self._map(lambda rows: rows, lambda rows: rows.distinct())
+
     def where(self, condition: Column) -> Timelines:
         return self._map(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 

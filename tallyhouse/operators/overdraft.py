@@ -22,7 +22,7 @@ from tallyhouse.functions.numbers import TOTAL, money_or_zero
 from tallyhouse.operators import overdraft_steps
 from tallyhouse.operators.frames import map_in_arrow
 from tallyhouse.operators.ordered import SLICE, one_task_per_slice, sliced
-from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.operators.skew import shuffle_partitions, split_hot_keys
 from tallyhouse.storage.scratch import materialize, materialize_measuring
 
 cloudpickle.register_pickle_by_value(overdraft_steps)
@@ -69,11 +69,16 @@ def _settle(legs: DataFrame, order: Sequence[str]) -> DataFrame:
     unrefused = legs.groupBy(*_SEGMENT, "opening").agg(F.sum(F.col("cents").cast(_CENTS)).alias("net"))
     outcomes = replay_from(unrefused.withColumn("entry", _entry()))
     is_stale = F.expr("coalesce(entry < holds_from OR entry >= holds_below, false)")
+    place = F.count_if(is_stale).over(Window.partitionBy("account_id").orderBy("segment"))
+    lookahead = 4 * shuffle_partitions(legs.sparkSession)
     while True:
-        checked, stale = materialize_measuring(outcomes.withColumn("entry", _entry()), F.count_if(is_stale))
-        if not stale:
+        ranked = outcomes.withColumn("entry", _entry()).withColumn("is_due", is_stale & (place <= lookahead))
+        checked, due = materialize_measuring(ranked, F.count_if("is_due"))
+        if not due:
             return checked
-        outcomes = checked.where(~is_stale).drop("entry").unionByName(replay_from(checked.where(is_stale)))
+        outcomes = checked.where("NOT is_due").drop("entry", "is_due").unionByName(replay_from(checked.where("is_due")))
+        # Where guesses keep failing, guessing less far ahead keeps the total work linear in the legs.
+        lookahead = max(1, lookahead // 2)
 
 
 def _entry() -> Column:

@@ -12,6 +12,7 @@ from tallyhouse.functions.instants import micros, period_no
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import Timelines, finally_known, last_known, running_sum, scan_in_slices
 from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.operators.versions import of_changing_keys
 from tallyhouse.storage.scratch import materialize
 
 
@@ -23,11 +24,15 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, order: Sequence[s
     Both sides are merged into one timeline per key, along which the last state is carried forward.
     """
     time, *tie_breaks = order
-    values = F.struct(*(name for name in states.columns if name != key and name not in order))
-    settings = states.where(F.col(key).isNotNull()).select(key, *order, values.alias("_state"))
+    values = [name for name in states.columns if name != key and name not in order]
+    # When it began is all there is to know about a key's only state. For the other keys these rows do no
+    # harm: having no tie-breaks, they sort before the real rows of their instant.
+    beginnings = states.dropna(subset=key).groupBy(key, *values).agg(F.min(time).alias(time))
+    settings = union_all([of_changing_keys(states, beginnings, key), beginnings])
+    merged = materialize(union_all([events, settings.select(key, *order, F.struct(*values).alias("_state"))]))
     # A state has no event id, and null sorts first, so it precedes the events of its own instant.
-    timelines = Timelines.of(union_all([materialize(events), settings]), [key], [time, event_id, *tie_breaks])
-    carried = timelines.without_copies().scan(state_then=last_known("_state"), state_now=finally_known("_state"))
+    timelines = Timelines.of(merged, [key], [time, event_id, *tie_breaks]).without_hot_copies()
+    carried = timelines.scan(state_then=last_known("_state"), state_now=finally_known("_state"))
     return carried.rows().where("_state IS NULL").select(*events.columns, "state_then", "state_now")
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import event_time, instant, next_midnight
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import change_order, latest_by_key
 from tallyhouse.operators.ordered import Timelines, following, previous, running_count
+from tallyhouse.storage.scratch import materialize
 
 VALIDITY_COLUMNS = {"valid_from": "timestamp", "valid_to": "timestamp"}
 
@@ -38,6 +40,15 @@ def snapshot_changes(
     )
 
 
+def of_changing_keys(log: DataFrame, states: DataFrame, key: str) -> DataFrame:
+    """The log rows of the keys that have more than one of the distinct `states`.
+
+    Most keys keep one state for life. Counting states needs no sort, so it pays to set those keys aside.
+    """
+    changing = states.groupBy(key).count().where("count > 1").select(key)
+    return lookup(log, materialize(changing), key, "semi")
+
+
 def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str]) -> Timelines:
     """Each key's first row and every row whose tracked columns differ from the row before.
 
@@ -45,7 +56,7 @@ def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str]) -> Timelin
     """
     order = change_order(log)
     values = F.struct(*tracked)
-    timelines = Timelines.of(log.select(key, *order, *tracked), [key], order).without_copies()
+    timelines = Timelines.of(log.select(key, *order, *tracked), [key], order).without_hot_copies()
     return timelines.scan(before=previous(values)).where(~values.eqNullSafe(F.col("before")))
 
 

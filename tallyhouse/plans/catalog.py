@@ -41,8 +41,11 @@ class Namespace:
 
     def point_table(self, table: str, columns: Columns, location: str) -> None:
         """Switch a table to another folder in one step, declaring it first if need be."""
-        self.create_table(table, columns, location)
-        self.spark.sql(f"ALTER TABLE {self.name}.{table} SET LOCATION {_quoted(location)}")
+        if self.spark.catalog.tableExists(f"{self.name}.{table}"):
+            self.spark.sql(f"ALTER TABLE {self.name}.{table} SET LOCATION {_quoted(location)}")
+        else:
+            self.create()
+            self.create_table(table, columns, location)
 
     def drop_table(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{table}")

@@ -29,7 +29,8 @@ class MaintainedFact:
     """The fact, with what it takes to update it from a batch: each row's order, and each account's owner."""
 
     def __init__(self, folder: Folder):
-        self.owners = StoredTable(folder / "account_owners", {**_OWNER_COLUMNS, "is_new_owner": "boolean"}, ["account_id"])
+        owner_columns = {**_OWNER_COLUMNS, "is_new_owner": "boolean"}
+        self.owners = StoredTable(folder / "account_owners", owner_columns, ["account_id"])
         self.transactions = StoredTable(folder / FACT, _STORED_FACT_COLUMNS, ["transaction_id"])
 
     def read(self) -> DataFrame:

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, CUSTOMERS, TRANSACTIONS, RawLogs, SourceTable
+from tallyhouse.bank import RawLogs, SourceTable
+from tallyhouse.operators.frames import cast_to
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.staging import stage, staged_columns
+from tallyhouse.plans.staging import current_rows, staged_columns, with_model_names
 
 FACT = "fct_transactions"
 FACT_COLUMNS = {
@@ -44,10 +45,13 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where("is_current").drop("is_current")
 
 
-def fact_rows(staged_transactions: DataFrame, staged_accounts: DataFrame) -> DataFrame:
-    """Every transaction with its account's present owner, which is null if the account is unknown."""
-    owners = staged_accounts.select("account_id", "customer_id")
-    return lookup(staged_transactions, owners, "account_id").select(*FACT_COLUMNS)
+def fact_rows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every transaction with its account's present owner, which is null if the account is unknown.
+
+    Both sides are `current_rows`, so the join compares numbers, and the ids become text only afterwards.
+    """
+    owners = accounts.select("account_id", "customer_id")
+    return cast_to(lookup(with_model_names(transactions), owners, "account_id"), FACT_COLUMNS)
 
 
 class Marts(NamedTuple):
@@ -59,8 +63,11 @@ class Marts(NamedTuple):
 
     @classmethod
     def from_logs(cls, logs: RawLogs) -> Marts:
-        """The staging models standing in for the marts, for reports that need no stored warehouse.
+        """The current rows standing in for the marts, for reports that need no stored warehouse.
 
-        Reports reach a transaction's owner through its account, so the fact's own copy is left out.
+        Reports reach a transaction's owner through its account, so the fact's own copy is left out. Account
+        and transaction ids stay numbers, which lets a join reuse the partitioning that found the rows.
         """
-        return cls(*(stage(logs.of(table), table) for table in (TRANSACTIONS, CUSTOMERS, ACCOUNT)))
+        customers, accounts, transactions = (current_rows(log, table) for table, log in logs.by_table())
+        owner = F.col("customer_id").cast("string")
+        return cls(with_model_names(transactions), customers, accounts.withColumn("customer_id", owner))

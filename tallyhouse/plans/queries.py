@@ -7,7 +7,8 @@ is rebuilt by replaying a run at each of `run_times` over the rows that had land
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from tallyhouse.bank import ACCOUNT, CUSTOMERS, TRANSACTIONS, SourceTable
 from tallyhouse.functions.instants import instant, midnight
 from tallyhouse.operators.frames import pad_to, union_all
+from tallyhouse.parallel import concurrently
 from tallyhouse.plans import inventory
+from tallyhouse.plans.backfill import backfill, backfill_snapshot, past_runs
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.incremental import IncrementalFact
 from tallyhouse.plans.marts import current_versions, fact_rows
-from tallyhouse.plans.staging import publish_staging_view, stage
-from tallyhouse.plans.transform import backfill, backfill_snapshot, past_runs, run_transform
+from tallyhouse.plans.staging import current_rows, publish_staging_view, stage
+from tallyhouse.plans.transform import run_transform
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.dataset import read_landed_objects, read_log, read_logs
 from tallyhouse.sources.landed_files import LOADED_ROW_COLUMNS
@@ -110,8 +113,8 @@ def dim_account_current(spark: SparkSession, data_dir: str, location: str | None
 def fct_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the transaction fact, in which each transaction carries its account's present owner."""
     warehouse = open_warehouse(spark, location)
-    transactions, accounts = (stage(read_log(spark, data_dir, table), table) for table in (TRANSACTIONS, ACCOUNT))
-    warehouse.upsert_fact(fact_rows(transactions, accounts))
+    current = (current_rows(read_log(spark, data_dir, table), table) for table in (TRANSACTIONS, ACCOUNT))
+    warehouse.upsert_fact(fact_rows(*current), datetime.now(UTC))
     return warehouse.fact()
 
 
@@ -192,9 +195,9 @@ def established_warehouse(
 ) -> tuple[LandingFolder, Warehouse]:
     """A warehouse built once from copies of the raw logs, and a landing folder that it hasn't loaded yet."""
     landing, warehouse = _landing_and_warehouse(spark, location)
-    warehouse.raw.append(read_logs(spark, data_dir))
+    logs, objects = read_logs(spark, data_dir), read_landed_objects(spark, data_dir)
+    concurrently(spark, [partial(warehouse.raw.append, logs), partial(landing.restore, objects)])
     run_transform(warehouse, built_at)
-    landing.restore(read_landed_objects(spark, data_dir))
     return landing, warehouse
 
 

@@ -31,9 +31,19 @@ def current_rows(log: DataFrame, table: SourceTable) -> DataFrame:
     return latest_by_key(log, table.key).withColumn("event_time", event_time())
 
 
+def with_model_names(rows: DataFrame) -> DataFrame:
+    """Rename the columns that the models call differently from the source."""
+    return rows.withColumnsRenamed(_RENAMED)
+
+
+def as_staged(current: DataFrame, table: SourceTable) -> DataFrame:
+    """Give `current_rows` the names and types of the staging model."""
+    return cast_to(with_model_names(current), staged_columns(table))
+
+
 def stage(log: DataFrame, table: SourceTable) -> DataFrame:
     """The staging model of a table. Values are the latest row's own, even where null or invalid."""
-    return cast_to(current_rows(log, table).withColumnsRenamed(_RENAMED), staged_columns(table))
+    return as_staged(current_rows(log, table), table)
 
 
 def publish_staging_view(log: DataFrame, table: SourceTable) -> DataFrame:

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.bank import ACCOUNT, TRANSACTIONS, VERSIONED_TABLES, RawLogs, SourceTable
-from tallyhouse.functions.instants import event_time, instant
-from tallyhouse.operators.versions import nightly_versions
 from tallyhouse.parallel import concurrently
 from tallyhouse.plans.marts import fact_rows
-from tallyhouse.plans.staging import publish_staging_view, stage
+from tallyhouse.plans.staging import current_rows, publish_staging_view
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +31,17 @@ def run_transform(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
     logs = warehouse.raw.logs() if logs is None else logs
-    steps = {
-        "staging": partial(publish_staging, logs),
-        "snapshots": partial(take_snapshots, warehouse, logs, run_at),
-        "marts": partial(build_marts, warehouse, logs),
-    }
-    for layer in LAYERS:
-        if layer in layers:
-            steps[layer]()
-            log.info("transform at %s: %s built", run_at.isoformat(), layer)
+    current = {table: current_rows(changes, table) for table, changes in logs.by_table()}
+    with scratch_scope():
+        if "staging" in layers:
+            publish_staging(logs)
+        if "snapshots" in layers and "marts" in layers:
+            # Both need the current accounts, which are few beside the log that it takes to find them.
+            current[ACCOUNT] = materialize(current[ACCOUNT])
+        if "snapshots" in layers:
+            take_snapshots(warehouse, current, run_at)
+        if "marts" in layers:
+            build_marts(warehouse, current, run_at)
 
 
 def publish_staging(logs: RawLogs) -> None:
@@ -49,50 +49,19 @@ def publish_staging(logs: RawLogs) -> None:
     for table, rows in logs.by_table():
         rows.createOrReplaceTempView(f"source_{table.name}")
         publish_staging_view(rows, table)
+    log.info("staging views published")
 
 
-def take_snapshots(warehouse: Warehouse, logs: RawLogs, run_at: datetime) -> None:
-    staged = {table: stage(logs.of(table), table) for table in VERSIONED_TABLES}
-    merges = [partial(warehouse.take_snapshot, table, rows, run_at) for table, rows in staged.items()]
+def take_snapshots(warehouse: Warehouse, current: Mapping[SourceTable, DataFrame], run_at: datetime) -> None:
+    """Merge the current customers and accounts into their snapshots."""
+    merges = [partial(warehouse.take_snapshot, table, current[table], run_at) for table in VERSIONED_TABLES]
     concurrently(warehouse.spark, merges)
+    log.info("snapshots taken at %s", run_at.isoformat())
 
 
-def build_marts(warehouse: Warehouse, logs: RawLogs) -> None:
-    """Rebuild both dimensions from the snapshots, and upsert the fact from staging."""
-    fact = fact_rows(stage(logs.transactions, TRANSACTIONS), stage(logs.account, ACCOUNT))
+def build_marts(warehouse: Warehouse, current: Mapping[SourceTable, DataFrame], run_at: datetime) -> None:
+    """Rebuild both dimensions from the snapshots, and upsert the fact from the current rows."""
+    fact = fact_rows(current[TRANSACTIONS], current[ACCOUNT])
     rebuilds = [partial(warehouse.rebuild_dimension, table) for table in VERSIONED_TABLES]
-    concurrently(warehouse.spark, [*rebuilds, partial(warehouse.upsert_fact, fact)])
-
-
-def past_runs(run_times: Sequence[datetime]) -> Iterator[tuple[datetime, Column]]:
-    """Each run time with a filter for the rows landed by then. The last run is the present and sees all."""
-    *earlier, last = sorted(run_times)
-    for run_at in earlier:
-        yield run_at, F.col("landed_at") < instant(run_at)
-    yield last, F.lit(True)
-
-
-def backfill_snapshot(
-    warehouse: Warehouse, table: SourceTable, changes: DataFrame, run_times: Sequence[datetime]
-) -> None:
-    """Give an empty snapshot the history that a run at each of the times would have recorded."""
-    for run_at, had_landed in past_runs(run_times):
-        warehouse.take_snapshot(table, stage(changes.where(had_landed), table), run_at)
-
-
-def backfill_nightly(warehouse: Warehouse, table: SourceTable, changes: DataFrame) -> None:
-    """Replace a snapshot by what a run every midnight would have recorded; later runs continue it."""
-    versions = nightly_versions(changes, table.key, table.tracked)
-    warehouse.snapshots[table].replace(versions.withColumn("event_time", event_time()))
-
-
-def backfill(warehouse: Warehouse, logs: RawLogs, run_times: Sequence[datetime]) -> None:
-    """Bring an empty warehouse to the state that a run at each of the times would have left.
-
-    Only the snapshots remember earlier runs, since the logs only grow, so the marts are built once.
-    """
-    concurrently(
-        warehouse.spark,
-        [partial(backfill_snapshot, warehouse, table, logs.of(table), run_times) for table in VERSIONED_TABLES],
-    )
-    build_marts(warehouse, logs)
+    concurrently(warehouse.spark, [partial(warehouse.upsert_fact, fact, run_at), *rebuilds])
+    log.info("marts built at %s", run_at.isoformat())

@@ -6,9 +6,9 @@ import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.bank import TRANSACTIONS, VERSIONED_TABLES, SourceTable
+from tallyhouse.functions.instants import instant
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.operators.versions import VALIDITY_COLUMNS, snapshot_changes
 from tallyhouse.plans.catalog import Namespace
@@ -22,12 +22,12 @@ from tallyhouse.plans.marts import (
     dimension_rows,
 )
 from tallyhouse.plans.raw import RawLayer
-from tallyhouse.plans.staging import publish_staging_view, staged_columns
+from tallyhouse.plans.staging import as_staged, publish_staging_view, staged_columns
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import StoredTable
 
-# The numbers of the fact's writes, from 1, that first and last computed a row.
-_RUN_COLUMNS = {"first_run": "int", "last_run": "int"}
+# The times of the runs that first and last computed a fact row.
+_RUN_COLUMNS = {"first_run_at": "timestamp", "last_run_at": "timestamp"}
 
 
 def snapshot_name(table: SourceTable) -> str:
@@ -61,14 +61,11 @@ class Warehouse:
             for mart, columns in {**layouts, FACT: {**FACT_COLUMNS, **_RUN_COLUMNS}}.items()
         }
 
-    def stored_tables(self) -> list[StoredTable]:
-        return [*self.snapshots.values(), *self.mart_tables.values()]
-
     def dimension(self, table: SourceTable) -> DataFrame:
         return self.mart_tables[dimension_name(table)].read()
 
     def fact(self, with_runs: bool = False) -> DataFrame:
-        """The stored fact. In `with_runs`, an old `last_run` shows that a row has left staging."""
+        """The stored fact. In `with_runs`, an old `last_run_at` shows that a row has left staging."""
         stored = self.mart_tables[FACT].read()
         return stored if with_runs else stored.drop(*_RUN_COLUMNS)
 
@@ -77,10 +74,10 @@ class Warehouse:
         dimensions = [self.dimension(table) for table in VERSIONED_TABLES]
         return Marts(self.fact(), *(dimensions if all_versions else map(current_versions, dimensions)))
 
-    def take_snapshot(self, table: SourceTable, staged: DataFrame, run_at: datetime) -> None:
-        """Merge a run into a snapshot, writing only the versions that it opens or closes."""
+    def take_snapshot(self, table: SourceTable, current: DataFrame, run_at: datetime) -> None:
+        """Merge a table's current rows into its snapshot, writing only the versions opened or closed."""
         snapshot = self.snapshots[table]
-        changes = snapshot_changes(snapshot.read(), staged, table.key, table.tracked, run_at)
+        changes = snapshot_changes(snapshot.read(), as_staged(current, table), table.key, table.tracked, run_at)
         if snapshot.exists():
             snapshot.merge(changes)
         else:
@@ -90,11 +87,11 @@ class Warehouse:
         self.mart_tables[dimension_name(table)].replace(dimension_rows(self.snapshots[table].read(), table))
         self._register_mart(dimension_name(table))
 
-    def upsert_fact(self, rows: DataFrame) -> None:
+    def upsert_fact(self, rows: DataFrame, run_at: datetime) -> None:
         """Insert or replace fact rows by transaction id, keeping the stored rows that `rows` lacks."""
         fact = self.mart_tables[FACT]
-        stamped = rows.withColumns(dict.fromkeys(_RUN_COLUMNS, F.lit(fact.next_version() + 1)))
-        fact.replace(upsert(fact.read(), stamped, [TRANSACTIONS.key], insert_only=["first_run"]))
+        stamped = rows.withColumns(dict.fromkeys(_RUN_COLUMNS, instant(run_at)))
+        fact.replace(upsert(fact.read(), stamped, [TRANSACTIONS.key], insert_only=["first_run_at"]))
         self._register_mart(FACT)
 
     def truncate_marts(self) -> None:
@@ -120,7 +117,6 @@ class Warehouse:
 
     def _register_mart(self, mart: str) -> None:
         table = self.mart_tables[mart]
-        self.analytics.create()
         if table.exists():
             (location,) = table.live_folders()
             self.analytics.point_table(mart, table.columns, location)

@@ -20,7 +20,7 @@ from tallyhouse.bank import (
 )
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.staging import current_rows, stage
+from tallyhouse.plans.staging import current_rows
 
 
 class Rule(NamedTuple):
@@ -115,10 +115,14 @@ def orphans(logs: RawLogs) -> DataFrame:
     """Current accounts whose customer, and transactions whose account, never appeared in the logs."""
 
     def without_parent(check: str, child: SourceTable, parent: SourceTable) -> DataFrame:
-        known = logs.of(parent).select(parent.key).distinct().select(F.col(parent.key).cast("string"))
-        referring = stage(logs.of(child), child).where(F.col(parent.key).isNotNull())
-        return lookup(referring, known, parent.key, "anti").selectExpr(
-            f"'{check}' AS check_name", f"{child.key} AS child_id", f"{parent.key} AS missing_id", "event_time"
+        known = logs.of(parent).select(parent.key).distinct()
+        reference = F.col(parent.key).cast(parent.raw_columns[parent.key])
+        referring = current_rows(logs.of(child), child).withColumn(parent.key, reference).dropna(subset=parent.key)
+        return lookup(referring, known, parent.key, "anti").select(
+            F.lit(check).alias("check_name"),
+            F.col(child.key).cast("string").alias("child_id"),
+            F.col(parent.key).cast("string").alias("missing_id"),
+            "event_time",
         )
 
     return without_parent("account_without_customer", ACCOUNT, CUSTOMERS).unionByName(

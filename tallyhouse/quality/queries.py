@@ -32,14 +32,16 @@ def mart_duplicate_gate(spark: SparkSession, data_dir: str, location: str | None
     Any id with a second version fails the first scope, which is why the daily run uses the second.
     """
     warehouse = backfilled_warehouse(spark, data_dir, location)
-    report = []
-    for scope, all_versions in (("all_versions", True), ("current", False)):
+
+    def run_gate(scope: str) -> list[tuple]:
         try:
-            results = enforce_unique_keys(warehouse.marts(all_versions))
+            results = enforce_unique_keys(warehouse.marts(all_versions=scope == "all_versions"))
         except DuplicateKeysError as failure:
             results = failure.results
-        report += [(scope, *result) for result in results]
-    return literal_rows(spark, _GATE_COLUMNS, report)
+        return [(scope, *result) for result in results]
+
+    whole, current = concurrently(spark, [partial(run_gate, scope) for scope in ("all_versions", "current")])
+    return literal_rows(spark, _GATE_COLUMNS, whole + current)
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -71,7 +73,8 @@ def dq_transaction_quarantine(spark: SparkSession, data_dir: str, location: str
     with scratch_scope():
         judged = materialize(constraints.with_quarantine_reasons(transactions, read_log(spark, data_dir, ACCOUNT)))
         parts = {"clean": judged.where("reasons = ''").drop("reasons"), "quarantined": judged.where("reasons <> ''")}
-        _, quarantined = concurrently(spark, [partial(store, rows, name, folder / name) for name, rows in parts.items()])
+        writes = [partial(store, rows, name, folder / name) for name, rows in parts.items()]
+        _, quarantined = concurrently(spark, writes)
     return quarantined.select(*TRANSACTIONS.columns, "reasons").drop("created_at")
 
 

@@ -12,7 +12,7 @@ from tallyhouse.functions.instants import micros, utc_month
 from tallyhouse.functions.numbers import money_or_zero, money_sum
 from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.plans.marts import Marts
-from tallyhouse.reports.star import activity_by_account, named_customers
+from tallyhouse.reports.star import account_totals, activity_by_account, named_customers
 
 
 def activity_by_name(marts: Marts) -> DataFrame:
@@ -55,33 +55,27 @@ def overview(marts: Marts, newest_event: DataFrame, dormant_after: timedelta) ->
 
     `newest_event` is a frame with one timestamp.
     """
-    holdings = marts.accounts.groupBy("customer_id").agg(
-        F.count("*").alias("accounts"),
-        F.sum(F.when(F.col("currency") == CURRENCY, F.col("balance"))).alias("usd_balance"),
-    )
-    activity = (
-        activity_by_account(marts)
+    holdings = (
+        marts.accounts.join(account_totals(marts.fact), "account_id", "left")
         .groupBy("customer_id")
         .agg(
+            F.count("*").alias("accounts"),
+            F.sum(F.when(F.col("currency") == CURRENCY, F.col("balance"))).alias("usd_balance"),
             F.sum("transactions").alias("transactions"),
             F.sum("volume").alias("volume"),
             F.max("last_activity").alias("last_activity"),
         )
     )
     idle = F.unix_micros(newest_event.scalar()) - F.unix_micros("last_activity")
-    return (
-        marts.customers.join(holdings, "customer_id", "left")
-        .join(activity, "customer_id", "left")
-        .select(
-            "customer_id",
-            "email",
-            F.zeroifnull("accounts").alias("accounts"),
-            money_or_zero("usd_balance").alias("usd_balance"),
-            F.zeroifnull("transactions").alias("transactions"),
-            money_or_zero("volume").alias("volume"),
-            "last_activity",
-            F.coalesce(idle > micros(dormant_after), F.lit(True)).alias("is_dormant"),
-        )
+    return marts.customers.join(holdings, "customer_id", "left").select(
+        "customer_id",
+        "email",
+        F.zeroifnull("accounts").alias("accounts"),
+        money_or_zero("usd_balance").alias("usd_balance"),
+        F.zeroifnull("transactions").alias("transactions"),
+        money_or_zero("volume").alias("volume"),
+        "last_activity",
+        F.coalesce(idle > micros(dormant_after), F.lit(True)).alias("is_dormant"),
     )
 
 

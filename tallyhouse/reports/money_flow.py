@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import OUTFLOW_TYPES, TRANSACTION_TYPES
-from tallyhouse.functions.instants import instant, utc_day, utc_month
+from tallyhouse.bank import OUTFLOW_TYPES, TRANSACTION_TYPES, RawLogs
+from tallyhouse.functions.instants import first_ms_from, instant, utc_day, utc_month
 from tallyhouse.functions.numbers import money_sum, money_sum_or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.marts import Marts
@@ -43,6 +43,15 @@ class Slicers:
             fact = lookup(fact, accounts.select("account_id"), "account_id", "semi")
         return marts._replace(fact=fact, accounts=accounts)
 
+    def apply_to_logs(self, logs: RawLogs) -> Marts:
+        """Like `apply` on the logs' current rows, without reading the transaction log from before `since`.
+
+        Only this filter may come first: an older row never displaces a newer one, but a newer one may.
+        """
+        if self.since is not None:
+            logs = logs._replace(transactions=logs.transactions.where(F.col("ts_ms") >= first_ms_from(self.since)))
+        return self.apply(Marts.from_logs(logs))
+
 
 def by_month(fact: DataFrame) -> DataFrame:
     return fact.groupBy(_month(), "transaction_type").agg(*_volume_and_count())

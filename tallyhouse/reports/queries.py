@@ -34,7 +34,9 @@ def transaction_star(spark: SparkSession, data_dir: str, location: str | None =
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the total volume and the numbers of customers, transactions and accounts."""
-    return dashboard.cards(_marts(spark, data_dir))
+    logs = read_logs(spark, data_dir)
+    # A log has the same distinct ids as its current rows, so these needn't be found.
+    return dashboard.cards(Marts.from_logs(logs)._replace(customers=logs.customers, accounts=logs.account))
 
 
 def top_customers_by_volume(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -69,7 +71,7 @@ def transaction_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def money_flow_sliced(spark: SparkSession, data_dir: str, slicers: money_flow.Slicers = SAVINGS_SLICE) -> DataFrame:
     """Give the daily money flow under a date range and a choice of account and transaction types."""
-    return money_flow.by_day(slicers.apply(_marts(spark, data_dir)).fact)
+    return money_flow.by_day(slicers.apply_to_logs(read_logs(spark, data_dir)).fact)
 
 
 def slicer_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

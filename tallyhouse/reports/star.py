@@ -16,27 +16,33 @@ def named_customers(marts: Marts) -> DataFrame:
     return marts.customers.withColumn("customer_name", F.concat_ws(" ", *parts))
 
 
-def activity_by_account(marts: Marts, *by: Column | str) -> DataFrame:
-    """Volume, transactions and last_activity per account and `by`, with the account's owner and type.
-
-    Summing before joining means that the joins see one row per group, not a busy account's transactions.
-    """
-    activity = marts.fact.groupBy("account_id", *by).agg(
+def account_totals(fact: DataFrame, *by: Column | str) -> DataFrame:
+    """Volume, transactions and last_activity per account and `by`."""
+    return fact.groupBy("account_id", *by).agg(
         money_sum("amount").alias("volume"),
         F.count("*").alias("transactions"),
         F.max("event_time").alias("last_activity"),
     )
-    return lookup(activity, marts.accounts.select("account_id", "customer_id", "account_type"), "account_id")
+
+
+def activity_by_account(marts: Marts, *by: Column | str) -> DataFrame:
+    """The `account_totals` with each account's owner and type.
+
+    Summing before joining means that the join sees one row per group, not a busy account's transactions.
+    """
+    accounts = marts.accounts.select("account_id", "customer_id", "account_type")
+    return account_totals(marts.fact, *by).join(accounts, "account_id", "left")
 
 
 def wide_transactions(marts: Marts) -> DataFrame:
     """One row per transaction with its account's and customer's attributes, null where they are unknown."""
     accounts = marts.accounts.select("account_id", "customer_id", "account_type", "currency")
     customers = named_customers(marts).select("customer_id", "customer_name", "email")
-    with_account = lookup(marts.fact.drop("customer_id"), accounts, "account_id")
-    return lookup(with_account, customers, "customer_id").select(
-        "transaction_id",
-        "account_id",
+    # The dimensions are joined first, so that the fact moves only once.
+    owned_accounts = lookup(accounts, customers, "customer_id")
+    return lookup(marts.fact.drop("customer_id"), owned_accounts, "account_id").select(
+        F.col("transaction_id").cast("string"),
+        F.col("account_id").cast("string"),
         *customers.columns,
         "account_type",
         "currency",

@@ -6,6 +6,9 @@ landing folder (`landed_files`). Schemas are declared, so opening a table reads
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bank import TABLES, Columns, RawLogs, SourceTable, ddl
@@ -21,8 +24,35 @@ MESSAGE_COLUMNS = {
 OBJECT_COLUMNS = {"object_path": "string", "landed_at": "timestamp", "content": "binary"}
 
 
+@dataclass(frozen=True)
+class Archive:
+    """One table of a data folder, as a file or a folder of files; `clock` tells when each row arrived."""
+
+    path: str
+    columns: Columns
+    clock: str
+
+    def narrowed(self, names: Collection[str]) -> Archive:
+        return replace(self, columns={name: sql_type for name, sql_type in self.columns.items() if name in names})
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ddl(self.columns)).parquet(self.path)
+
+    def stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
+        reader = spark.readStream.schema(ddl(self.columns))
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path)
+
+
+def log_archive(data_dir: str, table: SourceTable) -> Archive:
+    return Archive(f"{data_dir}/{table.raw_name}.parquet", table.raw_columns, clock="landed_at")
+
+
+def message_archive(data_dir: str) -> Archive:
+    return Archive(f"{data_dir}/change_messages.parquet", MESSAGE_COLUMNS, clock="broker_time")
+
+
 def read_log(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
-    return _read(spark, data_dir, table.raw_name, table.raw_columns)
+    return log_archive(data_dir, table).read(spark)
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> RawLogs:
@@ -30,12 +60,8 @@ def read_logs(spark: SparkSession, data_dir: str) -> RawLogs:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "change_messages", MESSAGE_COLUMNS)
+    return message_archive(data_dir).read(spark)
 
 
 def read_landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "landed_files", OBJECT_COLUMNS)
-
-
-def _read(spark: SparkSession, data_dir: str, name: str, columns: Columns) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
+    return Archive(f"{data_dir}/landed_files.parquet", OBJECT_COLUMNS, clock="landed_at").read(spark)

@@ -70,7 +70,9 @@ class StoredTable:
         """The version that the next write gets unless it names one; the first is 0."""
         return max((write.version for write in self._writes()), default=-1) + 1
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows as they are now, or as they were before a version. Later writes don't alter them.
 
         `narrow` filters the files before the deltas are resolved, so that only the rows that it keeps

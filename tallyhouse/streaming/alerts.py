@@ -33,7 +33,7 @@ class OutflowAlerts(RevisingJob):
     raise an alert for a past hour, and a corrected one can withdraw it.
     """
 
-    needs = ("account_id", "run_type", "amount", "created_at")
+    reads = {TRANSACTIONS: ("account_id", "run_type", "amount", "created_at")}
     by_booking = True
 
     def __init__(self, folder: Folder, min_payments: int = 4):
@@ -71,16 +71,15 @@ class ActivitySessions(RevisingJob):
     could touch, so a late booking can extend, merge or split sessions while older ones are left alone.
     """
 
-    needs = ("account_id", "amount", "created_at")
+    reads = {TRANSACTIONS: ("account_id", "amount", "created_at")}
     by_booking = True
 
     def __init__(self, folder: Folder, gap: timedelta = timedelta(minutes=30)):
         super().__init__(folder)
         self.gap = gap
         bounds = {"account_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"}
-        self.sessions = StoredTable(
-            self.tables / "sessions", {**bounds, "transactions": "bigint", "volume": TOTAL}, ["session_end", "account_id"]
-        )
+        columns = {**bounds, "transactions": "bigint", "volume": TOTAL}
+        self.sessions = StoredTable(self.tables / "sessions", columns, key=["session_end", "account_id"])
 
     def revise(self, entries: DataFrame, batch_id: int) -> None:
         touched = _horizons(entries.where(_PLACED), reach=self.gap)
@@ -123,14 +122,14 @@ class UnmatchedBookings(StreamJob):
     from either side matters, so a booking needs one lookup however many updates surround it.
     """
 
-    reads = (ACCOUNT, TRANSACTIONS)
+    reads = {ACCOUNT: (), TRANSACTIONS: ("account_id", "run_type", "amount")}
 
     def __init__(self, folder: Folder, tolerance: timedelta = timedelta(seconds=5)):
         if millis(tolerance) < 1:
             raise ValueError("the tolerance must be at least a millisecond")
         super().__init__(folder)
         self.tolerance_ms = millis(tolerance)
-        shown = ("account_id", "run_type", "amount")
+        shown = self.reads[TRANSACTIONS]
         self._bookings = counted_transactions(self.tables / "bookings", shown, earliest=True)
         self._updates = StoredTable(self.tables / "updates", {"ts_ms": "bigint", "account_id": "bigint"})
         self._accounts = StoredTable(self.tables / "accounts", {"account_id": "bigint"})

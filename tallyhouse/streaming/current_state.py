@@ -24,7 +24,7 @@ class LatestAccounts(StreamJob):
     Spark's state store holds one row per account and emits only the accounts that a batch touched.
     """
 
-    reads = (ACCOUNT,)
+    reads = {ACCOUNT: tuple(ACCOUNT.columns)}
     output_mode = "update"
 
     def __init__(self, folder: Folder):
@@ -50,7 +50,10 @@ class LatestAccounts(StreamJob):
 class FactUpserts(StreamJob):
     """The transaction fact, with owners repaired whenever an account arrives late or changes hands."""
 
-    reads = (ACCOUNT, TRANSACTIONS)
+    reads = {
+        ACCOUNT: ("customer_id",),
+        TRANSACTIONS: ("account_id", "run_type", "amount", "related_account_id", "status"),
+    }
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -74,7 +77,7 @@ class CustomerHistory(StreamJob):
     tracked columns of all rows and derives the versions of the customers in each batch afresh.
     """
 
-    reads = (CUSTOMERS,)
+    reads = {CUSTOMERS: CUSTOMERS.tracked}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,13 @@ class StreamJob(ABC):
     write of a version, every row takes effect exactly once.
     """
 
-    reads: tuple[SourceTable, ...] = ()
-    """The raw logs that `prepare` takes, in order."""
+    reads: Mapping[SourceTable, Sequence[str]] = {}
+    """The raw logs that `prepare` takes, in order, each with the source columns used besides its key."""
     output_mode = "append"
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
+        self.folder = folder
         self.tables = folder / "tables"
         self.checkpoint = folder / "checkpoint"
 
@@ -68,14 +69,11 @@ class RevisingJob(StreamJob):
     Spark's streaming aggregates only ever add. Here a row that displaces another also takes it back.
     """
 
-    reads = (TRANSACTIONS,)
-    needs: tuple[str, ...] = ()
-    """The transaction columns that the job uses."""
     by_booking = False
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.counted = counted_transactions(self.tables / "counted", self.needs, earliest=self.by_booking)
+        self.counted = counted_transactions(self.tables / "counted", self.reads[TRANSACTIONS], self.by_booking)
 
     @abstractmethod
     def revise(self, entries: DataFrame, batch_id: int) -> None:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import CHANGE_COLUMNS, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES
 from tallyhouse.functions.instants import utc_day
-from tallyhouse.operators.frames import lowest, pad_to, union_all
+from tallyhouse.operators.frames import on_all_cores, pad_to, union_all
 from tallyhouse.parallel import concurrently
 from tallyhouse.sources import messages
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize_measuring
 from tallyhouse.storage.tables import StoredTable
 from tallyhouse.streaming.job import StreamJob
 
@@ -35,7 +35,8 @@ class ChangeLanding(StreamJob):
 
     def __init__(self, folder: Folder, rows_per_file: int = ROWS_PER_FILE):
         super().__init__(folder)
-        self.landing = LandingFolder(self.tables / "landed")
+        self.landing = LandingFolder(folder / "landed")
+        self.landing.folder.create()
         # A compacted copy would look like new files to the load, so these tables never get one.
         self.landed = {
             table: StoredTable(
@@ -59,9 +60,7 @@ class ChangeLanding(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the quarantine keeps the text, which is most of a message.
-        kept_text = F.when(F.col("reason").isNotNull(), F.col("message_value"))
-        routed = materialize(messages.flatten(self._unseen(batch, batch_id)).withColumn("message_value", kept_text))
+        routed = self._unseen(batch, batch_id)
         outputs = {
             self.deletes: messages.deletes(routed),
             self.quarantine: messages.quarantined(routed),
@@ -83,14 +82,16 @@ class ChangeLanding(StreamJob):
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's decoded messages, each once, less those that an earlier batch wrote to the same place."""
-        block = list(_BLOCK_COLUMNS)
-        blocks = batch.select(*block).distinct()
-        seen = (
-            self._seen.read(before=batch_id)
-            .where(F.col("broker_day") >= lowest(blocks, "broker_day"))
-            .join(blocks, block, "semi")
-            .groupBy(*block)
-            .agg(F.bit_or("accepted").alias("accepted"), F.bit_or("quarantined").alias("quarantined"))
-        )
-        unaccepted = batch.distinct().join(seen, block, "left").where("coalesce(accepted, 0) & bit = 0")
-        return messages.decode(unaccepted).where("reason IS NULL OR coalesce(quarantined, 0) & bit = 0")
+        # Only the quarantine keeps the text, which is most of a message, so little is left to shuffle.
+        texts = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("message_key", "message_value")}
+        decoded = messages.flatten(messages.decode(on_all_cores(batch))).withColumns(texts)
+        arrived, first_day = materialize_measuring(decoded.distinct(), F.unix_date(F.min("broker_day")))
+        if batch_id == 0 or first_day is None:
+            return arrived
+
+        seen = self._seen.read(before=batch_id).where(F.col("broker_day") >= F.date_from_unix_date(F.lit(first_day)))
+        same_block = " AND ".join(f"arrived.{name} = seen.{name}" for name in _BLOCK_COLUMNS)
+        is_repeat = F.expr(f"{same_block} AND bit & IF(reason IS NULL, accepted, accepted | quarantined) <> 0")
+        repeated = arrived.alias("arrived").join(seen.alias("seen"), is_repeat, "semi").select(*messages.POSITION)
+        repeats, count = materialize_measuring(repeated, F.count("*"))
+        return arrived.join(repeats, list(messages.POSITION), "anti") if count else arrived

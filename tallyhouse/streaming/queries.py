@@ -1,7 +1,4 @@
-"""Queries that replay a data folder through a streaming job and return the job's final result.
-
-The input is delivered in several batches, and the job is stopped and resumed between them.
-"""
+"""Queries that replay a data folder through a streaming job, in several batches, and return its result."""
 
 from __future__ import annotations
 
@@ -10,11 +7,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.bank import ORDER_COLUMNS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.marts import FACT_COLUMNS
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.dataset import read_log, read_messages
+from tallyhouse.sources.dataset import log_archive, message_archive
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import job_folder
 from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts, UnmatchedBookings
@@ -38,9 +36,9 @@ def change_stream_to_marts(spark: SparkSession, data_dir: str, location: str | N
     warehouse = Warehouse(spark, folder / "warehouse")
     run_daily(_landed(data_dir, folder / "stream", ROWS_PER_FILE).landing, warehouse, datetime.now(UTC))
     fact, customers, accounts = warehouse.marts()
-    typed = lookup(fact, accounts.select("account_id", "account_type"), "account_id")
-    named = lookup(typed, customers.select("customer_id", "first_name", "last_name"), "customer_id")
-    return named.select(*FACT_COLUMNS, "account_type", "first_name", "last_name")
+    attributes = ["account_type", "first_name", "last_name"]
+    holders = lookup(accounts, customers.drop("event_time"), "customer_id").select("account_id", *attributes)
+    return lookup(fact, holders, "account_id").select(*FACT_COLUMNS, *attributes)
 
 
 def stream_latest_account(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -87,14 +85,14 @@ def stream_unmatched_transactions(spark: SparkSession, data_dir: str, location:
 
 def _landed(data_dir: str, folder: Folder, rows_per_file: int) -> ChangeLanding:
     job = ChangeLanding(folder, rows_per_file)
-    replay(job, [read_messages(folder.spark, data_dir)], folder / "inbox", clock="broker_time")
+    replay(job, [message_archive(data_dir)])
     return job
 
 
 def _replayed(
     job_class: type[StreamJob], spark: SparkSession, data_dir: str, location: str | None, **settings: Any
 ) -> DataFrame:
-    folder = job_folder(spark, "stream", location)
-    job = job_class(folder, **settings)
-    replay(job, [read_log(spark, data_dir, table) for table in job.reads], folder / "inbox", clock="landed_at")
+    job = job_class(job_folder(spark, "stream", location), **settings)
+    used = {table: {table.key, *names, "op", *ORDER_COLUMNS} for table, names in job.reads.items()}
+    replay(job, [log_archive(data_dir, table).narrowed(names) for table, names in used.items()])
     return job.result()

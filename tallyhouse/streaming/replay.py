@@ -13,6 +13,7 @@ from tallyhouse.bank import Columns, ddl
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.frames import cast_to, union_all
 from tallyhouse.parallel import concurrently
+from tallyhouse.sources.dataset import Archive
 from tallyhouse.storage.folders import Folder
 from tallyhouse.streaming.job import StreamJob
 
@@ -37,19 +38,29 @@ class Inbox:
         return reader.option("recursiveFileLookup", True).parquet(str(self.folder))
 
 
-def replay(job: StreamJob, inputs: Sequence[DataFrame], inboxes: Folder, clock: str, batches: int = 3) -> None:
-    """Deliver all rows in equal stretches of the timestamp column `clock`, running the job after each.
+def replay(job: StreamJob, archives: Sequence[Archive], batches: int = 3) -> None:
+    """Run the job over all rows of the archives, one per input stream, in about so many batches.
 
-    Each input is read once, however many batches it is cut into.
+    Archives of many files are streamed where they lie. A stream can't divide a file, though, so those of
+    few files are first cut into stretches of arrival time.
     """
-    at = F.unix_micros(clock).alias("at")
-    first, last = union_all(rows.select(at) for rows in inputs).agg(F.min("at"), F.max("at")).first()
+    file_counts = [Folder(job.spark, archive.path).file_count() for archive in archives]
+    if min(file_counts) > batches:
+        job.drain(*(archive.stream(job.spark, count // batches) for archive, count in zip(archives, file_counts)))
+    else:
+        _replay_in_stretches(job, archives, batches)
+
+
+def _replay_in_stretches(job: StreamJob, archives: Sequence[Archive], batches: int) -> None:
+    inputs = [archive.read(job.spark).withColumn("at", F.unix_micros(archive.clock)) for archive in archives]
+    first, last = union_all(rows.select("at") for rows in inputs).agg(F.min("at"), F.max("at")).first()
     if first is None:
         return
-    stretch = floor_div(at - first, (last - first) // batches + 1)
-    boxes = {str(number): Inbox(inboxes / str(number), dict(rows.dtypes)) for number, rows in enumerate(inputs)}
+    stretch = floor_div(F.col("at") - first, (last - first) // batches + 1)
+    inboxes = job.folder / "inbox"
+    boxes = {str(number): Inbox(inboxes / str(number), archive.columns) for number, archive in enumerate(archives)}
     with inboxes.temporary_child("undelivered") as depot:
-        writers = (rows.withColumn("stretch", stretch).write.partitionBy("stretch") for rows in inputs)
+        writers = (rows.withColumn("stretch", stretch).drop("at").write.partitionBy("stretch") for rows in inputs)
         concurrently(job.spark, [partial(writer.parquet, f"{depot}/{name}") for writer, name in zip(writers, boxes)])
         for number in range(batches):
             for name, box in boxes.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.bank import TRANSACTIONS
 from tallyhouse.functions.instants import event_time, utc_day
 from tallyhouse.functions.numbers import TOTAL
 from tallyhouse.ledger.legs import to_legs
@@ -16,7 +17,7 @@ from tallyhouse.streaming.job import RevisingJob
 class MoneyFlow(RevisingJob):
     """Transactions and volume per capture day and type."""
 
-    needs = ("run_type", "amount")
+    reads = {TRANSACTIONS: ("run_type", "amount")}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -42,7 +43,7 @@ class MoneyFlow(RevisingJob):
 class NetMovement(RevisingJob):
     """The net movement and number of ledger legs of each account."""
 
-    needs = ("account_id", "related_account_id", "run_type", "amount")
+    reads = {TRANSACTIONS: ("account_id", "related_account_id", "run_type", "amount")}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)

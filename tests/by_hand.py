@@ -92,7 +92,8 @@ def _typed(row: dict, table: SourceTable) -> dict:
     cells = {name.lower(): value for name, value in row.items() if value is not None}
     if not {table.key, "op", "ts_ms"} <= cells.keys():
         raise ValueError("incomplete row")
-    return {name: _value(cells[name], kind) for name, kind in {**table.columns, **CHANGE_COLUMNS}.items() if name in cells}
+    columns = {**table.columns, **CHANGE_COLUMNS}
+    return {name: _value(cells[name], sql_type) for name, sql_type in columns.items() if name in cells}
 
 
 def _value(cell, sql_type: str):

@@ -33,18 +33,20 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
     def apply(settings: dict) -> None:
         for name, value in settings.items():
-            former.setdefault(name, spark.conf.get(name))
+            former.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in former.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def many_partitions(configure) -> None:
-    """Keep even a few rows spread over all shuffle partitions, as a large input would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def as_if_large(configure) -> None:
+    configure(made_up.AS_IF_LARGE)
 
 
 @pytest.fixture

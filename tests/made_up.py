@@ -13,13 +13,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, CUSTOMERS, TABLES, TRANSACTIONS, Columns, SourceTable
+from tallyhouse.bank import ACCOUNT, CUSTOMERS, TABLES, TRANSACTIONS, Columns, RawLogs, SourceTable
 from tallyhouse.functions.instants import EPOCH, midnight, millis
+from tallyhouse.operators.skew import HOT_KEY_ROWS
 from tallyhouse.sources.dataset import MESSAGE_COLUMNS, OBJECT_COLUMNS
 
 START = midnight("2025-01-01")
 
+AS_IF_LARGE = {HOT_KEY_ROWS: 20, "spark.sql.adaptive.coalescePartitions.enabled": False}
+"""Session settings under which a few rows have hot keys and spread over all partitions, as many would."""
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -91,8 +96,19 @@ def frame(spark: SparkSession, columns: Columns, rows) -> DataFrame:
     return spark.createDataFrame(_arrow(columns, rows))
 
 
+def raw_logs(spark: SparkSession, customers=(), account=(), transactions=()) -> RawLogs:
+    logs = zip(TABLES, (customers, account, transactions))
+    return RawLogs(*(frame(spark, table.raw_columns, rows) for table, rows in logs))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same layout, but any task that computes a row fails."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
+
+
 def data_folder(path: Path, customers=(), account=(), transactions=(), messages=(), files=()) -> str:
-    tables = {table.raw_name: (table.raw_columns, rows) for table, rows in zip(TABLES, (customers, account, transactions))}
+    logs = zip(TABLES, (customers, account, transactions))
+    tables = {table.raw_name: (table.raw_columns, rows) for table, rows in logs}
     tables |= {"change_messages": (MESSAGE_COLUMNS, messages), "landed_files": (OBJECT_COLUMNS, files)}
     path.mkdir(exist_ok=True)
     for name, (columns, rows) in tables.items():
