@@ -73,24 +73,21 @@ def load_growth(raw: RawLayer, load_no: int | None) -> DataFrame:
     `load_no` is what that load returned, so None if it found nothing new.
     """
 
-    def items(number: int | None) -> DataFrame:
-        files = raw.ledger(number).where(F.col("outcome") == LOADED).selectExpr("table_name", "true AS is_file")
-        rows = [
-            changes.selectExpr(f"'{table.name}' AS table_name", "false AS is_file")
-            for table, changes in raw.logs(number).by_table()
-        ]
-        return union_all([files, *rows]).withColumn("is_new", F.lit(number is not None))
-
-    names = literal_rows(raw.spark, {"table_name": "string"}, [[table.name] for table in TABLES])
+    def tallies(since: int, files: str, rows: str) -> list[DataFrame]:
+        good_files = raw.ledger(since).where(F.col("outcome") == LOADED).selectExpr("table_name", f"1 AS {files}")
+        logs = raw.logs(since).by_table()
+        return [good_files, *(log.selectExpr(f"'{table.name}' AS table_name", f"1 AS {rows}") for table, log in logs)]
+
+    counts = ("files_loaded", "rows_loaded", "files_total", "rows_total")
+    columns = {"table_name": "string", **dict.fromkeys(counts, "int")}
+    zeros = literal_rows(raw.spark, columns, [[table.name, 0, 0, 0, 0] for table in TABLES])
+    added = [] if load_no is None else tallies(load_no, "files_loaded", "rows_loaded")
     return (
-        union_all([names, *map(items, {None, load_no})])
+        union_all([zeros, *added, *tallies(0, "files_total", "rows_total")])
         .groupBy("table_name")
-        .agg(
-            F.expr("count_if(is_file AND is_new) AS files_loaded"),
-            F.expr("count_if(NOT is_file AND is_new) AS rows_loaded"),
-            F.expr("count_if(is_file AND NOT is_new) - count_if(is_file AND is_new) AS files_already_loaded"),
-            F.expr("count_if(NOT is_file AND NOT is_new) AS rows_total"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("files_already_loaded", F.col("files_total") - F.col("files_loaded"))
+        .select("table_name", "files_loaded", "rows_loaded", "files_already_loaded", "rows_total")
     )
 
 

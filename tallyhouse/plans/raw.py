@@ -44,24 +44,31 @@ class RawLayer:
             self.namespace.create_table(name, columns, self.folder / name, partition="load_no")
             self.namespace.add_partitions(name, "load_no", self._locations(name))
 
-    def logs(self, load_no: int | None = None) -> RawLogs:
-        """The rows that one load, or every load, appended."""
-        return RawLogs(*(self._read(table.name, load_no) for table in TABLES))
+    def logs(self, since: int = 0) -> RawLogs:
+        """The rows that all loads appended, or those from the load numbered `since` on."""
+        return RawLogs(*(self.log(table, since) for table in TABLES))
+
+    def log(self, table: SourceTable, since: int = 0) -> DataFrame:
+        return self._read(table.name, since)
+
+    def last_load(self) -> int:
+        """The number of the newest load; they count from 1."""
+        return max(self._load_numbers(), default=0)
 
     def stream(self, table: SourceTable) -> DataFrame:
         """A raw table as a stream that picks up each load once it is published."""
         reader = self.spark.readStream.schema(ddl(_PARTS[table.name]))
         return reader.parquet(f"{self.folder}/{_LOAD_PREFIX}*/{table.name}")
 
-    def ledger(self, load_no: int | None = None) -> DataFrame:
-        """What one load, or every load, made of each file."""
-        return self._read(_LEDGER, load_no)
+    def ledger(self, since: int = 0) -> DataFrame:
+        """What the loads made of each file."""
+        return self._read(_LEDGER, since)
 
     def append(self, logs: RawLogs, ledger: DataFrame | None = None) -> int:
         """Publish rows as the next load and return its number. Without a ledger, this imports old logs."""
         parts = {table.name: rows for table, rows in logs.by_table()}
         parts[_LEDGER] = no_rows(self.spark, LEDGER_COLUMNS) if ledger is None else ledger
-        load_no = max(self._load_numbers(), default=0) + 1
+        load_no = self.last_load() + 1
         with self.folder.publish(_load_name(load_no)) as draft:
             concurrently(self.spark, [partial(self._write, name, rows, str(draft)) for name, rows in parts.items()])
         self.register()
@@ -102,8 +109,8 @@ class RawLayer:
     def _locations(self, name: str) -> dict[int, str]:
         return {number: f"{self.folder}/{_load_name(number)}/{name}" for number in self._load_numbers()}
 
-    def _read(self, name: str, load_no: int | None = None) -> DataFrame:
-        paths = [path for number, path in self._locations(name).items() if load_no in (None, number)]
+    def _read(self, name: str, since: int) -> DataFrame:
+        paths = [path for number, path in self._locations(name).items() if number >= since]
         if not paths:
             return no_rows(self.spark, _PARTS[name])
         return self.spark.read.schema(ddl(_PARTS[name])).parquet(*paths)

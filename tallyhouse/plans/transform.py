@@ -30,12 +30,14 @@ def run_transform(
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
-    logs = warehouse.raw.logs() if logs is None else logs
-    current = {table: current_rows(changes, table) for table, changes in logs.by_table()}
+    source = warehouse.raw.logs() if logs is None else logs
+    if "staging" in layers:
+        publish_staging(source)
     with scratch_scope():
-        if "staging" in layers:
-            publish_staging(logs)
-        if "snapshots" in layers and "marts" in layers:
+        current = {table: current_rows(changes, table) for table, changes in source.by_table()}
+        if logs is None:
+            current[ACCOUNT] = warehouse.current_accounts()
+        elif "snapshots" in layers and "marts" in layers:
             # Both need the current accounts, which are few beside the log that it takes to find them.
             current[ACCOUNT] = materialize(current[ACCOUNT])
         if "snapshots" in layers:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.bank import TRANSACTIONS, VERSIONED_TABLES, SourceTable
+from tallyhouse.bank import ACCOUNT, TRANSACTIONS, VERSIONED_TABLES, SourceTable
 from tallyhouse.functions.instants import instant
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.operators.versions import VALIDITY_COLUMNS, snapshot_changes
@@ -22,7 +22,8 @@ from tallyhouse.plans.marts import (
     dimension_rows,
 )
 from tallyhouse.plans.raw import RawLayer
-from tallyhouse.plans.staging import as_staged, publish_staging_view, staged_columns
+from tallyhouse.plans.staging import as_staged, current_rows, publish_staging_view, staged_columns
+from tallyhouse.sources.landed_files import loaded_columns
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import StoredTable
 
@@ -61,6 +62,16 @@ class Warehouse:
             for mart, columns in {**layouts, FACT: {**FACT_COLUMNS, **_RUN_COLUMNS}}.items()
         }
 
+    def current_accounts(self) -> DataFrame:
+        """The current rows of the raw account log, which is the largest by far and mostly outdated.
+
+        They are stored under the number of the last load that they reflect, so each load is read once.
+        """
+        stored = StoredTable(self.analytics.folder / "current_accounts", loaded_columns(ACCOUNT))
+        unread = self.raw.log(ACCOUNT, since=stored.next_version())
+        stored.replace(current_rows(stored.read().unionByName(unread), ACCOUNT), version=self.raw.last_load())
+        return stored.read()
+
     def dimension(self, table: SourceTable) -> DataFrame:
         return self.mart_tables[dimension_name(table)].read()
 

@@ -104,11 +104,13 @@ class StoredTable:
         deltas = [write for write in self._writes() if write.kind == _DELTA and write.version >= since]
         return self._newest(self._scan(deltas, self._delta_columns), deltas).drop(_VERSION, _DELETED)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None) -> None:
         """Make `rows` the whole table. They may be derived from its present contents."""
+        if (version := self._unwritten(version)) is None:
+            return
         # Rebalancing gives a quiet partition one file, yet splits a heavy one over many tasks.
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        self._publish(_Write(self.next_version(), _FULL), cast_to(balanced, self.columns), partition_by)
+        self._publish(_Write(version, _FULL), cast_to(balanced, self.columns), partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         if self.key:
@@ -171,10 +173,15 @@ class StoredTable:
     def _newest(self, changed: DataFrame, deltas: Sequence[_Write]) -> DataFrame:
         return latest_by_key(changed, self.key, [_VERSION]) if self.key and len(deltas) > 1 else changed
 
-    def _add_delta(self, rows: DataFrame, version: int | None) -> None:
+    def _unwritten(self, version: int | None) -> int | None:
+        """The version for a write to take, or None if the one it names has been written."""
         unused = self.next_version()
-        version = unused if version is None else version
-        if version < unused:
+        if version is None:
+            return unused
+        return version if version >= unused else None
+
+    def _add_delta(self, rows: DataFrame, version: int | None) -> None:
+        if (version := self._unwritten(version)) is None:
             return
         self._publish(_Write(version, _DELTA), cast_to(rows.withColumn(_VERSION, F.lit(version)), self._delta_columns))
         if self.compact_after and len(self._live()) > self.compact_after:

@@ -13,6 +13,17 @@ import pyarrow.parquet as pq
 from tallyhouse.bank import CHANGE_COLUMNS, TABLES, SourceTable
 
 
+def latest(log: list[dict], table: SourceTable) -> dict[str, dict]:
+    """Each id's latest row."""
+    in_order = sorted(log, key=lambda row: (row["ts_ms"], row["landed_at"], row["file_row"]))
+    return {str(row[table.key]): row for row in in_order}
+
+
+def opens(version: dict | None, row: dict, table: SourceTable) -> bool:
+    """Whether the row opens a new version after the given one."""
+    return version is None or any(version.get(name) != row.get(name) for name in table.tracked)
+
+
 def components(pairs) -> dict[int, int]:
     """Each vertex with the smallest vertex that it is linked to."""
     neighbours = defaultdict(set)
@@ -66,12 +77,16 @@ def replay(opening: Decimal, amounts) -> tuple:
     return len(amounts) - len(refused), len(refused), sum(refused), balance
 
 
+def table_of(item: dict) -> SourceTable | None:
+    return next((table for table in TABLES if item["object_path"].startswith(f"{table.name}/")), None)
+
+
 def load(objects: list[dict]) -> tuple[dict[str, str], list[dict]]:
     """The outcome of each landed object, and the rows of the loaded ones."""
     outcomes, loaded = {}, []
     for item in objects:
         path = item["object_path"]
-        table = next((table for table in TABLES if path.startswith(table.name + "/")), None)
+        table = table_of(item)
         if table is None or not path.endswith(".parquet"):
             outcomes[path] = "other_suffix" if table else "other_folder"
             continue

@@ -9,32 +9,43 @@ import pytest
 from tallyhouse.definitions import sql_files, standalone_sql
 from tallyhouse.queries import all_queries
 from tests.comparing import assert_matches_sql
+from tests.made_up import AS_IF_LARGE
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in sql_files()]
-COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
-@pytest.fixture(scope="module", params=["small_sample", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module")
 def outcomes(request, spark):
     """A data folder and each selected query's pending result. Small queries mostly wait, so they overlap."""
     data_dir = request.getfixturevalue(request.param)
     cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
     names = [case["name"] for case in cases if case["outcomes"] == request.param]
-    # Without coalescing, even the few awkward rows are cut into many slices.
-    spark.conf.set(COALESCING, request.param != "awkward_data")
+    session = spark.newSession()
+    if request.param == "awkward_data":
+        for setting, value in AS_IF_LARGE.items():
+            session.conf.set(setting, value)
+
+    def run(name: str):
+        return QUERIES[name](session, data_dir).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        yield data_dir, {name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in names}
-    spark.conf.unset(COALESCING)
+        yield data_dir, {name: pool.submit(run, name) for name in reversed(names)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("outcomes", ["small_sample", "awkward_data"], indirect=True)
 def test_query_matches_its_definition(outcomes, name):
     data_dir, results = outcomes
     assert_matches_sql(results[name].result(), standalone_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_query_without_definition_accepts_empty_tables(spark, empty_data, name):
-    fixed_rows = {"load_counters": 4, "load_new_files_only": 9, "daily_warehouse_run": 8}
-    assert len(QUERIES[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("outcomes", ["empty_data"], indirect=True)
+def test_query_accepts_empty_tables(outcomes, name):
+    data_dir, results = outcomes
+    if name in DEFINED:
+        assert_matches_sql(results[name].result(), standalone_sql(name), data_dir)
+    else:
+        fixed_rows = {"load_counters": 4, "load_new_files_only": 9, "daily_warehouse_run": 8}
+        assert results[name].result().num_rows == fixed_rows.get(name, 0)
