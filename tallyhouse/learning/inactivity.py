@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import DAY, EPOCH, instant, micros
 from tallyhouse.operators.frames import cast_to, literal_rows
+from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.models import save_model
 
 HORIZON = timedelta(days=30)
 
@@ -48,8 +50,8 @@ def account_features(transactions: DataFrame, cutoff: datetime, horizon: timedel
     )
 
 
-def fit(transactions: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> PipelineModel:
-    """Learn from the accounts that did or didn't fall silent in the last `horizon` before `cutoff`."""
+def fit(transactions: DataFrame, cutoff: datetime, folder: Folder, horizon: timedelta = HORIZON) -> PipelineModel:
+    """Learn which accounts fell silent in the last `horizon` before `cutoff`, and save the model in `folder`."""
     columns = dict.fromkeys(["went_inactive", *_FEATURES], "double")
     examples = cast_to(account_features(transactions, cutoff - horizon, horizon), columns)
     # One blank example of each outcome keeps the fit defined when history is short or one-sided.
@@ -58,7 +60,7 @@ def fit(transactions: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON)
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         LogisticRegression(labelCol="went_inactive", probabilityCol="odds", regParam=0.001, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    return save_model(Pipeline(stages=stages).fit(examples.unionByName(prior)), folder)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ from tallyhouse.learning import anomalies, forecast, inactivity, segments
 from tallyhouse.plans.marts import Marts
 from tallyhouse.plans.staging import current_rows
 from tallyhouse.sources.dataset import read_log, read_logs
-from tallyhouse.storage.models import load_model, save_model
 from tallyhouse.storage.scratch import job_folder, materialize, materialize_measuring
 
 INACTIVITY_CUTOFF = midnight("2025-06-01")
@@ -26,7 +24,7 @@ def customer_segments(spark: SparkSession, data_dir: str, location: str | None =
     customers, count = materialize_measuring(behaviour, F.count("*"))
     if not count:
         return customers.withColumn("segment", F.lit(0))
-    return segments.assign(_saved(spark, segments.fit(customers), "segment_model", location), customers)
+    return segments.assign(segments.fit(customers, job_folder(spark, "segment_model", location)), customers)
 
 
 def account_inactivity_model(
@@ -34,7 +32,7 @@ def account_inactivity_model(
 ) -> DataFrame:
     """Predict which accounts book nothing in the 30 days from a cut-off, beside what they really did."""
     transactions = materialize(_current(spark, data_dir, TRANSACTIONS).select("account_id", "created_at"))
-    model = _saved(spark, inactivity.fit(transactions, cutoff), "inactivity_model", location)
+    model = inactivity.fit(transactions, cutoff, job_folder(spark, "inactivity_model", location))
     return inactivity.score(model, inactivity.account_features(transactions, cutoff))
 
 
@@ -59,9 +57,3 @@ def transaction_anomaly_model(
 
 def _current(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
     return current_rows(read_log(spark, data_dir, table), table)
-
-
-def _saved(spark: SparkSession, model: PipelineModel, name: str, location: str | None) -> PipelineModel:
-    folder = job_folder(spark, name, location)
-    save_model(model, folder)
-    return load_model(folder)

@@ -14,6 +14,8 @@ from tallyhouse.bank import TRANSACTION_TYPES
 from tallyhouse.parallel import concurrently
 from tallyhouse.plans.marts import Marts
 from tallyhouse.reports.star import activity_by_account
+from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.models import save_model
 
 
 def behaviour(marts: Marts) -> DataFrame:
@@ -32,8 +34,8 @@ def behaviour(marts: Marts) -> DataFrame:
     )
 
 
-def fit(customers: DataFrame, segments: int = 4, restarts: int = 4) -> PipelineModel:
-    """Learn the scaling and the segments, keeping the tightest clustering of several seeded starts."""
+def fit(customers: DataFrame, folder: Folder, segments: int = 4, restarts: int = 4) -> PipelineModel:
+    """Learn the scaling and the tightest segments of several seeded starts, and save both in `folder`."""
     scaling = Pipeline(
         stages=[
             SQLTransformer(
@@ -44,9 +46,11 @@ def fit(customers: DataFrame, segments: int = 4, restarts: int = 4) -> PipelineM
         ]
     ).fit(customers)
     features = scaling.transform(customers).select("features")
-    starts = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment") for seed in range(restarts)]
-    clusterings = concurrently(customers.sparkSession, [partial(start.fit, features) for start in starts])
-    return PipelineModel([*scaling.stages, min(clusterings, key=lambda model: model.summary.trainingCost)])
+    # The block solver fails when there are fewer distinct customers than segments.
+    k_means = partial(KMeans, k=segments, maxIter=40, tol=0.01, solver="row", predictionCol="segment")
+    starts = [partial(k_means(seed=seed).fit, features) for seed in range(restarts)]
+    tightest = min(concurrently(customers.sparkSession, starts), key=lambda model: model.summary.trainingCost)
+    return save_model(PipelineModel([*scaling.stages, tightest]), folder)
 
 
 def assign(model: PipelineModel, customers: DataFrame) -> DataFrame:

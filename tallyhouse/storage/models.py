@@ -9,9 +9,11 @@ from tallyhouse.storage.folders import Folder
 _PREFIX = "model-"
 
 
-def save_model(model: PipelineModel, folder: Folder) -> None:
+def save_model(model: PipelineModel, folder: Folder) -> PipelineModel:
+    """Save the model and return it read back, free of the training summary that ties it to the session."""
     with folder.publish(f"{_PREFIX}{_newest_version(folder) + 1}") as draft:
         model.save(f"{draft}/stages")
+    return load_model(folder)
 
 
 def load_model(folder: Folder) -> PipelineModel:

@@ -58,11 +58,11 @@ def test_inactivity_is_ranked_and_calibrated_on_the_month_after_the_cutoff(spark
     assert accounts.probability.mean() == pytest.approx(accounts.went_inactive.mean(), abs=0.15)
 
 
-def test_later_transactions_decide_the_outcome_but_not_the_probability(spark, awkward_data):
+def test_later_transactions_decide_the_outcome_but_not_the_probability(spark, awkward_data, folder):
     cutoff = queries.INACTIVITY_CUTOFF
     everything = current_transactions(spark, awkward_data)
     informed, blind = (
-        rows_of(inactivity.score(inactivity.fit(rows, cutoff), inactivity.account_features(rows, cutoff)))
+        rows_of(inactivity.score(inactivity.fit(rows, cutoff, folder), inactivity.account_features(rows, cutoff)))
         for rows in (everything, everything.where(F.col("created_at") < instant(cutoff)))
     )
     assert [row[-1] for row in informed] == pytest.approx([row[-1] for row in blind], abs=1e-9)
