@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.daily import run_daily
-from tallyhouse.plans.incremental import IncrementalFact
 from tallyhouse.plans.transform import LAYERS, run_transform
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.duplicates import DuplicateKeysError, enforce_unique_keys
@@ -24,9 +23,10 @@ from tallyhouse.sources.kafka import read_topics
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import StoredTable
-from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts, UnmatchedBookings
+from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts
 from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, LatestAccounts
 from tallyhouse.streaming.landing import ROWS_PER_FILE, ChangeLanding
+from tallyhouse.streaming.matching import UnmatchedBookings
 from tallyhouse.streaming.replay import Inbox
 from tallyhouse.streaming.totals import MoneyFlow, NetMovement
 
@@ -118,14 +118,6 @@ def _dashboard(arguments: Namespace) -> None:
     refresh(_warehouse(arguments))
 
 
-def _update_fact(arguments: Namespace) -> None:
-    """Update a fact at LOCATION from only the raw rows that landed since its last update."""
-    warehouse = _warehouse(arguments)
-    logs = warehouse.raw.logs()
-    changed = IncrementalFact(Folder(warehouse.spark, arguments.location)).update(logs.account, logs.transactions)
-    log.info("%d fact rows inserted or changed", changed.count())
-
-
 def _stream(arguments: Namespace) -> None:
     """Keep a result at LOCATION current from the warehouse's raw tables."""
     warehouse = _warehouse(arguments)
@@ -208,7 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--all-versions", action="store_true", help="count closed dimension versions too")
     command("daily", _daily, *warehouse, "--landing", "--run-at")
     command("dashboard", _dashboard, *warehouse)
-    command("update-fact", _update_fact, *warehouse, "--location")
     command("stream", _stream, *warehouse, "--location", "--every").add_argument("job", choices=STREAM_JOBS)
     sql = command("sql", _sql, *warehouse)
     sql.add_argument("statement")

@@ -53,6 +53,10 @@ def period_no(timestamp: Column | str, length: timedelta) -> Column:
     return floor_div(F.unix_micros(timestamp), micros(length))
 
 
+def period_start(timestamp: Column | str, length: timedelta) -> Column:
+    return F.timestamp_micros(period_no(timestamp, length) * micros(length))
+
+
 def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(period_no(timestamp, DAY).cast("int"))
 

@@ -67,6 +67,14 @@ def map_in_arrow(
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to the cluster, where the work on a row far outweighs moving it.
+
+    The scan's own splits can't be relied on for this, since all rows of a Parquet row group share one.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan over the cluster before costly per-row work, if it has too few splits to fill it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

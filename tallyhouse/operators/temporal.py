@@ -75,24 +75,22 @@ def _trailing_sums_in_slices(
     return scan_in_slices(steps, [key], ["_at", "_phase", row_id], sums).where("_phase = 0").select("_row.*", *values)
 
 
-def sessions(rows: DataFrame, key: str, time: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:
-    """Group each key's rows into sessions, starting a new one after a pause longer than `gap`.
+def sessions(spans: DataFrame, key: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:
+    """Merge each key's spans, from `session_start` to `session_end`, unless more than `gap` parts them.
 
-    Rows within one period of length `gap` always share a session, so they are summed first. The window
-    over a key then sees periods, whose number is bounded by the calendar, rather than rows.
+    A span may be a single instant or a session found earlier. Spans that start within one period of
+    length `gap` always merge, so they are summed first. The window over a key then sees periods, whose
+    number is bounded by the calendar, rather than rows.
     """
-
-    def summed(start: str, end: str) -> list[Column]:
-        bounds = [F.min(start).alias("session_start"), F.max(end).alias("session_end")]
-        return [*bounds, *(F.sum(name).alias(name) for name in sums)]
-
-    periods = rows.groupBy(key, period_no(time, gap).alias("_period")).agg(*summed(time, time))
+    start, end = "session_start", "session_end"
+    merged = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]
+    periods = spans.groupBy(key, period_no(start, gap).alias("_period")).agg(*merged)
     in_order = Window.partitionBy(key).orderBy("_period")
-    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        periods.withColumn("_breaks", pause > micros(gap))
+        periods.withColumn("_breaks", F.unix_micros(start) - F.unix_micros(reached) > micros(gap))
         .withColumn("_session", F.count_if("_breaks").over(in_order))
         .groupBy(key, "_session")
-        .agg(*summed("session_start", "session_end"))
+        .agg(*merged)
         .drop("_session")
     )

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import event_time, instant, next_midnight
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import sharing_key
 from tallyhouse.operators.latest import change_order, latest_by_key
 from tallyhouse.operators.ordered import Timelines, following, previous, running_count
-from tallyhouse.storage.scratch import materialize
 
 VALIDITY_COLUMNS = {"valid_from": "timestamp", "valid_to": "timestamp"}
 
@@ -45,8 +44,7 @@ def of_changing_keys(log: DataFrame, states: DataFrame, key: str) -> DataFrame:
 
     Most keys keep one state for life. Counting states needs no sort, so it pays to set those keys aside.
     """
-    changing = states.groupBy(key).count().where("count > 1").select(key)
-    return lookup(log, materialize(changing), key, "semi")
+    return sharing_key(log, states.groupBy(key).count().where("count > 1"), key)
 
 
 def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str]) -> Timelines:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import ORDER_COLUMNS
 from tallyhouse.functions.instants import EPOCH, event_time, micros
-from tallyhouse.operators.frames import cast_to, literal_rows, pad_to
+from tallyhouse.operators.frames import cast_to, literal_rows, lowest, pad_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import challenge, latest_by_key
 from tallyhouse.operators.upsert import side_by_side
 from tallyhouse.plans.marts import FACT, FACT_COLUMNS
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.tables import StoredTable
 
 _OWNER_COLUMNS = {"account_id": "bigint", "customer_id": "bigint", **ORDER_COLUMNS}
@@ -41,9 +42,7 @@ class MaintainedFact:
         reowned = self._update_owners(accounts, version)
         renamed = transactions.drop("customer_id").withColumnRenamed("run_type", "transaction_type")
         batch = pad_to(renamed.withColumn("event_time", event_time()), _STORED_FACT_COLUMNS)
-        affected = lookup(self.transactions.unresolved(before=version), reowned, "account_id", "semi")
-        ids = batch.select("transaction_id").union(affected.select("transaction_id"))
-        pairs = challenge(self.transactions.matching(ids, before=version), batch, "transaction_id")
+        pairs = challenge(self._concerned(batch, reowned, version), batch, "transaction_id")
         rows = pairs.select(F.coalesce("new", "old").alias("row"), F.col("new").isNotNull().alias("is_revised"))
 
         owners = self.owners.read(before=version + 1).selectExpr("account_id", "customer_id AS owner")
@@ -65,6 +64,18 @@ class MaintainedFact:
             F.col("old.amount").alias("old_amount"),
         )
 
+    def _concerned(self, batch: DataFrame, reowned: DataFrame, version: int) -> DataFrame:
+        """The stored transactions that the batch mentions or whose account is among the reowned."""
+        stored = self.transactions.unresolved(before=version)
+        if version == 0:
+            return stored
+        # Ids are serial, so files from before the batch's oldest id are skipped unread.
+        recent = stored.where(F.col("transaction_id") >= lowest(batch, "transaction_id"))
+        mentioned = recent.join(batch.select("transaction_id").distinct(), "transaction_id", "semi")
+        # Most of a batch is new. Storing the few known ids lets Spark fetch their rows without a shuffle.
+        ids = materialize(mentioned.unionByName(lookup(stored, reowned, "account_id", "semi")).select("transaction_id"))
+        return self.transactions.matching(ids, before=version)
+
     def _update_owners(self, accounts: DataFrame, version: int) -> DataFrame:
         """Merge the batch's winning account rows, and return the ids of those that name another owner."""
         batch = pad_to(accounts, _OWNER_COLUMNS)
@@ -79,6 +90,9 @@ class IncrementalFact:
 
     A run notes how far it means to read, merges, and only then records that position as reached. After
     a crash, the next run first completes the noted range, so a version always holds the same rows.
+
+    The logs must grow in the order of `landed_at`. Where rows can turn up back-dated, use the
+    `FactUpserts` stream, which keeps track of files instead of times.
     """
 
     _POSITION_COLUMNS = {"run_no": "int", "landed_before_micros": "bigint", "is_reached": "boolean"}
@@ -101,7 +115,8 @@ class IncrementalFact:
             end = max(since, since if end is None else end)
             unread = F.col("landed_at").between(*(F.timestamp_micros(F.lit(at)) for at in (since, end - 1)))
             self._note(run_no, end, is_reached=False)
-            self.fact.apply(accounts.where(unread), transactions.where(unread), run_no)
+            with scratch_scope():
+                self.fact.apply(accounts.where(unread), transactions.where(unread), run_no)
             self._note(run_no, end, is_reached=True)
             since = end
         return self.fact.changes_since(first_run)

@@ -33,6 +33,8 @@ def run_transform(
     source = warehouse.raw.logs() if logs is None else logs
     if "staging" in layers:
         publish_staging(source)
+    if "snapshots" not in layers and "marts" not in layers:
+        return
     with scratch_scope():
         current = {table: current_rows(changes, table) for table, changes in source.by_table()}
         if logs is None:

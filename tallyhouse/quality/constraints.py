@@ -19,7 +19,7 @@ from tallyhouse.bank import (
     SourceTable,
 )
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sharing_key
 from tallyhouse.plans.staging import current_rows
 
 
@@ -93,8 +93,9 @@ def unknown_values(changes: DataFrame, table: SourceTable) -> DataFrame:
         )
         for column, known in DOMAINS[table].items()
     ]
+    offending = changes.where(F.coalesce(*(cell["found_value"] for cell in cells)).isNotNull())
     return (
-        _logged_and_latest(changes, table)
+        _logged_and_latest(sharing_key(changes, offending, table.key), table)
         .select(F.lit(table.raw_name).alias("table_name"), table.key, "is_latest", F.inline(F.array(*cells)))
         .where("found_value IS NOT NULL")
         .groupBy("table_name", "column_name", "found_value")

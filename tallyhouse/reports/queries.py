@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import event_time, midnight
+from tallyhouse.parallel import concurrently
 from tallyhouse.plans.marts import Marts
 from tallyhouse.plans.queries import backfilled_warehouse
 from tallyhouse.reports import customers, dashboard, money_flow, star
 from tallyhouse.sources.dataset import read_logs
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import store
 
 SAVINGS_SLICE = money_flow.Slicers(
@@ -27,6 +30,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, location: str | None =
     return dashboard.refresh(backfilled_warehouse(spark, data_dir, location, [datetime.now(UTC)]))
 
 
+def dashboard_sliced(spark: SparkSession, data_dir: str, slicers: money_flow.Slicers = SAVINGS_SLICE) -> DataFrame:
+    """Give the points of all dashboard visuals as they appear under a setting of the slicers."""
+    marts = slicers.apply_to_logs(read_logs(spark, data_dir))
+    # Cards and charts each read the slice, which is small beside the logs behind it.
+    shown = marts.fact.select("account_id", "transaction_type", "amount", "event_time")
+    fact, accounts = concurrently(spark, [partial(materialize, rows) for rows in (shown, marts.accounts)])
+    return dashboard.visuals(marts._replace(fact=fact, accounts=accounts))
+
+
 def transaction_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the transactions joined to their current account and customer as one wide table."""
     return store(star.wide_transactions(_marts(spark, data_dir)), "transaction_star", location)

@@ -1,7 +1,5 @@
--- Daily deposits and transfers of savings accounts, February to April 2025.
+-- The daily money flow under the slicers.
 SELECT event_time::DATE AS day, transaction_type, sum(amount) AS volume, count(*) AS transactions,
        count(DISTINCT account_id) AS accounts
-FROM transaction_star
-WHERE event_time >= TIMESTAMP '2025-02-01' AND event_time < TIMESTAMP '2025-05-01'
-  AND account_type = 'savings' AND transaction_type IN ('deposit', 'transfer')
+FROM sliced_transactions
 GROUP BY ALL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import CURRENCY, STATUS, TABLES
+from tallyhouse.bank import CURRENCY, STATUS, TABLES, SourceTable
 from tallyhouse.functions.instants import event_time, utc_day
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.joins import lookup
@@ -116,10 +116,21 @@ def with_column_defaults(files: OpenedFiles) -> DataFrame:
     )
 
 
-def compact(files: OpenedFiles, target: Folder, rows_per_file: int) -> DataFrame:
-    """Replace the table at `target` by the loaded rows, in few large files per table and capture day."""
-    partitions = ["table_name", "event_date"]
-    rows = files.rows().withColumn("event_date", utc_day(event_time()))
-    table = StoredTable(target, dict(rows.dtypes), rows_per_file=rows_per_file)
-    table.replace(rows, partitions)
-    return table.read()
+def compact(files: OpenedFiles, table: SourceTable, target: Folder, rows_per_file: int) -> DataFrame:
+    """Replace `target` by a table's loaded rows, in few large files per capture day; describes each day."""
+    rows = files.rows_of(table).withColumn("event_date", utc_day(event_time()))
+    compacted = StoredTable(target, dict(rows.dtypes), rows_per_file=rows_per_file)
+    compacted.replace(rows, partition_by=["event_date"])
+    return (
+        compacted.read()
+        .withColumn("data_file", F.col("_metadata.file_name"))
+        .groupBy(F.lit(table.name).alias("table_name"), "event_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.key).alias("distinct_ids"),
+            F.count_distinct("object_path").alias("source_files"),
+            F.min("ts_ms").alias("first_ts_ms"),
+            F.max("ts_ms").alias("last_ts_ms"),
+            F.count_distinct("data_file").alias("files_written"),
+        )
+    )

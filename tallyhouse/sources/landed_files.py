@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyhouse.bank import CHANGE_COLUMNS, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, SourceTable
 from tallyhouse.functions.text_values import from_text
@@ -47,6 +49,9 @@ LOADED_ROW_COLUMNS = {
 """The layout in which loaded rows of all three tables are shown together."""
 
 _CHECKED_COLUMNS = {**SOURCE_COLUMNS, **CHANGE_COLUMNS}
+_CELL_COLUMNS = {**_CHECKED_COLUMNS, **OFFSET_COLUMNS}
+# Cells that have one of these types need no check. Text always does, since it may not be valid Unicode.
+_READY_COLUMNS = {name: sql_type for name, sql_type in _CELL_COLUMNS.items() if sql_type != "string"}
 
 
 def loaded_columns(table: SourceTable) -> dict[str, str]:
@@ -119,7 +124,8 @@ def open_files(objects: DataFrame) -> OpenedFiles:
         "table_name",
         F.when(is_candidate, F.col("content")).alias("content"),
     )
-    reader = parquet_cells.CellReader({table.name: list(table.landed_columns) for table in TABLES})
+    ready_types = {name: to_arrow_type(DataType.fromDDL(sql_type)) for name, sql_type in _READY_COLUMNS.items()}
+    reader = parquet_cells.CellReader({table.name: list(table.landed_columns) for table in TABLES}, ready_types)
     records = _convert(map_in_arrow(inputs, reader, reader.schema))
     return OpenedFiles(records, _rejected(records))
 
@@ -129,20 +135,15 @@ def _rejected(records: DataFrame) -> DataFrame:
 
 
 def _convert(cells: DataFrame) -> DataFrame:
-    """Give the cells their raw types, and mark the rows that spoil their file as `is_bad`.
-
-    A value that doesn't convert becomes null, so a row has lost one if it ends up with fewer filled cells.
-    """
-    cell_columns = {**_CHECKED_COLUMNS, **OFFSET_COLUMNS}
-    filled_cells = F.expr(" + ".join(f"CAST({name} IS NOT NULL AS int)" for name in _CHECKED_COLUMNS))
+    """Give the cells their raw types, and mark the rows that spoil their file as `is_bad`."""
+    texts = {name: name + parquet_cells.TEXT for name in _CELL_COLUMNS}
+    values = {name: from_text(F.col(texts[name]), sql_type) for name, sql_type in _CELL_COLUMNS.items()}
+    values |= {name: F.coalesce(name, values[name]) for name in _READY_COLUMNS}
     typed = cells.withColumns(
-        {
-            "table_name": table_of_path(),
-            "landed_at": F.timestamp_micros("landed_micros"),
-            "_texts": filled_cells,
-            **{name: from_text(F.col(name), sql_type) for name, sql_type in cell_columns.items()},
-        }
+        {"table_name": table_of_path(), "landed_at": F.timestamp_micros("landed_micros"), **values}
     ).withColumn("row_id", per_table(lambda table: F.col(table.key)))
     incomplete = F.expr("row_id IS NULL OR op IS NULL OR ts_ms IS NULL")
-    is_bad = F.col("file_row").isNotNull() & (incomplete | (filled_cells < F.col("_texts")) | F.col("is_opaque"))
-    return computed_once(typed.withColumn("is_bad", is_bad).drop("landed_micros", "_texts", "is_opaque"), "is_bad")
+    lost_a_value = F.expr(" OR ".join(f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in _CHECKED_COLUMNS))
+    is_bad = F.col("file_row").isNotNull() & (incomplete | lost_a_value | F.col("is_opaque"))
+    judged = typed.withColumn("is_bad", is_bad).drop("landed_micros", "is_opaque", *texts.values())
+    return computed_once(judged, "is_bad")

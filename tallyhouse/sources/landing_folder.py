@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import on_all_cores
+from tallyhouse.operators.frames import dealt_evenly
 from tallyhouse.sources.dataset import OBJECT_COLUMNS
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize_measuring
@@ -82,7 +82,7 @@ class LandingFolder:
         sized = objects.withColumns(
             {"stored_path": _stored_path(), "size_bytes": F.octet_length("content").cast("bigint")}
         )
-        self._restored.append(on_all_cores(sized).mapInArrow(write_files, sized.select(*listing_names).schema))
+        self._restored.append(dealt_evenly(sized).mapInArrow(write_files, sized.select(*listing_names).schema))
 
     def _listing(self, files: DataFrame) -> DataFrame:
         """Every object with its size and time. No file is opened."""

@@ -1,4 +1,4 @@
-"""Opening landed Parquet files inside Spark tasks and handing their cells to Spark as text.
+"""Opening landed Parquet files inside Spark tasks and handing their cells to Spark.
 
 Each landed file has column types of its own, and some are cut off. Spark's reader takes one schema per
 scan and can only fail on such files or drop parts of them silently, so each is opened with Arrow.
@@ -16,7 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+TEXT = "_text"
+"""The suffix of the columns that hold cells for Spark to convert."""
+
 _ROWS_PER_BATCH = 20_000
+_INSTANT = pa.timestamp("us", "UTC")
 _OBJECT_FIELDS = {"object_path": pa.string(), "landed_micros": pa.int64(), "size_bytes": pa.int64()}
 _FILE_COLUMNS = pa.list_(pa.struct({"name": pa.string(), "kind": pa.string()}))
 _KINDS = (
@@ -34,13 +38,15 @@ class CellReader:
     """A `mapInArrow` function over (object_path, landed_micros, size_bytes, table_name, content).
 
     Each object gives a header record, whose `file_row` is null and whose `file_columns` is null unless
-    the content is readable. A readable file also gives one record per row, with the text of the columns
-    wanted for its table. `is_opaque` marks a row with a value that has no text, such as a list.
+    the content is readable. A readable file also gives one record per row, with the columns `wanted`
+    for its table: as they are if they have their type in `ready_types`, else as text. `is_opaque` marks a
+    row with a value that has no text, such as a list.
     """
 
-    def __init__(self, wanted: Mapping[str, Sequence[str]]):
+    def __init__(self, wanted: Mapping[str, Sequence[str]], ready_types: Mapping[str, pa.DataType]):
         self.wanted = wanted
-        cells = {name: pa.string() for names in wanted.values() for name in names}
+        self.ready_types = ready_types
+        cells = {**ready_types, **{name + TEXT: pa.string() for names in wanted.values() for name in names}}
         self.schema = pa.schema(
             {**_OBJECT_FIELDS, "file_columns": _FILE_COLUMNS, "file_row": pa.int32(), "is_opaque": pa.bool_(), **cells}
         )
@@ -67,16 +73,22 @@ class CellReader:
         rows = {name: column.take(owners) for name, column in headers.items()}
         rows["file_row"] = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
         rows["is_opaque"] = pa.repeat(False, len(owners))
-        wanted = self.wanted[objects["table_name"][0].as_py()]
         stacked = pa.concat_tables(files).combine_chunks()
-        for name, column in zip(map(str.lower, stacked.column_names), stacked.columns):
-            if name in wanted and name not in rows:
-                try:
-                    rows[name] = _as_text(column)
-                except pa.ArrowNotImplementedError:
-                    rows["is_opaque"] = pc.or_(rows["is_opaque"], column.is_valid())
+        found = [name.lower() for name in stacked.column_names]
+        for name in set(found).intersection(self.wanted[objects["table_name"][0].as_py()]):
+            column = stacked.column(found.index(name))
+            try:
+                rows |= self._cells(name, column)
+            except pa.ArrowNotImplementedError:
+                rows["is_opaque"] = pc.or_(rows["is_opaque"], column.is_valid())
         yield rows
 
+    def _cells(self, name: str, column: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
+        target = self.ready_types.get(name)
+        if target == _INSTANT and pa.types.is_timestamp(column.type) and column.type.unit in ("us", "ns"):
+            column = column.cast(_INSTANT, safe=False)
+        return {name: column} if column.type == target else {name + TEXT: _as_text(column)}
+
 
 def _by_layout(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[pa.Table | None]]]:
     """Open the files and group them by table and schema, so that small ones are converted together."""
@@ -98,7 +110,8 @@ def _open(content: pa.BinaryScalar) -> pa.Table | None:
     if not content.is_valid:
         return None
     try:
-        file = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+        source = pa.BufferReader(content.as_buffer())
+        file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us").read(use_threads=False)
     except MemoryError:
         # Arrow's out-of-memory error is an ArrowException too, but says nothing about the file.
         raise

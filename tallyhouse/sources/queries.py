@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import CUSTOMERS, SourceTable
-from tallyhouse.operators.frames import on_all_cores
+from tallyhouse.bank import CUSTOMERS, TABLES, SourceTable
+from tallyhouse.operators.frames import dealt_evenly, on_all_cores, union_all
+from tallyhouse.parallel import concurrently
 from tallyhouse.sources import feed_audits, file_audits, messages
 from tallyhouse.sources.dataset import read_landed_objects, read_messages
 from tallyhouse.sources.landed_files import OpenedFiles, open_files
-from tallyhouse.storage.scratch import job_folder
+from tallyhouse.storage.scratch import job_folder, scratch_scope
 from tallyhouse.storage.tables import store
 
 
@@ -65,7 +68,7 @@ def landed_file_preview(
 ) -> DataFrame:
     """Show the first rows of the loadable files whose whole path matches a regular expression."""
     objects = read_landed_objects(spark, data_dir).where(F.col("object_path").rlike(rf"\A(?:{pattern})\z"))
-    loaded = open_files(objects).materialized().rows_of(table)
+    loaded = open_files(dealt_evenly(objects)).materialized().rows_of(table)
     position = ["object_path", "file_row"]
     return loaded.select(*position, *table.columns, "op", "ts_ms").orderBy(*position).limit(rows)
 
@@ -79,20 +82,11 @@ def landed_file_compaction(
     spark: SparkSession, data_dir: str, location: str | None = None, rows_per_file: int = 5_000_000
 ) -> DataFrame:
     """Rewrite the small landed files as large ones by table and day, and describe each folder written."""
-    files = _opened(spark, data_dir).materialized()
-    compacted = file_audits.compact(files, job_folder(spark, "compacted", location), rows_per_file)
-    return (
-        compacted.withColumn("data_file", F.col("_metadata.file_name"))
-        .groupBy("table_name", "event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("row_id").alias("distinct_ids"),
-            F.count_distinct("object_path").alias("source_files"),
-            F.min("ts_ms").alias("first_ts_ms"),
-            F.max("ts_ms").alias("last_ts_ms"),
-            F.count_distinct("data_file").alias("files_written"),
-        )
-    )
+    folder = job_folder(spark, "compacted", location)
+    with scratch_scope():
+        files = _opened(spark, data_dir).materialized()
+        rewrites = [partial(file_audits.compact, files, table, folder / table.name, rows_per_file) for table in TABLES]
+        return union_all(concurrently(spark, rewrites))
 
 
 def load_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +101,4 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, data_dir: str) -> OpenedFiles:
-    return open_files(on_all_cores(read_landed_objects(spark, data_dir)))
+    return open_files(dealt_evenly(read_landed_objects(spark, data_dir)))

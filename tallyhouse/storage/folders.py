@@ -42,6 +42,9 @@ class Folder:
         """The number of files at any depth."""
         return self._fs.getContentSummary(self._path).getFileCount()
 
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def new_child(self, prefix: str) -> Folder:
         """Create a subfolder under a name that nothing else uses."""
         child = self / f"{prefix}-{uuid4().hex}"

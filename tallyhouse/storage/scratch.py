@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def job_folder(spark: SparkSession, job: str, location: str | Folder | None = None) -> Folder:
     """Where a job keeps its tables: `location` if given, else a new folder named after the job."""
-    return Folder(spark, location) if location else shared_folder(spark).new_child(job)
+    folder = Folder(spark, location) if location else shared_folder(spark).new_child(job)
+    log.info("%s is kept in %s", job, folder)
+    return folder
 
 
 @contextmanager

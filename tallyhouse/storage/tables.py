@@ -40,9 +40,9 @@ class StoredTable:
 
     A subfolder holds either the full table or a delta: appended rows or, if the table has a `key`, the
     rows that replace or delete earlier ones. Readers combine the newest full copy with the deltas after
-    it, so a failed write leaves the table as it was and a merge writes only what changed. After
-    `compact_after` deltas a new full copy is written, sorted so that filters on the key, or else on the
-    first column, skip files.
+    it, so a failed write leaves the table as it was and a merge writes only what changed. After every
+    `compact_after` deltas a new full copy may be written, sorted so that filters on the key, or else on
+    the first column, skip files.
 
     A write may name its version, and does nothing if that version exists. A stream that writes under
     its batch id and reads `before` it can thus replay a batch safely. One writer at a time is assumed.
@@ -184,9 +184,17 @@ class StoredTable:
         if (version := self._unwritten(version)) is None:
             return
         self._publish(_Write(version, _DELTA), cast_to(rows.withColumn(_VERSION, F.lit(version)), self._delta_columns))
-        if self.compact_after and len(self._live()) > self.compact_after:
+        if self._is_worth_compacting():
             self._publish(_Write(version, _FULL), self.read().orderBy(self.key or next(iter(self.columns))))
 
+    def _is_worth_compacting(self) -> bool:
+        """Waiting for the deltas to reach a quarter of the base keeps rewrites in proportion to writes."""
+        base, *deltas = self._live()
+        if not self.compact_after or not deltas or len(deltas) % self.compact_after:
+            return False
+        base_size, *delta_sizes = ((self.folder / write.name).size_bytes() for write in (base, *deltas))
+        return 4 * sum(delta_sizes) >= base_size
+
     def _publish(self, write: _Write, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         with self.folder.publish(write.name) as draft:
             writer = rows.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)

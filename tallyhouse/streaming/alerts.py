@@ -1,4 +1,4 @@
-"""Streaming fraud and completeness monitoring.
+"""Streaming fraud monitoring.
 
 These jobs look at bookings: a transaction as its earliest insert showed it, whatever became of it later.
 """
@@ -6,22 +6,20 @@ These jobs look at bookings: a transaction as its earliest insert showed it, wha
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, INSERT_OP, OUTFLOW_TYPES, TRANSACTIONS, UPDATE_OP
-from tallyhouse.functions.instants import HOUR, event_time, micros, millis
-from tallyhouse.functions.numbers import TOTAL, floor_div, money_sum_or_zero
-from tallyhouse.operators.frames import lowest, pad_to
+from tallyhouse.bank import OUTFLOW_TYPES, TRANSACTIONS
+from tallyhouse.functions.instants import DAY, micros, period_start
+from tallyhouse.functions.numbers import TOTAL, money_sum_or_zero
+from tallyhouse.operators.frames import lowest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import sessions
-from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_measuring
 from tallyhouse.storage.tables import StoredTable
-from tallyhouse.streaming.job import RevisingJob, StreamJob, counted_transactions, interleave, separate
+from tallyhouse.streaming.job import RevisingJob
 
 _PLACED = "account_id IS NOT NULL AND created_at IS NOT NULL"
 
@@ -29,8 +27,8 @@ _PLACED = "account_id IS NOT NULL AND created_at IS NOT NULL"
 class OutflowAlerts(RevisingJob):
     """An alert for each account and sliding hour with at least `min_payments` withdrawals and transfers.
 
-    A batch counts an account's windows afresh from the first one that it touches, so a late booking can
-    raise an alert for a past hour, and a corrected one can withdraw it.
+    A batch recounts an account's windows on the days that it touches, so a late booking can raise an
+    alert for a past hour, and a corrected one can withdraw it.
     """
 
     reads = {TRANSACTIONS: ("account_id", "run_type", "amount", "created_at")}
@@ -42,33 +40,43 @@ class OutflowAlerts(RevisingJob):
         super().__init__(folder)
         self.min_payments = min_payments
         window = {"account_id": "bigint", "window_start": "timestamp", "window_end": "timestamp"}
-        self.alerts = StoredTable(
-            self.tables / "alerts", {**window, "payments": "bigint", "outflow": TOTAL}, ["window_start", "account_id"]
-        )
+        columns = {**window, "payments": "bigint", "outflow": TOTAL}
+        self.alerts = StoredTable(self.tables / "alerts", columns, key=["window_start", "account_id"])
 
     def revise(self, entries: DataFrame, batch_id: int) -> None:
-        is_payment = F.expr(_PLACED) & F.col("run_type").isin(*OUTFLOW_TYPES)
-        horizons = materialize(_horizons(entries.where(is_payment), reach=HOUR))
-        payments = _from_horizon(self.counted.journal.read().where(is_payment), "created_at", horizons)
+        day = period_start("window_start", DAY).alias("day")
+        touched = materialize(_payments_by_window(entries).select("account_id", day).distinct())
+        first_day = lowest(touched, "day")
+
+        def on_touched_days(windows: DataFrame) -> DataFrame:
+            return lookup(windows.select("*", day), touched, ["account_id", "day"], "semi").drop("day")
+
+        recent = self.counted.journal.read().where(F.col("created_at") >= first_day)
         alerts = (
-            payments.withColumn("hour", F.window("created_at", "60 minutes", "15 minutes"))
-            .where("hour.start >= horizon")
-            .groupBy("account_id", F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"))
+            on_touched_days(_payments_by_window(recent))
+            .groupBy("account_id", "window_start", "window_end")
             .agg(F.sum("sign").alias("payments"), money_sum_or_zero(F.expr("sign * amount")).alias("outflow"))
             .where(F.col("payments") >= self.min_payments)
         )
-        raised = self.alerts.read(batch_id, lambda rows: _from_horizon(rows, "window_start", horizons))
-        self.alerts.reconcile(raised.drop("horizon"), alerts, batch_id)
+        self.alerts.reconcile(self.alerts.read(batch_id, on_touched_days), alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
+def _payments_by_window(entries: DataFrame) -> DataFrame:
+    """The journal entries of payments, once for each of the four windows that hold them."""
+    payments = entries.where(_PLACED).where(F.col("run_type").isin(*OUTFLOW_TYPES))
+    return payments.withColumn("hour", F.window("created_at", "60 minutes", "15 minutes")).selectExpr(
+        "account_id", "hour.start AS window_start", "hour.end AS window_end", "sign", "amount"
+    )
+
+
 class ActivitySessions(RevisingJob):
     """Each account's bursts of bookings, which end at a pause longer than `gap`.
 
-    A batch re-derives an account's sessions from the first one that its earliest booking in the batch
-    could touch, so a late booking can extend, merge or split sessions while older ones are left alone.
+    New bookings extend or merge the stored sessions, so a session that never ends is never read again.
+    Only a booking that is taken back can split one, and only then are its account's bookings reread.
     """
 
     reads = {TRANSACTIONS: ("account_id", "amount", "created_at")}
@@ -82,100 +90,48 @@ class ActivitySessions(RevisingJob):
         self.sessions = StoredTable(self.tables / "sessions", columns, key=["session_end", "account_id"])
 
     def revise(self, entries: DataFrame, batch_id: int) -> None:
-        touched = _horizons(entries.where(_PLACED), reach=self.gap)
+        placed = entries.where(_PLACED)
+        touched, may_split = materialize_measuring(self._touched_accounts(placed), F.bool_or("may_split"))
         reopened = self.sessions.read(batch_id, lambda rows: _from_horizon(rows, "session_end", touched))
-        # A reopened session is derived again as a whole, which moves the horizon back to its start.
-        starts = touched.unionByName(reopened.selectExpr("account_id", "session_start AS horizon"))
-        horizons = materialize(starts.groupBy("account_id").agg(F.min("horizon").alias("horizon")))
-        booked = (
-            _from_horizon(self.counted.journal.read(), "created_at", horizons)
-            .groupBy("account_id", "created_at")
-            .agg(F.sum("sign").alias("transactions"), money_sum_or_zero(F.expr("sign * amount")).alias("volume"))
-            .where("transactions > 0")
-        )
-        regrouped = sessions(booked, "account_id", "created_at", self.gap, sums=["transactions", "volume"])
-        stored = self.sessions.read(batch_id, lambda rows: _from_horizon(rows, "session_end", horizons))
-        self.sessions.reconcile(stored.drop("horizon"), regrouped, batch_id)
+        spans = reopened.unionByName(_as_spans(placed))
+        if may_split:
+            spans = self._rebooked(spans, touched.where("may_split"))
+        regrouped = sessions(spans, "account_id", self.gap, sums=["transactions", "volume"])
+        self.sessions.reconcile(reopened, regrouped, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _touched_accounts(self, entries: DataFrame) -> DataFrame:
+        """Per account, the `horizon` before which no session is affected, and whether one `may_split`."""
+        instants = entries.groupBy("account_id", "created_at").agg(F.max("sign").alias("sign"))
+        horizon = F.timestamp_micros(F.unix_micros(F.min("created_at")) - micros(self.gap))
+        return instants.groupBy("account_id").agg(horizon.alias("horizon"), (F.min("sign") < 0).alias("may_split"))
+
+    def _rebooked(self, spans: DataFrame, accounts: DataFrame) -> DataFrame:
+        """Replace these accounts' spans by the instants at which they still have bookings."""
+        theirs = lookup(spans, accounts, "account_id", "semi")
+        horizons = materialize(theirs.groupBy("account_id").agg(F.min("session_start").alias("horizon")))
+        still_booked = (
+            _as_spans(_from_horizon(self.counted.journal.read(), "created_at", horizons))
+            .groupBy("account_id", "session_start", "session_end")
+            .agg(F.sum("transactions").alias("transactions"), F.sum("volume").alias("volume"))
+            .where("transactions > 0")
+        )
+        return lookup(spans, accounts, "account_id", "anti").unionByName(still_booked)
+
 
-def _horizons(entries: DataFrame, reach: timedelta) -> DataFrame:
-    """Per account, the `horizon` before which its journal entries can't affect anything."""
-    return entries.groupBy("account_id").agg(
-        F.timestamp_micros(F.unix_micros(F.min("created_at")) - micros(reach)).alias("horizon")
+def _as_spans(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr(
+        "account_id",
+        "created_at AS session_start",
+        "created_at AS session_end",
+        "sign AS transactions",
+        "sign * coalesce(amount, 0) AS volume",
     )
 
 
 def _from_horizon(rows: DataFrame, time: str, horizons: DataFrame) -> DataFrame:
     """The rows at or after their account's `horizon`. Files from before all horizons are skipped unread."""
     recent = rows.where(F.col(time) >= lowest(horizons, "horizon"))
-    return lookup(recent, horizons, "account_id", "inner").where(F.col(time) >= F.col("horizon"))
-
-
-class UnmatchedBookings(StreamJob):
-    """Bookings without a balance update of their account within `tolerance` of their capture time.
-
-    Bookings are never paired with updates. Time is cut into slots of twice the tolerance, so an update
-    covers the end of one slot and the start of the next. Per account and slot, only how far it is covered
-    from either side matters, so a booking needs one lookup however many updates surround it.
-    """
-
-    reads = {ACCOUNT: (), TRANSACTIONS: ("account_id", "run_type", "amount")}
-
-    def __init__(self, folder: Folder, tolerance: timedelta = timedelta(seconds=5)):
-        if millis(tolerance) < 1:
-            raise ValueError("the tolerance must be at least a millisecond")
-        super().__init__(folder)
-        self.tolerance_ms = millis(tolerance)
-        shown = self.reads[TRANSACTIONS]
-        self._bookings = counted_transactions(self.tables / "bookings", shown, earliest=True)
-        self._updates = StoredTable(self.tables / "updates", {"ts_ms": "bigint", "account_id": "bigint"})
-        self._accounts = StoredTable(self.tables / "accounts", {"account_id": "bigint"})
-        columns = {name: TRANSACTIONS.raw_columns[name] for name in (TRANSACTIONS.key, *shown, "ts_ms")}
-        self.unmatched = StoredTable(
-            self.tables / "unmatched", {**columns, "account_known": "boolean"}, [TRANSACTIONS.key]
-        )
-
-    def prepare(self, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-        inserts = pad_to(transactions.where(F.col("op") == INSERT_OP), self._bookings.columns)
-        return interleave(accounts.select("account_id", "op", "ts_ms"), inserts)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accounts, inserts = separate(batch)
-        first_seen = accounts.select("account_id").distinct().join(self._accounts.read(batch_id), "account_id", "anti")
-        entries, *_ = concurrently(
-            self.spark,
-            [
-                partial(self._bookings.update, inserts, batch_id),
-                partial(self._updates.append, accounts.where(F.col("op") == UPDATE_OP), batch_id),
-                partial(self._accounts.append, first_seen, batch_id),
-            ],
-        )
-        reported = self.unmatched.read(before=batch_id)
-        waiting = reported.drop("account_known").join(entries.where("sign = -1"), TRANSACTIONS.key, "anti")
-        booked = entries.where("sign = 1 AND account_id IS NOT NULL").select(*waiting.columns)
-        # The waiting bookings have been checked against the earlier updates already.
-        near_booked = F.col("ts_ms") >= lowest(booked, F.col("ts_ms") - self.tolerance_ms)
-        updates = self._updates.changes(batch_id).unionByName(self._updates.read(batch_id).where(near_booked))
-
-        known = self._accounts.read().withColumn("account_known", F.lit(True))
-        still_open = lookup(self._uncovered(waiting.unionByName(booked), updates), known, "account_id")
-        self.unmatched.reconcile(reported, still_open.fillna(False, ["account_known"]), batch_id)
-
-    def result(self) -> DataFrame:
-        timed = self.unmatched.read().withColumn("ts_ms", event_time())
-        return timed.withColumnRenamed("ts_ms", "event_time")
-
-    def _uncovered(self, bookings: DataFrame, updates: DataFrame) -> DataFrame:
-        at, width = F.col("ts_ms"), 2 * self.tolerance_ms
-        coverage = (
-            updates.select("account_id", (at - self.tolerance_ms).alias("start"), (at + self.tolerance_ms).alias("end"))
-            .withColumn("slot", floor_div(F.col("start"), width))
-            .selectExpr("account_id", "stack(2, slot, start, NULL, slot + 1, NULL, end) AS (slot, start, end)")
-            .groupBy("account_id", "slot")
-            .agg(F.min("start").alias("covered_from"), F.max("end").alias("covered_until"))
-        )
-        checked = lookup(bookings.withColumn("slot", floor_div(at, width)), coverage, ["account_id", "slot"])
-        return checked.where("(ts_ms <= covered_until OR ts_ms >= covered_from) IS NOT TRUE").select(*bookings.columns)
+    return lookup(recent, horizons, "account_id", "inner").where(F.col(time) >= F.col("horizon")).select(*rows.columns)

@@ -15,10 +15,11 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.dataset import log_archive, message_archive
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import job_folder
-from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts, UnmatchedBookings
+from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts
 from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, LatestAccounts
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import ROWS_PER_FILE, ChangeLanding
+from tallyhouse.streaming.matching import UnmatchedBookings
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.totals import MoneyFlow, NetMovement
 

@@ -15,11 +15,14 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone far from UTC exposes any expression that depends on the session's.
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        # A zone far from UTC exposes any expression that depends on the session's.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        # Tiny jobs are done before large memory pages or optimized machine code would pay off.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

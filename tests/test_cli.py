@@ -5,10 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.plans.incremental import IncrementalFact
 from tallyhouse.queries import all_queries
 from tallyhouse.sources.dataset import MESSAGE_COLUMNS
-from tallyhouse.streaming.current_state import LatestAccounts
+from tallyhouse.streaming.current_state import FactUpserts
 from tallyhouse.streaming.replay import Inbox
 from tests.comparing import defined_rows, rows_of
 from tests.made_up import frame, message
@@ -46,10 +45,8 @@ def test_two_days_of_messages_reach_the_marts(spark, folder, capsys):
     assert main(["check", *warehouse]) == 0
     assert main(["check", *warehouse, "--all-versions"]) == 1
 
-    main(["stream", "latest-accounts", *warehouse, "--location", f"{folder}/accounts"])
-    assert rows_of(LatestAccounts(folder / "accounts").result(), "account_id", "customer_id") == [("3", "1")]
-    main(["update-fact", *warehouse, "--location", f"{folder}/fact"])
-    assert rows_of(IncrementalFact(folder / "fact").fact.read(), "transaction_id", "customer_id") == [("5", "1")]
+    main(["stream", "fact", *warehouse, "--location", f"{folder}/fact"])
+    assert rows_of(FactUpserts(folder / "fact").result(), "transaction_id", "customer_id") == [("5", "1")]
 
     main(["superseded", f"{folder}/warehouse/analytics"])
     assert capsys.readouterr().out == ""

@@ -104,11 +104,13 @@ def test_trailing_sums_include_the_far_end_but_not_the_same_instant(spark):
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
-    times = [at(minutes=29), at(minutes=29), at(minutes=59), at(minutes=89, microseconds=1)]
-    bookings = frame(spark, {"key": "bigint", "time": "timestamp", "count": "bigint"}, [(1, time, 1) for time in times])
-    first, _, second, third = map(naive, times)
-    found = sessions(bookings, "key", "time", timedelta(minutes=30), sums=["count"])
-    assert rows_of(found) == [(1, first, second, 3), (1, third, third, 1)]
+    found_earlier = (at(minutes=29), at(minutes=200))
+    instants = [at(minutes=29), at(minutes=100), at(minutes=230), at(minutes=260, microseconds=1)]
+    columns = {"key": "bigint", "session_start": "timestamp", "session_end": "timestamp", "count": "bigint"}
+    spans = frame(spark, columns, [(1, *found_earlier, 10), *((1, time, time, 1) for time in instants)])
+    first, _, continued, apart = map(naive, instants)
+    found = sessions(spans, "key", timedelta(minutes=30), sums=["count"])
+    assert rows_of(found) == [(1, first, continued, 13), (1, apart, apart, 1)]
 
 
 @pytest.mark.parametrize("drift", [-400, 900], ids=["mostly empty", "mostly funded"])

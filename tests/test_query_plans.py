@@ -18,7 +18,7 @@ from tallyhouse.reports import queries as reports
 from tallyhouse.sources import messages
 from tallyhouse.sources.dataset import read_messages
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:

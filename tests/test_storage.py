@@ -68,6 +68,13 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(folder, rows):
     assert not set(table.superseded_folders()) & set(table.live_folders())
 
 
+def test_small_deltas_do_not_make_a_large_table_be_rewritten(spark, folder, rows):
+    table = StoredTable(folder, COLUMNS, ["id"], compact_after=1)
+    table.replace(spark.range(5000).selectExpr("id", "md5(string(id)) AS value"))
+    table.merge(rows((1, "changed")))
+    assert len(table.live_folders()) == 2
+
+
 def test_truncating_keeps_the_table_and_dropping_does_not(table, rows):
     table.replace(rows((1, "old")))
     table.truncate()

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.bank import TRANSACTIONS
 from tallyhouse.definitions import standalone_sql
 from tallyhouse.sources.dataset import MESSAGE_COLUMNS, read_log
+from tallyhouse.sources.landed_files import open_files
 from tallyhouse.storage.folders import Folder
-from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts, UnmatchedBookings
+from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts
 from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, LatestAccounts
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import ChangeLanding
+from tallyhouse.streaming.matching import UnmatchedBookings
 from tallyhouse.streaming.queries import stream_net_movement
 from tallyhouse.streaming.replay import Inbox
 from tallyhouse.streaming.totals import MoneyFlow, NetMovement
@@ -123,6 +125,19 @@ def test_each_message_lands_once_across_crashes_and_redeliveries(spark, folder,
     assert len({file.schema_arrow.remove_metadata() for file in files}) == 1
 
 
+@pytest.mark.parametrize("timestamp_type", ["INT96", "TIMESTAMP_MICROS"])
+def test_an_extreme_message_does_not_get_its_landed_file_rejected(spark, configure, folder, timestamp_type):
+    configure({"spark.sql.parquet.outputTimestampType": timestamp_type})
+    image = {"account_id": 2**63 - 1, "balance": -99999999.99, "created_at": "0001-01-01T00:00:00+14:00"}
+    in_microseconds = {"op": "", "ts_ms": 1_740_000_000_000_000, "after": image}
+    job, inbox = ChangeLanding(folder), Inbox(folder / "inbox", MESSAGE_COLUMNS)
+    inbox.deliver(frame(spark, MESSAGE_COLUMNS, [message(INSERT, 0), message(in_microseconds, 1)]))
+    job.drain(inbox.stream())
+    shown = ("account_id", "balance", "unix_micros(created_at)", "unix_micros(event_time)")
+    assert rows_of(open_files(job.landing.fetch()).rows(), *shown) == rows_of(job.result(), *shown)
+    assert job.result().count() == 2
+
+
 def test_a_job_refuses_to_run_on_results_whose_progress_is_lost(folder):
     job = MoneyFlow(folder)
     job.flow.table.truncate()
