@@ -1,12 +1,12 @@
 -- Each transaction with its account's owner then and now.
-WITH spans AS (
-    SELECT *, lead(ts_ms, 1, 9223372036854775807) OVER (
-        PARTITION BY account_id ORDER BY ts_ms, landed_at, file_row) AS until_ms
+WITH states AS (
+    SELECT *
     FROM raw_account
+    QUALIFY row_number() OVER (PARTITION BY account_id, ts_ms ORDER BY landed_at DESC, file_row DESC) = 1
 )
 SELECT transaction_id, t.account_id, amount, t.event_time, s.customer_id AS customer_id_then,
        s.account_type AS account_type_then, a.customer_id AS customer_id_now,
        coalesce(s.customer_id <> a.customer_id, false) AS owner_changed
 FROM latest_transactions t
-LEFT JOIN spans s ON s.account_id = t.account_id AND s.ts_ms <= t.ts_ms AND t.ts_ms < s.until_ms
+ASOF LEFT JOIN states s ON s.account_id = t.account_id AND t.ts_ms >= s.ts_ms
 LEFT JOIN latest_accounts a ON a.account_id = t.account_id

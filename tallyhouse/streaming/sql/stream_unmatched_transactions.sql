@@ -1,7 +1,7 @@
 -- Bookings without an update of their account within five seconds.
-SELECT transaction_id, account_id, run_type, amount, epoch_ms(ts_ms) AS event_time,
-       account_id IN (SELECT account_id FROM raw_account) AS account_known
+SELECT transaction_id, b.account_id, run_type, amount, epoch_ms(b.ts_ms) AS event_time,
+       b.account_id IN (SELECT account_id FROM raw_account) AS account_known
 FROM bookings b
-WHERE NOT EXISTS (
-    SELECT 1 FROM raw_account a
-    WHERE a.account_id = b.account_id AND a.op = 'u' AND a.ts_ms BETWEEN b.ts_ms - 5000 AND b.ts_ms + 5000)
+ASOF LEFT JOIN (SELECT account_id, ts_ms FROM raw_account WHERE op = 'u') u
+    ON u.account_id = b.account_id AND b.ts_ms + 5000 >= u.ts_ms
+WHERE u.ts_ms IS NULL OR u.ts_ms < b.ts_ms - 5000
