@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import ARRIVAL_COLUMNS, SourceTable
 from tallyhouse.functions.instants import event_time
-from tallyhouse.operators.versions import of_changing_keys, tracked_changes
+from tallyhouse.operators.versions import changing_keys, tracked_changes
+from tallyhouse.storage.scratch import materialize
 
 
 def column_changes(changes: DataFrame, table: SourceTable) -> DataFrame:
@@ -16,9 +17,9 @@ def column_changes(changes: DataFrame, table: SourceTable) -> DataFrame:
         F.expr(f"struct('{name}' AS column_name, string(before.{name}) AS old_value, string({name}) AS new_value)")
         for name in table.tracked
     ]
-    eventful = of_changing_keys(changes, changes.select(table.key, *table.tracked).distinct(), table.key)
+    eventful = materialize(changing_keys(changes.select(table.key, *table.tracked).distinct(), table.key))
     return (
-        tracked_changes(eventful, table.key, table.tracked)
+        tracked_changes(changes, table.key, table.tracked, eventful)
         .rows()
         .where("before IS NOT NULL")
         .select(

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import materialize
-
 _KEY_HASH = "_key_hash"
 
 
@@ -29,15 +27,6 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how:
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def sharing_key(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in `few`, a frame that is usually, but not surely, small.
-
-    Its keys are stored first. Spark thus knows their size before it plans the join, and shuffles `rows`
-    only if they are too many to broadcast.
-    """
-    return lookup(rows, materialize(few.select(key).distinct()), key, "semi")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {name: f"_right_{name}" for name in keys}

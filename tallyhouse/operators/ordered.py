@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.operators.skew import shuffle_partitions, split_hot_keys
+from tallyhouse.operators.skew import hot_key_filter, shuffle_partitions
 from tallyhouse.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -33,12 +33,24 @@ class Timelines:
     key: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    is_hot: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
         """`rows` is read up to three times, so materialize it first if it is costly to compute."""
-        return cls(key, order, *split_hot_keys(rows, key))
+        is_hot = hot_key_filter(rows, key)
+        if is_hot is None:
+            return cls(key, order, rows)
+        return cls(key, order, rows.where(~is_hot), rows.where(is_hot), is_hot)
+
+    def among(self, keys: DataFrame) -> Timelines:
+        """Keep these distinct keys only. Ordinary keys are joined in the shuffle that a scan needs anyway."""
+        return self._map(
+            lambda rows: rows.join(keys, list(self.key), "semi"),
+            # There is at most one hot key per shuffle partition.
+            lambda rows: rows.join(F.broadcast(keys.where(self.is_hot)), list(self.key), "semi"),
+        )
 
     def without_copies(self) -> Timelines:
         """Keep one of each set of equal rows. Copies in a hot key collapse before they are shuffled."""

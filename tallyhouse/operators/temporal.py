@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import micros, period_no
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Timelines, finally_known, last_known, running_sum, scan_in_slices
 from tallyhouse.operators.skew import split_hot_keys
-from tallyhouse.operators.versions import of_changing_keys
+from tallyhouse.operators.versions import changing_keys
 from tallyhouse.storage.scratch import materialize
 
 
@@ -27,8 +28,8 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, order: Sequence[s
     values = [name for name in states.columns if name != key and name not in order]
     # When it began is all there is to know about a key's only state. For the other keys these rows do no
     # harm: having no tie-breaks, they sort before the real rows of their instant.
-    beginnings = states.dropna(subset=key).groupBy(key, *values).agg(F.min(time).alias(time))
-    settings = union_all([of_changing_keys(states, beginnings, key), beginnings])
+    beginnings = materialize(states.dropna(subset=key).groupBy(key, *values).agg(F.min(time).alias(time)))
+    settings = union_all([lookup(states, changing_keys(beginnings, key), key, "semi"), beginnings])
     merged = materialize(union_all([events, settings.select(key, *order, F.struct(*values).alias("_state"))]))
     # A state has no event id, and null sorts first, so it precedes the events of its own instant.
     timelines = Timelines.of(merged, [key], [time, event_id, *tie_breaks]).without_hot_copies()

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import event_time, instant, next_midnight
-from tallyhouse.operators.joins import sharing_key
 from tallyhouse.operators.latest import change_order, latest_by_key
 from tallyhouse.operators.ordered import Timelines, following, previous, running_count
 
@@ -39,28 +38,29 @@ def snapshot_changes(
     )
 
 
-def of_changing_keys(log: DataFrame, states: DataFrame, key: str) -> DataFrame:
-    """The log rows of the keys that have more than one of the distinct `states`.
+def changing_keys(states: DataFrame, key: str) -> DataFrame:
+    """The keys that have more than one of the distinct `states`.
 
     Most keys keep one state for life. Counting states needs no sort, so it pays to set those keys aside.
     """
-    return sharing_key(log, states.groupBy(key).count().where("count > 1"), key)
+    return states.groupBy(key).count().where("count > 1").select(key)
 
 
-def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str]) -> Timelines:
-    """Each key's first row and every row whose tracked columns differ from the row before.
+def tracked_changes(log: DataFrame, key: str, tracked: Sequence[str], keys: DataFrame | None = None) -> Timelines:
+    """The first row of each key, or of each of `keys`, and every row whose tracked columns then change.
 
-    The struct `before` holds the tracked columns of that earlier row, and is null for a first row.
+    The struct `before` holds the tracked columns of the row before, and is null for a first row.
     """
     order = change_order(log)
     values = F.struct(*tracked)
-    timelines = Timelines.of(log.select(key, *order, *tracked), [key], order).without_hot_copies()
-    return timelines.scan(before=previous(values)).where(~values.eqNullSafe(F.col("before")))
+    timelines = Timelines.of(log.select(key, *order, *tracked), [key], order)
+    chosen = timelines if keys is None else timelines.among(keys)
+    return chosen.without_hot_copies().scan(before=previous(values)).where(~values.eqNullSafe(F.col("before")))
 
 
-def versions_from_log(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Every version that the log shows, numbered per key and valid from its capture time."""
-    numbered = tracked_changes(log, key, tracked).scan(version_no=running_count(), next_ms=following("ts_ms"))
+def versions_from_log(log: DataFrame, key: str, tracked: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    """Every version that the log shows of each key, or of each of `keys`, valid from its capture time."""
+    numbered = tracked_changes(log, key, tracked, keys).scan(version_no=running_count(), next_ms=following("ts_ms"))
     return numbered.rows().select(
         key, "version_no", *tracked, event_time().alias("valid_from"), event_time("next_ms").alias("valid_to")
     )

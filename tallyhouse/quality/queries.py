@@ -62,8 +62,7 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find account types, currencies, transaction types and statuses that the source shouldn't write."""
     logs = read_logs(spark, data_dir)
-    searches = [partial(constraints.unknown_values, logs.of(table), table) for table in constraints.DOMAINS]
-    return union_all(concurrently(spark, searches))
+    return union_all(constraints.unknown_values(logs.of(table), table) for table in constraints.DOMAINS)
 
 
 def dq_transaction_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.bank import ACCOUNT, CUSTOMERS, ORDER_COLUMNS, TRANSACTIONS
 from tallyhouse.functions.instants import event_time
 from tallyhouse.operators.frames import pad_to
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import change_order
 from tallyhouse.operators.versions import VALIDITY_COLUMNS, versions_from_log
 from tallyhouse.plans.incremental import MaintainedFact
@@ -95,8 +94,7 @@ class CustomerHistory(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.append(batch, batch_id)
         touched = batch.select(CUSTOMERS.key).distinct()
-        their_changes = lookup(self._changes.read(), touched, CUSTOMERS.key, "semi")
-        versions = versions_from_log(their_changes, CUSTOMERS.key, CUSTOMERS.tracked)
+        versions = versions_from_log(self._changes.read(), CUSTOMERS.key, CUSTOMERS.tracked, touched)
         self.history.reconcile(self.history.matching(touched, before=batch_id), versions, batch_id)
 
     def result(self) -> DataFrame:
