@@ -40,7 +40,7 @@ def account_snapshot_daily_backfill(spark: SparkSession, data_dir: str, location
 
 
 def tracked_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every change to a tracked customer or account column, with its old and new value."""
+    """Tell auditors which name, address, owner, type or currency changed when, and from what to what."""
     audits = [partial(column_changes, read_log(spark, data_dir, table), table) for table in VERSIONED_TABLES]
     return union_all(concurrently(spark, audits))
 
@@ -51,11 +51,11 @@ def account_state_as_of(spark: SparkSession, data_dir: str, moment: datetime = A
 
 
 def transaction_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each transaction to the owner at its time, and mark where the fact credits another."""
+    """Find who owned the account when each transaction was captured; the fact knows only today's owner."""
     transactions = current_rows(read_log(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
     return point_in_time.owners_at_the_time(transactions, read_log(spark, data_dir, ACCOUNT))
 
 
 def money_flow_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late rows and updates changed each month's money flow after the month closed."""
+    """Explain why a month-end report no longer matches: its figures at the close beside those of today."""
     return point_in_time.restated_flow(read_log(spark, data_dir, TRANSACTIONS))

@@ -13,7 +13,7 @@ from tallyhouse.storage.tables import store
 
 
 def ledger_legs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the transactions as signed ledger entries, two for a transfer."""
+    """Store the double-entry view of the transactions: what each adds to or takes from each account."""
     entries = _legs(spark, data_dir).select(
         "transaction_id", "side", "account_id", "counterparty_id", "run_type", "signed_amount", "event_time"
     )
@@ -21,7 +21,7 @@ def ledger_legs(spark: SparkSession, data_dir: str, location: str | None = None)
 
 
 def account_net_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the ledger into each account's credits, debits and net movement."""
+    """Total what went into and out of each account, counting transfers at both of their ends."""
     return movements(_legs(spark, data_dir))
 
 
@@ -31,7 +31,7 @@ def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each account's reported balance with its opening balance plus its ledger entries."""
+    """Test whether the transactions explain how each balance moved; a mismatch points to lost changes."""
     return balances.reconcile(read_log(spark, data_dir, ACCOUNT), read_log(spark, data_dir, TRANSACTIONS))
 
 

@@ -85,7 +85,8 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     sketches = rows.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate({key}, {counters}) AS sketch"), F.count("*").alias("rows")
     )
-    merged = sketches.agg(
+    # Spark can't combine zero sketches, and unlike a global aggregate a constant group needn't exist.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total_rows")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))

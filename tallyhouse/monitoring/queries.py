@@ -17,7 +17,10 @@ from tallyhouse.storage.tables import store
 def unusual_amounts(
     spark: SparkSession, data_dir: str, lookback_hours: int = 720, min_history: int = 5, factor: int = 10
 ) -> DataFrame:
-    """Flag the transactions that are far above their account's recent average."""
+    """Pick out amounts over `factor` times their account's mean in the look-back, as possible fraud.
+
+    An account needs `min_history` earlier bookings in that time before its mean is trusted.
+    """
     return fraud.amount_outliers(_transactions(spark, data_dir), timedelta(hours=lookback_hours), min_history, factor)
 
 
@@ -27,7 +30,7 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_account_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Score accounts by how much transferred money ends up flowing through them."""
+    """Rate how central each account is in the network of transfers, to find where money collects."""
     return fraud.flow_scores(_transfers(spark, data_dir), iterations)
 
 
@@ -43,12 +46,12 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, location: str | N
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme amounts by month and type, as thresholds for alerts."""
+    """Give the median, 90th and 99th percentile amount per month and type, for setting alert limits."""
     return estimates.amount_quantiles(_transactions(spark, data_dir), percents=(50, 90, 99))
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the accounts that dominate the change log, without a count for every account."""
+    """Name the accounts with over `share` of all account changes, in one pass and fixed memory."""
     return estimates.heavy_hitters(read_log(spark, data_dir, ACCOUNT), "account_id", share)
 
 

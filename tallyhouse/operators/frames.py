@@ -27,7 +27,8 @@ def cast_to(rows: DataFrame, columns: Columns) -> DataFrame:
 def pad_to(rows: DataFrame, columns: Columns) -> DataFrame:
     """Like `cast_to`, with null for the columns that the frame lacks."""
     present = set(rows.columns)
-    return cast_to(rows.withColumns({name: F.lit(None) for name in columns if name not in present}), columns)
+    sources = {name: name if name in present else "NULL" for name in columns}
+    return rows.selectExpr(*(f"CAST({sources[name]} AS {sql_type}) AS {name}" for name, sql_type in columns.items()))
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

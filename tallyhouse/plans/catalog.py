@@ -21,6 +21,9 @@ class Namespace:
     def create(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
 
+    def has_table(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.name}.{table}")
+
     def create_table(
         self, table: str, columns: Columns, location: str | Folder, partition: str | None = None
     ) -> None:
@@ -41,7 +44,7 @@ class Namespace:
 
     def point_table(self, table: str, columns: Columns, location: str) -> None:
         """Switch a table to another folder in one step, declaring it first if need be."""
-        if self.spark.catalog.tableExists(f"{self.name}.{table}"):
+        if self.has_table(table):
             self.spark.sql(f"ALTER TABLE {self.name}.{table} SET LOCATION {_quoted(location)}")
         else:
             self.create()

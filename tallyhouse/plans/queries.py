@@ -64,14 +64,20 @@ def customer_lookup(spark: SparkSession, data_dir: str, customer_id: str | int =
 def customers_snapshot(
     spark: SparkSession, data_dir: str, location: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
-    """Keep type-2 history of customers' names and e-mail addresses across snapshot runs."""
+    """Remember what each customer was called, and how to reach them, as of every run.
+
+    A version is valid from the run that first saw it. Changes undone between two runs leave no trace.
+    """
     return _with_snapshot(spark, data_dir, CUSTOMERS, location, run_times).snapshots[CUSTOMERS].read()
 
 
 def account_snapshot(
     spark: SparkSession, data_dir: str, location: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
-    """Keep type-2 history of accounts' owner, type and currency across snapshot runs."""
+    """Remember whose each account was, and its type and currency, as of every run.
+
+    Balances change too often to track, so a version keeps the one that it opened with.
+    """
     return _with_snapshot(spark, data_dir, ACCOUNT, location, run_times).snapshots[ACCOUNT].read()
 
 
@@ -89,14 +95,14 @@ def customer_history_lookup(
 def dim_customers(
     spark: SparkSession, data_dir: str, location: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
-    """Rebuild the customer dimension: every snapshot version, with the current one marked."""
+    """Publish all versions of the customer snapshot for reporting; `is_current` picks today's."""
     return _dimension(spark, data_dir, CUSTOMERS, location, run_times)
 
 
 def dim_account(
     spark: SparkSession, data_dir: str, location: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
-    """Rebuild the account dimension: every snapshot version, with the current one marked."""
+    """Publish all versions of the account snapshot for reporting; `is_current` picks today's."""
     return _dimension(spark, data_dir, ACCOUNT, location, run_times)
 
 
@@ -111,7 +117,7 @@ def dim_account_current(spark: SparkSession, data_dir: str, location: str | None
 
 
 def fct_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build the transaction fact, in which each transaction carries its account's present owner."""
+    """Store one row per transaction, credited to whoever owns its account today, as the centre of the star."""
     warehouse = open_warehouse(spark, location)
     current = (current_rows(read_log(spark, data_dir, table), table) for table in (TRANSACTIONS, ACCOUNT))
     warehouse.upsert_fact(fact_rows(*current), datetime.now(UTC))

@@ -39,10 +39,7 @@ class RawLayer:
     def register(self) -> None:
         """Declare the namespace and its tables where missing, with one partition per load."""
         self.namespace.create()
-        for name, columns in _PARTS.items():
-            (self.folder / name).create()
-            self.namespace.create_table(name, columns, self.folder / name, partition="load_no")
-            self.namespace.add_partitions(name, "load_no", self._locations(name))
+        concurrently(self.spark, [partial(self._register, name) for name in _PARTS])
 
     def logs(self, since: int = 0) -> RawLogs:
         """The rows that all loads appended, or those from the load numbered `since` on."""
@@ -99,6 +96,12 @@ class RawLayer:
         )
         return listing.alias("found").join(self.ledger().alias("known"), settled, "anti")
 
+    def _register(self, name: str) -> None:
+        if not self.namespace.has_table(name):
+            (self.folder / name).create()
+            self.namespace.create_table(name, _PARTS[name], self.folder / name, partition="load_no")
+        self.namespace.add_partitions(name, "load_no", self._locations(name))
+
     def _write(self, name: str, rows: DataFrame, load_folder: str) -> None:
         pad_to(rows, _PARTS[name]).write.parquet(f"{load_folder}/{name}")
 

@@ -116,8 +116,8 @@ def orphans(logs: RawLogs) -> DataFrame:
 
     def without_parent(check: str, child: SourceTable, parent: SourceTable) -> DataFrame:
         known = logs.of(parent).select(parent.key).distinct()
-        reference = F.col(parent.key).cast(parent.raw_columns[parent.key])
-        referring = current_rows(logs.of(child), child).withColumn(parent.key, reference).dropna(subset=parent.key)
+        parent_id = F.col(parent.key).cast(parent.raw_columns[parent.key])
+        referring = current_rows(logs.of(child), child).withColumn(parent.key, parent_id).dropna(subset=parent.key)
         return lookup(referring, known, parent.key, "anti").select(
             F.lit(check).alias("check_name"),
             F.col(child.key).cast("string").alias("child_id"),

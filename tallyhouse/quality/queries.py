@@ -55,12 +55,12 @@ def dq_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts without a customer and the transactions without an account."""
+    """Find rows whose parent never reached the warehouse; the source forbids them, so a change was lost."""
     return constraints.orphans(read_logs(spark, data_dir))
 
 
 def dq_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find account types, currencies, transaction types and statuses that the source shouldn't write."""
+    """Tally stray spellings and new values in the coded columns, which reports would treat as extra groups."""
     logs = read_logs(spark, data_dir)
     return union_all(constraints.unknown_values(logs.of(table), table) for table in constraints.DOMAINS)
 
@@ -78,7 +78,7 @@ def dq_transaction_quarantine(spark: SparkSession, data_dir: str, location: str
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate a load by the row counts, distinct ids and kinds of change in each raw table."""
+    """Give control figures per raw table and op, to hold against the source after a load."""
     return raw_logs.profile(read_logs(spark, data_dir))
 
 
@@ -88,5 +88,5 @@ def raw_log_deduplication(spark: SparkSession, data_dir: str, location: str | No
 
 
 def landing_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late and how far out of order changes land, per table and day."""
+    """Measure each day's lag from capture to landing, to see when the warehouse fell behind the source."""
     return raw_logs.landing_delays(read_logs(spark, data_dir))

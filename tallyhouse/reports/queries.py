@@ -52,12 +52,12 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_volume(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rank the customer names with the highest volume, split by account type."""
+    """Feed the bar chart of who moves the most money, with one bar segment per account type."""
     return customers.top_by_volume(_marts(spark, data_dir), top)
 
 
 def most_active_customers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rank the customer names with the most transactions."""
+    """Feed the bar chart of who books most often; receiving a transfer isn't a booking."""
     return customers.top_by_transactions(_marts(spark, data_dir), top)
 
 
@@ -72,12 +72,12 @@ def money_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inflow_outflow_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, month by month, whether withdrawals and transfers outpace deposits."""
+    """Set each month's money in against its money out, and keep a running net to show a drain."""
     return money_flow.inflow_against_outflow(_marts(spark, data_dir).fact)
 
 
 def transaction_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each transaction type's count and its share of all transactions."""
+    """Feed the donut chart: how the number of transactions divides among the types."""
     return money_flow.type_shares(_marts(spark, data_dir).fact)
 
 
@@ -87,19 +87,25 @@ def money_flow_sliced(spark: SparkSession, data_dir: str, slicers: money_flow.Sl
 
 
 def slicer_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store volume, transactions and active customers for every combination of the dashboard's slicers."""
+    """Store a cube over month, account type and transaction type, so that slicing needs no pass over the fact.
+
+    Distinct customers can't be added up from finer cells, which is why every subtotal is stored.
+    """
     return store(money_flow.slicer_cube(_marts(spark, data_dir)), "slicer_totals", location)
 
 
 def customer_overview(spark: SparkSession, data_dir: str, dormant_days: int = 60) -> DataFrame:
-    """Give each customer's accounts, balance and activity, and whether they have gone dormant."""
+    """Sum up what each customer holds and does, and flag those silent for `dormant_days`.
+
+    Silence is measured up to the newest change in the log, so the result doesn't depend on the clock.
+    """
     logs = read_logs(spark, data_dir)
     newest_event = logs.transactions.agg(event_time(F.max("ts_ms")))
     return customers.overview(Marts.from_logs(logs), newest_event, timedelta(days=dormant_days))
 
 
 def customer_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many customers of each joining month transact in each month."""
+    """Build a retention table: the share of each month's joiners that is active, month by month."""
     marts = _marts(spark, data_dir)
     return customers.cohort_activity(marts, staged_customers=marts.customers)
 

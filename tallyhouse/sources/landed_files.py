@@ -7,6 +7,7 @@ whole or not at all, and a bad file never affects another. Zoneless times are re
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -137,13 +138,16 @@ def _rejected(records: DataFrame) -> DataFrame:
 def _convert(cells: DataFrame) -> DataFrame:
     """Give the cells their raw types, and mark the rows that spoil their file as `is_bad`."""
     texts = {name: name + parquet_cells.TEXT for name in _CELL_COLUMNS}
-    values = {name: from_text(F.col(texts[name]), sql_type) for name, sql_type in _CELL_COLUMNS.items()}
-    values |= {name: F.coalesce(name, values[name]) for name in _READY_COLUMNS}
-    typed = cells.withColumns(
-        {"table_name": table_of_path(), "landed_at": F.timestamp_micros("landed_micros"), **values}
-    ).withColumn("row_id", per_table(lambda table: F.col(table.key)))
+    typed = cells.withColumns(_typed_columns()).withColumn("row_id", per_table(lambda table: F.col(table.key)))
     incomplete = F.expr("row_id IS NULL OR op IS NULL OR ts_ms IS NULL")
     lost_a_value = F.expr(" OR ".join(f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in _CHECKED_COLUMNS))
     is_bad = F.col("file_row").isNotNull() & (incomplete | lost_a_value | F.col("is_opaque"))
     judged = typed.withColumn("is_bad", is_bad).drop("landed_micros", "is_opaque", *texts.values())
     return computed_once(judged, "is_bad")
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    values = {name: from_text(F.col(name + parquet_cells.TEXT), sql_type) for name, sql_type in _CELL_COLUMNS.items()}
+    values |= {name: F.coalesce(name, values[name]) for name in _READY_COLUMNS}
+    return {"table_name": table_of_path(), "landed_at": F.timestamp_micros("landed_micros"), **values}

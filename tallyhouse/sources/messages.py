@@ -7,6 +7,7 @@ It holds the kind of change (`op`), the capture time (`ts_ms`) and the row `befo
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,31 +45,13 @@ def decode(messages: DataFrame) -> DataFrame:
 
     No content can make this fail. It shuffles nothing, so it works on streams and keeps repeats.
     """
-    text, document, after, op = F.col("message_value"), F.col("document"), F.col("after"), F.col("op")
-    parsed = with_parsed_object(messages, "document", text, {"payload": object_type(_ENVELOPE), **_ENVELOPE})
-    # A payload that isn't an object parses as null, like an absent one, but is the envelope all the same.
-    lacks_payload = ~text.contains('"payload"') | F.get_json_object(text, "$.payload").isNull()
-    itself = F.struct(*(document[name].alias(name) for name in _ENVELOPE))
-    opened = parsed.withColumn("envelope", F.coalesce(document["payload"], F.when(lacks_payload, itself))).withColumns(
-        {
-            "table_name": F.when(F.col("topic").isin(*TOPICS), F.substring_index("topic", ".", -1)),
-            "op": from_json_value(F.col("envelope.op"), "string"),
-            "ts_ms": F.col("envelope.ts_ms"),
-            "after": F.col("envelope.after"),
-        }
-    )
-    deleted_id = F.coalesce(_row_id(F.col("envelope.before")), _row_id(F.from_json("message_key", _KEYS)))
-    reason = (
-        F.when(F.col("table_name").isNull(), "other_topic")
-        .when(F.coalesce(text, F.lit("")) == "", "empty")
-        .when(document.isNull(), "not_json")
-        .when(op.isNull() | F.col("ts_ms").isNull(), "bad_envelope")
-        .when((op != DELETE_OP) & after.isNull(), "no_image")
-        .when((op != DELETE_OP) & F.col("row_id").isNull(), "no_key")
-    )
+    members = {"payload": object_type(_ENVELOPE), **_ENVELOPE}
     decoded = (
-        opened.withColumn("row_id", F.when(op == DELETE_OP, deleted_id).otherwise(_row_id(after)))
-        .withColumn("reason", reason)
+        with_parsed_object(messages, "document", F.col("message_value"), members)
+        .withColumn("envelope", _envelope())
+        .withColumns(_envelope_parts())
+        .withColumn("row_id", _row_id())
+        .withColumn("reason", _reason())
         .drop("document", "envelope")
     )
     return computed_once(decoded, "op", "ts_ms", "after", "row_id", "reason")
@@ -96,14 +79,7 @@ def flatten(decoded: DataFrame) -> DataFrame:
     Columns of other tables, absent fields and values that don't fit their type are null. Unknown fields
     are ignored.
     """
-    fields = {
-        name: F.when(
-            F.col("table_name").isin([table.name for table in TABLES if name in table.columns]),
-            from_json_value(F.col("after")[name], sql_type),
-        )
-        for name, sql_type in SOURCE_COLUMNS.items()
-    }
-    return decoded.withColumns({**fields, "event_time": event_time()}).drop("after")
+    return decoded.withColumns(_image_columns()).drop("after")
 
 
 def image_fields(text: Column) -> Column:
@@ -125,5 +101,55 @@ def per_table(value: Callable[[SourceTable], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("table_name") == table.name, value(table)) for table in TABLES))
 
 
-def _row_id(image: Column) -> Column:
-    return per_table(lambda table: image[table.key])
+# Building these expressions takes thousands of calls into the JVM, which a stream would repeat every batch.
+@cache
+def _envelope() -> Column:
+    text, document = F.col("message_value"), F.col("document")
+    # A payload that isn't an object parses as null, like an absent one, but is the envelope all the same.
+    lacks_payload = ~text.contains('"payload"') | F.get_json_object(text, "$.payload").isNull()
+    itself = F.struct(*(document[name].alias(name) for name in _ENVELOPE))
+    return F.coalesce(document["payload"], F.when(lacks_payload, itself))
+
+
+@cache
+def _envelope_parts() -> dict[str, Column]:
+    return {
+        "table_name": F.when(F.col("topic").isin(*TOPICS), F.substring_index("topic", ".", -1)),
+        "op": from_json_value(F.col("envelope.op"), "string"),
+        "ts_ms": F.col("envelope.ts_ms"),
+        "after": F.col("envelope.after"),
+    }
+
+
+@cache
+def _row_id() -> Column:
+    def id_in(image: Column) -> Column:
+        return per_table(lambda table: image[table.key])
+
+    deleted_id = F.coalesce(id_in(F.col("envelope.before")), id_in(F.from_json("message_key", _KEYS)))
+    return F.when(F.col("op") == DELETE_OP, deleted_id).otherwise(id_in(F.col("after")))
+
+
+@cache
+def _reason() -> Column:
+    needs_image = F.col("op") != DELETE_OP
+    return (
+        F.when(F.isnull("table_name"), "other_topic")
+        .when(F.coalesce("message_value", F.lit("")) == "", "empty")
+        .when(F.isnull("document"), "not_json")
+        .when(F.isnull("op") | F.isnull("ts_ms"), "bad_envelope")
+        .when(needs_image & F.isnull("after"), "no_image")
+        .when(needs_image & F.isnull("row_id"), "no_key")
+    )
+
+
+@cache
+def _image_columns() -> dict[str, Column]:
+    fields = {
+        name: F.when(
+            F.col("table_name").isin([table.name for table in TABLES if name in table.columns]),
+            from_json_value(F.col("after")[name], sql_type),
+        )
+        for name, sql_type in SOURCE_COLUMNS.items()
+    }
+    return {**fields, "event_time": event_time()}

@@ -18,34 +18,37 @@ from tallyhouse.storage.tables import store
 
 
 def change_message_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store every message that can't be landed, once, with the reason and its original text."""
+    """Keep the unusable messages whole, each with its fault, so that they can be repaired and sent again."""
     unusable = messages.quarantined(_decoded(spark, data_dir)).distinct()
     return store(unusable, "message_quarantine", location).drop("message_key")
 
 
 def change_deletes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the delete events, which carry no row image and so never reach the raw tables."""
+    """Record which rows the source removed; the raw logs hold images only and would never show it."""
     candidates = read_messages(spark, data_dir).where(messages.may_be_delete(F.col("message_value")))
     return store(messages.deletes(messages.decode(candidates)).distinct(), "deletes", location)
 
 
 def row_state_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which customers, accounts and transactions outlive the deletes and their cascades."""
+    """Mark every row of the feed as live, deleted or cascaded, since staging keeps showing removed ones."""
     return feed_audits.row_states(_decoded(spark, data_dir))
 
 
 def change_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lost and the repeated deliveries of each topic partition."""
+    """Use the broker's offsets to prove a partition complete, or to size its holes and redeliveries."""
     return feed_audits.offset_audit(read_messages(spark, data_dir))
 
 
 def change_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields the messages really carry, to catch source columns that come or go."""
+    """Take a census of the fields in the row images, as landing silently ignores unknown and absent ones."""
     return feed_audits.field_drift(_decoded(spark, data_dir))
 
 
 def landing_batch_manifest(spark: SparkSession, data_dir: str, batch_rows: int = 20) -> DataFrame:
-    """List the files that flushing each table after every `batch_rows` changes gives."""
+    """List the files that flushing each table after every `batch_rows` changes gives.
+
+    This shows how many files a setting makes and how long rows wait in them, without writing any.
+    """
     return feed_audits.batch_manifest(_decoded(spark, data_dir), batch_rows)
 
 
@@ -74,7 +77,7 @@ def landed_file_preview(
 
 
 def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how column names and types vary between the landed files."""
+    """Count how column names and types vary between the landed files, to notice a writer that changed."""
     return file_audits.schema_drift(_opened(spark, data_dir))
 
 

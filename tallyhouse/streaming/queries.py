@@ -43,7 +43,7 @@ def change_stream_to_marts(spark: SparkSession, data_dir: str, location: str | N
 
 
 def stream_latest_account(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep every account's latest state and balance current."""
+    """Serve up-to-date balances between daily runs, from a table that follows the account log."""
     return _replayed(LatestAccounts, spark, data_dir, location)
 
 
@@ -53,24 +53,24 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, location: str | None
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep type-2 customer history current, slotting late changes into their place."""
+    """Follow the customer log into a version table; a change that arrives late still lands in sequence."""
     return _replayed(CustomerHistory, spark, data_dir, location)
 
 
 def stream_money_flow(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the daily money flow by type current, taking back the amounts of updated transactions."""
+    """Publish running totals per day and type, in which a corrected transaction moves instead of doubling."""
     return _replayed(MoneyFlow, spark, data_dir, location)
 
 
 def stream_net_movement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep each account's net movement current, applying every transaction exactly once."""
+    """Publish what each account has gained or lost so far, unaffected by repeats and corrections."""
     return _replayed(NetMovement, spark, data_dir, location)
 
 
 def stream_outflow_alerts(
     spark: SparkSession, data_dir: str, location: str | None = None, min_payments: int = 4
 ) -> DataFrame:
-    """Raise an alert wherever an account pays out many times within a sliding hour."""
+    """Warn of an account being drained: `min_payments` or more payments out in any sliding hour."""
     return _replayed(OutflowAlerts, spark, data_dir, location, min_payments=min_payments)
 
 

@@ -67,7 +67,7 @@ def test_a_time_without_zone_is_refused(spark):
         instants.instant(datetime(2025, 1, 1))
 
 
-def test_a_moment_between_milliseconds_rounds_up():
+def test_a_moment_between_milliseconds_belongs_before_the_next():
     moments = [instants.EPOCH + timedelta(microseconds=micros) for micros in (-1, 0, 1, 1000)]
     assert [instants.first_ms_from(moment) for moment in moments] == [0, 0, 1, 1]
 
