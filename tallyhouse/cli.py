@@ -17,7 +17,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.duplicates import DuplicateKeysError, enforce_unique_keys
 from tallyhouse.queries import all_queries
 from tallyhouse.reports.dashboard import refresh
-from tallyhouse.session import STREAM_SETTINGS, build_session
+from tallyhouse.session import STREAM_DEFAULTS, apply_defaults, build_session
 from tallyhouse.sources.dataset import MESSAGE_COLUMNS, read_logs
 from tallyhouse.sources.kafka import read_topics
 from tallyhouse.sources.landing_folder import LandingFolder
@@ -121,8 +121,7 @@ def _dashboard(arguments: Namespace) -> None:
 def _stream(arguments: Namespace) -> None:
     """Keep a result at LOCATION current from the warehouse's raw tables."""
     warehouse = _warehouse(arguments)
-    for name, value in STREAM_SETTINGS.items():
-        warehouse.spark.conf.set(name, value)
+    apply_defaults(warehouse.spark, STREAM_DEFAULTS)
     job = STREAM_JOBS[arguments.job](Folder(warehouse.spark, arguments.location))
     job.start(*map(warehouse.raw.stream, job.reads), every=arguments.every).awaitTermination()
 
