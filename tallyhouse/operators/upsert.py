@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import cast_to
+
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key with the structs `old` and `new`, each null where its side lacks the key.
@@ -21,9 +23,12 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
 def upsert(old: DataFrame, new: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
     """Add the new keys, replace the known ones whole and keep the rows that `new` doesn't mention.
 
-    The `insert_only` columns, such as the run that first wrote a row, keep their stored values.
+    The `insert_only` columns, such as the run that first wrote a row, keep their stored values. Keys must
+    not be null. The join is made in the types of `new`, which stays in place if it is partitioned by key.
     """
-    pairs = side_by_side(old.select(*new.columns), new, key)
+    row = F.struct(*new.columns)
+    stored = cast_to(old, dict(new.dtypes)).select(*key, row.alias("old"))
+    pairs = stored.join(new.select(*key, row.alias("new")), list(key), "full")
     newer, older = F.coalesce("new", "old"), F.coalesce("old", "new")
     return pairs.select(*((older if name in insert_only else newer)[name].alias(name) for name in new.columns))
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import RawLogs, SourceTable
-from tallyhouse.operators.frames import cast_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import current_rows, staged_columns, with_model_names
 
@@ -48,10 +47,10 @@ def current_versions(dimension: DataFrame) -> DataFrame:
 def fact_rows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every transaction with its account's present owner, which is null if the account is unknown.
 
-    Both sides are `current_rows`, so the join compares numbers, and the ids become text only afterwards.
+    Both sides are `current_rows`, whose ids stay numbers until they are stored, as these join faster.
     """
     owners = accounts.select("account_id", "customer_id")
-    return cast_to(lookup(with_model_names(transactions), owners, "account_id"), FACT_COLUMNS)
+    return lookup(with_model_names(transactions), owners, "account_id").select(*FACT_COLUMNS)
 
 
 class Marts(NamedTuple):

@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.bank import TRANSACTIONS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.upsert import upsert
 from tallyhouse.plans import queries as plans
 from tallyhouse.queries import queries_in
 from tallyhouse.reports import queries as reports
 from tallyhouse.sources import messages
-from tallyhouse.sources.dataset import read_messages
+from tallyhouse.sources.dataset import read_log, read_messages
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
 
@@ -42,6 +44,12 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, sample):
     assert re.findall(r"(\w+):", schema) == ["transaction_id", "run_type", "amount", "ts_ms", "landed_at", "file_row"]
 
 
+def test_an_upsert_does_not_shuffle_the_staged_rows_again(spark, sample):
+    log = read_log(spark, sample, TRANSACTIONS)
+    merged = upsert(log.where("op = 'r'"), latest_by_key(log, TRANSACTIONS.key), [TRANSACTIONS.key])
+    assert plan_of(merged, "simple").count("Exchange") == 2
+
+
 def test_decoding_parses_a_message_once_without_python_or_a_shuffle(spark, sample):
     plan = plan_of(messages.flatten(messages.changes(messages.decode(read_messages(spark, sample)))))
     assert plan.count("from_json(StructField(pair") == 1
