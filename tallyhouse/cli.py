@@ -76,7 +76,7 @@ def _land(arguments: Namespace) -> None:
     """Land change messages as Parquet files under LOCATION/landed."""
     spark = _session()
     if arguments.kafka:
-        feed = read_topics(spark, arguments.kafka)
+        feed = read_topics(spark, arguments.kafka, dict(option.split("=", 1) for option in arguments.kafka_option))
     else:
         feed = Inbox(Folder(spark, arguments.messages), MESSAGE_COLUMNS).stream()
     job = ChangeLanding(Folder(spark, arguments.location), arguments.rows_per_file)
@@ -189,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     feed = land.add_mutually_exclusive_group(required=True)
     feed.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
     feed.add_argument("--messages", metavar="FOLDER", help="folder that receives Parquet files of messages")
+    land.add_argument(
+        "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="such as maxOffsetsPerTrigger=1000000"
+    )
 
     command("import-logs", _import_logs, *warehouse, "--data")
     command("load", _load, *warehouse, "--landing")

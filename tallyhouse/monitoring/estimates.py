@@ -6,14 +6,15 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import utc_day, utc_month
-from tallyhouse.operators.joins import lookup
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 kB.
 _REGISTER_BITS = 14
+# A KLL sketch of this size is off by less than 0.1 percent of the rows, in about 100 kB.
+_QUANTILE_SKETCH_SIZE = 4096
 _MERGE_TASKS = 256
 
 
@@ -47,30 +48,27 @@ def trailing_active(sketches: DataFrame, spans: Sequence[int]) -> DataFrame:
     )
 
 
-def amount_quantiles(transactions: DataFrame, percents: Sequence[int], rank_error: float = 0.0001) -> DataFrame:
-    """Per month and type, amounts that lie within `rank_error` of each percentile, and the exact extremes."""
-    group = F.struct(utc_month("event_time").alias("month"), F.col("run_type").alias("transaction_type"))
-    amounts = transactions.where("amount IS NOT NULL").select(group.alias("cell"), "amount")
-    approximate = F.col("amount").cast("double")
-    sketched = amounts.groupBy("cell").agg(
-        F.percentile_approx(approximate, [p / 100 for p in percents], math.ceil(1 / rank_error)).alias("cuts")
-    )
-    # The sketch holds doubles, which can't tell large amounts apart, so each cut is traced back to one.
-    quantiles = [
-        F.min(F.when(approximate == F.col("cuts")[index], F.col("amount"))).alias(f"p{percent}")
-        for index, percent in enumerate(percents)
-    ]
-    summary = (
-        lookup(amounts, sketched, "cell")
-        .groupBy("cell")
+def amount_quantiles(transactions: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per month and type, the exact count and extremes, and a real amount close to each percentile."""
+    # Unlike percentile_approx, whose doubles blur large amounts, a sketch of cents keeps them exact.
+    cents = (F.col("amount") * 100).cast("bigint")
+    groups = (
+        transactions.where("amount IS NOT NULL")
+        .groupBy(utc_month("event_time").alias("month"), F.col("run_type").alias("transaction_type"))
         .agg(
             F.count("*").alias("transactions"),
             F.min("amount").alias("min_amount"),
-            *quantiles,
             F.max("amount").alias("max_amount"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    return summary.select("cell.*", *summary.columns[1:])
+
+    def percentile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (found.cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(f"p{percent}")
+
+    figures = ["transactions", "min_amount", *map(percentile, percents), "max_amount"]
+    return groups.select("month", "transaction_type", *figures)
 
 
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:

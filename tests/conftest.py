@@ -57,6 +57,12 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "work"))
 
 
+@pytest.fixture
+def data_dir(request) -> str:
+    """The data folder of the fixture that the test's parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

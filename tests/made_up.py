@@ -176,7 +176,22 @@ def awkward_bank(seed: int) -> dict[str, list[dict]]:
             },
         ),
     }
-    return {**logs, "messages": _awkward_feed(chance, logs)}
+    return {**logs, "messages": _awkward_feed(chance, logs), "files": _later_files(chance, logs)}
+
+
+def _later_files(chance: random.Random, logs: dict[str, list[dict]]) -> list[dict]:
+    """Files landed after the logs' end, with old and new ids, stale and fresh changes, and one cut off."""
+    files = []
+    for table in TABLES:
+        for number in range(3):
+            rows = [
+                row | {table.key: chance.choice([1, 2, 3, 18, 500 + number]), "ts_ms": row["ts_ms"] + number * 10**10}
+                for row in chance.sample(logs[table.name], 8)
+            ]
+            content = parquet_bytes(**{name: [row[name] for row in rows] for name in (*table.columns, "op", "ts_ms")})
+            files.append(landed(f"{table.name}/{table.name}_{number}.parquet", content, at(days=300 + number)))
+        files.append(landed(f"{table.name}/cut.parquet", content[:-1], at(days=300)))
+    return files
 
 
 def _awkward_feed(chance: random.Random, logs: dict[str, list[dict]]) -> list[dict]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.bank import TABLES
+from tallyhouse.bank import ACCOUNT, TABLES
 from tallyhouse.functions.instants import EPOCH
 from tallyhouse.plans.queries import FIRST_LOAD_AT, load_landed_files, load_new_files_only
 from tallyhouse.sources import queries
@@ -58,7 +58,8 @@ FILES_BY_OUTCOME = {
 
 @pytest.fixture(scope="module")
 def odd_files(tmp_path_factory) -> str:
-    files = [landed(*file) for group in FILES_BY_OUTCOME.values() for file in group.items()]
+    contents = [file for group in FILES_BY_OUTCOME.values() for file in group.items()]
+    files = [landed(*file, FIRST_LOAD_AT - timedelta(microseconds=n % 2)) for n, file in enumerate(contents)]
     return data_folder(tmp_path_factory.mktemp("files"), files=files)
 
 
@@ -101,8 +102,8 @@ def test_counters_add_up_the_files_of_each_table(spark, data_dir):
     assert_same_rows(queries.load_counters(spark, data_dir), [(name, *counts) for name, counts in expected.items()])
 
 
-def test_repeated_loads_take_each_file_once(spark, sample):
-    objects = objects_in(sample)
+def test_repeated_loads_take_each_file_once(spark, data_dir):
+    objects = objects_in(data_dir)
     folders = [[], [item for item in objects if item["landed_at"] < FIRST_LOAD_AT], objects, objects]
     expected = []
     for table in TABLES:
@@ -111,7 +112,7 @@ def test_repeated_loads_take_each_file_once(spark, sample):
         rows = [len(loaded) for _, loaded in loads]
         for n in (1, 2, 3):
             expected.append((n, table.name, files[n] - files[n - 1], rows[n] - rows[n - 1], files[n - 1], rows[n]))
-    assert_same_rows(load_new_files_only(spark, sample), expected)
+    assert_same_rows(load_new_files_only(spark, data_dir), expected)
 
 
 def test_a_preview_shows_the_first_rows_of_the_matching_good_files(spark, sample):
@@ -122,18 +123,24 @@ def test_a_preview_shows_the_first_rows_of_the_matching_good_files(spark, sample
     assert rows_of(preview, "object_path", "file_row", "customer_id", "email") == first[:5]
 
 
-def test_compaction_keeps_every_row_and_a_rerun_replaces_it(spark, small_sample, folder):
+def test_a_preview_matches_whole_paths_and_passes_over_bad_files(spark, odd_files):
+    preview = queries.landed_file_preview(spark, odd_files, r"account/(cut|fraction|plain)\.parquet|copy", ACCOUNT)
+    assert rows_of(preview, "object_path", "account_id") == [("account/plain.parquet", 1), ("account/plain.parquet", 2)]
+
+
+@pytest.mark.parametrize("data_dir", ["odd_files", "small_sample"], indirect=True)
+def test_compaction_keeps_every_row_and_a_rerun_replaces_it(spark, data_dir, folder):
     keys = {table.name: table.key for table in TABLES}
     days = defaultdict(list)
-    for row in by_hand.load(objects_in(small_sample))[1]:
+    for row in by_hand.load(objects_in(data_dir))[1]:
         day = (EPOCH + timedelta(milliseconds=row["ts_ms"])).date()
         days[row["table_name"], day].append((row[keys[row["table_name"]]], row["object_path"], row["ts_ms"]))
     expected = []
     for day, rows in days.items():
         ids, paths, times = zip(*rows)
         expected.append((*day, len(rows), len(set(ids)), len(set(paths)), min(times), max(times), -(-len(rows) // 10)))
-    queries.landed_file_compaction(spark, small_sample, str(folder))
-    assert_same_rows(queries.landed_file_compaction(spark, small_sample, str(folder), rows_per_file=10), expected)
+    queries.landed_file_compaction(spark, data_dir, str(folder))
+    assert_same_rows(queries.landed_file_compaction(spark, data_dir, str(folder), rows_per_file=10), expected)
 
 
 def test_drift_counts_kinds_spellings_and_absences(spark, tmp_path):

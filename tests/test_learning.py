@@ -87,9 +87,9 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_sample)
     assert sum(abs(float(actual) - predicted) for _, _, actual, predicted in held_out) < plain
 
 
-@pytest.mark.parametrize("data", ["awkward_data", "sample"])
-def test_held_out_amounts_never_reach_the_forecast(spark, request, data):
-    transactions = current_transactions(spark, request.getfixturevalue(data))
+@pytest.mark.parametrize("data_dir", ["awkward_data", "sample"], indirect=True)
+def test_held_out_amounts_never_reach_the_forecast(spark, data_dir):
+    transactions = current_transactions(spark, data_dir)
     plain = rows_of(forecast.backtest(transactions).drop("actual_volume"))
     is_held_out = F.col("created_at") >= instant(midnight(plain[0][0].isoformat()))
     inflated = transactions.withColumn("amount", F.col("amount") * F.when(is_held_out, 50).otherwise(1))

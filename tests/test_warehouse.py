@@ -167,11 +167,12 @@ def test_an_incremental_update_that_stopped_is_completed_by_the_next(spark, fold
     assert IncrementalFact(folder).update(logs.account, logs.transactions).isEmpty()
 
 
-def test_the_daily_run_adds_the_landed_files_to_every_layer(spark, sample):
-    _, landed = by_hand.load(pq.read_table(f"{sample}/landed_files.parquet").to_pylist())
+@pytest.mark.parametrize("data_dir", ["awkward_data", "sample"], indirect=True)
+def test_the_daily_run_adds_the_landed_files_to_every_layer(spark, data_dir):
+    _, landed = by_hand.load(pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist())
     expected = []
     for table in TABLES:
-        before = pq.read_table(f"{sample}/{table.raw_name}.parquet").to_pylist()
+        before = pq.read_table(f"{data_dir}/{table.raw_name}.parquet").to_pylist()
         after = before + [row for row in landed if row["table_name"] == table.name]
         old, new = by_hand.latest(before, table), by_hand.latest(after, table)
         contents = {table.raw_name: (before, after)}
@@ -183,4 +184,4 @@ def test_the_daily_run_adds_the_landed_files_to_every_layer(spark, sample):
         for name, (rows_before, rows) in contents.items():
             money = sum(row.get("balance") or row.get("amount") or Decimal(0) for row in rows)
             expected.append((name, len(rows_before), len(rows), len(new), None if table is CUSTOMERS else money))
-    assert_same_rows(daily_warehouse_run(spark, sample), expected)
+    assert_same_rows(daily_warehouse_run(spark, data_dir), expected)
