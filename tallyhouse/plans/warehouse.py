@@ -65,11 +65,13 @@ class Warehouse:
     def current_accounts(self) -> DataFrame:
         """The current rows of the raw account log, which is the largest by far and mostly outdated.
 
-        They are stored under the number of the last load that they reflect, so each load is read once.
+        They are stored under the number of the last load that they reflect, so that a run reads only new loads.
         """
         stored = StoredTable(self.analytics.folder / "current_accounts", loaded_columns(ACCOUNT))
+        # Noted first, so that a load published meanwhile is read twice rather than never.
+        last_load = self.raw.last_load()
         unread = self.raw.log(ACCOUNT, since=stored.next_version())
-        stored.replace(current_rows(stored.read().unionByName(unread), ACCOUNT), version=self.raw.last_load())
+        stored.replace(current_rows(stored.read().unionByName(unread), ACCOUNT), version=last_load)
         return stored.read()
 
     def dimension(self, table: SourceTable) -> DataFrame:

@@ -46,11 +46,12 @@ def distinct_changes(changes: DataFrame, table: SourceTable) -> DataFrame:
 
     Keeping the last arrival preserves which change of a millisecond counts as the latest.
     """
-    values = [name for name in (*table.columns, "op", "ts_ms") if name != table.key]
+    values = [name for name in (*table.columns, "op") if name != table.key]
     return (
-        changes.groupBy(table.key, *values)
+        # Spark sorts the groups by their first column, in which a log is almost in order already.
+        changes.groupBy("ts_ms", table.key, *values)
         .agg(F.max(F.struct(*ARRIVAL_COLUMNS)).alias("arrival"), F.count("*").alias("deliveries"))
-        .select(table.key, "arrival.*", *values, "deliveries")
+        .select(table.key, "arrival.*", *values, "ts_ms", "deliveries")
     )
 
 

@@ -88,10 +88,13 @@ class ChangeLanding(StreamJob):
         arrived, first_day = materialize_measuring(decoded.distinct(), F.unix_date(F.min("broker_day")))
         if batch_id == 0 or first_day is None:
             return arrived
-
         seen = self._seen.read(before=batch_id).where(F.col("broker_day") >= F.date_from_unix_date(F.lit(first_day)))
-        same_block = " AND ".join(f"arrived.{name} = seen.{name}" for name in _BLOCK_COLUMNS)
-        is_repeat = F.expr(f"{same_block} AND bit & IF(reason IS NULL, accepted, accepted | quarantined) <> 0")
-        repeated = arrived.alias("arrived").join(seen.alias("seen"), is_repeat, "semi").select(*messages.POSITION)
-        repeats, count = materialize_measuring(repeated, F.count("*"))
+        repeats, count = materialize_measuring(_repeated_positions(arrived, seen), F.count("*"))
         return arrived.join(repeats, list(messages.POSITION), "anti") if count else arrived
+
+
+def _repeated_positions(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """A message is a repeat if its offset was accepted before, or was quarantined and is unusable again."""
+    same_block = " AND ".join(f"arrived.{name} = seen.{name}" for name in _BLOCK_COLUMNS)
+    is_repeat = F.expr(f"{same_block} AND (bit & IF(reason IS NULL, accepted, accepted | quarantined)) <> 0")
+    return arrived.alias("arrived").join(seen.alias("seen"), is_repeat, "semi").select(*messages.POSITION)

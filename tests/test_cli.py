@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.queries import all_queries
 from tallyhouse.sources.dataset import MESSAGE_COLUMNS
-from tallyhouse.streaming.current_state import FactUpserts
+from tallyhouse.streaming.current_state import FactUpserts, LatestAccounts
 from tallyhouse.streaming.replay import Inbox
 from tests.comparing import defined_rows, rows_of
 from tests.made_up import frame, message
 
-pytestmark = pytest.mark.usefixtures("spark")
+
+@pytest.fixture(autouse=True)
+def session_and_log_level(spark, caplog) -> None:
+    """The commands find the tests' session, and the log level that they set is restored afterwards."""
+    caplog.set_level(logging.INFO, "tallyhouse")
 
 
 def image(table: str, offset: int, **after) -> dict:
@@ -55,6 +61,13 @@ def test_two_days_of_messages_reach_the_marts(spark, folder, capsys):
     assert "fct_transactions/v0000000000" in capsys.readouterr().out
 
 
+def test_imported_logs_feed_a_stateful_stream(spark, awkward_data, folder):
+    warehouse = ["--warehouse", f"{folder}/warehouse", "--catalog-name", "imported"]
+    main(["import-logs", *warehouse, "--data", awkward_data])
+    main(["stream", "latest-accounts", *warehouse, "--location", f"{folder}/accounts"])
+    assert rows_of(LatestAccounts(folder / "accounts").result()) == defined_rows("stg_account", awkward_data)
+
+
 def test_a_query_result_can_be_written_out(spark, small_sample, folder):
     assert main(["query", "kpi_cards", "--data", small_sample, "--output", str(folder)]) == 0
     assert rows_of(spark.read.parquet(str(folder))) == defined_rows("kpi_cards", small_sample)

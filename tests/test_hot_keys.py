@@ -45,7 +45,8 @@ def test_hot_keys_are_cut_into_even_slices(spark, steps):
 
 
 def test_scans_carry_over_from_slice_to_slice(spark, steps):
-    scanned = ordered.Timelines.of(frame(spark, STEPS, steps + steps[:200]), ["key"], ["step"]).without_copies().scan(
+    timelines = ordered.Timelines.of(frame(spark, STEPS, steps + steps[:200]), ["key"], ["step"])
+    scanned = timelines.without_copies().scan(
         number=ordered.running_count(),
         so_far=ordered.running_sum("step"),
         in_all=ordered.overall_sum("step"),
@@ -67,6 +68,15 @@ def test_scans_carry_over_from_slice_to_slice(spark, steps):
     assert_same_rows(scanned.rows(), expected)
 
 
+def test_slices_stay_the_same_when_all_shuffle_output_is_lost(spark, steps):
+    timelines = ordered.Timelines.of(frame(spark, STEPS, steps), ["key"], ["step"])
+    numbered = timelines.scan(number=ordered.running_count()).rows()
+    undisturbed = numbered.collect()
+    jvm_context = spark.sparkContext._jsc.sc()
+    jvm_context.env().mapOutputTracker().removeOutputsOnExecutor(jvm_context.env().executorId())
+    assert_same_rows(numbered.collect(), undisturbed)
+
+
 def test_as_of_join_finds_the_last_state_at_or_before_each_event(spark):
     chance = random.Random(2)
     events = [(key, number, chance.randint(0, 50)) for number, key in enumerate(skewed_keys(300))]
