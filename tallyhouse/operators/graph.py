@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, materialize_measuring
 
+_BROADCAST_VERTICES = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `vertex` with a `component`: some vertex that all those linked to it share.
@@ -97,6 +99,9 @@ def time_ordered_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     while improved:
         hops += 1
         frontier = reached.where("improved").select(F.col("vertex").alias("src"), "reached_at")
+        if improved <= _BROADCAST_VERTICES:
+            # Spark can't tell how few rows the filter leaves, and would shuffle all edges for them.
+            frontier = F.broadcast(frontier)
         onward = lookup(edges, frontier, "src", "inner").where("at > reached_at")
         arrivals = onward.groupBy(F.col("dst").alias("vertex")).agg(F.min("at").alias("at"))
         reached, improved = materialize_measuring(

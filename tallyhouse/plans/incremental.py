@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import challenge, latest_by_key
 from tallyhouse.operators.upsert import side_by_side
 from tallyhouse.plans.marts import FACT, FACT_COLUMNS
+from tallyhouse.plans.staging import with_model_names
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.tables import StoredTable
@@ -40,15 +41,19 @@ class MaintainedFact:
     def apply(self, accounts: DataFrame, transactions: DataFrame, version: int) -> None:
         """Merge the batch's winning transactions, and those whose account arrived or changed owner."""
         reowned = self._update_owners(accounts, version)
-        renamed = transactions.drop("customer_id").withColumnRenamed("run_type", "transaction_type")
+        renamed = with_model_names(transactions.drop("customer_id"))
         batch = pad_to(renamed.withColumn("event_time", event_time()), _STORED_FACT_COLUMNS)
         pairs = challenge(self._concerned(batch, reowned, version), batch, "transaction_id")
         rows = pairs.select(F.coalesce("new", "old").alias("row"), F.col("new").isNotNull().alias("is_revised"))
 
-        owners = self.owners.read(before=version + 1).selectExpr("account_id", "customer_id AS owner")
-        owned = lookup(rows.select("row.*", "is_revised"), owners, "account_id")
-        changed = owned.where("is_revised OR NOT owner <=> customer_id").withColumn("customer_id", F.col("owner"))
-        self.transactions.merge(changed, version)
+        owners = self.owners.matching(batch.select("account_id").union(reowned), before=version + 1)
+        owned = lookup(
+            rows.select("row.*", "is_revised"),
+            owners.selectExpr("account_id", "customer_id AS owner", "is_new_owner"),
+            "account_id",
+        )
+        changed = owned.where("is_revised OR (is_new_owner AND NOT owner <=> customer_id)")
+        self.transactions.merge(changed.withColumn("customer_id", F.col("owner")), version)
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that this and later versions inserted or altered, with their former owner and amount."""

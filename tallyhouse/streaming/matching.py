@@ -55,8 +55,11 @@ class UnmatchedBookings(StreamJob):
         reported = self.unmatched.read(before=batch_id)
         waiting = reported.drop("account_known").join(entries.where("sign = -1"), TRANSACTIONS.key, "anti")
         booked = entries.where("sign = 1 AND account_id IS NOT NULL").select(*waiting.columns)
-        known = self._accounts.read().withColumn("account_known", F.lit(True))
-        still_open = lookup(self._without_update(waiting, booked, batch_id), known, "account_id")
+
+        # Most updates come in their booking's own batch, so the stored state is searched only for the rest.
+        left_over = materialize(self._unmatched_in_batch(waiting, booked, batch_id))
+        known = self._known_among(left_over, before=batch_id + 1).withColumn("account_known", F.lit(True))
+        still_open = lookup(self._unmatched_before(left_over, batch_id), known, "account_id")
         self.unmatched.reconcile(reported, still_open.fillna(False, ["account_known"]), batch_id)
 
     def result(self) -> DataFrame:
@@ -65,7 +68,8 @@ class UnmatchedBookings(StreamJob):
 
     def _record(self, accounts: DataFrame, inserts: DataFrame, batch_id: int) -> DataFrame:
         """Store what later batches need to know of this one, and return its entries in the bookings journal."""
-        first_seen = accounts.select("account_id").distinct().join(self._accounts.read(batch_id), "account_id", "anti")
+        mentioned = accounts.select("account_id").distinct()
+        first_seen = mentioned.join(self._known_among(accounts, before=batch_id), "account_id", "anti")
         writes = [
             partial(self._bookings.update, inserts, batch_id),
             partial(self._updates.append, accounts.where(F.col("op") == UPDATE_OP), batch_id),
@@ -73,16 +77,21 @@ class UnmatchedBookings(StreamJob):
         ]
         return concurrently(self.spark, writes)[0]
 
-    def _without_update(self, waiting: DataFrame, booked: DataFrame, batch_id: int) -> DataFrame:
-        """Most updates come in their booking's own batch, so earlier ones are searched only for the rest."""
+    def _known_among(self, rows: DataFrame, before: int) -> DataFrame:
+        """Those of the rows' accounts that earlier batches showed. The many others needn't be shuffled."""
+        return self._accounts.read(before).join(rows.select("account_id").distinct(), "account_id", "semi")
+
+    def _unmatched_in_batch(self, waiting: DataFrame, booked: DataFrame, batch_id: int) -> DataFrame:
         candidates = union_all([waiting, booked.withColumn("is_new", F.lit(True))])
         slotted = candidates.withColumn("slot", floor_div(F.col("ts_ms"), 2 * self.tolerance_ms))
-        left_over = materialize(_uncovered(slotted, self._coverage(self._updates.changes(since=batch_id))))
+        return _uncovered(slotted, self._coverage(self._updates.changes(since=batch_id)))
 
-        unchecked = left_over.where("is_new")
+    def _unmatched_before(self, bookings: DataFrame, batch_id: int) -> DataFrame:
+        """Only the new bookings have yet to be checked against the updates of earlier batches."""
+        unchecked = bookings.where("is_new")
         is_near = F.col("ts_ms") >= lowest(unchecked, F.col("ts_ms") - self.tolerance_ms)
         earlier = self._coverage(self._updates.read(before=batch_id).where(is_near))
-        return _uncovered(left_over, lookup(earlier, unchecked.select(*_SLOT).distinct(), _SLOT, "semi"))
+        return _uncovered(bookings, lookup(earlier, unchecked.select(*_SLOT).distinct(), _SLOT, "semi"))
 
     def _coverage(self, updates: DataFrame) -> DataFrame:
         """Two rows per update: the slot that it covers from `start` on, and the next, covered until `end`."""

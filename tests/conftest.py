@@ -20,9 +20,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # A zone far from UTC exposes any expression that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        # Tiny jobs are done before large memory pages or optimized machine code would pay off.
+        # Tiny tasks would spend much of their time clearing large memory pages.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
