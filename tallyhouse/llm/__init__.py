@@ -1,0 +1,13 @@
+"""Operators that turn a text corpus into training data for language models.
+
+Documents are rows with a bigint `doc_id` and a string `text`. Where an operator returns the input's
+columns, those that it adds replace any of the same name, and all others pass through untouched. Nothing
+outside this package depends on it.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so executors don't need it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BATCH_BYTES = 2 << 20
+_BATCH_CHARACTERS = 1 << 20
+_BATCH_ROWS = 10_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -74,3 +76,22 @@ def small_batches(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, count in zip(*runs(bounds_of(lengths)[:-1] // size)):
             yield batch.slice(start, count)
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches with a `text`, of which only a few are Python objects at a time."""
+    for batch in small_batches(batches, "text"):
+        yield from batch.to_pylist()
+
+
+def text_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """Consecutive rows in lists that are bounded both in rows and in the characters of their `text`."""
+    batch, characters = [], 0
+    for row in rows:
+        batch.append(row)
+        characters += len(row["text"])
+        if characters >= _BATCH_CHARACTERS or len(batch) == _BATCH_ROWS:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of, mix, ranges
+from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of, mix, ranges, runs
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -76,6 +76,15 @@ class Words:
             hashes += spaced[shift : shift + len(hashes)]
         return mix(hashes[firsts]), counts
 
+    def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingle hashes of each text in rising order, and the text that each belongs to."""
+        hashes, counts = self.shingle_hashes(width)
+        for own in np.split(hashes, bounds_of(counts)[1:-1]):
+            own.sort()
+        texts = np.repeat(np.arange(len(counts)), counts)
+        distinct, _ = runs(hashes, texts)
+        return hashes[distinct], texts[distinct]
+
     def shingle_ranks(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Like `shingle_hashes`, with numbers that are equal exactly if the words are, within this batch.
 
