@@ -6,8 +6,6 @@ depends only on the capacity, never on how many items there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 Plan = list[tuple[np.ndarray, int]]
@@ -54,9 +52,7 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
         return np.zeros((0, 0), np.int64), np.zeros(0)
     # Slightly uneven demands keep the simplex method from circling among equally good bases.
     wanted = demand + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes))
-    patterns = np.array(list(_starting_patterns(sizes, wanted, capacity)))
-    inverse = np.linalg.inv(patterns.T)
-    amounts = np.maximum(inverse @ wanted, 0)
+    patterns, inverse, amounts = _starting_basis(sizes, wanted, capacity)
     bound = sizes @ wanted / capacity
     for _ in range(_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -108,16 +104,15 @@ def _pivot(inverse: np.ndarray, amounts: np.ndarray, column: np.ndarray) -> int:
     return row
 
 
-def _starting_patterns(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
-    """Greedy patterns of which each uses up one size, so that together they form a feasible basis."""
-    left, available = wanted.copy(), np.full(len(sizes), capacity)
+def _starting_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+    """Patterns, inverse and amounts. From unmet demand alone, each greedy pattern enters until a size runs out."""
+    patterns, inverse, amounts = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes)), wanted.copy()
+    available = np.full(len(sizes), capacity)
     for _ in sizes:
         pattern = _largest_first(sizes, available, capacity)
-        used = np.flatnonzero(pattern)
-        scarcest = used[(left[used] / pattern[used]).argmin()]
-        left -= left[scarcest] / pattern[scarcest] * pattern
-        available[scarcest] = 0
-        yield pattern
+        used_up = _pivot(inverse, amounts, pattern)
+        patterns[used_up], available[used_up] = pattern, 0
+    return patterns, inverse, amounts
 
 
 def _largest_first(sizes: np.ndarray, available: np.ndarray, room: int) -> np.ndarray:
