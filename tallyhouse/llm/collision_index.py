@@ -70,7 +70,8 @@ class CollisionIndex:
         while len(active):
             covers_all = ~(radii[active] * half_width < spans[active])
             reach = np.where(covers_all, np.inf, radii[active] * half_width)
-            lows, highs = self._ranks(centres[:, active] - reach, "left"), self._ranks(centres[:, active] + reach, "right")
+            lows = self._ranks(centres[:, active] - reach, "left")
+            highs = self._ranks(centres[:, active] + reach, "right")
             kth = np.array([searches[query].widen(low, high) for query, low, high in zip(active, lows.T, highs.T)])
             is_open = ~covers_all & (kth > radii[active])
             radii[active] = np.minimum(radii[active] * self._hashing.growth, kth)

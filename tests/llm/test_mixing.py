@@ -14,7 +14,7 @@ from tallyhouse.llm.recipes import standard_mix
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import LARGE_ROUTES, documents, tangled
 
-SOURCE = "CASE WHEN trim(coalesce(text, '')) = '' THEN 'blank' ELSE array('a', 'B', 'é', NULL, 'z')[pmod(doc_id, 5)] END"
+SOURCE = "IF(coalesce(text, '') = '', 'blank', array('a', 'B', 'é', NULL, 'z')[pmod(doc_id, 5)])"
 
 
 def reshared_targets(sizes: dict, weights: dict, volume: float, epochs: float) -> dict:

@@ -57,4 +57,5 @@ def test_unusable_vectors_take_no_part(spark):
     usable = [(10, [3.0, 0.0]), (11, [0.0, 4.0]), (12, [1.0, 1.0, 1.0]), (None, [3.0, 0.0])]
     rows = spark.createDataFrame([*enumerate(unusable), *usable], SCHEMA)
     assert sorted(nearest_neighbours(rows, rows, 10).collect()) == [(10, 1, 11, 5.0), (11, 1, 10, 5.0)]
-    assert nearest_neighbours(rows.limit(0), rows, 10).count() == nearest_neighbours(rows, rows.limit(0), 10).count() == 0
+    assert nearest_neighbours(rows.limit(0), rows, 10).count() == 0
+    assert nearest_neighbours(rows, rows.limit(0), 10).count() == 0

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents
 def corpus(spark, texts):
     source = F.when(F.col("doc_id") % 2 == 0, "even")
     clashing = {name: F.lit("mine") for name in ("kept", "n_words", "removed", "slot", "document")}
-    return documents(spark, texts).withColumns({"source": source, "n_chars": F.length("text").cast("bigint"), **clashing})
+    return documents(spark, texts).withColumns({"source": source, "n_chars": F.expr("bigint(len(text))"), **clashing})
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -27,8 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         return " ".join(f"the {''.join(rng.choices('abcdefgh', k=7))}" for _ in range(pairs))
 
     base, passage, own = clean(150), clean(30), "Only here " + clean(100)
-    texts = {1: base, 2: base.replace(" ", "\n", 1), 3: base + " more", 4: f"{clean(99)} {passage}", 5: f"{passage} {own}"}
-    texts |= {6: passage, 7: "### junk " * 90, 8: None, **{key: clean(60) for key in range(10, 30)}}
+    texts = {1: base, 2: base.replace(" ", "\n", 1), 3: base + " more", 4: f"{clean(99)} {passage}"}
+    texts |= {5: f"{passage} {own}", 6: passage, 7: "### junk " * 90, 8: None}
+    texts |= {key: clean(60) for key in range(10, 30)}
     docs = corpus(spark, [*texts.items(), (1, base)])
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:

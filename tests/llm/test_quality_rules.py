@@ -59,7 +59,8 @@ def test_verdicts_agree_with_the_labels(spark, sample):
     labelled = verdicts.join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id").where("NOT base_failed")
     rows = labelled.select("kept", "quality").collect()
     assert sum(kept == bool(quality) for kept, quality in rows) >= 0.99 * len(rows)
-    assert verdicts.where("base_failed <> (n_words < 50 OR 2 * n_repeat_words > n_words) OR base_failed AND kept").isEmpty()
+    assert verdicts.where("base_failed <> (n_words < 50 OR 2 * n_repeat_words > n_words)").isEmpty()
+    assert verdicts.where("base_failed AND kept").isEmpty()
 
 
 def test_filtering_measures_once_without_python_or_shuffle(spark, sample, capsys):
