@@ -37,13 +37,18 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True, eq=False)
 class SourceTable:
-    """A table of the source database; a change to a `tracked` column opens a new version in history."""
+    """A table of the source database; a change to a `tracked` column opens a new version in history.
+
+    The source deletes a row together with the one that its `parent_key` names.
+    """
 
     name: str
     key: str
     columns: Columns
     tracked: tuple[str, ...] = ()
     raw_types: Columns = field(default_factory=dict)
+    parent_key: str | None = None
+    money: str | None = None
 
     @property
     def raw_name(self) -> str:
@@ -85,6 +90,8 @@ ACCOUNT = SourceTable(
         "created_at": "timestamp",
     },
     tracked=("customer_id", "account_type", "currency"),
+    parent_key="customer_id",
+    money="balance",
 )
 TRANSACTIONS = SourceTable(
     name="transactions",
@@ -98,6 +105,8 @@ TRANSACTIONS = SourceTable(
         "status": "string",
         "created_at": "timestamp",
     },
+    parent_key="account_id",
+    money="amount",
 )
 TABLES = (CUSTOMERS, ACCOUNT, TRANSACTIONS)
 VERSIONED_TABLES = (CUSTOMERS, ACCOUNT)

@@ -8,17 +8,23 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from decimal import Decimal
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.bank import TABLES, SourceTable, ddl
 from tallyhouse.plans.daily import run_daily
+from tallyhouse.plans.erasure import erase_deleted_rows
+from tallyhouse.plans.recovery import retirement_decisions, salvage_skipped_files
 from tallyhouse.plans.transform import LAYERS, run_transform
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.duplicates import DuplicateKeysError, enforce_unique_keys
 from tallyhouse.queries import all_queries
-from tallyhouse.reports.dashboard import refresh
+from tallyhouse.reports import dashboard
+from tallyhouse.reports.money_flow import Slicers
 from tallyhouse.session import STREAM_DEFAULTS, apply_defaults, build_session
-from tallyhouse.sources.dataset import MESSAGE_COLUMNS, read_logs
+from tallyhouse.sources.dataset import MESSAGE_COLUMNS, REPAIR_COLUMNS
 from tallyhouse.sources.kafka import read_topics
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
@@ -27,6 +33,7 @@ from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts
 from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, LatestAccounts
 from tallyhouse.streaming.landing import ROWS_PER_FILE, ChangeLanding
 from tallyhouse.streaming.matching import UnmatchedBookings
+from tallyhouse.streaming.repairs import QuarantineReplay
 from tallyhouse.streaming.replay import Inbox
 from tallyhouse.streaming.totals import MoneyFlow, NetMovement
 
@@ -65,11 +72,13 @@ def _list(arguments: Namespace) -> None:
 
 def _query(arguments: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[arguments.name](_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    query = all_queries()[arguments.name]
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+    given = dict(setting.partition("=")[::2] for setting in arguments.set)
+    if unknown := given.keys() - defaults.keys():
+        raise SystemExit(f"{arguments.name} has no setting {', '.join(sorted(unknown))}; it has {list(defaults)}")
+    settings = {name: _setting(text, defaults[name]) for name, text in given.items()}
+    _emit(query(_session(), arguments.data, **settings), arguments)
 
 
 def _land(arguments: Namespace) -> None:
@@ -84,9 +93,15 @@ def _land(arguments: Namespace) -> None:
 
 
 def _import_logs(arguments: Namespace) -> None:
-    """Append the raw logs of a data folder to the warehouse, to take over existing history."""
-    warehouse = _warehouse(arguments)
-    warehouse.raw.append(read_logs(warehouse.spark, arguments.data))
+    """Take over the raw logs of a data folder, less the files that an earlier import took."""
+    _warehouse(arguments).raw.import_logs(arguments.data)
+
+
+def _repair(arguments: Namespace) -> None:
+    """Land the usable repairs of messages in the quarantine under LOCATION."""
+    spark = _session()
+    repairs = spark.read.schema(ddl(REPAIR_COLUMNS)).parquet(arguments.repairs)
+    QuarantineReplay(_existing_feed(arguments)).apply(repairs)
 
 
 def _load(arguments: Namespace) -> None:
@@ -94,13 +109,25 @@ def _load(arguments: Namespace) -> None:
     _warehouse(arguments).raw.load_new_files(_landing(arguments))
 
 
+def _salvage(arguments: Namespace) -> None:
+    """Load the sound rows of the files that loads skipped, and set the faulty ones aside."""
+    salvage_skipped_files(_landing(arguments), _warehouse(arguments).raw)
+
+
+def _retirable(arguments: Namespace) -> None:
+    """List the landed files with the decision whether a retention job may remove them."""
+    _emit(retirement_decisions(_landing(arguments), _warehouse(arguments).raw), arguments)
+
+
+def _erase(arguments: Namespace) -> None:
+    """Erase from the warehouse what the deletes landed under LOCATION have removed at the source."""
+    erase_deleted_rows(_warehouse(arguments), _existing_feed(arguments).deletes.read())
+
+
 def _transform(arguments: Namespace) -> None:
     """Build staging, snapshots and marts, or some of these layers."""
-    warehouse = _warehouse(arguments)
     layers = arguments.layer or LAYERS
-    if arguments.full_refresh and "marts" in layers:
-        warehouse.drop_fact()
-    run_transform(warehouse, arguments.run_at, layers)
+    run_transform(_warehouse(arguments), arguments.run_at, layers, full_refresh=arguments.full_refresh)
 
 
 def _check(arguments: Namespace) -> None:
@@ -114,8 +141,10 @@ def _daily(arguments: Namespace) -> None:
 
 
 def _dashboard(arguments: Namespace) -> None:
-    """Refresh the dashboard's data from the marts."""
-    refresh(_warehouse(arguments))
+    """Refresh the dashboard's data from the marts or, given slicers, show it under these."""
+    slicers = Slicers(arguments.since, arguments.until, arguments.account_type, arguments.transaction_type)
+    warehouse = _warehouse(arguments)
+    _emit(dashboard.refresh(warehouse) if slicers == Slicers() else dashboard.sliced(warehouse, slicers), arguments)
 
 
 def _stream(arguments: Namespace) -> None:
@@ -139,6 +168,38 @@ def _superseded(arguments: Namespace) -> None:
     for name in tables.names():
         for folder in StoredTable(tables / name, columns={}).superseded_folders():
             print(folder)
+    for folder in Warehouse(_session(), tables).raw.superseded_folders():
+        print(folder)
+
+
+def _emit(result: DataFrame, arguments: Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
+
+
+def _setting(text: str, default: Any) -> Any:
+    """Read a query's setting as the kind of value that its default is; lists are separated by commas."""
+    match default:
+        case None:
+            return text
+        case datetime():
+            return _utc_time(text)
+        case SourceTable():
+            return {table.name: table for table in TABLES}[text]
+        case tuple():
+            return tuple(_setting(item, default[0]) for item in text.split(","))
+        case str() | int() | float() | Decimal():
+            return type(default)(text)
+    raise SystemExit(f"a {type(default).__name__} can't be set on the command line")
+
+
+def _existing_feed(arguments: Namespace) -> ChangeLanding:
+    folder = Folder(_session(), arguments.location)
+    if not folder.exists():
+        raise SystemExit(f"nothing has landed under {folder}")
+    return ChangeLanding(folder)
 
 
 def _session() -> SparkSession:
@@ -167,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         "--location": {"required": True, "help": "folder for the job's tables and progress"},
         "--run-at": {"type": _utc_time, "default": datetime.now(UTC), "help": "ISO time, by default now"},
         "--every": {"help": "keep running at this interval, such as '1 minute'; else stop when caught up"},
+        "--output": {"help": "new folder for the whole result; else its first rows are shown"},
     }
     warehouse = ("--warehouse", "--catalog-name")
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -180,9 +242,10 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list)
-    query = command("query", _query, "--data")
+    query = command("query", _query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="new folder for the whole result; else its first rows are shown")
+    query.add_argument("--data", default=".", help=shared["--data"]["help"])
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as customer_ids=18,62")
 
     land = command("land", _land, "--location", "--every")
     land.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
@@ -193,18 +256,29 @@ def _parser() -> argparse.ArgumentParser:
         "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="such as maxOffsetsPerTrigger=1000000"
     )
 
+    repair = command("repair", _repair, "--location")
+    repair.add_argument("--repairs", required=True, help="Parquet file or folder of repaired messages")
+
     command("import-logs", _import_logs, *warehouse, "--data")
     command("load", _load, *warehouse, "--landing")
+    command("salvage", _salvage, *warehouse, "--landing")
+    command("retirable", _retirable, *warehouse, "--landing", "--output")
+    command("erase", _erase, *warehouse, "--location")
     transform = command("transform", _transform, *warehouse, "--run-at")
     transform.add_argument("--layer", action="append", choices=LAYERS, help="may be repeated; by default all")
     transform.add_argument("--full-refresh", action="store_true", help="rebuild the fact from staging alone")
     check = command("check", _check, *warehouse)
     check.add_argument("--all-versions", action="store_true", help="count closed dimension versions too")
     command("daily", _daily, *warehouse, "--landing", "--run-at")
-    command("dashboard", _dashboard, *warehouse)
+    slicers = command("dashboard", _dashboard, *warehouse, "--output")
+    slicers.add_argument("--since", type=_utc_time, help="ISO time, included")
+    slicers.add_argument("--until", type=_utc_time, help="ISO time, excluded")
+    for option in ("--account-type", "--transaction-type"):
+        slicers.add_argument(option, action="append", help="may be repeated")
     command("stream", _stream, *warehouse, "--location", "--every").add_argument("job", choices=STREAM_JOBS)
     sql = command("sql", _sql, *warehouse)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    command("superseded", _superseded).add_argument("tables", help="WAREHOUSE/analytics or a job's LOCATION/tables")
+    superseded = command("superseded", _superseded)
+    superseded.add_argument("tables", help="WAREHOUSE for raw loads, WAREHOUSE/analytics, or a job's LOCATION/tables")
     return parser

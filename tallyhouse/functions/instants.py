@@ -66,6 +66,12 @@ def utc_month(timestamp: Column | str) -> Column:
     return F.trunc(utc_day(timestamp), "month")
 
 
+def month_no(timestamp: Column | str) -> Column:
+    """The UTC month as a number such as 202503, which rises with time."""
+    day = utc_day(timestamp)
+    return F.year(day) * 100 + F.month(day)
+
+
 def utc_hour(timestamp: Column | str) -> Column:
     return F.pmod(period_no(timestamp, HOUR), 24)
 

@@ -40,6 +40,14 @@ def from_json_value(member: Column, sql_type: str) -> Column:
     return iso_timestamp(member) if sql_type == "timestamp" else member
 
 
+def is_rounded_number(member: Column) -> Column:
+    """Whether a variant holds, as a double, a number whose own digits could matter to a sum of money.
+
+    That happens to numbers with an exponent or very many digits. Only parsing them as decimals is exact.
+    """
+    return (F.schema_of_variant(member) == "DOUBLE") & F.abs(member.try_cast("double")).between(1e-3, 1e38)
+
+
 def with_parsed_object(rows: DataFrame, name: str, text: Column, members: Mapping[str, str]) -> DataFrame:
     """Add the struct `name`, null unless the text is exactly one JSON object. Unfit members are null.
 

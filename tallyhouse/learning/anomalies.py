@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import utc_hour
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import StoredTable
@@ -27,6 +28,7 @@ _DAY_PARTS = 6
 _PEER_WEIGHT = 5.0
 """How many of its own transactions the peers' habits count for in an account's."""
 _MIN_VARIANCE = 0.01
+_HIGHEST_THRESHOLD = 20
 
 _HABIT = ["account_id", "kind"]
 _PEERS = ["account_type", "kind"]
@@ -35,9 +37,13 @@ _TALLIES = {"count": "bigint", "total": "double", "squares": "double", "by_day_p
 
 
 def observations(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The current transactions that can be scored, those with an account and a positive amount."""
-    usable = transactions.where("account_id IS NOT NULL AND amount > 0")
-    return lookup(usable, accounts.select("account_id", "account_type"), "account_id").select(
+    """Every current transaction, with a `defect` if it lacks an account or a positive amount."""
+    defect = (
+        F.when(F.isnull("account_id"), "no_account")
+        .when(F.isnull("amount"), "no_amount")
+        .when(F.col("amount") <= 0, "amount_not_positive")
+    )
+    return lookup(transactions, accounts.select("account_id", "account_type"), "account_id").select(
         "transaction_id",
         "account_id",
         "run_type",
@@ -48,6 +54,7 @@ def observations(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         F.log("amount").alias("log_amount"),
         F.floor(utc_hour("created_at") * _DAY_PARTS / 24).cast("int").alias("day_part"),
         F.when(F.col("run_type") == "transfer", F.col("related_account_id")).alias("payee_id"),
+        defect.alias("defect"),
     )
 
 
@@ -59,10 +66,13 @@ class HabitModel:
             folder / "habits", {"account_id": "bigint", "kind": "string", **_TALLIES, "payees": "bigint"}
         )
         self.peers = StoredTable(folder / "peers", {**dict.fromkeys(_PEERS, "string"), **_TALLIES})
-        self.payees = StoredTable(folder / "payees", dict.fromkeys([*_PAYEE, "payments"], "bigint"))
+        self.payees = StoredTable(folder / "payees", dict.fromkeys([*_PAYEE, "first_payment_id"], "bigint"))
 
     def fit(self, observed: DataFrame) -> None:
-        """Replace the stored habits by those of these `observations`."""
+        """Replace the stored habits by those of the sound ones among these `observations`."""
+        observed = observed.where("defect IS NULL")
+        first_payment = F.min_by("transaction_id", F.struct(F.isnull("created_at"), "created_at", "transaction_id"))
+        by_payee = observed.dropna(subset="payee_id").groupBy(*_PAYEE)
         tallies = [
             F.count("*").alias("count"),
             F.sum("log_amount").alias("total"),
@@ -72,7 +82,7 @@ class HabitModel:
         learned = {
             self.habits: observed.groupBy(*_HABIT).agg(*tallies, F.count_distinct("payee_id").alias("payees")),
             self.peers: observed.groupBy(*_PEERS).agg(*tallies),
-            self.payees: observed.dropna(subset="payee_id").groupBy(*_PAYEE).agg(F.count("*").alias("payments")),
+            self.payees: by_payee.agg(first_payment.alias("first_payment_id")),
         }
         concurrently(observed.sparkSession, [partial(table.replace, rows) for table, rows in learned.items()])
 
@@ -80,12 +90,12 @@ class HabitModel:
         """Add the three surprises and their sum, `anomaly_score`.
 
         With `were_fitted`, each transaction is first taken out of its account's habits, so that a large
-        one can't make itself look normal.
+        one can't make itself look normal. A row with a defect is scored on whatever it does have.
         """
         habits = self.habits.read().select(*_HABIT, F.struct(*_TALLIES, "payees").alias("own"))
         peers = self.peers.read().select(*_PEERS, F.struct(*_TALLIES).alias("peer"))
         joined = lookup(lookup(lookup(observed, habits, _HABIT), peers, _PEERS), self.payees.read(), _PAYEE)
-        itself = int(were_fitted)
+        itself = (F.lit(were_fitted) & F.isnull("defect")).cast("int")
         surprises = {
             "amount_surprise": _amount_surprise(itself),
             "timing_surprise": _timing_surprise(itself),
@@ -93,15 +103,36 @@ class HabitModel:
         }
         scored = joined.withColumns({name: F.greatest(value, F.lit(0.0)) for name, value in surprises.items()})
         total = F.expr(" + ".join(surprises)).alias("anomaly_score")
-        return scored.select("transaction_id", "account_id", "run_type", "amount", "created_at", *surprises, total)
+        shown = ("transaction_id", "account_id", "run_type", "amount", "created_at")
+        return scored.select(*shown, *surprises, total, "defect")
+
+
+def review_yield(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each whole `threshold` up to 20, what reviewing all transactions with at least that score would find.
+
+    A transaction counts by its last decided review. `precision` is the share of frauds among the reviewed
+    ones that are flagged, and `recall` the share of all known frauds that are.
+    """
+    decided = latest_by_key(reviews.where("is_fraud IS NOT NULL"), "transaction_id", ["reviewed_at"])
+    threshold = F.floor(F.least("anomaly_score", F.lit(_HIGHEST_THRESHOLD))).cast("int").alias("threshold")
+    counts = {"flagged": F.count("*"), "reviewed": F.count("is_fraud"), "frauds": F.count_if("is_fraud")}
+    bands = scored.join(decided, "transaction_id", "left").groupBy(threshold)
+    from_the_top = Window.orderBy(F.desc("threshold"))
+    totals = bands.agg(*(count.alias(name) for name, count in counts.items())).withColumns(
+        {name: F.sum(name).over(from_the_top) for name in counts}
+    )
+    all_frauds = F.max("frauds").over(Window.partitionBy())
+    return totals.withColumns(
+        {"precision": F.try_divide("frauds", "reviewed"), "recall": F.try_divide("frauds", all_frauds)}
+    )
 
 
-def _blend(own_sum: Column, peer_mean: Column, itself: int) -> Column:
+def _blend(own_sum: Column, peer_mean: Column, itself: Column) -> Column:
     """The mean of a quantity over the account's other transactions, pulled towards that of its peers."""
     return (own_sum + _PEER_WEIGHT * peer_mean) / (F.zeroifnull("own.count") - itself + _PEER_WEIGHT)
 
 
-def _amount_surprise(itself: int) -> Column:
+def _amount_surprise(itself: Column) -> Column:
     value = F.col("log_amount")
     mean, mean_square = (
         _blend(F.zeroifnull(f"own.{tally}") - itself * term, F.col(f"peer.{tally}") / F.col("peer.count"), itself)
@@ -110,13 +141,13 @@ def _amount_surprise(itself: int) -> Column:
     return F.when(value > mean, (value - mean) ** 2 / (2 * F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))))
 
 
-def _timing_surprise(itself: int) -> Column:
+def _timing_surprise(itself: Column) -> Column:
     own, peer = (F.get(f"{whose}.by_day_part", F.col("day_part")) for whose in ("own", "peer"))
     peer_share = (peer + 1) / (F.col("peer.count") + _DAY_PARTS)
     return -F.log(_blend(F.zeroifnull(own) - itself, peer_share, itself) * _DAY_PARTS)
 
 
-def _counterparty_surprise(itself: int) -> Column:
-    is_first = F.col("payee_id").isNotNull() & (F.zeroifnull("payments") == itself)
+def _counterparty_surprise(itself: Column) -> Column:
+    is_first = F.col("payee_id").isNotNull() & F.expr("coalesce(first_payment_id = transaction_id, true)")
     payees, transfers = (F.zeroifnull(f"own.{tally}") - itself + 1 for tally in ("payees", "count"))
     return F.when(is_first, -F.log(payees / transfers))

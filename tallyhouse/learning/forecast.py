@@ -17,17 +17,17 @@ from tallyhouse.storage.scratch import materialize
 _LEVEL_DAYS = 28
 
 
-def backtest(transactions: DataFrame, held_out_days: int = 14, history_weeks: int = 20) -> DataFrame:
-    """Forecast the last days of bookings from the weeks before them, beside what really happened."""
+def backtest(transactions: DataFrame, held_out_days: int = 14) -> DataFrame:
+    """Forecast the last days of bookings from all days before them, beside what really happened."""
     regular = transactions.where("created_at IS NOT NULL AND amount IS NOT NULL").where(
         F.col("run_type").isin(*TRANSACTION_TYPES)
     )
     cell = [utc_day("created_at").alias("day"), F.col("run_type").alias("transaction_type")]
     daily = materialize(regular.groupBy(*cell).agg(F.sum("amount").alias("volume")))
 
-    # `offset` counts days from the first held-out one. History starts no earlier than the data.
+    # `offset` counts days from the first held-out one. History starts with the data.
     origin = F.date_sub(F.max("day"), held_out_days - 1)
-    first_offset = F.least(F.greatest(F.datediff(F.min("day"), origin), F.lit(-7 * history_weeks)), F.lit(0))
+    first_offset = F.least(F.datediff(F.min("day"), origin), F.lit(0))
     calendar = (
         daily.agg(origin.alias("origin"), first_offset.alias("first_offset"))
         .where("origin IS NOT NULL")

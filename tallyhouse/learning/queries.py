@@ -12,7 +12,7 @@ from tallyhouse.functions.instants import midnight
 from tallyhouse.learning import anomalies, forecast, inactivity, segments
 from tallyhouse.plans.marts import Marts
 from tallyhouse.plans.staging import current_rows
-from tallyhouse.sources.dataset import read_log, read_logs
+from tallyhouse.sources.dataset import read_log, read_logs, read_reviews
 from tallyhouse.storage.scratch import job_folder, materialize, materialize_measuring
 
 INACTIVITY_CUTOFF = midnight("2025-06-01")
@@ -46,13 +46,20 @@ def transaction_anomaly_model(
 ) -> DataFrame:
     """Score transactions against their account's usual amounts, hours and payees, and mark the oddest.
 
-    A score of 6 means that the transaction is about 400 times less likely than an ordinary one.
+    A score of 6 means that the transaction is about 400 times less likely than an ordinary one. Every
+    transaction has a row, and one with a `defect`, such as a negative amount, always needs review.
     """
     transactions, accounts = (_current(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNT))
     observed = materialize(anomalies.observations(transactions, accounts))
     model = anomalies.HabitModel(job_folder(spark, "habit_model", location))
     model.fit(observed)
-    return model.score(observed, were_fitted=True).withColumn("needs_review", F.col("anomaly_score") > review_above)
+    needs_review = (F.col("anomaly_score") > review_above) | F.col("defect").isNotNull()
+    return model.score(observed, were_fitted=True).withColumn("needs_review", needs_review)
+
+
+def anomaly_review_yield(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Hold the anomaly scores against past fraud reviews, to choose the score from which a review pays."""
+    return anomalies.review_yield(transaction_anomaly_model(spark, data_dir, location), read_reviews(spark, data_dir))
 
 
 def _current(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:

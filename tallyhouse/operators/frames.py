@@ -7,7 +7,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,8 +33,12 @@ def pad_to(rows: DataFrame, columns: Columns) -> DataFrame:
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it vanish."""
+    return spark.sql(no_rows_sql(columns))
+
+
+def no_rows_sql(columns: Columns) -> str:
     nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    return f"SELECT {nulls} WHERE false"
 
 
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence[Any]]) -> DataFrame:
@@ -46,11 +50,6 @@ def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence[
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*records)))
 
 
-def lowest(rows: DataFrame, value: Column | str) -> Column:
-    """The lowest value as a subquery. Spark runs it first, so a filter on it still reaches a Parquet scan."""
-    return rows.agg(F.min(value)).scalar()
-
-
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from re-evaluating the costly expressions behind these columns.
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize, materialize_measuring
+from tallyhouse.operators.skew import shuffle_partitions
+from tallyhouse.storage.scratch import materialize, materialize_measuring, shared_folder
+from tallyhouse.storage.tables import StoredTable
 
-_BROADCAST_VERTICES = 500_000
+_EDGES_PER_SALT = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,32 +54,50 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return between.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_salt: int = _EDGES_PER_SALT
+) -> DataFrame:
     """The `score` of each `vertex` after a fixed number of iterations, with the `weight_in` it received.
 
     Edges carry a positive `weight`. A vertex passes its score on in proportion to the weights, or evenly
     to all if it has no outgoing edge. What all vertices get alike is whatever the edges didn't carry,
     so it follows from one sum that is taken while an iteration is written.
+
+    The edges are partitioned by sender once and kept, so that an iteration moves only scores. A sender
+    with very many edges is salted over several partitions, each of which gets a copy of its score.
     """
     links = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     ends = links.selectExpr("stack(2, src, weight, NULL, dst, NULL, weight) AS (vertex, sent, received)")
     vertices, size = materialize_measuring(
-        ends.groupBy("vertex").agg(F.sum("sent").alias("weight_out"), F.sum("received").alias("weight_in")),
+        ends.groupBy("vertex").agg(
+            F.sum("sent").alias("weight_out"),
+            F.sum("received").alias("weight_in"),
+            F.expr(f"count(sent) DIV {edges_per_salt} + 1 AS salts"),
+        ),
         F.count("*"),
     )
-    senders = vertices.select(F.col("vertex").alias("src"), "weight_out")
+    senders = vertices.select(F.col("vertex").alias("src"), "weight_out", "salts")
     share = damping * F.col("weight").cast("double") / F.col("weight_out").cast("double")
-    shares = materialize(lookup(links, senders, "src").select("src", "dst", share.alias("share")))
+    salted = lookup(links, senders, "src").withColumns({"salt": F.pmod(F.xxhash64("dst"), "salts"), "share": share})
+    # The stored copy lets Spark rebuild the partitions that a lost executor held.
+    shares = materialize(salted.select("src", "salt", "dst", "share"))
+    shares = shares.repartition(shuffle_partitions(edges.sparkSession), "src", "salt").persist()
+    split_senders = vertices.where("salts > 1").select("vertex", "salts")
 
     passed = vertices.select("vertex", F.lit(0.0).alias("passed")).limit(0)
-    floor = 1 / max(size, 1)
-    for _ in range(iterations if size else 0):
-        flows = lookup(shares, passed.withColumnRenamed("vertex", "src"), "src")
-        arriving = F.sum(F.col("share") * (F.zeroifnull("passed") + floor)).alias("passed")
-        passed, carried = materialize_measuring(
-            flows.groupBy(F.col("dst").alias("vertex")).agg(arriving), F.sum("passed")
-        )
-        floor = (1 - carried) / size
+    floor, has_split = 1 / max(size, 1), not split_senders.isEmpty()
+    try:
+        for _ in range(iterations if size else 0):
+            known = passed.join(split_senders if has_split else split_senders.limit(0), "vertex", "left")
+            copies = known.selectExpr("vertex AS src", "explode(sequence(0L, nvl(salts, 1) - 1)) AS salt", "passed")
+            flows = shares.join(copies, ["src", "salt"], "left")
+            arriving = F.sum(F.col("share") * (F.zeroifnull("passed") + floor)).alias("passed")
+            passed, carried = materialize_measuring(
+                flows.groupBy(F.col("dst").alias("vertex")).agg(arriving), F.sum("passed")
+            )
+            floor = (1 - carried) / size
+    finally:
+        shares.unpersist()
     scored = vertices.join(passed, "vertex", "left")
     return scored.select("vertex", (F.zeroifnull("passed") + floor).alias("score"), "weight_in")
 
@@ -87,30 +107,22 @@ def time_ordered_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Paths begin with an edge of `starts`. `hops` is the length of the shortest such path and `reached_at`
     the earliest arrival by any. Iteration n extends only the vertices that a path of n edges reached
-    sooner than every shorter one, and the search ends when there are none.
+    sooner than every shorter one, and the search ends when there are none. It writes only these
+    improvements, and reads no edge from before the earliest of them.
     """
-    reached, improved = materialize_measuring(
-        starts.groupBy(F.col("dst").alias("vertex")).agg(
-            F.lit(1).alias("hops"), F.min("at").alias("reached_at"), F.lit(True).alias("improved")
-        ),
-        F.count("*"),
-    )
-    hops = 1
-    while improved:
-        hops += 1
-        frontier = reached.where("improved").select(F.col("vertex").alias("src"), "reached_at")
-        if improved <= _BROADCAST_VERTICES:
-            # Spark can't tell how few rows the filter leaves, and would shuffle all edges for them.
-            frontier = F.broadcast(frontier)
-        onward = lookup(edges, frontier, "src", "inner").where("at > reached_at")
-        arrivals = onward.groupBy(F.col("dst").alias("vertex")).agg(F.min("at").alias("at"))
-        reached, improved = materialize_measuring(
-            reached.join(arrivals, "vertex", "full").select(
-                "vertex",
-                F.coalesce("hops", F.lit(hops)).alias("hops"),
-                F.least("reached_at", "at").alias("reached_at"),
-                F.expr("coalesce(at < reached_at, reached_at IS NULL)").alias("improved"),
-            ),
-            F.count_if("improved"),
-        )
-    return reached.drop("improved")
+    columns = {"vertex": "bigint", "hops": "int", "reached_at": "timestamp"}
+    improvements = StoredTable(shared_folder(edges.sparkSession).session_child("reach"), columns)
+    onward, hops = starts, 1
+    while True:
+        arrivals = onward.groupBy(F.col("dst").alias("vertex")).agg(F.min("at").alias("reached_at"))
+        known = improvements.read().selectExpr("vertex AS known", "reached_at AS known_at")
+        sooner = arrivals.join(known, F.expr("vertex = known AND known_at <= reached_at"), "anti")
+        improvements.append(sooner.withColumn("hops", F.lit(hops)), version=hops)
+
+        frontier = improvements.changes(since=hops).select(F.col("vertex").alias("src"), "reached_at")
+        improved, earliest = frontier.agg(F.count("*"), F.unix_micros(F.min("reached_at"))).first()
+        if not improved:
+            best = (F.min(name).alias(name) for name in ("hops", "reached_at"))
+            return improvements.read().groupBy("vertex").agg(*best)
+        later = edges.where(F.col("at") > F.timestamp_micros(F.lit(earliest)))
+        onward, hops = lookup(later, frontier, "src", "inner").where("at > reached_at"), hops + 1

@@ -1,7 +1,8 @@
 """Replaying a ledger under the rule that no debit may leave an account below zero.
 
-Whether a leg is refused depends on every earlier refusal, so no window can express it. Spark sorts the
-legs, and a small loop consumes them as they stream by.
+Whether a leg is refused depends on every earlier refusal, so no window can express it. A running sum
+does show where none is refused. Only the other legs are sorted for a small loop that consumes them as they
+stream by.
 
 To keep a hot account from running in one task, its legs are cut into segments that are replayed in
 parallel from a guessed entry balance. Each replay also reports the range of entry balances for which
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL, money_or_zero
 from tallyhouse.operators import overdraft_steps
-from tallyhouse.operators.frames import map_in_arrow
-from tallyhouse.operators.ordered import SLICE, one_task_per_slice, sliced
+from tallyhouse.operators.frames import map_in_arrow, union_all
+from tallyhouse.operators.ordered import SLICE, sliced
 from tallyhouse.operators.skew import shuffle_partitions, split_hot_keys
 from tallyhouse.storage.scratch import materialize, materialize_measuring
 
@@ -42,7 +43,7 @@ def replay_without_overdraft(openings: DataFrame, legs: DataFrame, order: Sequen
         "account_id", *order, "bigint(opening_balance * 100) AS opening", "bigint(signed_amount * 100) AS cents"
     )
     ordinary, hot = split_hot_keys(materialize(in_cents), ["account_id"])
-    in_one_piece = ordinary.repartition("account_id").withColumns({"segment": F.lit(0), "entry": F.col("opening")})
+    in_one_piece = ordinary.withColumns({"segment": F.lit(0), "entry": F.col("opening")})
     totals = _replay(in_one_piece, order).select("account_id", *_FIGURES)
     if hot is not None:
         segments = _settle(sliced(hot, ["account_id"], order).withColumn("segment", F.col(SLICE)), order)
@@ -63,7 +64,7 @@ def _settle(legs: DataFrame, order: Sequence[str]) -> DataFrame:
     def replay_from(entries: DataFrame) -> DataFrame:
         # There are at most two segments per shuffle partition.
         entered = legs.join(F.broadcast(entries.select(*_SEGMENT, "entry")), _SEGMENT)
-        return _replay(one_task_per_slice(entered), order)
+        return _replay(entered, order)
 
     # The first guess is that nothing was refused before the segment.
     unrefused = legs.groupBy(*_SEGMENT, "opening").agg(F.sum(F.col("cents").cast(_CENTS)).alias("net"))
@@ -87,6 +88,21 @@ def _entry() -> Column:
 
 
 def _replay(legs: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One outcome per segment, from legs that are partitioned so that no segment is divided."""
-    in_order = legs.sortWithinPartitions(*_SEGMENT, *order).select(*_SEGMENT, "opening", "entry", "cents")
-    return map_in_arrow(in_order, overdraft_steps.replay_segments, overdraft_steps.OUTCOME_SCHEMA)
+    """One outcome per segment. Those whose entry covers every debit never leave the JVM."""
+    segment = Window.partitionBy(*_SEGMENT).orderBy(*order)
+    so_far = segment.rowsBetween(Window.unboundedPreceding, 0)
+    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cents = F.col("cents").cast(_CENTS)
+    needs = legs.withColumn("needed", F.when(cents < 0, -F.sum(cents).over(so_far)))
+    judged = needs.withColumn("holds_from", F.max("needed").over(whole))
+    is_covered = F.expr("coalesce(entry >= holds_from, true)")
+
+    covered = judged.where(is_covered).groupBy(*_SEGMENT, "opening", "holds_from")
+    unrefused = covered.agg(F.count("*").alias("legs_applied"), F.sum(cents).alias("net"))
+    in_order = judged.where(~is_covered).sortWithinPartitions(*_SEGMENT, *order)
+    replayed = map_in_arrow(
+        in_order.select(*_SEGMENT, "opening", "entry", "cents"),
+        overdraft_steps.replay_segments,
+        overdraft_steps.OUTCOME_SCHEMA,
+    )
+    return union_all([replayed, unrefused.withColumns({"legs_refused": F.lit(0), "refused": F.lit(0)})])

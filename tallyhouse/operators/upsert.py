@@ -20,17 +20,20 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     return left.join(right, F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key)), "full")
 
 
-def upsert(old: DataFrame, new: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    old: DataFrame, new: DataFrame, key: Sequence[str], insert_only: Sequence[str] = (), new_only: Sequence[str] = ()
+) -> DataFrame:
     """Add the new keys, replace the known ones whole and keep the rows that `new` doesn't mention.
 
-    The `insert_only` columns, such as the run that first wrote a row, keep their stored values. Keys must
-    not be null. The join is made in the types of `new`, which stays in place if it is partitioned by key.
+    The `insert_only` columns, such as the run that first wrote a row, keep their stored values, and the
+    `new_only` ones become null in a kept row. Keys must not be null. The join is made in the types of
+    `new`, which stays in place if it is partitioned by key.
     """
     row = F.struct(*new.columns)
     stored = cast_to(old, dict(new.dtypes)).select(*key, row.alias("old"))
     pairs = stored.join(new.select(*key, row.alias("new")), list(key), "full")
-    newer, older = F.coalesce("new", "old"), F.coalesce("old", "new")
-    return pairs.select(*((older if name in insert_only else newer)[name].alias(name) for name in new.columns))
+    sides = dict.fromkeys(insert_only, F.coalesce("old", "new")) | dict.fromkeys(new_only, F.col("new"))
+    return pairs.select(*(sides.get(name, F.coalesce("new", "old"))[name].alias(name) for name in new.columns))
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

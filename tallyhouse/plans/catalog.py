@@ -50,8 +50,28 @@ class Namespace:
             self.create()
             self.create_table(table, columns, location)
 
+    def partition_numbers(self, table: str) -> set[int]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}.{table}").collect()
+        return {int(name.rpartition("=")[2]) for (name,) in partitions}
+
+    def swap_in(self, table: str, successor: str) -> None:
+        """Give a table's name to another one."""
+        self.drop_table(table)
+        self.spark.sql(f"ALTER TABLE {self.name}.{successor} RENAME TO {self.name}.{table}")
+
+    def point_view(self, view: str, query: str) -> None:
+        """Switch a view to another query in one step, declaring it first if need be."""
+        self.create()
+        if self.has_table(view) and not self._is_view(view):
+            self.drop_table(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{view} AS {query}")
+
     def drop_table(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{table}")
+        if self.has_table(table):
+            self.spark.sql(f"DROP {'VIEW' if self._is_view(table) else 'TABLE'} {self.name}.{table}")
+
+    def _is_view(self, table: str) -> bool:
+        return self.spark.catalog.getTable(f"{self.name}.{table}").tableType == "VIEW"
 
 
 def _quoted(location: str | Folder) -> str:

@@ -9,22 +9,43 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import ORDER_COLUMNS
 from tallyhouse.functions.instants import EPOCH, event_time, micros
-from tallyhouse.operators.frames import cast_to, literal_rows, lowest, pad_to
+from tallyhouse.operators.frames import cast_to, no_rows, pad_to, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.latest import challenge, latest_by_key
+from tallyhouse.operators.latest import challenge
 from tallyhouse.operators.upsert import side_by_side
-from tallyhouse.plans.marts import FACT, FACT_COLUMNS
+from tallyhouse.plans.marts import FACT, FACT_COLUMNS, STORED_FACT_COLUMNS
 from tallyhouse.plans.staging import with_model_names
+from tallyhouse.sources.dataset import Archive
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.tables import StoredTable
 
 _OWNER_COLUMNS = {"account_id": "bigint", "customer_id": "bigint", **ORDER_COLUMNS}
-# Ids stay numbers in storage, which makes them cheaper to compare and to shuffle.
-_STORED_FACT_COLUMNS = {
-    **{name: "bigint" if name.endswith("_id") else sql_type for name, sql_type in FACT_COLUMNS.items()},
-    **ORDER_COLUMNS,
-}
+_FILE_COLUMNS = {"log_no": "int", "path": "string", "size_bytes": "bigint", "modified_micros": "bigint"}
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
+
+
+def contested_rows(fact: StoredTable, transactions: DataFrame, reowned: DataFrame, version: int) -> DataFrame:
+    """The winning row of each transaction that the new log rows mention or whose account is `reowned`.
+
+    `is_revised` tells whether that is a new row, whose owner is then still null, or the stored one, `old`.
+    """
+    renamed = with_model_names(transactions.drop("customer_id"))
+    batch = pad_to(renamed.withColumn("event_time", event_time()), fact.columns)
+    pairs = challenge(_concerned(fact, batch, reowned, version), batch, "transaction_id")
+    rows = pairs.withColumns({"row": F.coalesce("new", "old"), "is_revised": F.col("new").isNotNull()})
+    return rows.select("row.*", "is_revised", "old")
+
+
+def _concerned(fact: StoredTable, batch: DataFrame, reowned: DataFrame, version: int) -> DataFrame:
+    stored = fact.unresolved(before=version)
+    if version == 0:
+        return stored
+    ids = batch.select("transaction_id").distinct()
+    mentioned = stored.where(fact.near(batch, "transaction_id")).join(ids, "transaction_id", "semi")
+    of_reowned = lookup(stored.where(fact.near(reowned, "account_id")), reowned, "account_id", "semi")
+    # Most of a batch is new. Storing the few known ids lets Spark fetch their rows without a shuffle.
+    return fact.matching(materialize(mentioned.unionByName(of_reowned).select("transaction_id")), before=version)
 
 
 class MaintainedFact:
@@ -33,7 +54,7 @@ class MaintainedFact:
     def __init__(self, folder: Folder):
         owner_columns = {**_OWNER_COLUMNS, "is_new_owner": "boolean"}
         self.owners = StoredTable(folder / "account_owners", owner_columns, ["account_id"])
-        self.transactions = StoredTable(folder / FACT, _STORED_FACT_COLUMNS, ["transaction_id"])
+        self.transactions = StoredTable(folder / FACT, STORED_FACT_COLUMNS, ["transaction_id"])
 
     def read(self) -> DataFrame:
         return cast_to(self.transactions.read(), FACT_COLUMNS)
@@ -41,14 +62,9 @@ class MaintainedFact:
     def apply(self, accounts: DataFrame, transactions: DataFrame, version: int) -> None:
         """Merge the batch's winning transactions, and those whose account arrived or changed owner."""
         reowned = self._update_owners(accounts, version)
-        renamed = with_model_names(transactions.drop("customer_id"))
-        batch = pad_to(renamed.withColumn("event_time", event_time()), _STORED_FACT_COLUMNS)
-        pairs = challenge(self._concerned(batch, reowned, version), batch, "transaction_id")
-        rows = pairs.select(F.coalesce("new", "old").alias("row"), F.col("new").isNotNull().alias("is_revised"))
-
-        owners = self.owners.matching(batch.select("account_id").union(reowned), before=version + 1)
+        owners = self.owners.matching(transactions.select("account_id").union(reowned), before=version + 1)
         owned = lookup(
-            rows.select("row.*", "is_revised"),
+            contested_rows(self.transactions, transactions, reowned, version),
             owners.selectExpr("account_id", "customer_id AS owner", "is_new_owner"),
             "account_id",
         )
@@ -69,18 +85,6 @@ class MaintainedFact:
             F.col("old.amount").alias("old_amount"),
         )
 
-    def _concerned(self, batch: DataFrame, reowned: DataFrame, version: int) -> DataFrame:
-        """The stored transactions that the batch mentions or whose account is among the reowned."""
-        stored = self.transactions.unresolved(before=version)
-        if version == 0:
-            return stored
-        # Ids are serial, so files from before the batch's oldest id are skipped unread.
-        recent = stored.where(F.col("transaction_id") >= lowest(batch, "transaction_id"))
-        mentioned = recent.join(batch.select("transaction_id").distinct(), "transaction_id", "semi")
-        # Most of a batch is new. Storing the few known ids lets Spark fetch their rows without a shuffle.
-        ids = materialize(mentioned.unionByName(lookup(stored, reowned, "account_id", "semi")).select("transaction_id"))
-        return self.transactions.matching(ids, before=version)
-
     def _update_owners(self, accounts: DataFrame, version: int) -> DataFrame:
         """Merge the batch's winning account rows, and return the ids of those that name another owner."""
         batch = pad_to(accounts, _OWNER_COLUMNS)
@@ -91,46 +95,45 @@ class MaintainedFact:
 
 
 class IncrementalFact:
-    """A batch job that feeds a `MaintainedFact` the log rows landed since its last run.
-
-    A run notes how far it means to read, merges, and only then records that position as reached. After
-    a crash, the next run first completes the noted range, so a version always holds the same rows.
+    """A batch job that feeds a `MaintainedFact` the log rows that it hasn't read, however they are dated.
 
-    The logs must grow in the order of `landed_at`. Where rows can turn up back-dated, use the
-    `FactUpserts` stream, which keeps track of files instead of times.
+    Its position is kept per file: up to which landing time the file has been read. A run notes what it
+    means to read, merges, and only then records that as reached. After a crash, the next run first
+    completes the noted one, so a version always holds the same rows.
     """
 
-    _POSITION_COLUMNS = {"run_no": "int", "landed_before_micros": "bigint", "is_reached": "boolean"}
-
     def __init__(self, folder: Folder):
+        self.spark = folder.spark
         self.fact = MaintainedFact(folder)
-        self.position = StoredTable(folder / "position", self._POSITION_COLUMNS)
+        columns = {**_FILE_COLUMNS, "since_micros": "bigint", "until_micros": "bigint"}
+        self._noted, self.reached = (StoredTable(folder / name, columns) for name in ("files_noted", "files_read"))
 
-    def update(self, accounts: DataFrame, transactions: DataFrame, until: datetime | None = None) -> DataFrame:
+    def update(self, accounts: Archive, transactions: Archive, until: datetime | None = None) -> DataFrame:
         """Apply the unread rows that landed before `until`, or all of them; returns the changed fact rows."""
-        noted = latest_by_key(self.position.read(), "run_no", ["is_reached"])
-        recent = noted.orderBy(F.desc("run_no")).head(2) if self.position.exists() else []
-        reached = next((run for run in recent if run.is_reached), None)
-        first_run = reached.run_no + 1 if reached else 0
-        since = reached.landed_before_micros if reached else -(2**62)
-
-        ends = [run.landed_before_micros for run in recent if not run.is_reached]
-        ends.append(micros(until - EPOCH) if until else _past_last_arrival(accounts, transactions))
-        for run_no, end in enumerate(ends, start=first_run):
-            end = max(since, since if end is None else end)
-            unread = F.col("landed_at").between(*(F.timestamp_micros(F.lit(at)) for at in (since, end - 1)))
-            self._note(run_no, end, is_reached=False)
-            with scratch_scope():
-                self.fact.apply(accounts.where(unread), transactions.where(unread), run_no)
-            self._note(run_no, end, is_reached=True)
-            since = end
+        logs, first_run = (accounts, transactions), self.reached.next_version()
+        if self._noted.next_version() > first_run:
+            self._complete(logs)
+        files = union_all(log.files(self.spark).withColumn("log_no", F.lit(number)) for number, log in enumerate(logs))
+        read = self.reached.read().groupBy(*_FILE_COLUMNS).agg(F.max("until_micros").alias("since_micros"))
+        end = F.lit(micros(until - EPOCH) if until else _LATEST)
+        due = files.join(read, list(_FILE_COLUMNS), "left").withColumns(
+            {"since_micros": F.coalesce("since_micros", F.lit(_EARLIEST)), "until_micros": end}
+        )
+        self._noted.append(due.where("since_micros < until_micros"))
+        self._complete(logs)
         return self.fact.changes_since(first_run)
 
-    def _note(self, run_no: int, end: int, is_reached: bool) -> None:
-        spark = self.position.folder.spark
-        self.position.append(literal_rows(spark, self._POSITION_COLUMNS, [(run_no, end, is_reached)]))
-
-
-def _past_last_arrival(accounts: DataFrame, transactions: DataFrame) -> int | None:
-    arrivals = accounts.select("landed_at").union(transactions.select("landed_at"))
-    return arrivals.agg(F.max(F.unix_micros("landed_at")) + 1).first()[0]
+    def _complete(self, logs: tuple[Archive, Archive]) -> None:
+        run_no = self.reached.next_version()
+        noted = self._noted.changes(since=run_no)
+        unread = [no_rows(self.spark, log.columns) for log in logs]
+        # Spark's reader takes its paths from the driver, however they are found.
+        ranges = noted.groupBy("log_no", "since_micros", "until_micros").agg(F.collect_list("path")).collect()
+        for number, since, until, paths in ranges:
+            start, end = (F.timestamp_micros(F.lit(bound)) for bound in (since, until))
+            rows = logs[number].read(self.spark, paths)
+            rows = rows if since == _EARLIEST else rows.where(F.col("landed_at") >= start)
+            unread[number] = unread[number].union(rows if until == _LATEST else rows.where(F.col("landed_at") < end))
+        with scratch_scope():
+            self.fact.apply(*unread, run_no)
+        self.reached.append(noted, run_no)

@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.plans.marts import FACT, dimension_name
 from tallyhouse.plans.raw import RawLayer
-from tallyhouse.plans.staging import stage, staging_name
+from tallyhouse.plans.staging import staging_name
 from tallyhouse.plans.warehouse import Warehouse, snapshot_name
 from tallyhouse.sources.landed_files import LOADED
 
@@ -35,7 +35,11 @@ def raw_models(logs: RawLogs) -> list[Model]:
 
 
 def staging_models(logs: RawLogs) -> list[Model]:
-    return [Model(staging_name(table), table.key, stage(rows, table)) for table, rows in logs.by_table()]
+    """Only each staged row's id and time, which a plain aggregate finds without ranking the log."""
+    newest = event_time(F.max("ts_ms")).alias("event_time")
+    return [
+        Model(staging_name(table), table.key, rows.groupBy(table.key).agg(newest)) for table, rows in logs.by_table()
+    ]
 
 
 def snapshot_models(warehouse: Warehouse) -> list[Model]:

@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import RawLogs, SourceTable
+from tallyhouse.bank import ORDER_COLUMNS, RawLogs, SourceTable
+from tallyhouse.operators.frames import pad_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import current_rows, staged_columns, with_model_names
 
 FACT = "fct_transactions"
+FACT_MONTH = "event_month"
 FACT_COLUMNS = {
     "transaction_id": "string",
     "account_id": "string",
@@ -22,6 +24,11 @@ FACT_COLUMNS = {
     "status": "string",
     "event_time": "timestamp",
 }
+STORED_FACT_COLUMNS = {
+    **{name: "bigint" if name.endswith("_id") else sql_type for name, sql_type in FACT_COLUMNS.items()},
+    **ORDER_COLUMNS,
+}
+"""In storage, ids stay numbers, which compare and shuffle faster, and a row keeps its place in the log."""
 
 
 def dimension_name(table: SourceTable) -> str:
@@ -47,10 +54,10 @@ def current_versions(dimension: DataFrame) -> DataFrame:
 def fact_rows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every transaction with its account's present owner, which is null if the account is unknown.
 
-    Both sides are `current_rows`, whose ids stay numbers until they are stored, as these join faster.
+    Both sides are `current_rows`, and the result has the stored layout.
     """
     owners = accounts.select("account_id", "customer_id")
-    return lookup(with_model_names(transactions), owners, "account_id").select(*FACT_COLUMNS)
+    return pad_to(lookup(with_model_names(transactions), owners, "account_id"), STORED_FACT_COLUMNS)
 
 
 class Marts(NamedTuple):

@@ -22,13 +22,14 @@ from tallyhouse.plans.backfill import backfill, backfill_snapshot, past_runs
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.incremental import IncrementalFact
 from tallyhouse.plans.marts import current_versions, fact_rows
+from tallyhouse.plans.recovery import retirement_decisions, salvage_report, salvage_skipped_files
 from tallyhouse.plans.staging import current_rows, publish_staging_view, stage
 from tallyhouse.plans.transform import run_transform
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.dataset import read_landed_objects, read_log, read_logs
+from tallyhouse.sources.dataset import log_archive, read_landed_objects, read_log, read_logs
 from tallyhouse.sources.landed_files import LOADED_ROW_COLUMNS
-from tallyhouse.sources.landing_folder import LandingFolder
-from tallyhouse.storage.scratch import job_folder
+from tallyhouse.sources.landing_folder import LandingFolder, WorkingCopy
+from tallyhouse.storage.scratch import job_folder, materialize
 
 RUN_TIMES = (midnight("2025-03-01"), midnight("2025-05-01"), midnight("2025-07-01"))
 FIRST_LOAD_AT = midnight("2025-07-08")
@@ -82,10 +83,22 @@ def account_snapshot(
 
 
 def customer_history_lookup(
-    spark: SparkSession, data_dir: str, customer_ids: Sequence[str | int] = ("18", "62", "26")
+    spark: SparkSession,
+    data_dir: str,
+    customer_ids: Sequence[str | int] = ("18", "62", "26"),
+    location: str | None = None,
 ) -> DataFrame:
-    """Read all snapshot versions of some customers, numbered from the oldest."""
-    versions = customers_snapshot(spark, data_dir).where(F.col("customer_id").isin(*map(str, customer_ids)))
+    """Read all snapshot versions of some customers, numbered from the oldest.
+
+    The snapshot of the warehouse at `location` is only read. Without one, it is built for these ids alone.
+    """
+    is_asked = F.col("customer_id").isin(*map(str, customer_ids))
+    warehouse = open_warehouse(spark, location)
+    if location is None:
+        backfill_snapshot(warehouse, CUSTOMERS, read_log(spark, data_dir, CUSTOMERS).where(is_asked), RUN_TIMES)
+    elif not warehouse.snapshots[CUSTOMERS].exists():
+        raise FileNotFoundError(f"{location} holds no customer snapshot")
+    versions = warehouse.snapshots[CUSTOMERS].read(narrow=lambda rows: rows.where(is_asked))
     version_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("valid_from"))
     return versions.select(
         "customer_id", version_no.alias("version_no"), *CUSTOMERS.tracked, "event_time", "valid_from", "valid_to"
@@ -127,10 +140,14 @@ def fct_transactions(spark: SparkSession, data_dir: str, location: str | None =
 def fct_incremental_changes(
     spark: SparkSession, data_dir: str, location: str | None = None, since: datetime = INCREMENT_START
 ) -> DataFrame:
-    """Update a stored fact from the rows landed since an instant, and return what was inserted or changed."""
+    """Update a stored fact from the rows that it hasn't read, and return what was inserted or changed.
+
+    A new fact starts with the rows that landed before `since`.
+    """
     job = IncrementalFact(job_folder(spark, "incremental_fact", location))
-    accounts, transactions = (read_log(spark, data_dir, table) for table in (ACCOUNT, TRANSACTIONS))
-    job.update(accounts, transactions, until=since)
+    accounts, transactions = (log_archive(data_dir, table) for table in (ACCOUNT, TRANSACTIONS))
+    if not job.reached.exists():
+        job.update(accounts, transactions, until=since)
     return job.update(accounts, transactions)
 
 
@@ -175,6 +192,36 @@ def load_new_files_only(
     return union_all(reports)
 
 
+def skipped_file_salvage(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the landing folder, recover the sound rows of the skipped files, and account for each of their rows."""
+    landing, warehouse = _landing_and_warehouse(spark, location)
+    landing.restore(read_landed_objects(spark, data_dir))
+    warehouse.raw.load_new_files(landing)
+    salvage_skipped_files(landing, warehouse.raw)
+    return salvage_report(warehouse.raw)
+
+
+def landed_file_retirement(
+    spark: SparkSession, data_dir: str, location: str | None = None, first_load_at: datetime = FIRST_LOAD_AT
+) -> DataFrame:
+    """Rehearse retiring loaded files between two loads, on a working copy, and show that no row is lost."""
+    landing, raw = WorkingCopy(spark), open_warehouse(spark, location).raw
+    objects = read_landed_objects(spark, data_dir)
+    is_early = F.col("landed_at") < instant(first_load_at)
+    landing.restore(objects.where(is_early))
+    raw.load_new_files(landing)
+    landing.restore(objects.where(~is_early))
+    decisions = materialize(retirement_decisions(landing, raw))
+    landing.discard(decisions.where("decision = 'retired'"))
+    raw.load_new_files(landing)
+
+    remaining = landing.listing().select("object_path", F.lit(True).alias("in_folder"))
+    sources = union_all(rows.select("object_path") for rows in raw.logs())
+    loaded = sources.groupBy("object_path").agg(F.count("*").alias("raw_rows"))
+    joined = decisions.join(remaining, "object_path", "left").join(loaded, "object_path", "left")
+    return joined.fillna({"in_folder": False, "raw_rows": 0})
+
+
 def daily_warehouse_run(
     spark: SparkSession, data_dir: str, location: str | None = None, run_at: datetime = DAILY_RUN_AT
 ) -> DataFrame:
@@ -201,9 +248,10 @@ def established_warehouse(
 ) -> tuple[LandingFolder, Warehouse]:
     """A warehouse built once from copies of the raw logs, and a landing folder that it hasn't loaded yet."""
     landing, warehouse = _landing_and_warehouse(spark, location)
-    logs, objects = read_logs(spark, data_dir), read_landed_objects(spark, data_dir)
-    concurrently(spark, [partial(warehouse.raw.append, logs), partial(landing.restore, objects)])
-    run_transform(warehouse, built_at)
+    objects = read_landed_objects(spark, data_dir)
+    concurrently(spark, [partial(warehouse.raw.import_logs, data_dir), partial(landing.restore, objects)])
+    if not warehouse.fact_table.exists():
+        run_transform(warehouse, built_at)
     return landing, warehouse
 
 

@@ -3,32 +3,52 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import TABLES, Columns, RawLogs, SourceTable, ddl
-from tallyhouse.operators.frames import no_rows, pad_to
+from tallyhouse.bank import OFFSET_COLUMNS, TABLES, Columns, RawLogs, SourceTable, ddl
+from tallyhouse.operators.frames import no_rows, pad_to, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import concurrently
 from tallyhouse.plans.catalog import Namespace
+from tallyhouse.sources.dataset import batch_bytes, log_archive
+from tallyhouse.sources.feed_audits import EVENT_COLUMNS
 from tallyhouse.sources.file_audits import file_counters
-from tallyhouse.sources.landed_files import LEDGER_COLUMNS, LOADED, loaded_columns, open_files
+from tallyhouse.sources.landed_files import LEDGER_COLUMNS, LOADED, SALVAGED, loaded_columns
 from tallyhouse.sources.landing_folder import LandingFolder
-from tallyhouse.storage.scratch import scratch_scope
+from tallyhouse.storage.scratch import materialize_measuring, scratch_scope
 
 log = logging.getLogger(__name__)
 
+FILE_IDENTITY = ["object_path", "size_bytes", "landed_at"]
+SET_ASIDE, ERASED = "set_aside", "erased"
+
 _LEDGER = "file_ledger"
 _PARTS: dict[str, Columns] = {**{table.name: loaded_columns(table) for table in TABLES}, _LEDGER: LEDGER_COLUMNS}
-_LOAD_PREFIX = "load-"
+_LAYOUTS: dict[str, Columns] = {
+    **_PARTS,
+    ERASED: EVENT_COLUMNS,
+    SET_ASIDE: {
+        **{name: LEDGER_COLUMNS[name] for name in (*FILE_IDENTITY, "table_name", "outcome")},
+        "file_row": "int",
+        "bad_columns": "string",
+        "row_id": "bigint",
+        "original_values": "string",
+    },
+}
+_LOAD_PREFIX, _ERASURE_SUFFIX = "load-", "-erasure"
 
 
 class RawLayer:
     """Raw tables that grow by whole loads.
 
     A load is one folder with the new rows of all three tables and their ledger entries, published in a
-    single rename. Rows and ledger therefore can't disagree, wherever a load is interrupted.
+    single rename. Rows and ledger therefore can't disagree, wherever a load is interrupted. A salvage adds
+    the part `SET_ASIDE`. An erasure adds the part `ERASED`, holds all that remains, and so supersedes
+    every load before it.
     """
 
     def __init__(self, namespace: Namespace):
@@ -46,42 +66,84 @@ class RawLayer:
         return RawLogs(*(self.log(table, since) for table in TABLES))
 
     def log(self, table: SourceTable, since: int = 0) -> DataFrame:
-        return self._read(table.name, since)
+        return self.part(table.name, since)
+
+    def loads(self) -> list[int]:
+        """The numbers of the loads that make up the tables."""
+        return list(self._live_loads())
 
     def last_load(self) -> int:
         """The number of the newest load; they count from 1."""
-        return max(self._load_numbers(), default=0)
+        return max(self.loads(), default=0)
 
     def stream(self, table: SourceTable) -> DataFrame:
         """A raw table as a stream that picks up each load once it is published."""
         reader = self.spark.readStream.schema(ddl(_PARTS[table.name]))
-        return reader.parquet(f"{self.folder}/{_LOAD_PREFIX}*/{table.name}")
+        bounded = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return bounded.parquet(f"{self.folder}/{_LOAD_PREFIX}*/{table.name}")
 
     def ledger(self, since: int = 0) -> DataFrame:
         """What the loads made of each file."""
-        return self._read(_LEDGER, since)
+        return self.part(_LEDGER, since)
 
-    def append(self, logs: RawLogs, ledger: DataFrame | None = None) -> int:
-        """Publish rows as the next load and return its number. Without a ledger, this imports old logs."""
-        parts = {table.name: rows for table, rows in logs.by_table()}
+    def part(self, name: str, since: int = 0) -> DataFrame:
+        paths = [path for number, path in self._locations(name).items() if number >= since]
+        if not paths:
+            return no_rows(self.spark, _LAYOUTS[name])
+        return self.spark.read.schema(ddl(_LAYOUTS[name])).parquet(*paths)
+
+    def superseded_folders(self) -> list[str]:
+        """The loads from before the last erasure, which still hold the erased rows."""
+        live = self._live_loads()
+        return [f"{self.folder}/{name}" for number, name in self._all_loads().items() if number not in live]
+
+    def append(
+        self, logs: RawLogs, ledger: DataFrame | None = None, extras: Mapping[str, DataFrame] | None = None
+    ) -> int:
+        """Publish rows as the next load and return its number."""
+        parts = {table.name: self._unerased(rows, table) for table, rows in logs.by_table()} | dict(extras or {})
         parts[_LEDGER] = no_rows(self.spark, LEDGER_COLUMNS) if ledger is None else ledger
         load_no = self.last_load() + 1
-        with self.folder.publish(_load_name(load_no)) as draft:
+        with self.folder.publish(f"{_LOAD_PREFIX}{load_no:06d}{_ERASURE_SUFFIX if ERASED in parts else ''}") as draft:
             concurrently(self.spark, [partial(self._write, name, rows, str(draft)) for name, rows in parts.items()])
         self.register()
         return load_no
 
+    def import_logs(self, data_dir: str) -> int | None:
+        """Take over the change logs of a data folder, less the files that an earlier import took."""
+        archives = {table.name: log_archive(data_dir, table) for table in TABLES}
+        entries = union_all(
+            archive.files(self.spark).selectExpr(
+                "path AS object_path",
+                "size_bytes",
+                "timestamp_micros(modified_micros) AS landed_at",
+                f"'{name}' AS table_name",
+                "'imported' AS outcome",
+            )
+            for name, archive in archives.items()
+        )
+        with scratch_scope():
+            # Spark's reader takes its paths from the driver, however they are found.
+            new, files = materialize_measuring(
+                entries.join(self.ledger(), FILE_IDENTITY, "anti"), F.collect_set(F.struct("table_name", "object_path"))
+            )
+            if not files:
+                return None
+            paths = {name: [path for table_name, path in files if table_name == name] for name in archives}
+            return self.append(RawLogs(*(archives[name].read(self.spark, paths[name]) for name in archives)), new)
+
     def load_new_files(self, landing: LandingFolder) -> int | None:
         """Append the good files that no earlier load took; returns the load's number, if there was work.
 
         A loaded path is never read again. A rejected one is, once its size or landing time changes.
         """
         with scratch_scope():
-            objects = landing.fetch(self._pending)
-            if objects is None:
+            unjudged = landing.listing().join(self.ledger(), FILE_IDENTITY, "anti")
+            pending, count = materialize_measuring(self.never_taken(unjudged), F.count("*"))
+            if not count:
                 log.info("load: no new files in %s", landing.folder)
                 return None
-            files = open_files(objects).materialized()
+            files = landing.open(pending).materialized()
             load_no = self.append(RawLogs(*(files.rows_of(table) for table in TABLES)), files.ledger())
         if log.isEnabledFor(logging.INFO):
             # One row per table, and their total.
@@ -89,35 +151,46 @@ class RawLayer:
                 log.info("load %d: %s", load_no, counters.asDict())
         return load_no
 
-    def _pending(self, listing: DataFrame) -> DataFrame:
-        settled = F.expr(
-            f"found.object_path = known.object_path AND (known.outcome = '{LOADED}' "
-            "OR (found.size_bytes = known.size_bytes AND found.landed_at = known.landed_at))"
-        )
-        return listing.alias("found").join(self.ledger().alias("known"), settled, "anti")
+    def never_taken(self, listing: DataFrame) -> DataFrame:
+        """The listed objects from whose path no load has taken rows."""
+        return listing.join(self.ledger().where(F.col("outcome").isin(LOADED, SALVAGED)), "object_path", "anti")
+
+    def _unerased(self, rows: DataFrame, table: SourceTable) -> DataFrame:
+        """Turn away the changes that an erased id had up to its erasure, should they land only now."""
+        if not self._locations(ERASED):
+            return rows
+        position = F.struct("ts_ms", *OFFSET_COLUMNS)
+        own_id = F.col("row_id").cast(table.raw_columns[table.key]).alias(table.key)
+        erased = self.part(ERASED).where(F.col("table_name") == table.name).select(own_id, position.alias("erased_at"))
+        marked = lookup(pad_to(rows, _PARTS[table.name]), erased, table.key)
+        return marked.where(F.isnull("erased_at") | (position > F.col("erased_at")))
 
     def _register(self, name: str) -> None:
-        if not self.namespace.has_table(name):
+        locations, is_declared = self._locations(name), self.namespace.has_table(name)
+        # Dropping loads from a table in use would show its readers a mix, so a successor takes its place.
+        is_stale = is_declared and not self.namespace.partition_numbers(name) <= locations.keys()
+        table = f"{name}_next" if is_stale else name
+        if is_stale or not is_declared:
             (self.folder / name).create()
-            self.namespace.create_table(name, _PARTS[name], self.folder / name, partition="load_no")
-        self.namespace.add_partitions(name, "load_no", self._locations(name))
+            self.namespace.drop_table(table)
+            self.namespace.create_table(table, _PARTS[name], self.folder / name, partition="load_no")
+        self.namespace.add_partitions(table, "load_no", locations)
+        if is_stale:
+            self.namespace.swap_in(name, table)
 
     def _write(self, name: str, rows: DataFrame, load_folder: str) -> None:
-        pad_to(rows, _PARTS[name]).write.parquet(f"{load_folder}/{name}")
-
-    def _load_numbers(self) -> list[int]:
-        names = self.folder.names()
-        return [int(name.removeprefix(_LOAD_PREFIX)) for name in names if name.startswith(_LOAD_PREFIX)]
-
-    def _locations(self, name: str) -> dict[int, str]:
-        return {number: f"{self.folder}/{_load_name(number)}/{name}" for number in self._load_numbers()}
+        pad_to(rows, _LAYOUTS[name]).write.parquet(f"{load_folder}/{name}")
 
-    def _read(self, name: str, since: int) -> DataFrame:
-        paths = [path for number, path in self._locations(name).items() if number >= since]
-        if not paths:
-            return no_rows(self.spark, _PARTS[name])
-        return self.spark.read.schema(ddl(_PARTS[name])).parquet(*paths)
+    def _all_loads(self) -> dict[int, str]:
+        names = (name for name in self.folder.names() if name.startswith(_LOAD_PREFIX))
+        return {int(name.removeprefix(_LOAD_PREFIX).removesuffix(_ERASURE_SUFFIX)): name for name in names}
 
+    def _live_loads(self) -> dict[int, str]:
+        loads = self._all_loads()
+        first = max((number for number, name in loads.items() if name.endswith(_ERASURE_SUFFIX)), default=0)
+        return {number: name for number, name in loads.items() if number >= first}
 
-def _load_name(load_no: int) -> str:
-    return f"{_LOAD_PREFIX}{load_no:06d}"
+    def _locations(self, name: str) -> dict[int, str]:
+        loads = self._live_loads().items()
+        held = ((number, load) for number, load in loads if name in _PARTS or (self.folder / f"{load}/{name}").exists())
+        return {number: f"{self.folder}/{load}/{name}" for number, load in held}

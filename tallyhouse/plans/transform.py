@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -22,11 +22,17 @@ LAYERS = ("staging", "snapshots", "marts")
 
 
 def run_transform(
-    warehouse: Warehouse, run_at: datetime, layers: Collection[str] = LAYERS, logs: RawLogs | None = None
+    warehouse: Warehouse,
+    run_at: datetime,
+    layers: Collection[str] = LAYERS,
+    logs: RawLogs | None = None,
+    full_refresh: bool = False,
 ) -> None:
     """Build the chosen layers in their fixed order; a layer that fails stops those after it.
 
-    The source is the warehouse's own raw layer unless `logs` are given. Repeating a run changes nothing.
+    The source is the warehouse's own raw layer, of whose accounts and transactions only new loads are
+    read, unless `logs` are given. A `full_refresh` replaces the fact, in one step, by what staging holds.
+    Repeating a run changes nothing.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
@@ -45,7 +51,9 @@ def run_transform(
         if "snapshots" in layers:
             take_snapshots(warehouse, current, run_at)
         if "marts" in layers:
-            build_marts(warehouse, current, run_at)
+            from_logs = partial(warehouse.upsert_fact, fact_rows(current[TRANSACTIONS], current[ACCOUNT]))
+            build_marts(warehouse, partial(warehouse.update_fact if logs is None else from_logs, run_at, full_refresh))
+            log.info("marts built at %s", run_at.isoformat())
 
 
 def publish_staging(logs: RawLogs) -> None:
@@ -63,9 +71,7 @@ def take_snapshots(warehouse: Warehouse, current: Mapping[SourceTable, DataFrame
     log.info("snapshots taken at %s", run_at.isoformat())
 
 
-def build_marts(warehouse: Warehouse, current: Mapping[SourceTable, DataFrame], run_at: datetime) -> None:
-    """Rebuild both dimensions from the snapshots, and upsert the fact from the current rows."""
-    fact = fact_rows(current[TRANSACTIONS], current[ACCOUNT])
+def build_marts(warehouse: Warehouse, write_fact: Callable[[], None]) -> None:
+    """Rebuild both dimensions from the snapshots while the fact is written."""
     rebuilds = [partial(warehouse.rebuild_dimension, table) for table in VERSIONED_TABLES]
-    concurrently(warehouse.spark, [partial(warehouse.upsert_fact, fact, run_at), *rebuilds])
-    log.info("marts built at %s", run_at.isoformat())
+    concurrently(warehouse.spark, [write_fact, *rebuilds])

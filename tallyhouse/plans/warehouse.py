@@ -6,28 +6,37 @@ import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, TRANSACTIONS, VERSIONED_TABLES, SourceTable
-from tallyhouse.functions.instants import instant
+from tallyhouse.bank import ACCOUNT, ORDER_COLUMNS, TRANSACTIONS, VERSIONED_TABLES, SourceTable
+from tallyhouse.functions.instants import instant, month_no
+from tallyhouse.operators.frames import cast_to
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.operators.versions import VALIDITY_COLUMNS, snapshot_changes
 from tallyhouse.plans.catalog import Namespace
+from tallyhouse.plans.incremental import contested_rows
 from tallyhouse.plans.marts import (
     FACT,
     FACT_COLUMNS,
+    FACT_MONTH,
+    STORED_FACT_COLUMNS,
     Marts,
     current_versions,
     dimension_columns,
     dimension_name,
     dimension_rows,
+    fact_rows,
 )
+from tallyhouse.plans.progress import LoadProgress, Reflected
 from tallyhouse.plans.raw import RawLayer
 from tallyhouse.plans.staging import as_staged, current_rows, publish_staging_view, staged_columns
 from tallyhouse.sources.landed_files import loaded_columns
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.tables import StoredTable
 
-# The times of the runs that first and last computed a fact row.
+# The times of the runs that first and last wrote a fact row from the log.
 _RUN_COLUMNS = {"first_run_at": "timestamp", "last_run_at": "timestamp"}
 
 
@@ -56,36 +65,47 @@ class Warehouse:
             )
             for table in VERSIONED_TABLES
         }
-        layouts = {dimension_name(table): dimension_columns(table) for table in VERSIONED_TABLES}
+        self.fact_table = StoredTable(
+            self.analytics.folder / FACT,
+            {**STORED_FACT_COLUMNS, **_RUN_COLUMNS, FACT_MONTH: "int"},
+            key=[TRANSACTIONS.key],
+            partition_by=[FACT_MONTH],
+        )
         self.mart_tables = {
-            mart: StoredTable(self.analytics.folder / mart, columns)
-            for mart, columns in {**layouts, FACT: {**FACT_COLUMNS, **_RUN_COLUMNS}}.items()
-        }
+            dimension_name(table): StoredTable(self.analytics.folder / dimension_name(table), dimension_columns(table))
+            for table in VERSIONED_TABLES
+        } | {FACT: self.fact_table}
+        self._current_accounts = StoredTable(self.analytics.folder / "current_accounts", loaded_columns(ACCOUNT))
 
     def current_accounts(self) -> DataFrame:
         """The current rows of the raw account log, which is the largest by far and mostly outdated.
 
-        They are stored under the number of the last load that they reflect, so that a run reads only new loads.
+        They are stored, so that a run reads only new loads.
         """
-        stored = StoredTable(self.analytics.folder / "current_accounts", loaded_columns(ACCOUNT))
-        # Noted first, so that a load published meanwhile is read twice rather than never.
-        last_load = self.raw.last_load()
-        unread = self.raw.log(ACCOUNT, since=stored.next_version())
-        stored.replace(current_rows(stored.read().unionByName(unread), ACCOUNT), version=last_load)
+        stored, progress = self._current_accounts, LoadProgress(self._current_accounts)
+        # Listed first, so that a load published meanwhile is read twice rather than never.
+        loads = self.raw.loads()
+        done = progress.reflected(loads)
+        if not done or done.last_load < max(loads, default=0):
+            rows = self.raw.log(ACCOUNT, done.last_load + 1).union(stored.read()) if done else self.raw.log(ACCOUNT)
+            stored.replace(current_rows(rows, ACCOUNT))
+            progress.record(loads)
         return stored.read()
 
     def dimension(self, table: SourceTable) -> DataFrame:
         return self.mart_tables[dimension_name(table)].read()
 
     def fact(self, with_runs: bool = False) -> DataFrame:
-        """The stored fact. In `with_runs`, an old `last_run_at` shows that a row has left staging."""
-        stored = self.mart_tables[FACT].read()
-        return stored if with_runs else stored.drop(*_RUN_COLUMNS)
+        return cast_to(self.fact_table.read(), {**FACT_COLUMNS, **_RUN_COLUMNS} if with_runs else FACT_COLUMNS)
 
     def marts(self, all_versions: bool = False) -> Marts:
-        """The stored star model, by default with only the current version of each customer and account."""
+        """The stored star model, by default with only the current version of each customer and account.
+
+        The fact has the column that it is partitioned by, so that a date slicer can skip whole months.
+        """
+        fact = cast_to(self.fact_table.read(), {**FACT_COLUMNS, FACT_MONTH: "int"})
         dimensions = [self.dimension(table) for table in VERSIONED_TABLES]
-        return Marts(self.fact(), *(dimensions if all_versions else map(current_versions, dimensions)))
+        return Marts(fact, *(dimensions if all_versions else map(current_versions, dimensions)))
 
     def take_snapshot(self, table: SourceTable, current: DataFrame, run_at: datetime) -> None:
         """Merge a table's current rows into its snapshot, writing only the versions opened or closed."""
@@ -100,11 +120,36 @@ class Warehouse:
         self.mart_tables[dimension_name(table)].replace(dimension_rows(self.snapshots[table].read(), table))
         self._register_mart(dimension_name(table))
 
-    def upsert_fact(self, rows: DataFrame, run_at: datetime) -> None:
-        """Insert or replace fact rows by transaction id, keeping the stored rows that `rows` lacks."""
-        fact = self.mart_tables[FACT]
+    def update_fact(self, run_at: datetime, full_refresh: bool = False) -> None:
+        """Bring the fact up to date with the raw layer, writing only what new loads and owners change.
+
+        The whole log is staged only if the fact isn't known to reflect exactly the earlier loads: at first,
+        and after a purge, an erasure or any other write to the fact.
+        """
+        loads, progress = self.raw.loads(), LoadProgress(self.fact_table)
+        done, accounts = progress.reflected(loads), self.current_accounts()
+        if full_refresh or not done or not self._current_accounts.has_version(done.input_version):
+            transactions = current_rows(self.raw.log(TRANSACTIONS), TRANSACTIONS)
+            self.upsert_fact(fact_rows(transactions, accounts), run_at, full_refresh)
+        elif done.last_load < max(loads, default=0):
+            self._merge_loads_after(done, accounts, run_at)
+        else:
+            self._register_mart(FACT)
+            return
+        progress.record(loads, self._current_accounts.next_version() - 1)
+
+    def upsert_fact(self, rows: DataFrame, run_at: datetime, full_refresh: bool = False) -> None:
+        """Insert or replace the fact rows of all of staging, by transaction id.
+
+        A stored row that has left staging stays as it is from then on, unless this is a `full_refresh`.
+        """
         stamped = rows.withColumns(dict.fromkeys(_RUN_COLUMNS, instant(run_at)))
-        fact.replace(upsert(fact.read(), stamped, [TRANSACTIONS.key], insert_only=["first_run_at"]))
+        stored = self.fact_table.read(before=0 if full_refresh else None)
+        self.replace_fact(upsert(stored, stamped, [TRANSACTIONS.key], ["first_run_at"], list(ORDER_COLUMNS)))
+
+    def replace_fact(self, rows: DataFrame) -> None:
+        """Replace all stored rows in one step."""
+        self.fact_table.replace(_with_month(rows).sortWithinPartitions(FACT_MONTH, TRANSACTIONS.key))
         self._register_mart(FACT)
 
     def truncate_marts(self) -> None:
@@ -128,10 +173,32 @@ class Warehouse:
         for mart in self.mart_tables:
             self._register_mart(mart)
 
+    def _merge_loads_after(self, done: Reflected, accounts: DataFrame, run_at: datetime) -> None:
+        owners = accounts.selectExpr("account_id", "customer_id AS owner")
+        former = self._current_accounts.read(before=done.input_version + 1).select("account_id", "customer_id")
+        reowned = owners.join(former, "account_id", "left").where("NOT owner <=> customer_id").select("account_id")
+        with scratch_scope():
+            new = self.raw.log(TRANSACTIONS, since=done.last_load + 1)
+            rows = contested_rows(self.fact_table, new, materialize(reowned), self.fact_table.next_version())
+            # A row without a place in the log has left staging.
+            is_changed = "is_revised OR (ts_ms IS NOT NULL AND NOT owner <=> customer_id)"
+            changed, now = lookup(rows, owners, "account_id").where(is_changed), instant(run_at)
+            runs = {"first_run_at": F.coalesce("old.first_run_at", now), "last_run_at": now}
+            self.fact_table.merge(_with_month(changed.withColumns({"customer_id": F.col("owner"), **runs})))
+        self._register_mart(FACT)
+
     def _register_mart(self, mart: str) -> None:
         table = self.mart_tables[mart]
-        if table.exists():
+        if not table.exists():
+            self.analytics.drop_table(mart)
+        elif table is self.fact_table:
+            shown = {**FACT_COLUMNS, **_RUN_COLUMNS, FACT_MONTH: "int"}
+            columns = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in shown.items())
+            self.analytics.point_view(mart, f"SELECT {columns} FROM ({table.sql()})")
+        else:
             (location,) = table.live_folders()
             self.analytics.point_table(mart, table.columns, location)
-        else:
-            self.analytics.drop_table(mart)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FACT_MONTH, month_no("event_time"))

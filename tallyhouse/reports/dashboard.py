@@ -11,7 +11,7 @@ from tallyhouse.plans.marts import Marts
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.duplicates import DIMENSION_CHECKS, enforce_unique_keys
 from tallyhouse.reports.customers import activity_by_name
-from tallyhouse.reports.money_flow import by_month
+from tallyhouse.reports.money_flow import Slicers, by_month
 from tallyhouse.storage.tables import store
 
 _POINT_COLUMNS = {"visual": "string", "label": "string", "series": "string", "value": TOTAL}
@@ -50,11 +50,17 @@ def visuals(marts: Marts) -> DataFrame:
     return pad_to(headline, _POINT_COLUMNS).unionByName(charts)
 
 
-def refresh(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored dashboard data from the marts, all visuals at once, and return it.
+def sliced(warehouse: Warehouse, slicers: Slicers) -> DataFrame:
+    """All visuals from the stored marts, under a setting of the slicers.
 
-    A dimension that repeats a key would multiply the fact's amounts, so it fails the refresh instead.
+    A dimension that repeats a key would multiply the fact's amounts, so it is refused instead.
     """
     marts = warehouse.marts()
     enforce_unique_keys(marts, DIMENSION_CHECKS)
-    return store(visuals(marts), "dashboard", warehouse.analytics.folder / "dashboard", partition_by=["visual"])
+    return visuals(slicers.apply(marts))
+
+
+def refresh(warehouse: Warehouse) -> DataFrame:
+    """Replace the stored dashboard data from the marts, all visuals at once, and return it."""
+    points = sliced(warehouse, Slicers())
+    return store(points, "dashboard", warehouse.analytics.folder / "dashboard", partition_by=["visual"])

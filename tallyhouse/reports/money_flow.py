@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import OUTFLOW_TYPES, TRANSACTION_TYPES, RawLogs
-from tallyhouse.functions.instants import first_ms_from, instant, utc_day, utc_month
+from tallyhouse.functions.instants import first_ms_from, instant, month_no, utc_day, utc_month
 from tallyhouse.functions.numbers import money_sum, money_sum_or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.marts import Marts
+from tallyhouse.plans.marts import FACT_MONTH, Marts
 from tallyhouse.reports.star import activity_by_account
 
 
@@ -32,10 +32,15 @@ class Slicers:
     def apply(self, marts: Marts) -> Marts:
         """Filter the fact, so that any report on the result honours the slicers."""
         fact, accounts = marts.fact, marts.accounts
+        # The stored fact is partitioned by month, and only a filter on that column skips its folders.
+        month = F.col(FACT_MONTH) if FACT_MONTH in fact.columns else None
         if self.since is not None:
             fact = fact.where(F.col("event_time") >= instant(self.since))
+            fact = fact if month is None else fact.where(month >= month_no(instant(self.since)))
         if self.until is not None:
-            fact = fact.where(F.col("event_time") < instant(self.until))
+            last = instant(self.until - timedelta(microseconds=1))
+            fact = fact.where(F.col("event_time") <= last)
+            fact = fact if month is None else fact.where(month <= month_no(last))
         if self.transaction_types is not None:
             fact = fact.where(F.col("transaction_type").isin(list(self.transaction_types)))
         if self.account_types is not None:

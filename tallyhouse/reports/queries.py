@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.instants import event_time, midnight
 from tallyhouse.parallel import concurrently
 from tallyhouse.plans.marts import Marts
-from tallyhouse.plans.queries import backfilled_warehouse
+from tallyhouse.plans.queries import backfilled_warehouse, open_warehouse
 from tallyhouse.reports import customers, dashboard, money_flow, star
 from tallyhouse.sources.dataset import read_logs
 from tallyhouse.storage.scratch import materialize
@@ -30,8 +30,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, location: str | None =
     return dashboard.refresh(backfilled_warehouse(spark, data_dir, location, [datetime.now(UTC)]))
 
 
-def dashboard_sliced(spark: SparkSession, data_dir: str, slicers: money_flow.Slicers = SAVINGS_SLICE) -> DataFrame:
-    """Give the points of all dashboard visuals as they appear under a setting of the slicers."""
+def dashboard_sliced(
+    spark: SparkSession, data_dir: str, slicers: money_flow.Slicers = SAVINGS_SLICE, location: str | None = None
+) -> DataFrame:
+    """Give the points of all dashboard visuals as they appear under a setting of the slicers.
+
+    They come from the stored marts of the warehouse at `location`, or without one from the logs.
+    """
+    if location:
+        return dashboard.sliced(open_warehouse(spark, location), slicers)
     marts = slicers.apply_to_logs(read_logs(spark, data_dir))
     # Cards and charts each read the slice, which is small beside the logs behind it.
     shown = marts.fact.select("account_id", "transaction_type", "amount", "event_time")

@@ -1,15 +1,17 @@
 """A data folder: the bank's change data as Parquet tables named `<table>.parquet`.
 
-It holds the three raw logs, an archive of broker messages (`change_messages`) and an archive of the
-landing folder (`landed_files`). Schemas are declared, so opening a table reads no file footers.
+It holds the three raw logs, an archive of broker messages (`change_messages`), repairs for the unusable
+ones (`repaired_messages`), an archive of the landing folder (`landed_files`) and the verdicts of fraud
+reviews (`fraud_labels`). Schemas are declared, so opening a table reads no file footers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.bank import TABLES, Columns, RawLogs, SourceTable, ddl
 
@@ -22,6 +24,16 @@ MESSAGE_COLUMNS = {
     "broker_time": "timestamp",
 }
 OBJECT_COLUMNS = {"object_path": "string", "landed_at": "timestamp", "content": "binary"}
+REPAIR_COLUMNS = {
+    **{name: sql_type for name, sql_type in MESSAGE_COLUMNS.items() if name != "broker_time"},
+    "repaired_at": "timestamp",
+}
+REVIEW_COLUMNS = {"transaction_id": "bigint", "is_fraud": "boolean", "reviewed_at": "timestamp"}
+
+BATCH_BYTES = "spark.tallyhouse.batchBytes"
+"""Session setting: the most bytes of files that a stream reads from one input in a micro-batch."""
+
+_DEFAULT_BATCH_BYTES = 16 * 2**30
 
 
 @dataclass(frozen=True)
@@ -35,12 +47,25 @@ class Archive:
     def narrowed(self, names: Collection[str]) -> Archive:
         return replace(self, columns={name: sql_type for name, sql_type in self.columns.items() if name in names})
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(self.columns)).parquet(self.path)
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The `path`, `size_bytes` and `modified_micros` of each file, which together identify its content."""
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return listing.select(
+            "path", F.col("length").alias("size_bytes"), F.unix_micros("modificationTime").alias("modified_micros")
+        )
+
+    def read(self, spark: SparkSession, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all files, or of those at `paths`."""
+        return spark.read.schema(ddl(self.columns)).parquet(*([self.path] if paths is None else paths))
+
+    def stream(self, spark: SparkSession, bytes_per_batch: int) -> DataFrame:
+        # Only as a pattern may the path of a stream be a single file.
+        pattern = f"{self.path[:-1]}[{self.path[-1]}]"
+        return spark.readStream.schema(ddl(self.columns)).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
-    def stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
-        reader = spark.readStream.schema(ddl(self.columns))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path)
+
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
 
 
 def log_archive(data_dir: str, table: SourceTable) -> Archive:
@@ -65,3 +90,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(f"{data_dir}/landed_files.parquet", OBJECT_COLUMNS, clock="landed_at").read(spark)
+
+
+def read_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Archive(f"{data_dir}/repaired_messages.parquet", REPAIR_COLUMNS, clock="repaired_at").read(spark)
+
+
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Archive(f"{data_dir}/fraud_labels.parquet", REVIEW_COLUMNS, clock="reviewed_at").read(spark)

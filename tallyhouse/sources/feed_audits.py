@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ACCOUNT, CUSTOMERS, DELETE_OP, OFFSET_COLUMNS, TRANSACTIONS
+from tallyhouse.bank import DELETE_OP, OFFSET_COLUMNS, ORDER_COLUMNS, TABLES
 from tallyhouse.functions.instants import file_stamp
 from tallyhouse.functions.numbers import floor_div
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import pad_to, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.ordered import Timelines, running_count
 from tallyhouse.sources.messages import POSITION, changes, flatten, image_fields, per_table
 from tallyhouse.storage.scratch import materialize
 
+EVENT_COLUMNS = {
+    "table_name": "string",
+    "row_id": "bigint",
+    "parent_id": "bigint",
+    "op": "string",
+    **ORDER_COLUMNS,
+}
+"""What it takes of a change or a delete to tell whether its row still exists."""
+
 _OFFSETS_PER_BLOCK = 2**14
 
 
@@ -112,25 +121,26 @@ def batch_manifest(decoded: DataFrame, batch_rows: int) -> DataFrame:
 
 
 def row_states(decoded: DataFrame) -> DataFrame:
-    """Whether each row is live, deleted, or cascaded away with its customer or account.
+    """Whether each row of the feed is live, deleted, or cascaded away with its customer or account."""
+    parent_id = per_table(lambda table: F.expr(table.parent_key or "NULL"))
+    events = pad_to(flatten(decoded.where("reason IS NULL")).withColumn("parent_id", parent_id), EVENT_COLUMNS)
+    return last_events_with_state(events).select("table_name", "row_id", "state", F.col("ts_ms").alias("last_ts_ms"))
+
+
+def last_events_with_state(events: DataFrame) -> DataFrame:
+    """Each row's last event, with the `state` in which that leaves it.
 
     The source cascades deletes down from customers to accounts to transactions, but the feed may lack
     the events of the cascade. A change that follows a delete revives the row.
     """
-    parent_id = F.when(F.col("table_name") == ACCOUNT.name, F.col("customer_id")).when(
-        F.col("table_name") == TRANSACTIONS.name, F.col("account_id")
-    )
-    events = flatten(decoded.where("reason IS NULL AND row_id IS NOT NULL")).select(
-        "table_name", "row_id", "ts_ms", *OFFSET_COLUMNS, "op", parent_id.alias("parent_id")
-    )
-    last_events = materialize(latest_by_key(events, ["table_name", "row_id"]))
+    last_events = materialize(latest_by_key(events.where("row_id IS NOT NULL"), ["table_name", "row_id"]))
 
     state = F.when(F.col("op") == DELETE_OP, "deleted").when(F.col("parent_gone"), "cascaded").otherwise("live")
     levels: list[DataFrame] = []
     gone = last_events.limit(0)
-    for table in (CUSTOMERS, ACCOUNT, TRANSACTIONS):
+    for table in TABLES:
         parents = gone.select(F.col("row_id").alias("parent_id"), F.lit(True).alias("parent_gone"))
         rows = lookup(last_events.where(F.col("table_name") == table.name), parents, "parent_id")
-        levels.append(rows.select("table_name", "row_id", state.alias("state"), F.col("ts_ms").alias("last_ts_ms")))
+        levels.append(rows.withColumn("state", state))
         gone = levels[-1].where("state <> 'live'")
     return union_all(levels)

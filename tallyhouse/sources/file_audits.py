@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,14 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.landed_files import FAILED, LOADED, LOADED_ROW_COLUMNS, OpenedFiles
 from tallyhouse.sources.messages import per_table
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_measuring
 from tallyhouse.storage.tables import StoredTable
 
+Opener = Callable[[DataFrame], OpenedFiles]
+
+_PREVIEW_FILES = (4, 100_000)
+"""How many files a preview opens in its first step, and at most in one."""
+
 
 def file_counters(ledger: DataFrame) -> DataFrame:
     """File, byte and row counts of a load: one row per table, even one without files, and a `total`."""
@@ -37,6 +44,22 @@ def file_counters(ledger: DataFrame) -> DataFrame:
     )
 
 
+def preview(objects: DataFrame, open_some: Opener, table: SourceTable, rows: int) -> DataFrame:
+    """The first rows that a load would take, by path and position. Files are opened in order until enough are."""
+    position, (step, largest_step) = ["object_path", "file_row"], _PREVIEW_FILES
+    found, missing = [], rows
+    while True:
+        next_paths = objects.select("object_path").orderBy("object_path").limit(step)
+        last, files = next_paths.agg(F.max("object_path"), F.count("*")).first()
+        opened = open_some(objects.where(F.col("object_path") <= F.lit(last))).materialized()
+        loaded, count = materialize_measuring(opened.rows_of(table), F.count("*"))
+        found.append(loaded.select(*position, *table.columns, "op", "ts_ms"))
+        missing -= count
+        if missing <= 0 or files < step:
+            return union_all(found).orderBy(*position).limit(rows)
+        objects, step = objects.where(F.col("object_path") > last), min(8 * step, largest_step)
+
+
 def schema_drift(files: OpenedFiles) -> DataFrame:
     """Per table, column and kind, how many readable files have it; kind `absent` counts those without."""
     # Files share a handful of layouts, so everything after this step is small.

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.messages import TOPICS
 
+_MESSAGES_PER_BATCH = 20_000_000
+
 
 def read_topics(
     spark: SparkSession, bootstrap_servers: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream the three topics from their earliest message; `options` go to Spark's Kafka source."""
+    """Stream the three topics from their earliest message, in bounded batches; `options` go to Spark's Kafka source."""
     subscription = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(TOPICS),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(_MESSAGES_PER_BATCH),
     }
     return as_messages(spark.readStream.format("kafka").options(**{**subscription, **(options or {})}).load())
 

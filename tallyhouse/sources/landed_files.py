@@ -26,7 +26,7 @@ from tallyhouse.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(parquet_cells)
 
 SUFFIX = ".parquet"
-LOADED = "loaded"
+LOADED, SALVAGED = "loaded", "salvaged"
 FAILED = ("unreadable", "bad_values")
 
 LEDGER_COLUMNS = {
@@ -66,12 +66,17 @@ def table_of_path() -> Column:
     return F.coalesce(*(F.when(path.startswith(f"{table.name}/"), table.name) for table in TABLES))
 
 
+def is_candidate() -> Column:
+    """Whether a load tries the object at `object_path` at all."""
+    return table_of_path().isNotNull() & F.col("object_path").endswith(SUFFIX)
+
+
 @dataclass(frozen=True)
 class OpenedFiles:
     """Landed objects after reading.
 
     `records` holds a header per object and a record per row; `rejected` holds the paths of the files
-    with a bad row.
+    with a bad row. Such a row's record names its `bad_columns` and keeps its `original_values` as JSON.
     """
 
     records: DataFrame
@@ -85,6 +90,10 @@ class OpenedFiles:
         records = materialize(self.records)
         return OpenedFiles(records, materialize(_rejected(records)))
 
+    def without_bad_rows(self) -> OpenedFiles:
+        """The files as if their bad rows weren't there, the others keeping their positions."""
+        return OpenedFiles(self.records.where("NOT is_bad"), self.rejected.limit(0))
+
     def ledger(self) -> DataFrame:
         """One row per object: other_folder, other_suffix, unreadable, bad_values or loaded."""
         outcome = (
@@ -115,18 +124,23 @@ class OpenedFiles:
         return cast_to(self.rows().where(F.col("table_name") == table.name), loaded_columns(table))
 
 
-def open_files(objects: DataFrame) -> OpenedFiles:
-    """Read objects given as (object_path, landed_at, content), in the tasks that hold them."""
-    is_candidate = F.col("table_name").isNotNull() & F.col("object_path").endswith(SUFFIX)
-    inputs = objects.withColumn("table_name", table_of_path()).select(
+def open_files(objects: DataFrame, location: str | None = None) -> OpenedFiles:
+    """Read objects in the tasks that hold them.
+
+    They come with object_path, landed_at and either their `content` or, given the `location` of their
+    folder, their size_bytes and `stored_path` in it.
+    """
+    size, content = ("size_bytes", "stored_path") if location else ("octet_length(content)", "content")
+    inputs = objects.select(
         "object_path",
         F.unix_micros("landed_at").alias("landed_micros"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        "table_name",
-        F.when(is_candidate, F.col("content")).alias("content"),
+        F.expr(size).cast("bigint").alias("size_bytes"),
+        table_of_path().alias("table_name"),
+        F.when(is_candidate(), F.col(content)).alias("content"),
     )
     ready_types = {name: to_arrow_type(DataType.fromDDL(sql_type)) for name, sql_type in _READY_COLUMNS.items()}
-    reader = parquet_cells.CellReader({table.name: list(table.landed_columns) for table in TABLES}, ready_types)
+    wanted = {table.name: list(table.landed_columns) for table in TABLES}
+    reader = parquet_cells.CellReader(wanted, ready_types, location)
     records = _convert(map_in_arrow(inputs, reader, reader.schema))
     return OpenedFiles(records, _rejected(records))
 
@@ -137,13 +151,26 @@ def _rejected(records: DataFrame) -> DataFrame:
 
 def _convert(cells: DataFrame) -> DataFrame:
     """Give the cells their raw types, and mark the rows that spoil their file as `is_bad`."""
-    texts = {name: name + parquet_cells.TEXT for name in _CELL_COLUMNS}
     typed = cells.withColumns(_typed_columns()).withColumn("row_id", per_table(lambda table: F.col(table.key)))
-    incomplete = F.expr("row_id IS NULL OR op IS NULL OR ts_ms IS NULL")
-    lost_a_value = F.expr(" OR ".join(f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in _CHECKED_COLUMNS))
-    is_bad = F.col("file_row").isNotNull() & (incomplete | lost_a_value | F.col("is_opaque"))
-    judged = typed.withColumn("is_bad", is_bad).drop("landed_micros", "is_opaque", *texts.values())
-    return computed_once(judged, "is_bad")
+    blamed = computed_once(typed.withColumn("bad_columns", F.expr(_bad_columns_sql())), "bad_columns")
+    originals = ", ".join(f"'{name}', coalesce({name}{parquet_cells.TEXT}, string({name}))" for name in _CELL_COLUMNS)
+    is_bad = F.expr("file_row IS NOT NULL AND bad_columns <> ''")
+    judged = blamed.withColumns(
+        {"is_bad": is_bad, "original_values": F.when(is_bad, F.expr(f"to_json(named_struct({originals}))"))}
+    )
+    return judged.drop("landed_micros", "opaque_columns", *(name + parquet_cells.TEXT for name in _CELL_COLUMNS))
+
+
+def _bad_columns_sql() -> str:
+    """The sorted names of the columns whose value doesn't convert, or that are required and have none."""
+    required = {"op": "true", "ts_ms": "true", **{table.key: f"table_name = '{table.name}'" for table in TABLES}}
+
+    def blame(name: str) -> str:
+        is_unfit = f"({name} IS NULL OR array_contains(opaque_columns, '{name}'))"
+        is_lost = f"{name}{parquet_cells.TEXT} IS NOT NULL AND {is_unfit}"
+        return f"IF({is_lost} OR {name} IS NULL AND {required.get(name, 'false')}, '{name}', NULL)"
+
+    return f"concat_ws(',', {', '.join(map(blame, sorted(_CHECKED_COLUMNS)))})"
 
 
 @cache

@@ -1,35 +1,34 @@
-"""The landing folder: one subfolder per table, to which files are only ever added."""
+"""The landing folder: one subfolder per table, to which files are added as they arrive."""
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import dealt_evenly
-from tallyhouse.sources.dataset import OBJECT_COLUMNS
+from tallyhouse.bank import ddl
+from tallyhouse.operators.frames import dealt_evenly, literal_rows, map_in_arrow, union_all
+from tallyhouse.sources import folder_steps
+from tallyhouse.sources.landed_files import OpenedFiles, is_candidate, open_files
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize_measuring
+from tallyhouse.storage.scratch import materialize, materialize_measuring, shared_folder
 from tallyhouse.storage.tables import StoredTable
+from tallyhouse.storage.task_files import open_folder
 
-_LISTING_COLUMNS = {
-    "stored_path": "string",
-    "object_path": "string",
-    "landed_at": "timestamp",
-    "size_bytes": "bigint",
-}
+cloudpickle.register_pickle_by_value(folder_steps)
+
+_INDEX_COLUMNS = {"object_path": "string", "landed_at": "timestamp", "stored_path": "string"}
 _FILES_PER_TASK = 2_000
 _BYTES_PER_TASK = 32 * 2**20
-# Folder names without a dot and a file name with one, none of them hidden. Such paths can't collide,
-# leave the landing folder or be overlooked by Spark's listing.
-_PLAIN_PATH = r"\A([A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,149}(\.[A-Za-z0-9]{1,20}){1,3}\z"
 
 
 class LandingFolder:
-    """Lists and reads the objects of a landing folder, and restores archived ones into it.
+    """Lists and reads the objects of a landing folder in tasks, and restores archived ones into it.
 
     An object's `landed_at` is its modification time. Restored objects keep their original path and time
     through an index in a hidden subfolder.
@@ -37,74 +36,81 @@ class LandingFolder:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._restored = StoredTable(folder / "_restored", _LISTING_COLUMNS)
+        self._restored = StoredTable(folder / folder_steps.INDEX, _INDEX_COLUMNS)
 
-    def fetch(self, choose: Callable[[DataFrame], DataFrame] = lambda listing: listing) -> DataFrame | None:
-        """Objects at any depth as (object_path, landed_at, content), or None if there are none.
+    def listing(self) -> DataFrame:
+        """The object_path, landed_at and size_bytes of every file at any depth, none of which is opened.
 
-        `choose` filters the listing, which has object_path, landed_at and size_bytes. Spark applies a
-        filter on the modification time before it opens a file, so files older than all of the chosen ones
-        are never read again.
+        Unlike Spark's own listing, this shows empty files and names that start with a dot or underscore.
         """
-        files = self._files()
-        chosen, (count, size, oldest) = materialize_measuring(
-            choose(self._listing(files)), F.struct(F.count("*"), F.sum("size_bytes"), F.min("modified_micros"))
+        if not self.folder.exists():
+            raise FileNotFoundError(f"[PATH_NOT_FOUND] there is no landing folder at {self.folder}")
+        list_folders = partial(folder_steps.list_folders, str(self.folder))
+        folders, waiting, levels = literal_rows(self.folder.spark, {"stored_path": "string"}, [[""]]), 1, []
+        while waiting:
+            entries, waiting = materialize_measuring(
+                map_in_arrow(folders, list_folders, folder_steps.ENTRIES), F.count_if("is_folder")
+            )
+            levels.append(entries.where("NOT is_folder"))
+            folders = entries.where("is_folder").select("stored_path").repartition(self._cores)
+        restored = self._restored.read().groupBy("stored_path", "object_path").agg(F.max("landed_at").alias("at"))
+        return union_all(levels).join(restored, "stored_path", "left").select(
+            "stored_path",
+            F.coalesce("object_path", "stored_path").alias("object_path"),
+            F.coalesce("at", F.timestamp_micros("modified_micros")).alias("landed_at"),
+            "size_bytes",
         )
-        if not count:
-            return None
-        # Left alone, Spark starts a task for every 32 files, however small they are.
-        tasks = max(self._cores, count // _FILES_PER_TASK, size // _BYTES_PER_TASK)
-        recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-        filled = recent.coalesce(tasks).join(chosen, "stored_path")
-        # Spark's scan passes over empty files.
-        empty = chosen.where("size_bytes = 0").withColumn("content", F.lit(b""))
-        return filled.select(*OBJECT_COLUMNS).union(empty.select(*OBJECT_COLUMNS))
+
+    def open(self, listed: DataFrame) -> OpenedFiles:
+        """Read some rows of the listing. Only paths are dealt out to the tasks, and only candidates are opened."""
+        count, size = listed.agg(F.count("*"), F.zeroifnull(F.sum(F.when(is_candidate(), F.col("size_bytes"))))).first()
+        tasks = max(min(self._cores, count), count // _FILES_PER_TASK, min(size // _BYTES_PER_TASK, count), 1)
+        return open_files(listed.repartition(tasks), str(self.folder))
 
     def restore(self, objects: DataFrame) -> None:
         """Write archived (object_path, landed_at, content) rows as files, from the executors."""
-        root = str(self.folder).replace("s3a://", "s3://", 1)
-        listing_names = list(_LISTING_COLUMNS)
-
-        def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from pyarrow.fs import FileSystem
-
-            file_system, base = FileSystem.from_uri(root.removeprefix("file:"))
-            for batch in batches:
-                paths = [f"{base}/{path}" for path in batch["stored_path"].to_pylist()]
-                for parent in set(map(posixpath.dirname, paths)):
-                    file_system.create_dir(parent)
-                for path, content in zip(paths, batch["content"]):
-                    with file_system.open_output_stream(path, compression=None) as file:
-                        file.write(content.as_buffer())
-                yield batch.select(listing_names)
-
         self.folder.create()
-        sized = objects.withColumns(
-            {"stored_path": _stored_path(), "size_bytes": F.octet_length("content").cast("bigint")}
-        )
-        self._restored.append(dealt_evenly(sized).mapInArrow(write_files, sized.select(*listing_names).schema))
-
-    def _listing(self, files: DataFrame) -> DataFrame:
-        """Every object with its size and time. No file is opened."""
-        on_disk = files.select("stored_path", "length", "modificationTime").coalesce(self._cores)
-        return on_disk.join(self._restored.read().distinct(), "stored_path", "full").select(
-            "stored_path",
-            F.coalesce("object_path", "stored_path").alias("object_path"),
-            F.coalesce("landed_at", "modificationTime").alias("landed_at"),
-            F.coalesce("length", "size_bytes").alias("size_bytes"),
-            F.unix_micros("modificationTime").alias("modified_micros"),
-        )
+        placed = dealt_evenly(self._with_stored_paths(objects)).select(*_INDEX_COLUMNS, "content")
+        write_files = partial(folder_steps.write_files, str(self.folder))
+        self._restored.append(placed.mapInArrow(write_files, ddl(_INDEX_COLUMNS)))
+
+    def _with_stored_paths(self, objects: DataFrame) -> DataFrame:
+        """Objects keep their paths, but for one whose path is a folder of others, as an object store allows."""
+        parents = "transform(split(object_path, '/'), (name, depth) -> substring_index(object_path, '/', depth))"
+        folders = objects.selectExpr(f"explode({parents}) AS object_path").distinct()
+        taken = materialize(folders.join(objects, "object_path", "semi").withColumn("suffix", F.lit("/")))
+        marked = objects.join(taken, "object_path", "left")
+        return marked.withColumn("stored_path", F.concat_ws("", "object_path", "suffix"))
 
     @property
     def _cores(self) -> int:
         return self.folder.spark.sparkContext.defaultParallelism
 
-    def _files(self) -> DataFrame:
-        files = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        inside = F.substr(F.col("path"), F.lit(len(str(self.folder).rstrip("/")) + 2))
-        return files.load(str(self.folder)).withColumn("stored_path", inside)
 
+class WorkingCopy(LandingFolder):
+    """Archived objects laid out in a new folder, as files with names of its own making.
+
+    This is the only kind of landing folder that the library ever removes a file from.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(shared_folder(spark).session_child("landing"))
+
+    def discard(self, listed: DataFrame) -> None:
+        """Remove the copies of the objects with these `object_path` values. Doing so again changes nothing."""
+        location = str(self.folder)
+
+        def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = open_folder(location)
+            for batch in batches:
+                for name in batch["stored_path"].to_pylist():
+                    with suppress(FileNotFoundError):
+                        files.delete_file(f"{base}/{name}")
+                yield batch
+
+        written = self._restored.read().join(listed.select("object_path"), "object_path", "semi").select("stored_path")
+        written.mapInArrow(remove, written.schema).write.format("noop").mode("append").save()
 
-def _stored_path() -> Column:
-    path = F.col("object_path")
-    return F.when(path.rlike(_PLAIN_PATH), path).otherwise(F.concat(F.lit("renamed/"), F.sha2(path, 256)))
+    def _with_stored_paths(self, objects: DataFrame) -> DataFrame:
+        name = F.sha2(F.concat(F.lit(str(self.folder)), "object_path"), 256)
+        return objects.withColumn("stored_path", F.concat_ws("/", F.left(name, F.lit(1)), name))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import DELETE_OP, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, SourceTable
 from tallyhouse.functions.instants import event_time
-from tallyhouse.functions.json_values import from_json_value, object_type, with_parsed_object
+from tallyhouse.functions.json_values import from_json_value, is_rounded_number, object_type, with_parsed_object
 from tallyhouse.operators.frames import computed_once
 
-TOPICS = tuple(f"banking.public.{table.name}" for table in TABLES)
+TOPIC_PREFIX = "banking.public."
+TOPICS = tuple(TOPIC_PREFIX + table.name for table in TABLES)
 POSITION = ("topic", "partition_no", "log_offset")
 
 DELETE_COLUMNS = {
@@ -148,8 +149,18 @@ def _image_columns() -> dict[str, Column]:
     fields = {
         name: F.when(
             F.col("table_name").isin([table.name for table in TABLES if name in table.columns]),
-            from_json_value(F.col("after")[name], sql_type),
+            _image_value(name, sql_type),
         )
         for name, sql_type in SOURCE_COLUMNS.items()
     }
     return {**fields, "event_time": event_time()}
+
+
+def _image_value(name: str, sql_type: str) -> Column:
+    member = F.col("after")[name]
+    if not sql_type.startswith("decimal"):
+        return from_json_value(member, sql_type)
+    image = f"after struct<{name}: {sql_type}>"
+    parsed_again = F.array(F.from_json("message_value", f"payload struct<{image}>, {image}"))
+    exact = F.transform(parsed_again, lambda parsed: F.coalesce(parsed["payload"]["after"], parsed["after"])[name])[0]
+    return F.when(is_rounded_number(member), exact).otherwise(from_json_value(member, sql_type))

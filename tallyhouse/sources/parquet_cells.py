@@ -3,7 +3,7 @@
 Each landed file has column types of its own, and some are cut off. Spark's reader takes one schema per
 scan and can only fail on such files or drop parts of them silently, so each is opened with Arrow.
 Conversion and validation stay in Spark. This module is shipped to the executors by value, so it imports
-nothing from the package.
+nothing from the package but `task_files`.
 """
 
 from __future__ import annotations
@@ -15,14 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+
+from tallyhouse.storage.task_files import open_folder
 
 TEXT = "_text"
 """The suffix of the columns that hold cells for Spark to convert."""
 
 _ROWS_PER_BATCH = 20_000
+_MAGIC = b"PAR1"
 _INSTANT = pa.timestamp("us", "UTC")
 _OBJECT_FIELDS = {"object_path": pa.string(), "landed_micros": pa.int64(), "size_bytes": pa.int64()}
 _FILE_COLUMNS = pa.list_(pa.struct({"name": pa.string(), "kind": pa.string()}))
+_NAMES = pa.list_(pa.string())
 _KINDS = (
     (pa.types.is_integer, "integer"),
     (pa.types.is_floating, "float"),
@@ -37,28 +42,38 @@ _KINDS = (
 class CellReader:
     """A `mapInArrow` function over (object_path, landed_micros, size_bytes, table_name, content).
 
+    With a `location`, `content` holds a path in that folder instead of bytes, and the task reads the file.
+
     Each object gives a header record, whose `file_row` is null and whose `file_columns` is null unless
     the content is readable. A readable file also gives one record per row, with the columns `wanted`
-    for its table: as they are if they have their type in `ready_types`, else as text. `is_opaque` marks a
-    row with a value that has no text, such as a list.
+    for its table: as they are if they have their type in `ready_types`, else as text. `opaque_columns`
+    names those whose text only describes a value that no column can hold, such as a list.
     """
 
-    def __init__(self, wanted: Mapping[str, Sequence[str]], ready_types: Mapping[str, pa.DataType]):
+    def __init__(
+        self, wanted: Mapping[str, Sequence[str]], ready_types: Mapping[str, pa.DataType], location: str | None
+    ):
         self.wanted = wanted
         self.ready_types = ready_types
+        self.location = location
         cells = {**ready_types, **{name + TEXT: pa.string() for names in wanted.values() for name in names}}
-        self.schema = pa.schema(
-            {**_OBJECT_FIELDS, "file_columns": _FILE_COLUMNS, "file_row": pa.int32(), "is_opaque": pa.bool_(), **cells}
-        )
+        about_rows = {"file_row": pa.int32(), "opaque_columns": _NAMES}
+        self.schema = pa.schema({**_OBJECT_FIELDS, "file_columns": _FILE_COLUMNS, **about_rows, **cells})
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             objects = batch.drop_columns("content")
-            for positions, files in _by_layout(batch):
+            for positions, files in _by_layout(batch["table_name"].to_pylist(), self._contents(batch["content"])):
                 for columns in self._records(objects.take(positions), files):
                     nulls = {field.name: pa.nulls(len(columns["object_path"]), field.type) for field in self.schema}
                     yield from pa.table(nulls | columns, self.schema).to_batches(_ROWS_PER_BATCH)
 
+    def _contents(self, column: pa.Array) -> Iterator[pa.Buffer | None]:
+        if self.location is None:
+            return (content.as_buffer() if content.is_valid else None for content in column)
+        files, base = open_folder(self.location)
+        return (path and _fetch(files, f"{base}/{path}") for path in column.to_pylist())
+
     def _records(self, objects: pa.RecordBatch, files: Sequence[pa.Table | None]) -> Iterator[dict]:
         """The columns of the header records, then those of the row records, for files of one layout."""
         headers = {name: objects[name] for name in _OBJECT_FIELDS}
@@ -69,19 +84,21 @@ class CellReader:
         yield headers | {"file_columns": pa.repeat(pa.scalar(layout, _FILE_COLUMNS), len(files))}
 
         sizes = [file.num_rows for file in files]
+        if not any(sizes):
+            return
         owners = np.repeat(np.arange(len(files)), sizes)
         rows = {name: column.take(owners) for name, column in headers.items()}
         rows["file_row"] = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
-        rows["is_opaque"] = pa.repeat(False, len(owners))
-        stacked = pa.concat_tables(files).combine_chunks()
+        stacked, opaque = pa.concat_tables(files).combine_chunks(), []
         found = [name.lower() for name in stacked.column_names]
         for name in set(found).intersection(self.wanted[objects["table_name"][0].as_py()]):
             column = stacked.column(found.index(name))
             try:
                 rows |= self._cells(name, column)
             except pa.ArrowNotImplementedError:
-                rows["is_opaque"] = pc.or_(rows["is_opaque"], column.is_valid())
-        yield rows
+                rows[name + TEXT] = _described(column)
+                opaque.append(name)
+        yield rows | {"opaque_columns": pa.repeat(pa.scalar(opaque, _NAMES), len(owners))}
 
     def _cells(self, name: str, column: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
         target = self.ready_types.get(name)
@@ -90,10 +107,12 @@ class CellReader:
         return {name: column} if column.type == target else {name + TEXT: _as_text(column)}
 
 
-def _by_layout(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[pa.Table | None]]]:
+def _by_layout(
+    table_names: Sequence[str], contents: Iterable[pa.Buffer | None]
+) -> Iterator[tuple[list[int], list[pa.Table | None]]]:
     """Open the files and group them by table and schema, so that small ones are converted together."""
     groups, buffered = defaultdict(lambda: ([], [])), 0
-    for position, (table_name, content) in enumerate(zip(batch["table_name"].to_pylist(), batch["content"])):
+    for position, (table_name, content) in enumerate(zip(table_names, contents)):
         file = _open(content)
         positions, files = groups[None if file is None else (table_name, file.schema.remove_metadata())]
         positions.append(position)
@@ -106,11 +125,22 @@ def _by_layout(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[pa.Table
     yield from groups.values()
 
 
-def _open(content: pa.BinaryScalar) -> pa.Table | None:
-    if not content.is_valid:
+def _fetch(files: FileSystem, path: str) -> pa.Buffer | None:
+    """A file's bytes, unless it is gone or doesn't end like Parquet. A failing store fails the task instead."""
+    try:
+        with files.open_input_file(path) as file:
+            ends_right = file.size() > len(_MAGIC) and file.read_at(len(_MAGIC), file.size() - len(_MAGIC)) == _MAGIC
+            file.seek(0)
+            return file.read_buffer() if ends_right else None
+    except FileNotFoundError:
+        return None
+
+
+def _open(content: pa.Buffer | None) -> pa.Table | None:
+    if content is None:
         return None
     try:
-        source = pa.BufferReader(content.as_buffer())
+        source = pa.BufferReader(content)
         file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us").read(use_threads=False)
     except MemoryError:
         # Arrow's out-of-memory error is an ArrowException too, but says nothing about the file.
@@ -128,6 +158,12 @@ def _kind(arrow_type: pa.DataType) -> str:
     return next((kind for is_kind, kind in _KINDS if is_kind(arrow_type)), "other")
 
 
+def _described(column: pa.ChunkedArray) -> pa.Array:
+    values = column.combine_chunks()
+    texts = (values[row : row + 1].to_string(skip_new_lines=True, window=1000)[1:-1] for row in range(len(values)))
+    return pc.if_else(values.is_valid(), pa.array(texts, pa.string()), None)
+
+
 def _as_text(column: pa.ChunkedArray) -> pa.ChunkedArray:
     """Each value's text. Only the column's type can make this fail, so one file can't spoil its group."""
     if pa.types.is_timestamp(column.type):

@@ -1,4 +1,7 @@
-"""Queries over a data folder's archived change messages and landed files."""
+"""Queries over a data folder's archived change messages and landed files.
+
+Those that take a `landing` folder look at the files in it instead, if one is given.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,8 @@ from tallyhouse.parallel import concurrently
 from tallyhouse.sources import feed_audits, file_audits, messages
 from tallyhouse.sources.dataset import read_landed_objects, read_messages
 from tallyhouse.sources.landed_files import OpenedFiles, open_files
+from tallyhouse.sources.landing_folder import LandingFolder
+from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import job_folder, scratch_scope
 from tallyhouse.storage.tables import store
 
@@ -52,14 +57,16 @@ def landing_batch_manifest(spark: SparkSession, data_dir: str, batch_rows: int =
     return feed_audits.batch_manifest(_decoded(spark, data_dir), batch_rows)
 
 
-def landed_file_ledger(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def landed_file_ledger(
+    spark: SparkSession, data_dir: str, location: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Store a list of all landed objects with their size and what a load makes of them."""
-    return store(_opened(spark, data_dir).ledger(), "file_ledger", location)
+    return store(_opened(spark, data_dir, landing).ledger(), "file_ledger", location)
 
 
-def load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_counters(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Count the files that a load lists, skips, rejects and loads, per table and in total."""
-    return file_audits.file_counters(_opened(spark, data_dir).ledger())
+    return file_audits.file_counters(_opened(spark, data_dir, landing).ledger())
 
 
 def landed_file_preview(
@@ -68,17 +75,16 @@ def landed_file_preview(
     pattern: str = r"customers/.*customers_[0-9_]+\.parquet",
     table: SourceTable = CUSTOMERS,
     rows: int = 5,
+    landing: str | None = None,
 ) -> DataFrame:
     """Show the first rows of the loadable files whose whole path matches a regular expression."""
-    objects = read_landed_objects(spark, data_dir).where(F.col("object_path").rlike(rf"\A(?:{pattern})\z"))
-    loaded = open_files(dealt_evenly(objects)).materialized().rows_of(table)
-    position = ["object_path", "file_row"]
-    return loaded.select(*position, *table.columns, "op", "ts_ms").orderBy(*position).limit(rows)
+    objects, open_some = _objects(spark, data_dir, landing)
+    return file_audits.preview(objects.where(F.col("object_path").rlike(rf"\A(?:{pattern})\z")), open_some, table, rows)
 
 
-def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_schema_drift(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Count how column names and types vary between the landed files, to notice a writer that changed."""
-    return file_audits.schema_drift(_opened(spark, data_dir))
+    return file_audits.schema_drift(_opened(spark, data_dir, landing))
 
 
 def landed_file_compaction(
@@ -103,5 +109,14 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode(on_all_cores(read_messages(spark, data_dir)))
 
 
-def _opened(spark: SparkSession, data_dir: str) -> OpenedFiles:
-    return open_files(dealt_evenly(read_landed_objects(spark, data_dir)))
+def _objects(spark: SparkSession, data_dir: str, landing: str | None) -> tuple[DataFrame, file_audits.Opener]:
+    """The landed objects, and the way to open any choice of them."""
+    if landing is None:
+        return read_landed_objects(spark, data_dir), lambda objects: open_files(dealt_evenly(objects))
+    folder = LandingFolder(Folder(spark, landing))
+    return folder.listing(), folder.open
+
+
+def _opened(spark: SparkSession, data_dir: str, landing: str | None = None) -> OpenedFiles:
+    objects, open_some = _objects(spark, data_dir, landing)
+    return open_some(objects)

@@ -38,10 +38,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def file_count(self) -> int:
-        """The number of files at any depth."""
-        return self._fs.getContentSummary(self._path).getFileCount()
-
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 

@@ -7,6 +7,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,15 +21,24 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that every executor can reach. Only a local session may go without one."""
+    """The folder that every executor can reach. A local session without one gets one that goes when it ends."""
     context = spark.sparkContext
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    is_local = context.master.partition("[")[0] == "local"
     if not location:
-        if context.master.partition("[")[0] != "local":
+        if not is_local:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(str(Folder(spark, Path(tempfile.gettempdir()).as_uri()).session_child("tallyhouse")))
         location = context.getCheckpointDir()
-    return Folder(spark, location)
+    folder = Folder(spark, location)
+    if not is_local and str(folder).startswith("file:"):
+        _warn_of_local_path(str(folder))
+    return folder
+
+
+@cache
+def _warn_of_local_path(location: str) -> None:
+    log.warning("%s is a local path: it must be a mount that every executor shares", location)
 
 
 def job_folder(spark: SparkSession, job: str, location: str | Folder | None = None) -> Folder:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import Columns
-from tallyhouse.operators.frames import cast_to, lowest, pad_to
+from tallyhouse.operators.frames import cast_to, pad_to
 from tallyhouse.operators.latest import challenge
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import StoredTable
@@ -35,8 +35,7 @@ class CountedRows:
     def update(self, batch: DataFrame, version: int) -> DataFrame:
         """Enter what the batch changes, and return these entries."""
         rows = pad_to(batch, self.columns)
-        # Ids are serial, so files from before the batch's oldest id are skipped unread.
-        entered = self.journal.read(before=version).where("sign = 1").where(F.col(self.key) >= lowest(rows, self.key))
+        entered = self.journal.read(before=version).where("sign = 1").where(self.journal.near(rows, self.key))
         holders = entered.drop("sign").join(rows.select(self.key).distinct(), self.key, "semi")
         won = challenge(holders, rows, self.key, self.earliest).where("new IS NOT NULL")
         entries = won.selectExpr("stack(2, 1, new, -1, old) AS (sign, row)").where("row IS NOT NULL")

@@ -8,19 +8,25 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import Columns, ddl
-from tallyhouse.operators.frames import cast_to, no_rows
+from tallyhouse.operators.frames import cast_to, no_rows, no_rows_sql
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.upsert import differences
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.pruning import covering_ranges
 from tallyhouse.storage.scratch import job_folder
 
+PRUNE_FROM_BYTES = "spark.tallyhouse.pruneFromBytes"
+"""Session setting: the size of a table from which a lookup first works out which parts it can skip."""
+
+_DEFAULT_PRUNE_FROM_BYTES = 32 * 2**20
 _FULL, _DELTA, _DROPPED = "full", "delta", "dropped"
 _WRITE_NAME = re.compile(rf"v(\d+)-({_FULL}|{_DELTA}|{_DROPPED})")
 _VERSION, _DELETED = "_version", "_deleted"
@@ -41,8 +47,8 @@ class StoredTable:
     A subfolder holds either the full table or a delta: appended rows or, if the table has a `key`, the
     rows that replace or delete earlier ones. Readers combine the newest full copy with the deltas after
     it, so a failed write leaves the table as it was and a merge writes only what changed. After every
-    `compact_after` deltas a new full copy may be written, sorted so that filters on the key, or else on
-    the first column, skip files.
+    `compact_after` deltas a new full copy may be written. Deltas and such copies are sorted, so that filters
+    on the key, or else on the first column, skip most of them. Full copies have the folders of `partition_by`.
 
     A write may name its version, and does nothing if that version exists. A stream that writes under
     its batch id and reads `before` it can thus replay a batch safely. One writer at a time is assumed.
@@ -54,12 +60,14 @@ class StoredTable:
         columns: Columns,
         key: Sequence[str] = (),
         *,
+        partition_by: Sequence[str] = (),
         rows_per_file: int = 0,
         compact_after: int | None = 32,
     ):
         self.folder = folder
         self.columns = dict(columns)
         self.key = list(key)
+        self.partition_by = list(partition_by)
         self.rows_per_file = rows_per_file
         self.compact_after = compact_after
 
@@ -93,7 +101,15 @@ class StoredTable:
         """The rows that agree with a row of `keys`, whose columns are some of the key columns."""
         if not set(keys.columns) <= set(self.key):
             raise ValueError(f"{keys.columns} are not all part of the key {self.key}")
-        return self.read(before, lambda rows: join_null_safe(rows, keys.distinct(), keys.columns, "semi"))
+        near = self.near(keys, keys.columns[0])
+        return self.read(before, lambda rows: join_null_safe(rows.where(near), keys.distinct(), keys.columns, "semi"))
+
+    def near(self, values: DataFrame, name: str, margin: int = 0, spanned_by: tuple[str, str] | None = None) -> Column:
+        """The `covering_ranges` of the values, unless this table is so small that scanning it is cheaper."""
+        threshold = int(self.folder.spark.conf.get(PRUNE_FROM_BYTES, str(_DEFAULT_PRUNE_FROM_BYTES)))
+        sizes = accumulate((self.folder / write.name).size_bytes() for write in self._live())
+        is_large = any(size >= threshold for size in sizes)
+        return covering_ranges(values, name, margin, spanned_by) if is_large else F.lit(True)
 
     def unresolved(self, before: int | None = None) -> DataFrame:
         """A superset of the rows that needs no shuffle: it may still hold replaced and deleted ones."""
@@ -110,7 +126,7 @@ class StoredTable:
             return
         # Rebalancing gives a quiet partition one file, yet splits a heavy one over many tasks.
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        self._publish(_Write(version, _FULL), cast_to(balanced, self.columns), partition_by)
+        self._publish(_Write(version, _FULL), cast_to(balanced, self.columns), partition_by or self.partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         if self.key:
@@ -133,6 +149,27 @@ class StoredTable:
     def drop(self) -> None:
         (self.folder / _Write(self.next_version(), _DROPPED).name).create()
 
+    def has_version(self, version: int) -> bool:
+        return any(write.version == version for write in self._writes())
+
+    def sql(self) -> str:
+        """A query for a view of the present rows of a table whose key is never null."""
+        live, names, key = self._live(), ", ".join(self.columns), ", ".join(self.key)
+        base = self.folder / live[0].name
+        # A partitioned copy without rows has no file to tell its schema.
+        if live[0].kind == _FULL and base.names():
+            stored = f"SELECT {names} FROM parquet.`{base}`"
+        else:
+            stored = no_rows_sql(self.columns)
+        if not (deltas := [write.name for write in live if write.kind == _DELTA]):
+            return stored
+        changed = f"parquet.`{self.folder}/{{{','.join(deltas)}}}`"
+        ranked = f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_VERSION} DESC) AS _rank FROM {changed}"
+        return (
+            f"SELECT {names} FROM ({stored}) LEFT ANTI JOIN (SELECT {key} FROM {changed}) USING ({key}) "
+            f"UNION ALL SELECT {names} FROM ({ranked}) WHERE _rank = 1 AND NOT {_DELETED}"
+        )
+
     def live_folders(self) -> list[str]:
         """The subfolders that make up the present contents."""
         return self._paths(self._live())
@@ -168,6 +205,8 @@ class StoredTable:
     def _scan(self, writes: Sequence[_Write], columns: Columns) -> DataFrame:
         if not writes:
             return no_rows(self.folder.spark, columns)
+        if self.partition_by and writes[0].kind == _FULL and len(writes) > 1:
+            return self._scan(writes[:1], columns).union(self._scan(writes[1:], columns))
         return self.folder.spark.read.schema(ddl(columns)).parquet(*self._paths(writes)).selectExpr(*columns)
 
     def _newest(self, changed: DataFrame, deltas: Sequence[_Write]) -> DataFrame:
@@ -183,9 +222,11 @@ class StoredTable:
     def _add_delta(self, rows: DataFrame, version: int | None) -> None:
         if (version := self._unwritten(version)) is None:
             return
-        self._publish(_Write(version, _DELTA), cast_to(rows.withColumn(_VERSION, F.lit(version)), self._delta_columns))
+        order = self.key or list(self.columns)[:1]
+        delta = cast_to(rows.withColumn(_VERSION, F.lit(version)), self._delta_columns)
+        self._publish(_Write(version, _DELTA), delta.sortWithinPartitions(order) if self.compact_after else delta)
         if self._is_worth_compacting():
-            self._publish(_Write(version, _FULL), self.read().orderBy(self.key or next(iter(self.columns))))
+            self._publish(_Write(version, _FULL), self.read().orderBy(*self.partition_by, *order), self.partition_by)
 
     def _is_worth_compacting(self) -> bool:
         """Waiting for the deltas to reach a quarter of the base keeps rewrites in proportion to writes."""

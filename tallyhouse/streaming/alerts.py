@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import OUTFLOW_TYPES, TRANSACTIONS
-from tallyhouse.functions.instants import DAY, micros, period_start
+from tallyhouse.functions.instants import DAY, HOUR, micros, period_no, period_start
 from tallyhouse.functions.numbers import TOTAL, money_sum_or_zero
-from tallyhouse.operators.frames import lowest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import sessions
 from tallyhouse.storage.folders import Folder
@@ -46,19 +45,25 @@ class OutflowAlerts(RevisingJob):
     def revise(self, entries: DataFrame, batch_id: int) -> None:
         day = period_start("window_start", DAY).alias("day")
         touched = materialize(_payments_by_window(entries).select("account_id", day).distinct())
-        first_day = lowest(touched, "day")
+        noon = F.timestamp_micros(F.unix_micros("day") + micros(DAY / 2))
+
+        def around_touched_days(table: StoredTable, time: str) -> Column:
+            # A day's last window reaches into the first hour of the next.
+            return table.near(touched.select(noon.alias(time)), time, micros(DAY / 2 + HOUR))
 
         def on_touched_days(windows: DataFrame) -> DataFrame:
             return lookup(windows.select("*", day), touched, ["account_id", "day"], "semi").drop("day")
 
-        recent = self.counted.journal.read().where(F.col("created_at") >= first_day)
+        recent = self.counted.journal.read().where(around_touched_days(self.counted.journal, "created_at"))
         alerts = (
             on_touched_days(_payments_by_window(recent))
             .groupBy("account_id", "window_start", "window_end")
             .agg(F.sum("sign").alias("payments"), money_sum_or_zero(F.expr("sign * amount")).alias("outflow"))
             .where(F.col("payments") >= self.min_payments)
         )
-        self.alerts.reconcile(self.alerts.read(batch_id, on_touched_days), alerts, batch_id)
+        near = around_touched_days(self.alerts, "window_start")
+        raised = self.alerts.read(batch_id, lambda rows: on_touched_days(rows.where(near)))
+        self.alerts.reconcile(raised, alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -76,7 +81,7 @@ class ActivitySessions(RevisingJob):
     """Each account's bursts of bookings, which end at a pause longer than `gap`.
 
     New bookings extend or merge the stored sessions, so a session that never ends is never read again.
-    Only a booking that is taken back can split one, and only then are its account's bookings reread.
+    Only a booking that is taken back can split one, and only then are that session's bookings reread.
     """
 
     reads = {TRANSACTIONS: ("account_id", "amount", "created_at")}
@@ -87,12 +92,13 @@ class ActivitySessions(RevisingJob):
         self.gap = gap
         bounds = {"account_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"}
         columns = {**bounds, "transactions": "bigint", "volume": TOTAL}
-        self.sessions = StoredTable(self.tables / "sessions", columns, key=["session_end", "account_id"])
+        self.sessions = StoredTable(self.tables / "sessions", columns, ["session_end", "session_start", "account_id"])
 
     def revise(self, entries: DataFrame, batch_id: int) -> None:
         placed = entries.where(_PLACED)
         touched, may_split = materialize_measuring(self._touched_accounts(placed), F.bool_or("may_split"))
-        reopened = self.sessions.read(batch_id, lambda rows: _from_horizon(rows, "session_end", touched))
+        near = self.sessions.near(placed, "created_at", micros(self.gap), spanned_by=("session_start", "session_end"))
+        reopened = self.sessions.read(batch_id, lambda rows: _from_horizon(rows.where(near), "session_end", touched))
         spans = reopened.unionByName(_as_spans(placed))
         if may_split:
             spans = self._rebooked(spans, touched.where("may_split"))
@@ -109,11 +115,17 @@ class ActivitySessions(RevisingJob):
         return instants.groupBy("account_id").agg(horizon.alias("horizon"), (F.min("sign") < 0).alias("may_split"))
 
     def _rebooked(self, spans: DataFrame, accounts: DataFrame) -> DataFrame:
-        """Replace these accounts' spans by the instants at which they still have bookings."""
-        theirs = lookup(spans, accounts, "account_id", "semi")
-        horizons = materialize(theirs.groupBy("account_id").agg(F.min("session_start").alias("horizon")))
+        """Replace these accounts' spans by the instants in them at which they still have bookings."""
+        theirs = sessions(lookup(spans, accounts, "account_id", "semi"), "account_id", self.gap, sums=[])
+        days = F.sequence(period_no("session_start", DAY), period_no("session_end", DAY))
+        by_day = materialize(theirs.withColumn("day", F.explode(days)))
+        midnights = by_day.select(F.timestamp_micros(F.col("day") * micros(DAY)).alias("created_at"))
+        journal = self.counted.journal
+        entries = journal.read().where(journal.near(midnights, "created_at", micros(DAY)))
+        dated = entries.withColumn("day", period_no("created_at", DAY))
+        same_day = lookup(dated, by_day, ["account_id", "day"], "inner")
         still_booked = (
-            _as_spans(_from_horizon(self.counted.journal.read(), "created_at", horizons))
+            _as_spans(same_day.where("created_at BETWEEN session_start AND session_end"))
             .groupBy("account_id", "session_start", "session_end")
             .agg(F.sum("transactions").alias("transactions"), F.sum("volume").alias("volume"))
             .where("transactions > 0")
@@ -132,6 +144,5 @@ def _as_spans(entries: DataFrame) -> DataFrame:
 
 
 def _from_horizon(rows: DataFrame, time: str, horizons: DataFrame) -> DataFrame:
-    """The rows at or after their account's `horizon`. Files from before all horizons are skipped unread."""
-    recent = rows.where(F.col(time) >= lowest(horizons, "horizon"))
-    return lookup(recent, horizons, "account_id", "inner").where(F.col(time) >= F.col("horizon")).select(*rows.columns)
+    """The rows at or after their account's `horizon`."""
+    return lookup(rows, horizons, "account_id", "inner").where(F.col(time) >= F.col("horizon")).select(*rows.columns)

@@ -94,7 +94,8 @@ class CustomerHistory(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.append(batch, batch_id)
         touched = batch.select(CUSTOMERS.key).distinct()
-        versions = versions_from_log(self._changes.read(), CUSTOMERS.key, CUSTOMERS.tracked, touched)
+        theirs = self._changes.read().where(self._changes.near(touched, CUSTOMERS.key))
+        versions = versions_from_log(theirs, CUSTOMERS.key, CUSTOMERS.tracked, touched)
         self.history.reconcile(self.history.matching(touched, before=batch_id), versions, batch_id)
 
     def result(self) -> DataFrame:

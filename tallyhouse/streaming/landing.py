@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import CHANGE_COLUMNS, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES
+from tallyhouse.bank import CHANGE_COLUMNS, OFFSET_COLUMNS, SOURCE_COLUMNS, TABLES, Columns
 from tallyhouse.functions.instants import utc_day
 from tallyhouse.operators.frames import on_all_cores, pad_to, union_all
 from tallyhouse.parallel import concurrently
 from tallyhouse.sources import messages
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize_measuring
+from tallyhouse.storage.scratch import materialize, materialize_measuring
 from tallyhouse.storage.tables import StoredTable
 from tallyhouse.streaming.job import StreamJob
 
@@ -23,6 +24,19 @@ ROWS_PER_FILE = 500_000
 _LANDED_COLUMNS = {"table_name": "string", **OFFSET_COLUMNS, **SOURCE_COLUMNS, **CHANGE_COLUMNS}
 # A block is 64 consecutive offsets. A redelivery keeps its broker time, so the day narrows the search.
 _BLOCK_COLUMNS = {"broker_day": "date", "topic": "string", "partition_no": "int", "block": "bigint"}
+_SAME_BLOCK = " AND ".join(f"arrived.{name} = seen.{name}" for name in _BLOCK_COLUMNS)
+
+
+class Output:
+    """One destination of messages. The stream and the replay of repairs each number their own writes."""
+
+    def __init__(self, folder: Folder, columns: Columns, **options: Any):
+        self.streamed = StoredTable(folder, columns, **options)
+        self.repaired = StoredTable(folder / "repaired", columns, **options)
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        rows = self.streamed.read(before_batch)
+        return rows.union(self.repaired.read()) if self.repaired.exists() else rows
 
 
 class ChangeLanding(StreamJob):
@@ -39,14 +53,14 @@ class ChangeLanding(StreamJob):
         self.landing.folder.create()
         # A compacted copy would look like new files to the load, so these tables never get one.
         self.landed = {
-            table: StoredTable(
+            table: Output(
                 self.landing.folder / table.name, table.landed_columns, rows_per_file=rows_per_file, compact_after=None
             )
             for table in TABLES
         }
-        self.deletes = StoredTable(self.tables / "deletes", messages.DELETE_COLUMNS)
+        self.deletes = Output(self.tables / "deletes", messages.DELETE_COLUMNS)
         self.quarantine = StoredTable(self.tables / "quarantine", messages.QUARANTINE_COLUMNS)
-        self._seen = StoredTable(
+        self._seen = Output(
             self.tables / "seen_offsets", {**_BLOCK_COLUMNS, "accepted": "bigint", "quarantined": "bigint"}
         )
 
@@ -61,17 +75,24 @@ class ChangeLanding(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         routed = self._unseen(batch, batch_id)
-        outputs = {
-            self.deletes: messages.deletes(routed),
-            self.quarantine: messages.quarantined(routed),
-            self._seen: routed.groupBy(*_BLOCK_COLUMNS).agg(
-                F.expr("bit_or(IF(reason IS NULL, bit, 0)) AS accepted"),
-                F.expr("bit_or(IF(reason IS NULL, 0, bit)) AS quarantined"),
-            ),
-        }
-        for table, stored in self.landed.items():
-            outputs[stored] = messages.changes(routed).where(F.col("table_name") == table.name)
-        concurrently(self.spark, [partial(stored.append, rows, batch_id) for stored, rows in outputs.items()])
+        writes = [partial(output.streamed.append, rows, batch_id) for output, rows in self._outputs(routed).items()]
+        concurrently(self.spark, [*writes, partial(self.quarantine.append, messages.quarantined(routed), batch_id)])
+
+    def write_repaired(self, routed: DataFrame, version: int) -> None:
+        """Write usable, flattened repairs. Their offsets are marked last, which takes them out of quarantine."""
+        outputs = self._outputs(routed)
+        offsets = outputs.pop(self._seen)
+        concurrently(self.spark, [partial(output.repaired.append, rows, version) for output, rows in outputs.items()])
+        self._seen.repaired.append(offsets, version)
+
+    def next_repair_version(self) -> int:
+        return self._seen.repaired.next_version()
+
+    def still_quarantined(self) -> DataFrame:
+        """The messages of the `quarantine` that neither a repair nor a sound redelivery has resolved."""
+        is_resolved = F.expr(f"{_SAME_BLOCK} AND (bit & accepted) <> 0")
+        waiting = self.prepare(self.quarantine.read()).alias("arrived")
+        return waiting.join(self._seen.read().alias("seen"), is_resolved, "anti").select(*self.quarantine.columns)
 
     def result(self) -> DataFrame:
         """The landed rows of all three tables, with null in the columns of the other tables."""
@@ -80,21 +101,31 @@ class ChangeLanding(StreamJob):
             for table, stored in self.landed.items()
         )
 
+    def _outputs(self, routed: DataFrame) -> dict[Output, DataFrame]:
+        changes = messages.changes(routed)
+        return {
+            **{output: changes.where(F.col("table_name") == table.name) for table, output in self.landed.items()},
+            self.deletes: messages.deletes(routed),
+            self._seen: routed.groupBy(*_BLOCK_COLUMNS).agg(
+                F.expr("bit_or(IF(reason IS NULL, bit, 0)) AS accepted"),
+                F.expr("bit_or(IF(reason IS NULL, 0, bit)) AS quarantined"),
+            ),
+        }
+
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's decoded messages, each once, less those that an earlier batch wrote to the same place."""
         # Only the quarantine keeps the text, which is most of a message, so little is left to shuffle.
         texts = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("message_key", "message_value")}
         decoded = messages.flatten(messages.decode(on_all_cores(batch))).withColumns(texts)
-        arrived, first_day = materialize_measuring(decoded.distinct(), F.unix_date(F.min("broker_day")))
-        if batch_id == 0 or first_day is None:
+        arrived = materialize(decoded.distinct())
+        if batch_id == 0:
             return arrived
-        seen = self._seen.read(before=batch_id).where(F.col("broker_day") >= F.date_from_unix_date(F.lit(first_day)))
+        seen = self._seen.read(batch_id).where(self._seen.streamed.near(arrived, "broker_day"))
         repeats, count = materialize_measuring(_repeated_positions(arrived, seen), F.count("*"))
         return arrived.join(repeats, list(messages.POSITION), "anti") if count else arrived
 
 
 def _repeated_positions(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """A message is a repeat if its offset was accepted before, or was quarantined and is unusable again."""
-    same_block = " AND ".join(f"arrived.{name} = seen.{name}" for name in _BLOCK_COLUMNS)
-    is_repeat = F.expr(f"{same_block} AND (bit & IF(reason IS NULL, accepted, accepted | quarantined)) <> 0")
+    is_repeat = F.expr(f"{_SAME_BLOCK} AND (bit & IF(reason IS NULL, accepted, accepted | quarantined)) <> 0")
     return arrived.alias("arrived").join(seen.alias("seen"), is_repeat, "semi").select(*messages.POSITION)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bank import ACCOUNT, INSERT_OP, TRANSACTIONS, UPDATE_OP
 from tallyhouse.functions.instants import event_time, millis
 from tallyhouse.functions.numbers import floor_div
-from tallyhouse.operators.frames import lowest, pad_to, union_all
+from tallyhouse.operators.frames import pad_to, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
@@ -43,7 +43,7 @@ class UnmatchedBookings(StreamJob):
         self._accounts = StoredTable(self.tables / "accounts", {"account_id": "bigint"})
         columns = {name: TRANSACTIONS.raw_columns[name] for name in (TRANSACTIONS.key, *shown, "ts_ms")}
         self.unmatched = StoredTable(
-            self.tables / "unmatched", {**columns, "account_known": "boolean"}, key=[TRANSACTIONS.key]
+            self.tables / "unmatched", {**columns, "account_known": "boolean"}, key=[ACCOUNT.key, TRANSACTIONS.key]
         )
 
     def prepare(self, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -52,7 +52,9 @@ class UnmatchedBookings(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = self._record(*separate(batch), batch_id)
-        reported = self.unmatched.read(before=batch_id)
+        # An open booking can change only with a row of its account, or by being taken back.
+        touched = batch.select(ACCOUNT.key).union(entries.select(ACCOUNT.key))
+        reported = materialize(self.unmatched.matching(touched, before=batch_id))
         waiting = reported.drop("account_known").join(entries.where("sign = -1"), TRANSACTIONS.key, "anti")
         booked = entries.where("sign = 1 AND account_id IS NOT NULL").select(*waiting.columns)
 
@@ -79,7 +81,8 @@ class UnmatchedBookings(StreamJob):
 
     def _known_among(self, rows: DataFrame, before: int) -> DataFrame:
         """Those of the rows' accounts that earlier batches showed. The many others needn't be shuffled."""
-        return self._accounts.read(before).join(rows.select("account_id").distinct(), "account_id", "semi")
+        known = self._accounts.read(before).where(self._accounts.near(rows, "account_id"))
+        return known.join(rows.select("account_id").distinct(), "account_id", "semi")
 
     def _unmatched_in_batch(self, waiting: DataFrame, booked: DataFrame, batch_id: int) -> DataFrame:
         candidates = union_all([waiting, booked.withColumn("is_new", F.lit(True))])
@@ -89,7 +92,7 @@ class UnmatchedBookings(StreamJob):
     def _unmatched_before(self, bookings: DataFrame, batch_id: int) -> DataFrame:
         """Only the new bookings have yet to be checked against the updates of earlier batches."""
         unchecked = bookings.where("is_new")
-        is_near = F.col("ts_ms") >= lowest(unchecked, F.col("ts_ms") - self.tolerance_ms)
+        is_near = self._updates.near(unchecked, "ts_ms", self.tolerance_ms)
         earlier = self._coverage(self._updates.read(before=batch_id).where(is_near))
         return _uncovered(bookings, lookup(earlier, unchecked.select(*_SLOT).distinct(), _SLOT, "semi"))
 

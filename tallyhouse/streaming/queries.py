@@ -1,4 +1,7 @@
-"""Queries that replay a data folder through a streaming job, in several batches, and return its result."""
+"""Queries that replay a data folder through a streaming job, in several batches, and return its result.
+
+Called again with the same `location`, a job resumes and reads only the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,18 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.bank import ORDER_COLUMNS
+from tallyhouse.functions.instants import instant, midnight
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans import inventory
 from tallyhouse.plans.daily import run_daily
+from tallyhouse.plans.erasure import erase_deleted_rows
 from tallyhouse.plans.marts import FACT_COLUMNS
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.dataset import log_archive, message_archive
+from tallyhouse.sources.dataset import MESSAGE_COLUMNS, log_archive, message_archive, read_messages, read_repairs
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import job_folder
 from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts
@@ -20,9 +28,12 @@ from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, Lat
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import ROWS_PER_FILE, ChangeLanding
 from tallyhouse.streaming.matching import UnmatchedBookings
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.repairs import QuarantineReplay
+from tallyhouse.streaming.replay import Inbox, replay
 from tallyhouse.streaming.totals import MoneyFlow, NetMovement
 
+FIRST_RUN_AT = midnight("2025-05-01")
+
 
 def land_change_stream(
     spark: SparkSession, data_dir: str, location: str | None = None, rows_per_file: int = ROWS_PER_FILE
@@ -42,6 +53,40 @@ def change_stream_to_marts(spark: SparkSession, data_dir: str, location: str | N
     return lookup(fact, holders, "account_id").select(*FACT_COLUMNS, *attributes)
 
 
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, location: str | None = None, first_replay_at: datetime = FIRST_RUN_AT
+) -> DataFrame:
+    """Land the feed, apply the repairs handed in by an instant and then all, and tell where each message is."""
+    repairs = read_repairs(spark, data_dir)
+    job = QuarantineReplay(_landed(data_dir, job_folder(spark, "landing", location), ROWS_PER_FILE))
+    job.apply(repairs.where(F.col("repaired_at") < instant(first_replay_at)))
+    job.apply(repairs)
+    return job.outcomes()
+
+
+def warehouse_apply_deletes(
+    spark: SparkSession, data_dir: str, location: str | None = None, first_run_at: datetime = FIRST_RUN_AT
+) -> DataFrame:
+    """Build a warehouse from the feed, erase what the source deleted, run again, and measure it at each stage."""
+    folder = job_folder(spark, "erasure", location)
+    job, inbox = ChangeLanding(folder / "stream"), Inbox(folder / "inbox", MESSAGE_COLUMNS)
+    warehouse = Warehouse(spark, folder / "warehouse")
+    is_early = F.col("broker_time") < instant(first_run_at)
+    for arrived, run_at in ((is_early, first_run_at), (~is_early, datetime.now(UTC))):
+        inbox.deliver(read_messages(spark, data_dir).where(arrived))
+        job.drain(inbox.stream())
+        run_daily(job.landing, warehouse, run_at)
+    stages = {"before": inventory.stored_models(warehouse)}
+    erase_deleted_rows(warehouse, job.deletes.read())
+    stages["erased"] = inventory.stored_models(warehouse)
+    run_daily(job.landing, warehouse, datetime.now(UTC))
+    stages["rerun"] = inventory.stored_models(warehouse)
+    figures = ("model AS table_name", "row_count", "distinct_ids", "money_total")
+    return union_all(
+        inventory.measure(models).selectExpr(f"'{stage}' AS stage", *figures) for stage, models in stages.items()
+    )
+
+
 def stream_latest_account(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Serve up-to-date balances between daily runs, from a table that follows the account log."""
     return _replayed(LatestAccounts, spark, data_dir, location)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import Columns, ddl
-from tallyhouse.functions.numbers import floor_div
-from tallyhouse.operators.frames import cast_to, union_all
+from tallyhouse.operators.frames import cast_to
 from tallyhouse.parallel import concurrently
-from tallyhouse.sources.dataset import Archive
+from tallyhouse.sources.dataset import Archive, batch_bytes
 from tallyhouse.storage.folders import Folder
 from tallyhouse.streaming.job import StreamJob
 
+# Even a small archive is read in several batches, so that a stop never loses all the work.
+_LARGEST_SHARE = 0.4
+
 
 class Inbox:
     """A folder of Parquet files that a stream watches. Each delivery becomes visible to it as a whole."""
@@ -26,49 +29,40 @@ class Inbox:
         self.folder = folder
         self.columns = columns
 
-    def deliver(self, rows: DataFrame) -> None:
-        with self.folder.publish(_delivery_name()) as draft:
-            cast_to(rows, self.columns).write.mode("append").parquet(str(draft))
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add the rows, unless a delivery of that name has been made."""
+        name = f"delivery-{name or uuid4().hex}"
+        if not (self.folder / name).exists():
+            with self.folder.publish(name) as draft:
+                cast_to(rows, self.columns).write.mode("append").parquet(str(draft))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        spark = self.folder.spark
+        reader = spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
+        if files_per_batch:
+            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(self.folder))
+        return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(str(self.folder))
 
-    def deliver_files(self, files: Folder) -> None:
-        files.move_to(self.folder / _delivery_name())
 
-    def stream(self) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(ddl(self.columns))
-        return reader.option("recursiveFileLookup", True).parquet(str(self.folder))
+def replay(job: StreamJob, archives: Sequence[Archive]) -> None:
+    """Run the job over the files that it hasn't read yet, one archive per input stream, in bounded batches."""
+    inboxes = [Inbox(job.folder / f"_pieces/{number}", archive.columns) for number, archive in enumerate(archives)]
+    job.drain(*concurrently(job.spark, [partial(_bounded_stream, *pair) for pair in zip(archives, inboxes)]))
 
 
-def replay(job: StreamJob, archives: Sequence[Archive], batches: int = 3) -> None:
-    """Run the job over all rows of the archives, one per input stream, in about so many batches.
+def _bounded_stream(archive: Archive, pieces: Inbox) -> DataFrame:
+    """The archive's files where they lie, and in place of any that is larger than a batch, its pieces.
 
-    Archives of many files are streamed where they lie. A stream can't divide a file, though, so those of
-    few files are first cut into stretches of arrival time.
+    A stream can't divide a file. Pieces are named after theirs, so it is cut once and never read twice.
     """
-    file_counts = [Folder(job.spark, archive.path).file_count() for archive in archives]
-    if min(file_counts) > batches:
-        job.drain(*(archive.stream(job.spark, count // batches) for archive, count in zip(archives, file_counts)))
-    else:
-        _replay_in_stretches(job, archives, batches)
-
-
-def _replay_in_stretches(job: StreamJob, archives: Sequence[Archive], batches: int) -> None:
-    inputs = [archive.read(job.spark).withColumn("at", F.unix_micros(archive.clock)) for archive in archives]
-    first, last = union_all(rows.select("at") for rows in inputs).agg(F.min("at"), F.max("at")).first()
-    if first is None:
-        return
-    stretch = floor_div(F.col("at") - first, (last - first) // batches + 1)
-    inboxes = job.folder / "inbox"
-    boxes = {str(number): Inbox(inboxes / str(number), archive.columns) for number, archive in enumerate(archives)}
-    with inboxes.temporary_child("undelivered") as depot:
-        writers = (rows.withColumn("stretch", stretch).drop("at").write.partitionBy("stretch") for rows in inputs)
-        concurrently(job.spark, [partial(writer.parquet, f"{depot}/{name}") for writer, name in zip(writers, boxes)])
-        for number in range(batches):
-            for name, box in boxes.items():
-                files = depot / f"{name}/stretch={number}"
-                if files.exists():
-                    box.deliver_files(files)
-            job.drain(*(box.stream() for box in boxes.values()))
-
-
-def _delivery_name() -> str:
-    return f"delivery-{uuid4().hex}"
+    spark = pieces.folder.spark
+    limit = max(min(batch_bytes(spark), int(Folder(spark, archive.path).size_bytes() * _LARGEST_SHARE)), 1)
+    # There are fewer such files than batches.
+    oversized = archive.files(spark).where(F.col("size_bytes") > limit).collect()
+    for file in oversized:
+        rows = archive.read(spark, [file.path]).repartitionByRange(-(-file.size_bytes // limit), archive.clock)
+        pieces.deliver(rows, sha256(repr(tuple(file)).encode()).hexdigest())
+
+    cut = [f"{file.path.rpartition('/')[2]}/{file.size_bytes}" for file in oversized]
+    is_cut = F.concat_ws("/", "_metadata.file_name", "_metadata.file_size").isin(cut)
+    return archive.stream(spark, limit).where(~is_cut).union(pieces.stream(files_per_batch=1))

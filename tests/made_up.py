@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bank import ACCOUNT, CUSTOMERS, TABLES, TRANSACTIONS, Columns, RawLogs, SourceTable
 from tallyhouse.functions.instants import EPOCH, midnight, millis
 from tallyhouse.operators.skew import HOT_KEY_ROWS
-from tallyhouse.sources.dataset import MESSAGE_COLUMNS, OBJECT_COLUMNS
+from tallyhouse.sources.dataset import MESSAGE_COLUMNS, OBJECT_COLUMNS, REPAIR_COLUMNS, REVIEW_COLUMNS
 
 START = midnight("2025-01-01")
 
@@ -30,6 +30,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(18,2)": pa.decimal128(18, 2),
@@ -106,16 +107,24 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
 
 
-def data_folder(path: Path, customers=(), account=(), transactions=(), messages=(), files=()) -> str:
+def data_folder(path: Path, customers=(), account=(), transactions=(), messages=(), files=(), repairs=()) -> str:
     logs = zip(TABLES, (customers, account, transactions))
     tables = {table.raw_name: (table.raw_columns, rows) for table, rows in logs}
     tables |= {"change_messages": (MESSAGE_COLUMNS, messages), "landed_files": (OBJECT_COLUMNS, files)}
+    tables |= {"repaired_messages": (REPAIR_COLUMNS, repairs), "fraud_labels": (REVIEW_COLUMNS, ())}
     path.mkdir(exist_ok=True)
     for name, (columns, rows) in tables.items():
         pq.write_table(_arrow(columns, rows), path / f"{name}.parquet")
     return str(path)
 
 
+def add_log_file(data_dir: Path, table: SourceTable, rows) -> None:
+    """Add one file to a log that is a folder of files."""
+    folder = data_dir / f"{table.raw_name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table.raw_columns, rows), folder / f"part {next(_positions)}.parquet")
+
+
 def awkward_bank(seed: int) -> dict[str, list[dict]]:
     """A small bank full of nulls, copies, ties, late rows, one hot account and times on period borders."""
     chance = random.Random(seed)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries import all_queries
 from tallyhouse.sources.dataset import MESSAGE_COLUMNS
 from tallyhouse.streaming.current_state import FactUpserts, LatestAccounts
@@ -51,19 +53,26 @@ def test_two_days_of_messages_reach_the_marts(spark, folder, capsys):
     assert main(["check", *warehouse]) == 0
     assert main(["check", *warehouse, "--all-versions"]) == 1
 
+    main(["query", "customer_history_lookup", "--set", f"location={folder}/warehouse", "--set", "customer_ids=1,7"])
+    assert re.findall(r"(\w+)@example", capsys.readouterr().out) == ["old", "new"]
+
     main(["stream", "fact", *warehouse, "--location", f"{folder}/fact"])
     assert rows_of(FactUpserts(folder / "fact").result(), "transaction_id", "customer_id") == [("5", "1")]
 
     main(["superseded", f"{folder}/warehouse/analytics"])
     assert capsys.readouterr().out == ""
-    main(["transform", *warehouse, "--layer", "marts", "--full-refresh"])
+    # The fact's first copy is the base of the state before the last write until two more have followed.
+    for _ in range(2):
+        main(["transform", *warehouse, "--layer", "marts", "--full-refresh"])
     main(["superseded", f"{folder}/warehouse/analytics"])
     assert "fct_transactions/v0000000000" in capsys.readouterr().out
 
 
 def test_imported_logs_feed_a_stateful_stream(spark, awkward_data, folder):
     warehouse = ["--warehouse", f"{folder}/warehouse", "--catalog-name", "imported"]
-    main(["import-logs", *warehouse, "--data", awkward_data])
+    for _ in range(2):
+        main(["import-logs", *warehouse, "--data", awkward_data])
+    assert Warehouse(spark, folder / "warehouse").raw.loads() == [1]
     main(["stream", "latest-accounts", *warehouse, "--location", f"{folder}/accounts"])
     assert rows_of(LatestAccounts(folder / "accounts").result()) == defined_rows("stg_account", awkward_data)
 

@@ -13,7 +13,13 @@ import pytest
 
 from tallyhouse.bank import ACCOUNT, TABLES
 from tallyhouse.functions.instants import EPOCH
-from tallyhouse.plans.queries import FIRST_LOAD_AT, load_landed_files, load_new_files_only
+from tallyhouse.plans.queries import (
+    FIRST_LOAD_AT,
+    landed_file_retirement,
+    load_landed_files,
+    load_new_files_only,
+    skipped_file_salvage,
+)
 from tallyhouse.sources import queries
 from tallyhouse.sources.landed_files import LOADED_ROW_COLUMNS
 from tests import by_hand
@@ -115,6 +121,37 @@ def test_repeated_loads_take_each_file_once(spark, data_dir):
     assert_same_rows(load_new_files_only(spark, data_dir), expected)
 
 
+def test_retiring_between_two_loads_loses_no_row(spark, data_dir):
+    objects = objects_in(data_dir)
+    outcomes, rows = by_hand.load(objects)
+    counts, expected = Counter(row["object_path"] for row in rows), []
+    for item in objects:
+        outcome = outcomes[item["object_path"]]
+        judged = "pending" if item["landed_at"] >= FIRST_LOAD_AT else "retired" if outcome == "loaded" else "failed"
+        decision = "not_candidate" if outcome.startswith("other") else judged
+        stays = decision != "retired"
+        expected.append((item["object_path"], len(item["content"]), decision, stays, counts[item["object_path"]]))
+    assert_same_rows(landed_file_retirement(spark, data_dir), expected)
+
+
+def test_a_salvage_judges_each_row_like_a_file_of_its_own(spark, data_dir):
+    objects, expected = objects_in(data_dir), []
+    outcomes, _ = by_hand.load(objects)
+    for item in objects:
+        path = item["object_path"]
+        if outcomes[path] == "unreadable":
+            expected.append((path, None, "unreadable", None, None))
+        elif outcomes[path] == "bad_values":
+            file = pq.read_table(pa.BufferReader(item["content"]))
+            for position in range(file.num_rows):
+                alone = parquet_bytes(**dict(zip(file.column_names, file.slice(position, 1).columns)))
+                _, rows = by_hand.load([landed(path, alone)])
+                sound = [("recovered", row["ts_ms"], row.get(by_hand.table_of(item).money)) for row in rows]
+                expected.append((path, position, *(sound[0] if sound else ("rejected", None, None))))
+    salvaged = skipped_file_salvage(spark, data_dir).select("object_path", "file_row", "outcome", "ts_ms", "money")
+    assert_same_rows(salvaged, expected)
+
+
 def test_a_preview_shows_the_first_rows_of_the_matching_good_files(spark, sample):
     pattern = r"customers/.*customers_[0-9_]+\.parquet"
     _, rows = by_hand.load([item for item in objects_in(sample) if re.fullmatch(pattern, item["object_path"])])

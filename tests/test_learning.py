@@ -98,6 +98,39 @@ def test_held_out_amounts_never_reach_the_forecast(spark, data_dir):
     assert all(0 <= predicted < float("inf") for *_, predicted in plain)
 
 
+def test_days_of_any_age_move_the_forecast(spark, sample):
+    transactions = current_transactions(spark, sample)
+    is_old = F.col("created_at") < instant(midnight("2025-01-20"))
+    inflated = transactions.withColumn("amount", F.col("amount") * F.when(is_old, 3).otherwise(1))
+    assert rows_of(forecast.backtest(inflated)) != rows_of(forecast.backtest(transactions))
+
+
+def test_the_first_payment_to_a_payee_scores_and_defects_reach_review(spark, tmp_path):
+    def transfer(number: int, day: int, payee: int = 50, **values) -> dict:
+        return change(TRANSACTIONS, number, at(days=day), run_type="transfer", related_account_id=payee, **values)
+
+    defective = [transfer(3, 9, amount="-9000.00"), transfer(4, 9, amount=None), transfer(5, 9, account_id=None)]
+    rows = [*(transfer(100 + day, day) for day in range(40)), transfer(2, 50, 51), transfer(1, 51, 51), *defective]
+    scored = queries.transaction_anomaly_model(spark, data_folder(tmp_path, transactions=rows))
+    shown = ("transaction_id", "counterparty_surprise > 2", "defect", "needs_review")
+    assert scored.count() == len(rows)
+    assert rows_of(scored, *shown)[:5] == [
+        (1, False, None, False),
+        (2, True, None, False),
+        (3, False, "amount_not_positive", True),
+        (4, False, "no_amount", True),
+        (5, False, "no_account", True),
+    ]
+
+
+def test_high_scores_are_mostly_confirmed_frauds(spark, large_sample):
+    by_threshold = {row.threshold: row for row in queries.anomaly_review_yield(spark, large_sample).collect()}
+    everything, flagged = by_threshold[0], by_threshold[6]
+    assert (everything.flagged, everything.recall) == (len(defined_rows("stg_transactions", large_sample, "1")), 1)
+    assert flagged.precision > max(0.5, 3 * everything.precision)
+    assert flagged.recall > 5 * flagged.flagged / everything.flagged
+
+
 def test_departures_from_an_accounts_own_habits_score_highest(spark, tmp_path):
     chance = random.Random(5)
     habits = {1: (20, 10), 2: (5000, 2)}
@@ -114,8 +147,8 @@ def test_departures_from_an_accounts_own_habits_score_highest(spark, tmp_path):
     data_dir = data_folder(tmp_path, account=[change(ACCOUNT, 1)], transactions=usual + planted + odd + planted)
 
     scored = queries.transaction_anomaly_model(spark, data_dir).toPandas().set_index("transaction_id")
-    assert len(scored) == len(usual + planted) + 1
+    assert len(scored) == len(usual + planted + odd)
     assert set(scored.anomaly_score.nlargest(4).index) == {1, 2, 3, 4}
-    assert set(scored.index[scored.needs_review]) == {1, 4}
+    assert set(scored.index[scored.needs_review]) == {1, 4, 6}
     main_causes = scored.filter(like="_surprise").loc[[1, 2, 3]].idxmax(axis=1)
     assert list(main_causes) == ["amount_surprise", "timing_surprise", "counterparty_surprise"]

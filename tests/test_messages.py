@@ -82,6 +82,22 @@ def test_a_value_unfit_for_its_column_is_null_and_spoils_no_other(spark, field,
     assert rows_of(landed, "log_offset", field, "account_id") == [(*case, 7) for case in enumerate(cases.values())]
 
 
+def test_money_with_an_exponent_keeps_every_digit(spark):
+    cases = {
+        "1.23456789012345678E15": Decimal("1234567890123456.78"),
+        "9.99999999999999999E15": Decimal("9999999999999999.99"),
+        "9.999999999999999995E15": None,
+        "-1.005e0": Decimal("-1.01"),
+        "4.99999999999999999999e-3": 0,
+        "1e-999999999": 0,
+        "1e999999999": None,
+    }
+    envelope = '{"after": {"amount": %s, "transaction_id": 7}, "op": "u", "ts_ms": 1}'
+    for template in (envelope, f'{{"payload": {envelope}}}'):
+        feed = [message(template % value, offset, "transactions") for offset, value in enumerate(cases)]
+        assert rows_of(messages.flatten(decoded(spark, feed)), "log_offset", "amount") == [*enumerate(cases.values())]
+
+
 def test_a_deleted_id_comes_from_the_old_image_or_else_the_key(spark, tmp_path):
     delete, key = {"op": "d", "ts_ms": 1000}, '{"account_id": 2}'
     feed = [

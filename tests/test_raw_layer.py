@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 
 import pytest
 
 from tallyhouse.bank import ACCOUNT
-from tallyhouse.plans.raw import RawLayer
+from tallyhouse.plans.raw import SET_ASIDE, RawLayer
+from tallyhouse.plans.recovery import retirement_decisions, salvage_report, salvage_skipped_files
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources import folder_steps, queries
 from tallyhouse.sources.landing_folder import LandingFolder
 from tallyhouse.storage.folders import Folder
 from tests.comparing import rows_of
@@ -66,3 +69,70 @@ def test_a_load_that_stops_after_writing_can_be_repeated(raw, landing, monkeypat
 
     assert raw.load_new_files(landing) == 1
     assert rows_of(raw.log(ACCOUNT), "account_id") == [(1,), (2,)]
+
+
+def test_hidden_names_load_and_no_stray_object_stops_the_load(spark, raw, landing, accounts, monkeypatch):
+    monkeypatch.setattr(folder_steps, "_ENTRIES_PER_TASK", 2)
+    for name in ("_b.parquet", ".c.parquet", "_retry/deep/d[1].parquet", f"_draft-{'0' * 32}/unpublished.parquet"):
+        (accounts / name).parent.mkdir(parents=True, exist_ok=True)
+        (accounts / name).write_bytes(account_file())
+    # Made-up strays: an empty file, and two sparse ones that no task could hold in memory.
+    for name, size in {"empty.parquet": 0, "dump.log": 2**40, "dump.parquet": 2**40}.items():
+        (accounts / name).touch()
+        os.truncate(accounts / name, size)
+
+    raw.load_new_files(landing)
+    outcomes = dict.fromkeys(["first.parquet", "_b.parquet", ".c.parquet", "d[1].parquet"], "loaded")
+    outcomes |= {"empty.parquet": "unreadable", "dump.parquet": "unreadable", "dump.log": "other_suffix"}
+    assert dict(rows_of(raw.ledger(), "file_name", "outcome")) == outcomes
+    assert raw.log(ACCOUNT).count() == 8
+    assert rows_of(queries.landed_file_ledger(spark, "unused", landing=str(landing.folder))) == rows_of(raw.ledger())
+    preview = queries.landed_file_preview(spark, "unused", ".*", ACCOUNT, rows=7, landing=str(landing.folder))
+    assert rows_of(preview, "object_path", "file_row") == rows_of(raw.log(ACCOUNT), "object_path", "file_row")[:7]
+
+
+def test_a_back_dated_file_reopens_no_other_and_only_paths_are_shuffled(raw, landing, accounts, capsys):
+    raw.load_new_files(landing)
+    (accounts / "old.parquet").write_bytes(account_file())
+    os.utime(accounts / "old.parquet", (0, 0))
+    assert rows_of(raw.ledger(raw.load_new_files(landing)), "file_name") == [("old.parquet",)]
+    landing.open(landing.listing()).records.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("MapInArrow")[0]
+
+
+def test_a_salvage_recovers_sound_rows_once_and_keeps_the_faulty_values(raw, landing, accounts):
+    # Made-up damage: a word for money, a row without id and op, a list for text, and a file cut off.
+    damaged = {"account_id": [3, 4, None, 6], "balance": ["1.005", "much", "2", "3"], "op": ["c", "c", None, "c"]}
+    (accounts / "bad.parquet").write_bytes(account_file(**damaged, ts_ms=[1] * 4, currency=[None, None, None, ["X"]]))
+    (accounts / "cut.parquet").write_bytes(account_file()[:50])
+    raw.load_new_files(landing)
+    assert salvage_skipped_files(landing, raw) == 2
+    (accounts / "bad.parquet").write_bytes(account_file(account_id=[3, 4]))
+    assert salvage_skipped_files(landing, raw) is None and raw.load_new_files(landing) is None
+
+    assert rows_of(raw.log(ACCOUNT), "account_id") == [(1,), (2,), (3,)]
+    assert rows_of(salvage_report(raw), "file_row", "outcome", "bad_columns", "row_id", "string(money)") == [
+        (None, "unreadable", None, None, None),
+        (0, "recovered", None, "3", "1.01"),
+        (1, "rejected", "balance", None, None),
+        (2, "rejected", "account_id,op", None, None),
+        (3, "rejected", "currency", None, None),
+    ]
+    original = json.loads(raw.part(SET_ASIDE).where("file_row = 1").first().original_values)
+    assert original == {"account_id": "4", "balance": "much", "op": "c", "ts_ms": "1"}
+
+
+def test_only_unchanged_loaded_files_may_be_retired(raw, landing, accounts):
+    for name, content in {"changed.parquet": account_file(), "empty.parquet": b"", ".note": b"?"}.items():
+        (accounts / name).write_bytes(content)
+    raw.load_new_files(landing)
+    for name in ("changed.parquet", "new.parquet"):
+        (accounts / name).write_bytes(account_file(currency=["USD", "USD"]))
+    assert rows_of(retirement_decisions(landing, raw), "object_path", "decision") == [
+        ("account/.note", "not_candidate"),
+        ("account/changed.parquet", "pending"),
+        ("account/empty.parquet", "failed"),
+        ("account/first.parquet", "retired"),
+        ("account/new.parquet", "pending"),
+    ]
+    assert len(list(accounts.iterdir())) == 5

@@ -9,8 +9,9 @@ import pytest
 from tallyhouse.operators.upsert import differences
 from tallyhouse.parallel import concurrently
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.pruning import covering_ranges
 from tallyhouse.storage.scratch import materialize, scratch_scope, shared_folder
-from tallyhouse.storage.tables import StoredTable
+from tallyhouse.storage.tables import PRUNE_FROM_BYTES, StoredTable
 from tests.comparing import rows_of
 from tests.made_up import failing, frame
 
@@ -75,6 +76,24 @@ def test_small_deltas_do_not_make_a_large_table_be_rewritten(spark, folder, rows
     assert len(table.live_folders()) == 2
 
 
+@pytest.mark.parametrize("value", ["id", "string(id)", "'x' || id", "timestamp_seconds(id)", "date_from_unix_date(id)"])
+def test_covering_ranges_hold_every_value(spark, value):
+    everything = spark.range(-500, 9000).selectExpr(f"IF(id = 7, NULL, {value}) AS value", "id")
+    wanted = everything.where("id IN (-3, 7, 99, 100) OR id > 8900")
+    assert wanted.where(covering_ranges(wanted, "value")).count() == wanted.count()
+    assert everything.where(covering_ranges(wanted.limit(0), "value")).isEmpty()
+
+
+def test_a_batch_with_one_very_old_row_scans_little_of_the_state(spark, configure, table):
+    configure({PRUNE_FROM_BYTES: 0, "spark.sql.adaptive.enabled": False})
+    table.replace(spark.range(0, 1_000_000, 1, 4).selectExpr("id", "'stored' AS value"))
+    found = table.matching(spark.range(999_900, 1_000_100).union(spark.range(3, 4)))
+    assert len(found.collect()) == 101
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 50_000
+
+
 def test_truncating_keeps_the_table_and_dropping_does_not(table, rows):
     table.replace(rows((1, "old")))
     table.truncate()

@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import TRANSACTIONS
 from tallyhouse.definitions import standalone_sql
-from tallyhouse.sources.dataset import MESSAGE_COLUMNS, read_log
-from tallyhouse.sources.landed_files import open_files
+from tallyhouse.sources.dataset import BATCH_BYTES, MESSAGE_COLUMNS, read_log
 from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.tables import PRUNE_FROM_BYTES
 from tallyhouse.streaming.alerts import ActivitySessions, OutflowAlerts
 from tallyhouse.streaming.current_state import CustomerHistory, FactUpserts, LatestAccounts
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import ChangeLanding
 from tallyhouse.streaming.matching import UnmatchedBookings
-from tallyhouse.streaming.queries import stream_net_movement
+from tallyhouse.streaming.queries import stream_money_flow, stream_net_movement
 from tallyhouse.streaming.replay import Inbox
 from tallyhouse.streaming.totals import MoneyFlow, NetMovement
 from tests.comparing import assert_matches_sql, rows_of
-from tests.made_up import at, change, frame, message, naive
+from tests.made_up import add_log_file, at, change, frame, message, naive
 
 JOBS = {
     "stream_latest_account": LatestAccounts,
@@ -55,6 +55,8 @@ def crash_after_writing(job: StreamJob, *inboxes: Inbox) -> None:
 @pytest.fixture(scope="module")
 def shuffled_runs(spark, awkward_data, tmp_path_factory):
     """Each job's pending result from three overlapping batches in no order of time, with a crash in the second."""
+    spark = spark.newSession()
+    spark.conf.set(PRUNE_FROM_BYTES, 0)
     root = Folder(spark, str(tmp_path_factory.mktemp("streams")))
 
     def run(name: str):
@@ -89,7 +91,28 @@ def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, awkward_data
     assert (folder / "job/checkpoint/commits").names() == ["0", "1", "2"]
 
 
-def test_a_late_booking_merges_sessions_and_its_correction_splits_them(spark, folder):
+def test_a_second_call_reads_nothing_again(spark, small_sample, folder):
+    for _ in range(2):
+        result = stream_money_flow(spark, small_sample, str(folder))
+        assert (folder / "checkpoint/commits").names() == ["0", "1", "2"]
+    assert_matches_sql(result.toArrow(), standalone_sql("stream_money_flow"), small_sample)
+
+
+def test_a_growing_archive_is_continued_from_its_new_files_in_bounded_batches(spark, configure, folder, tmp_path):
+    def after_adding(*ids: int) -> tuple:
+        for number in ids:
+            add_log_file(tmp_path, TRANSACTIONS, [change(TRANSACTIONS, number)])
+        (legs,) = rows_of(stream_net_movement(spark, str(tmp_path), str(folder)), "legs")
+        return *legs, len((folder / "checkpoint/commits").names())
+
+    assert after_adding(1, 2, 3) == (3, 3)
+    assert after_adding(4) == (4, 4)
+    configure({BATCH_BYTES: max(file.stat().st_size for file in tmp_path.glob("raw_*/*")) + 100})
+    assert after_adding(5, 6, 7) == (7, 7)
+
+
+def test_a_late_booking_merges_sessions_and_its_correction_splits_them(spark, configure, folder):
+    configure({PRUNE_FROM_BYTES: 0})
     job, inbox = ActivitySessions(folder), Inbox(folder / "inbox", TRANSACTIONS.raw_columns)
 
     def sessions_after(*bookings: dict) -> list[tuple]:
@@ -134,7 +157,7 @@ def test_an_extreme_message_does_not_get_its_landed_file_rejected(spark, configu
     inbox.deliver(frame(spark, MESSAGE_COLUMNS, [message(INSERT, 0), message(in_microseconds, 1)]))
     job.drain(inbox.stream())
     shown = ("account_id", "balance", "unix_micros(created_at)", "unix_micros(event_time)")
-    assert rows_of(open_files(job.landing.fetch()).rows(), *shown) == rows_of(job.result(), *shown)
+    assert rows_of(job.landing.open(job.landing.listing()).rows(), *shown) == rows_of(job.result(), *shown)
     assert job.result().count() == 2
 
 

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.bank import TRANSACTIONS
 from tallyhouse.ledger.queries import funds_check_replay
 from tallyhouse.monitoring import queries
+from tallyhouse.operators.graph import page_rank
 from tests import by_hand
 from tests.comparing import assert_same_rows, defined_rows, rows_of
 from tests.made_up import at, change, data_folder
@@ -62,6 +63,14 @@ def test_scores_are_the_weighted_page_rank(spark, network):
         assert row.received == sum(amount for _, target, amount in edges if target == row.account_id)
 
 
+def test_salting_a_busy_sender_changes_no_score(spark, configure, network):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    edges = transfers(network)
+    graph = spark.createDataFrame(edges, "src bigint, dst bigint, weight decimal(18,2)")
+    ranked = page_rank(graph, 3, edges_per_salt=5)
+    assert {row.vertex: row.score for row in ranked.collect()} == pytest.approx(by_hand.page_rank(edges, 3), rel=1e-10)
+
+
 def test_large_transfers_are_followed_in_time_order(spark, data_dir):
     edges = transfers(data_dir, "account_id, related_account_id, amount, created_at", "created_at IS NOT NULL")
     expected = [(account, *best) for account, best in by_hand.chains(edges, Decimal(1000)).items()]

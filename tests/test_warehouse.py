@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.bank import ACCOUNT, CUSTOMERS, TABLES, TRANSACTIONS, VERSIONED_TABLES
 from tallyhouse.plans.backfill import backfill_nightly
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.incremental import IncrementalFact
 from tallyhouse.plans.marts import FACT
-from tallyhouse.plans.queries import daily_warehouse_run
+from tallyhouse.plans.queries import daily_warehouse_run, fct_incremental_changes
 from tallyhouse.plans.transform import run_transform
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.duplicates import DuplicateKeysError, enforce_unique_keys
 from tallyhouse.reports import dashboard
+from tallyhouse.reports.money_flow import Slicers
+from tallyhouse.sources.dataset import log_archive, read_logs
 from tallyhouse.sources.landing_folder import LandingFolder
+from tallyhouse.storage.tables import PRUNE_FROM_BYTES
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import at, change, failing, frame, naive, raw_logs
+from tests.made_up import add_log_file, at, change, failing, frame, naive, raw_logs
 
 MONDAY, TUESDAY, WEDNESDAY = (at(days=day) for day in (5, 6, 7))
 
@@ -150,21 +155,77 @@ def test_current_accounts_follow_the_loads_in_capture_order(spark, warehouse):
     assert rows_of(warehouse.current_accounts(), "account_id", "balance") == [(1, 100), (2, 2), (3, 100)]
 
 
-def test_an_incremental_update_that_stopped_is_completed_by_the_next(spark, folder):
-    accounts = [change(ACCOUNT, 1), change(ACCOUNT, 1, MONDAY, customer_id=2)]
+def test_an_incremental_update_that_stopped_is_completed_and_misses_no_back_dated_row(folder, tmp_path, monkeypatch):
+    add_log_file(tmp_path, ACCOUNT, [change(ACCOUNT, 1), change(ACCOUNT, 1, MONDAY, customer_id=2)])
     transactions = [change(TRANSACTIONS, 1), change(TRANSACTIONS, 2, MONDAY), change(TRANSACTIONS, 3, WEDNESDAY)]
-    logs = raw_logs(spark, account=accounts, transactions=transactions)
-    IncrementalFact(folder).update(logs.account, logs.transactions, until=MONDAY)
+    add_log_file(tmp_path, TRANSACTIONS, transactions)
+    logs = [log_archive(str(tmp_path), table) for table in (ACCOUNT, TRANSACTIONS)]
+    IncrementalFact(folder).update(*logs, until=MONDAY)
+    stopping = IncrementalFact(folder)
+    monkeypatch.setattr(stopping.fact.transactions, "merge", lambda rows, version: failing(rows).collect())
     with pytest.raises(Exception, match="made-up failure"):
-        IncrementalFact(folder).update(logs.account, failing(logs.transactions), until=TUESDAY)
+        stopping.update(*logs, until=TUESDAY)
 
-    changes = IncrementalFact(folder).update(logs.account, logs.transactions)
-    assert rows_of(changes, "transaction_id", "change_kind", "old_customer_id", "customer_id") == [
+    shown = ("transaction_id", "change_kind", "old_customer_id", "customer_id")
+    assert rows_of(IncrementalFact(folder).update(*logs), *shown) == [
         ("1", "update", "1", "2"),
         ("2", "insert", None, "2"),
         ("3", "insert", None, "2"),
     ]
-    assert IncrementalFact(folder).update(logs.account, logs.transactions).isEmpty()
+    assert IncrementalFact(folder).update(*logs).isEmpty()
+    add_log_file(tmp_path, TRANSACTIONS, [change(TRANSACTIONS, 4)])
+    assert rows_of(fct_incremental_changes(folder.spark, str(tmp_path), str(folder)), *shown) == [
+        ("4", "insert", None, "2")
+    ]
+
+
+def test_a_fact_kept_from_new_loads_equals_one_that_is_restaged_each_day(spark, configure, awkward_data, folder):
+    configure({PRUNE_FROM_BYTES: 0})
+    daily, restaged = Warehouse(spark, folder / "daily"), Warehouse(spark, folder / "restaged")
+    logs = read_logs(spark, awkward_data)
+    for day, lots in enumerate([(0,), (1, 2), (3,), (4, 2)]):
+        daily.raw.append(logs.where(F.pmod("file_row", 5).isin(*lots)))
+        if day == 2:
+            # A made-up purge of the oldest load.
+            (daily.raw.folder / "load-000001").move_to(folder / "purged")
+        daily.update_fact(at(days=day))
+        run_transform(restaged, at(days=day), ["marts"], daily.raw.logs())
+        expected = restaged.fact(with_runs=True).drop("last_run_at")
+        assert_same_rows(daily.fact(with_runs=True).drop("last_run_at"), expected)
+        assert_same_rows(spark.table(f"{daily.analytics.name}.{FACT}").select(*expected.columns), expected)
+    assert [name.partition("-")[2] for name in daily.fact_table.folder.names()] == ["full", "delta"] * 2
+
+
+def test_a_day_writes_only_its_changes_and_a_date_slicer_skips_months(spark, warehouse, capsys):
+    history = [change(TRANSACTIONS, month, at(days=31 * month), account_id=month) for month in range(4)]
+    warehouse.raw.append(raw_logs(spark, account=[change(ACCOUNT, 0), change(ACCOUNT, 1)], transactions=history))
+    run_transform(warehouse, MONDAY)
+    accounts = [change(ACCOUNT, 0, MONDAY, balance="1.00"), change(ACCOUNT, 1, MONDAY, customer_id=2)]
+    accounts.append(change(ACCOUNT, 2))
+    warehouse.raw.append(raw_logs(spark, account=accounts, transactions=[history[3], change(TRANSACTIONS, 9)]))
+    run_transform(warehouse, TUESDAY)
+    assert rows_of(warehouse.fact_table.changes(since=1), "transaction_id", "customer_id") == [(1, 2), (2, 1), (9, 2)]
+
+    february = Slicers(since=at(days=31), until=at(days=59))
+    february.apply(warehouse.marts()).fact.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 202502.*<= 202502", capsys.readouterr().out)
+    assert rows_of(dashboard.sliced(warehouse, february).where("visual = 'total_transactions'"), "value") == [(1,)]
+
+
+def test_a_failed_full_refresh_leaves_the_old_fact(spark, warehouse):
+    logs = small_bank(spark)
+    run_transform(warehouse, MONDAY, ["marts"], logs)
+    with pytest.raises(Exception, match="made-up failure"):
+        run_transform(warehouse, TUESDAY, ["marts"], logs._replace(transactions=failing(logs.transactions)), True)
+    assert spark.table(f"{warehouse.analytics.name}.{FACT}").count() == 1
+    run_transform(warehouse, TUESDAY, ["marts"], raw_logs(spark), full_refresh=True)
+    assert spark.table(f"{warehouse.analytics.name}.{FACT}").count() == warehouse.fact().count() == 0
+
+
+def test_a_second_daily_run_on_one_location_adds_nothing(spark, awkward_data, folder):
+    first, second = (daily_warehouse_run(spark, awkward_data, str(folder)) for _ in range(2))
+    unchanged = [(name, count, count) for name, count in rows_of(first, "table_name", "rows_after")]
+    assert rows_of(second, "table_name", "rows_before", "rows_after") == unchanged
 
 
 @pytest.mark.parametrize("data_dir", ["awkward_data", "sample"], indirect=True)
