@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import boxed, in_intervals, random_order, with_total_before
+from tallyhouse.llm.arrays import bounds_of
+from tallyhouse.llm.frames import boxed, random_order, with_total_before
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize
 
@@ -21,15 +22,15 @@ _LARGEST_URN = 10**9
 _ROWS_PER_PARTITION = 2**33
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, senders_per_task: int = 1024) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """All rows with their `shard` from 0 and their `slot` in it, gapless from 0.
 
     Shard sizes are at most one apart, and lower shards get the extra rows. No value is looked at, so nulls,
-    long texts and repeated rows are placed like any other; an empty table stays empty. The same seed gives
-    the same result as long as the input's partitions are the same.
+    long texts, repeated rows and other columns of any name are placed alike; an empty table stays empty.
+    The same seed gives the same result as long as the input's partitions are the same.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    if shards < 1 or seed < 0:
+        raise ValueError("there must be at least one shard, and the seed can't be negative")
     permuted = boxed(rows, "shard", "slot").sortWithinPartitions(F.rand(seed))
     # Storing the permutation pins each row to its partition, even if lost executors change the input's splits.
     sent = materialize(
@@ -39,32 +40,20 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, senders_per
             (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("position"),
         )
     )
-    senders = sent.groupBy("sender").count().withColumn("team", F.expr(f"sender DIV {senders_per_task}"))
-    teams = sorted(senders.groupBy("team").agg(F.sum("count"), F.count("*")).collect())
-    numbers, team_rows, team_senders = np.array(teams, np.int64).reshape(-1, 3).T
-    total = int(team_rows.sum())
-    shard_rows = total // shards + (np.arange(shards) < total % shards)
-    quotas = dict(zip(numbers.tolist(), communication_matrix(team_rows, shard_rows, np.random.default_rng(seed))))
-
-    def draw_team(members: pa.Table) -> pa.Table:
-        members, team = members.sort_by("sender"), members["team"][0].as_py()
-        generator = np.random.default_rng([seed, team + 1])
-        counts = communication_matrix(members["count"].to_numpy(), quotas[team], generator)
-        member, shard = np.nonzero(counts)
-        return pa.table(
-            {
-                "sender": members["sender"].take(member),
-                "shard": shard.astype(np.int32),
-                "first": (counts.cumsum(axis=1) - counts)[member, shard],
-                "count": counts[member, shard],
-            }
-        )
+    # One number per input partition and one per shard is all that the driver gathers and sends out.
+    senders, counts = (column.to_numpy() for column in sent.groupBy("sender").count().toArrow().columns)
+    sender_rows = np.zeros(senders.max(initial=0) + 1, np.int64)
+    sender_rows[senders] = counts
+    whole, extra = divmod(int(counts.sum()), shards)
+    sums = rows.sparkSession.sparkContext.broadcast((sender_rows, whole + (np.arange(shards) < extra)))
+
+    @F.arrow_udf("int")
+    def shard_of(sender: pa.Array, position: pa.Array) -> pa.Array:
+        return pa.array(CommunicationMatrix(*sums.value, seed).receivers(sender.to_numpy(), position.to_numpy()))
 
-    matrix = senders.groupBy("team").applyInArrow(draw_team, "sender int, shard int, first bigint, count bigint")
-    entries = max(int(team_senders.sum()) * shards, 1)
-    routed = in_intervals(sent, "position", materialize(matrix), ["sender"], total // entries + 1, 3 * entries)
-    drawn = routed.withColumns(random_order(rows.sparkSession, "sender", "position", F.lit(seed)))
-    return with_total_before(drawn, "slot", ["shard"], ["draw", "sender", "position"]).select("row.*", "shard", "slot")
+    order = random_order(rows.sparkSession, "sender", "position", F.lit(seed))
+    routed = sent.withColumns({"shard": shard_of("sender", "position"), **order})
+    return with_total_before(routed, "slot", ["shard"], ["draw", "sender", "position"]).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, parent: Folder, name: str) -> None:
@@ -74,13 +63,34 @@ def write_shards(sharded: DataFrame, parent: Folder, name: str) -> None:
         in_order.write.mode("append").partitionBy("shard").parquet(str(draft))
 
 
-def communication_matrix(sent: np.ndarray, received: np.ndarray, generator: np.random.Generator) -> np.ndarray:
-    """Counts from each sender to each receiver, with these sums, as a uniform permutation would give them."""
-    matrix, room = np.zeros((len(sent), len(received)), np.int64), received.copy()
-    for sender, count in enumerate(sent):
-        matrix[sender] = _draw_without_replacement(room, int(count), generator)
-        room -= matrix[sender]
-    return matrix
+class CommunicationMatrix:
+    """Counts from each sender to each receiver, with the given sums, as a uniform permutation gives them.
+
+    The matrix is never held whole. A draw divides the receivers' room between the two halves of the senders,
+    another divides each half's share, and so on. Every draw has a seed of its own, so a task finds its
+    sender's row by repeating the few draws above it, and all tasks agree without talking to each other.
+    """
+
+    def __init__(self, sent: np.ndarray, received: np.ndarray, seed: int):
+        self._sent_before = bounds_of(sent)
+        self._received = received
+        self._seed = seed
+
+    def row(self, sender: int) -> np.ndarray:
+        low, high, room = 0, len(self._sent_before) - 1, self._received
+        while high - low > 1:
+            middle, generator = (low + high) // 2, np.random.default_rng([self._seed, low, high])
+            lower = _draw_without_replacement(room, int(self._sent_before[middle] - self._sent_before[low]), generator)
+            low, high, room = (low, middle, lower) if sender < middle else (middle, high, room - lower)
+        return room
+
+    def receivers(self, senders: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where the rows at these positions of their senders go: the first ones to receiver 0, and so on."""
+        receivers = np.zeros(len(senders), np.int32)
+        for sender in np.unique(senders).tolist():
+            is_own = senders == sender
+            receivers[is_own] = np.searchsorted(self.row(sender).cumsum(), positions[is_own], side="right")
+        return receivers
 
 
 def _draw_without_replacement(urn: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:

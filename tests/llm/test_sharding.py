@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
+from tallyhouse.llm.sharding import CommunicationMatrix, shuffle_into_shards, write_shards
 from tests.llm.corpora import documents, tangled
 
 
@@ -20,8 +21,8 @@ def places(rows: int, shards: int) -> list[tuple[int, int]]:
 
 @pytest.mark.parametrize("scale", [1, 10**9])
 def test_the_matrix_has_exact_sums_and_the_hypergeometric_spread(scale):
-    sent, received, generator = np.array([30, 0, 50, 20]) * scale, np.array([60, 40]) * scale, np.random.default_rng(0)
-    draws = np.array([communication_matrix(sent, received, generator) for _ in range(3000)])
+    sent, received = np.array([30, 0, 50, 20]) * scale, np.array([60, 40]) * scale
+    draws = np.array([list(map(CommunicationMatrix(sent, received, seed).row, range(4))) for seed in range(3000)])
     assert (draws.sum(axis=2) == sent).all() and (draws.sum(axis=1) == received).all()
     variance = 50 * scale * 0.6 * 0.4 * 50 * scale / (100 * scale - 1)
     assert draws[:, 2, 0].mean() == pytest.approx(30 * scale, abs=0.1 * variance**0.5)
@@ -31,7 +32,7 @@ def test_the_matrix_has_exact_sums_and_the_hypergeometric_spread(scale):
 @pytest.mark.parametrize("count, shards", [(0, 4), (3, 16), (250, 1), (250, 7)])
 def test_every_row_gets_one_place(spark, large_routes, count, shards):
     docs = documents(spark, [(None, None), *[(1, "the same row")] * 80, *tangled(2)][:count])
-    rows = shuffle_into_shards(docs.withColumn("SHARD", docs.text), shards, senders_per_task=2).collect()
+    rows = shuffle_into_shards(docs.withColumn("SHARD", docs.text), shards).collect()
     assert sorted((row.shard, row.slot) for row in rows) == places(count, shards)
     assert Counter(row[:-2] for row in rows) == Counter(map(tuple, docs.collect()))
 
@@ -48,6 +49,12 @@ def test_the_order_is_repeatable_and_keeps_nothing_of_the_input_order(spark):
         assert 45 < ((cells - 200) ** 2 / 200).sum() < 130
 
 
+def test_rows_are_exchanged_once_even_if_nothing_is_broadcast(spark, large_routes, capsys):
+    shuffle_into_shards(documents(spark, tangled(2)), 7).explain("formatted")
+    exchanges = re.findall(r"\d\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in exchange for exchange in exchanges) == 1
+
+
 def test_written_shards_hold_their_rows_by_slot(spark, folder):
     write_shards(shuffle_into_shards(spark.range(1000), 3), folder, "shards")
     files = sorted(Path(str(folder).removeprefix("file:"), "shards", "shard=0").glob("*.parquet"))
