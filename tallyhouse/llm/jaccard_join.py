@@ -11,13 +11,16 @@ neighbourhood and reports which members are connected. Equal sets take part as o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.frames import broadcast_if_few, ids_and_texts, one_row_per_id
-from tallyhouse.llm.overlap_scan import linked_groups
+from tallyhouse.llm.overlap_scan import linked_groups, links_of_each
 from tallyhouse.llm.prefixes import PrefixFilter
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
@@ -29,12 +32,11 @@ _SIZE_STEP = 1.05
 # Counted on top of a text's bytes, so that a block of tiny texts is bounded in rows too.
 _ROW_BYTES = 1_000
 _TILE = ("hub", "block", "outer_block")
+_LINKS = pa.schema(dict.fromkeys(("class_id", "other_id", "n_shared", "n_union"), pa.int64()))
 
 
-def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None, block_bytes: int = 4 << 20
-) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles` and `component_id`, the lowest id that it reaches by links.
+class JaccardJoin:
+    """The documents of a table, joined with each other by the similarity of their texts.
 
     A document's set holds its distinct shingles of `width` words, with A to Z in lower case; a shorter
     text is one shingle. Two link if their intersection is at least `percent` of their union, a tie
@@ -42,28 +44,112 @@ def jaccard_components(
     are left out, rows that share one count as one document, other columns are not read, and an empty
     table gives no rows. `boundary` and `block_bytes` change only the cost.
     """
-    if width < 1 or not 50 < percent <= 100:
-        raise ValueError("a shingle needs at least one word, and the similarity must be above 50 percent")
-    texts = ids_and_texts(one_row_per_id(docs))
-    sets = PrefixFilter(texts, width, percent)
-    equal_sets = sets.profiles.where("n_shingles > 0").groupBy("fingerprint")
-    firsts = materialize(equal_sets.agg(F.min("doc_id").alias("vertex")))
-
-    prefixes = materialize(sets.prefixes(firsts.select(F.col("vertex").alias("doc_id"))))
-    boundary = cheapest_boundary(prefixes, percent) if boundary is None else boundary
-    members = _neighbourhoods(_postings(prefixes, percent, boundary), percent)
-    labels = connected_components(_spanning_links(members, texts, width, percent, block_bytes))
 
-    lowest = labels.groupBy("component").agg(F.min("vertex").alias("lowest"))
-    classes = firsts.join(lookup(labels, lowest, "component"), "vertex", "left")
-    labelled = lookup(sets.profiles, classes, "fingerprint")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("lowest", "vertex", "doc_id").alias("component_id"))
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        percent: int = 80,
+        boundary: int | None = None,
+        block_bytes: int = 4 << 20,
+    ):
+        if width < 1 or not 50 < percent <= 100:
+            raise ValueError("a shingle needs at least one word, and the similarity must be above 50 percent")
+        self._width, self._percent, self._block_bytes = width, percent, block_bytes
+        self._texts = ids_and_texts(one_row_per_id(docs))
+        sets = PrefixFilter(self._texts, width, percent)
+        self._profiles = sets.profiles
+        equal_sets = sets.profiles.where("n_shingles > 0").groupBy("fingerprint")
+        self._classes = materialize(equal_sets.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
+
+        prefixes = materialize(sets.prefixes(self._classes.select(F.col("class_id").alias("doc_id"))))
+        boundary = cheapest_boundary(prefixes, percent) if boundary is None else boundary
+        self._members = _neighbourhoods(_postings(prefixes, percent, boundary), percent)
+
+    def components(self) -> DataFrame:
+        """Per document: `doc_id`, `n_shingles` and `component_id`, the lowest id that it reaches by links.
+
+        This doesn't need every link, so a group of near copies costs in proportion to its size.
+        """
+        labels = connected_components(self._spanning_links())
+        lowest = labels.groupBy("component").agg(F.min("vertex").alias("lowest"))
+        labelled = self._per_document(lookup(labels, lowest, "component").withColumnRenamed("vertex", "class_id"))
+        return labelled.select("doc_id", "n_shingles", F.coalesce("lowest", "class_id").alias("component_id"))
+
+    def links(self) -> DataFrame:
+        """Every link between different sets: `class_id`, a higher `other_id`, `n_shared` and `n_union`.
+
+        Documents with equal sets form a class, which its lowest id stands for. Where only groups are wanted,
+        `components` is far cheaper, because near copies may all link with each other.
+        """
+        width, percent = self._width, self._percent
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches).sort_by("doc_id")
+            ids, home, visited = (tile[name].to_numpy() for name in ("doc_id", "home", "block"))
+            for text, (partners, *sizes) in enumerate(links_of_each(tile["text"].combine_chunks(), width, percent)):
+                found = pa.record_batch([np.full(len(partners), ids[text]), ids[partners], *sizes], schema=_LINKS)
+                yield found.filter((partners > text) & (home[partners] == visited[text]))
+
+        hubs = self._members.groupBy("hub").agg(F.max("n_bytes").alias("n_bytes")).withColumn("doc_id", F.col("hub"))
+        _, dealt = _deal(self._members.unionByName(hubs), "block", self._block_bytes)
+        meeting = F.sort_array(F.array("home", "block"))
+        seats = _in_every(dealt.withColumn("home", F.col("block")), "block").withColumn("meeting", meeting)
+        tiles = self._with_texts(seats).groupBy("hub", "meeting")
+        return tiles.applyInArrow(scan, from_arrow_schema(_LINKS)).distinct()
+
+    def link_counts(self) -> DataFrame:
+        """Per document: `doc_id`, its `class_id`, and `n_links`, the other documents that it links with."""
+        ends = self.links().selectExpr("stack(2, class_id, other_id, other_id, class_id) AS (class_id, other_id)")
+        partners = lookup(ends, self._classes.selectExpr("class_id AS other_id", "copies"), "other_id")
+        counted = self._per_document(partners.groupBy("class_id").agg(F.sum("copies").alias("different")))
+        return counted.selectExpr("doc_id", "class_id", "zeroifnull(copies - 1) + zeroifnull(different) AS n_links")
+
+    def _per_document(self, per_class: DataFrame) -> DataFrame:
+        documents = lookup(self._profiles, self._classes.join(per_class, "class_id", "left"), "fingerprint")
+        return documents.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+    def _spanning_links(self) -> DataFrame:
+        """Edges that connect exactly what the links within the neighbourhoods connect.
+
+        Every block is scanned together with its hub. Members that are connected to the hub need not meet each
+        other, so in a neighbourhood of several blocks only the rest go on to meet every block.
+        """
+        counts, dealt = _deal(self._members, "block", self._block_bytes)
+        hubs = _in_every(counts.withColumn("doc_id", F.col("hub")), "block")
+        seats = dealt.unionByName(hubs, allowMissingColumns=True).withColumn("outer_block", F.lit(0))
+        is_outsider = F.expr("blocks > 1 AND NOT with_hub")
+        scanned, outsiders = materialize_measuring(self._group_tiles(seats), F.count_if(is_outsider))
+        if outsiders:
+            outer_counts, outer = _deal(scanned.where(is_outsider), "outer_block", self._block_bytes)
+            hosts = _in_every(lookup(dealt, outer_counts, "hub", "inner"), "outer_block")
+            seats = hosts.unionByName(_in_every(outer, "block"), allowMissingColumns=True)
+            scanned = scanned.union(materialize(self._group_tiles(seats)))
+        return scanned.where("root < doc_id").select(F.col("root").alias("src"), F.col("doc_id").alias("dst"))
+
+    def _group_tiles(self, seats: DataFrame) -> DataFrame:
+        """Each seat with the `root` that it reaches within its tile, and whether it is `with_hub` there."""
+        width, percent = self._width, self._percent
+
+        def scan(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            ids = tile["doc_id"].to_numpy()
+            roots = ids[linked_groups(tile["text"].combine_chunks(), width, percent)]
+            with_hub = np.isin(roots, roots[ids == tile["hub"].to_numpy()])
+            return tile.drop_columns("text").append_column("root", [roots]).append_column("with_hub", [with_hub])
+
+        seated = self._with_texts(seats.select("doc_id", *_TILE, "blocks", "n_bytes"))
+        schema = f"{seated.drop('text').schema.toNullable().toDDL()}, root bigint, with_hub boolean"
+        return seated.groupBy(*_TILE).applyInArrow(scan, schema)
+
+    def _with_texts(self, seats: DataFrame) -> DataFrame:
+        return self._texts.join(broadcast_if_few(*materialize_measuring(seats, F.count("*"))), "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep, with all its columns, the document with the lowest id of each of the `jaccard_components`."""
+    """Keep, with all its columns, the document with the lowest id of each component of the `JaccardJoin`."""
     docs = one_row_per_id(docs)
-    later = jaccard_components(docs, width, percent).where("component_id < doc_id").select("doc_id")
+    later = JaccardJoin(docs, width, percent).components().where("component_id < doc_id").select("doc_id")
     dropped, count = materialize_measuring(later, F.count("*"))
     return docs.join(broadcast_if_few(dropped, count), docs["doc_id"] == dropped["doc_id"], "anti")
 
@@ -112,38 +198,6 @@ def _neighbourhoods(postings: DataFrame, percent: int) -> DataFrame:
     return materialize(within_reach.select("hub", "doc_id", "n_bytes").distinct())
 
 
-def _spanning_links(members: DataFrame, texts: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """Edges that connect exactly what the links within the neighbourhoods connect.
-
-    Every block is scanned together with its hub. Members that are connected to the hub need not meet each
-    other, so in a neighbourhood of several blocks only the rest go on to meet every block.
-    """
-
-    def scan(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids = tile["doc_id"].to_numpy()
-        roots = ids[linked_groups(tile["text"].combine_chunks(), width, percent)]
-        with_hub = np.isin(roots, roots[ids == tile["hub"].to_numpy()])
-        return tile.drop_columns("text").append_column("root", [roots]).append_column("with_hub", [with_hub])
-
-    def scan_tiles(seats: DataFrame) -> DataFrame:
-        seats, count = materialize_measuring(seats.select("doc_id", *_TILE, "blocks", "n_bytes"), F.count("*"))
-        schema = f"{seats.schema.toNullable().toDDL()}, root bigint, with_hub boolean"
-        return texts.join(broadcast_if_few(seats, count), "doc_id").groupBy(*_TILE).applyInArrow(scan, schema)
-
-    counts, dealt = _deal(members, "block", block_bytes)
-    hubs = _in_every(counts.withColumn("doc_id", F.col("hub")), "block")
-    seats = dealt.unionByName(hubs, allowMissingColumns=True).withColumn("outer_block", F.lit(0))
-    is_outsider = F.expr("blocks > 1 AND NOT with_hub")
-    scanned, outsiders = materialize_measuring(scan_tiles(seats), F.count_if(is_outsider))
-    if outsiders:
-        outer_counts, outer = _deal(scanned.where(is_outsider), "outer_block", block_bytes)
-        hosts = _in_every(lookup(dealt, outer_counts, "hub", "inner"), "outer_block")
-        seats = hosts.unionByName(_in_every(outer, "block"), allowMissingColumns=True)
-        scanned = scanned.union(materialize(scan_tiles(seats)))
-    return scanned.where("root < doc_id").select(F.col("root").alias("src"), F.col("doc_id").alias("dst"))
-
-
 def _deal(members: DataFrame, name: str, block_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The number of blocks that each hub's members need, and the members with their block."""
     needed = F.ceil(F.sum(F.col("n_bytes") + _ROW_BYTES) / block_bytes)

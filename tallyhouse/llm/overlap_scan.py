@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,7 +12,20 @@ from tallyhouse.llm.words import Words
 
 
 def linked_groups(texts: pa.Array, width: int, percent: int) -> np.ndarray:
-    """For each text, the position of the first text that it reaches by links. Every text must have a word."""
+    """For each text, the position of the first text that it reaches by links."""
+    groups = np.arange(len(texts))
+    for partners, _, _ in links_of_each(texts, width, percent):
+        met = groups[partners]
+        is_met = np.bincount(met, minlength=len(texts)) > 0
+        groups[is_met[groups]] = met.min()
+    return groups
+
+
+def links_of_each(texts: pa.Array, width: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text in turn, those that it links with, itself included, and the sizes of intersection and union.
+
+    Every text must have a word.
+    """
     ranks, counts = Words.of(texts, fold_case=True).shingle_ranks(width)
     postings = np.sort(ranks * len(texts) + np.repeat(np.arange(len(texts)), counts))
     shingles, members = np.divmod(postings[runs(postings)[0]], len(texts))
@@ -20,14 +35,12 @@ def linked_groups(texts: pa.Array, width: int, percent: int) -> np.ndarray:
     starts, listed = bounds_of(lengths), np.bincount(members, minlength=len(texts))
     lists_by_member = np.repeat(np.arange(len(lengths)), lengths)[np.argsort(members)]
 
-    groups = np.arange(len(texts))
     for text, own in enumerate(np.split(lists_by_member, bounds_of(listed)[1:-1])):
         together = np.bincount(members[ranges(starts[own], lengths[own])], minlength=len(texts))
-        differing, both_sizes = listed[text] + listed - 2 * together, sizes[text] + sizes
-        met = groups[100 * (both_sizes - differing) >= percent * (both_sizes + differing)]
-        is_met = np.bincount(met, minlength=len(texts)) > 0
-        groups[is_met[groups]] = met.min()
-    return groups
+        differing = listed[text] + listed - 2 * together
+        shared = (sizes[text] + sizes - differing) >> 1
+        partners = np.flatnonzero(100 * shared >= percent * (shared + differing))
+        yield partners, shared[partners], shared[partners] + differing[partners]
 
 
 def _short_lists(lengths: np.ndarray, members: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:

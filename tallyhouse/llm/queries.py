@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jaccard_join import jaccard_components
+from tallyhouse.llm.jaccard_join import JaccardJoin
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.quality_rules import judge_documents
 from tallyhouse.llm.recipes import CONTEXT_TOKENS, packing_layout, standard_encoding, standard_mix
@@ -44,7 +44,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.9 on three-word shingles."""
-    return jaccard_components(_documents(spark, data_dir), width=3, percent=90)
+    return JaccardJoin(_documents(spark, data_dir), width=3, percent=90).components()
 
 
 def token_matrices(

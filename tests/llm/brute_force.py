@@ -31,17 +31,27 @@ def token_ids(text: str | None) -> list[int]:
     return [*tokenizer(standard_encoding().path).encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def jaccard_components(texts: Texts, width: int, percent: int) -> dict[int, tuple[int, int]]:
+def shingle_sets(texts: Texts, width: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts:
         words = [word.encode().lower().decode() for word in words_of(text)]
         sets[doc_id] = set(windows_of(words, min(width, len(words)))) if words else set()
+    return sets
+
+
+def jaccard_links(sets: dict[int, set], percent: int) -> list[tuple[int, int, int, int]]:
+    """The two ids of every link, in rising order, with the sizes of their intersection and union."""
+    overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sorted(sets), 2))
+    sized = ((one, other, shared, len(sets[one]) + len(sets[other]) - shared) for one, other, shared in overlaps)
+    return [(one, other, shared, union) for one, other, shared, union in sized if 100 * shared >= percent * union > 0]
+
+
+def jaccard_components(texts: Texts, width: int, percent: int) -> dict[int, tuple[int, int]]:
+    sets = shingle_sets(texts, width)
     component = {doc_id: doc_id for doc_id in sets}
-    for one, other in combinations(sets, 2):
-        common = len(sets[one] & sets[other])
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            low, high = sorted((component[one], component[other]))
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+    for one, other, _, _ in jaccard_links(sets, percent):
+        low, high = sorted((component[one], component[other]))
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return {doc_id: (len(sets[doc_id]), component[doc_id]) for doc_id in sets}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, jaccard_components
+from tallyhouse.llm.jaccard_join import JaccardJoin, cheapest_boundary, drop_near_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.words import Words
 from tests.llm import brute_force
@@ -39,10 +40,20 @@ def test_shingles_get_equal_numbers_exactly_if_their_words_are_equal(texts, widt
 def test_components_equal_those_of_all_pairs_on_every_route(spark, large_routes, width, percent, boundary):
     texts = tangled(seed=percent + width)
     docs = documents(spark, [*texts, *texts[:20], (None, "one")])
-    found = jaccard_components(docs, width, percent, boundary, block_bytes=12_000)
+    found = JaccardJoin(docs, width, percent, boundary, block_bytes=12_000).components()
     assert by_id(found) == brute_force.jaccard_components(texts, width, percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark, large_routes):
+    texts = tangled(seed=5)
+    expected = brute_force.jaccard_links(brute_force.shingle_sets(texts, 3), 80)
+    join = JaccardJoin(documents(spark, texts), 3, 80, boundary=60, block_bytes=30_000)
+    counted, degrees = by_id(join.link_counts()), Counter(doc_id for link in expected for doc_id in link[:2])
+    copied = {other: one for one, other, shared, union in reversed(expected) if shared == union}
+    assert counted == {doc_id: (copied.get(doc_id, doc_id), degrees[doc_id]) for doc_id, _ in texts}
+    assert sorted(join.links().collect()) == [link for link in expected if not copied.keys() & link[:2]]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     one, other = prose(random.Random(1), 14), prose(random.Random(2), 18)
     texts = list(enumerate(map(" ".join, [one, one[:12], other, other[:15], [], []])))
@@ -96,5 +107,7 @@ def test_the_sample_loses_the_passages_that_brute_force_finds(spark, sample, sam
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, "")]])
 def test_tables_without_words_pass_through(spark, texts):
     docs = documents(spark, texts, clashing=False)
-    assert by_id(jaccard_components(docs)) == {doc_id: (0, doc_id) for doc_id, _ in texts}
+    join = JaccardJoin(docs)
+    assert by_id(join.components()) == {doc_id: (0, doc_id) for doc_id, _ in texts}
+    assert by_id(join.link_counts()) == {doc_id: (doc_id, 0) for doc_id, _ in texts}
     assert by_id(remove_repeated_passages(docs)) == {doc_id: (text, 0, 0, []) for doc_id, text in texts}
