@@ -61,23 +61,24 @@ def replay_without_overdraft(openings: DataFrame, legs: DataFrame, order: Sequen
 def _settle(legs: DataFrame, order: Sequence[str]) -> DataFrame:
     """The outcome of every segment of the hot accounts, replayed from its true entry balance."""
 
-    def replay_from(entries: DataFrame) -> DataFrame:
+    def replay_from(entries: DataFrame, their_legs: DataFrame) -> DataFrame:
         # There are at most two segments per shuffle partition.
-        entered = legs.join(F.broadcast(entries.select(*_SEGMENT, "entry")), _SEGMENT)
-        return _replay(entered, order)
+        return _replay(their_legs.join(F.broadcast(entries.select(*_SEGMENT, "entry")), _SEGMENT), order)
 
     # The first guess is that nothing was refused before the segment.
     unrefused = legs.groupBy(*_SEGMENT, "opening").agg(F.sum(F.col("cents").cast(_CENTS)).alias("net"))
-    outcomes = replay_from(unrefused.withColumn("entry", _entry()))
+    outcomes = replay_from(unrefused.withColumn("entry", _entry()), legs)
     is_stale = F.expr("coalesce(entry < holds_from OR entry >= holds_below, false)")
     place = F.count_if(is_stale).over(Window.partitionBy("account_id").orderBy("segment"))
     lookahead = 4 * shuffle_partitions(legs.sparkSession)
     while True:
         ranked = outcomes.withColumn("entry", _entry()).withColumn("is_due", is_stale & (place <= lookahead))
-        checked, due = materialize_measuring(ranked, F.count_if("is_due"))
+        checked, due = materialize_measuring(ranked, F.collect_set(F.when(F.col("is_due"), F.col("segment"))))
         if not due:
             return checked
-        outcomes = checked.where("NOT is_due").drop("entry", "is_due").unionByName(replay_from(checked.where("is_due")))
+        # Each segment is stored in files of its own, so only the due ones are read.
+        replayed = replay_from(checked.where("is_due"), legs.where(F.col("segment").isin(due)))
+        outcomes = checked.where("NOT is_due").drop("entry", "is_due").unionByName(replayed)
         # Where guesses keep failing, guessing less far ahead keeps the total work linear in the legs.
         lookahead = max(1, lookahead // 2)
 
