@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import small_batches
 from tallyhouse.llm.frames import broadcast_if_few, ids_and_texts, one_row_per_id
 from tallyhouse.llm.frequent import find_frequent_shingles
-from tallyhouse.llm.super_kmers import SPANS, SUPER_KMERS, WindowCounter
+from tallyhouse.llm.super_kmers import SUPER_KMERS, WindowCounter
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.frames import map_in_arrow, on_all_cores
+from tallyhouse.operators.frames import dealt_evenly, map_in_arrow, on_all_cores
 from tallyhouse.storage.scratch import materialize_measuring
 
 _MINIMISER_WORDS = 6
@@ -25,19 +25,19 @@ _DICTIONARY_SNIPPETS = 8_000
 _SNIPPET_CHARACTERS = 500
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: int = 2 << 20) -> DataFrame:
     """Cut from each `text` every word in a run of `window` words that a document with a lower `doc_id` has too.
 
     Windows are judged on the input, whatever white space parts their words, and repeats within one
     document alone stay. Adds `n_words` of the input, `n_removed`, and the `removed` spans of word positions.
     A text that loses nothing, such as a null, empty or short one, is returned as it is. Rows without an id
-    are left out, rows that share one count as one document, and an empty table stays empty.
+    are left out, rows that share one count as one document, and an empty table stays empty. Other columns
+    pass through. `bucket_bytes` bounds the memory of a task and changes only the cost.
     """
     docs = one_row_per_id(docs).drop("n_words", "n_removed", "removed")
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
-    removals, count = materialize_measuring(
-        repeated_spans(docs, window).groupBy("doc_id").agg(spans), F.zeroifnull(F.sum(F.size("removed")))
-    )
+    per_document = repeated_spans(docs, window, bucket_bytes).groupBy("doc_id").agg(spans)
+    removals, count = materialize_measuring(per_document, F.zeroifnull(F.sum(F.size("removed"))))
     rows = docs.select("doc_id", F.struct("*").dropFields("text").alias("row"), F.col("text").alias("text"))
     marked = rows.join(broadcast_if_few(removals, count), "doc_id", "left").select("row", "removed", "text")
     cut = marked.mapInArrow(_cut_spans, marked.withColumn("n_words", F.lit(None).cast("bigint")).schema.toNullable())
@@ -50,14 +50,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """The longest runs of words to remove, from `start` up to `end`, for documents with distinct ids."""
+def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """The longest runs of words to remove, from `start` up to `end`, for documents with distinct ids.
+
+    The rare bucket with too many different strings is dealt out again, window by window.
+    """
     if window < 1:
         raise ValueError("a window must hold at least one word")
     texts, width = ids_and_texts(docs), min(_MINIMISER_WORDS, window)
-    counter = WindowCounter(window, width, find_frequent_shingles(texts, width), _packing_dictionary(texts))
+    frequent = find_frequent_shingles(texts, width)
+    counter = WindowCounter(window, width, frequent, _packing_dictionary(texts), bucket_bytes)
     strings = map_in_arrow(on_all_cores(texts), counter.cut, SUPER_KMERS)
-    found = map_in_arrow(strings.repartition("minimiser").sortWithinPartitions("minimiser"), counter.repeats, SPANS)
+    found, unjudged = materialize_measuring(_judged_in_buckets(strings, counter), F.count("packed"))
+    if unjudged:
+        counter = counter.by_whole_windows()
+        windows = map_in_arrow(dealt_evenly(found.where("packed IS NOT NULL")), counter.recut, SUPER_KMERS)
+        found = found.where("packed IS NULL").union(_judged_in_buckets(windows, counter))
 
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -66,6 +74,11 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return passages.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("passage")
 
 
+def _judged_in_buckets(strings: DataFrame, counter: WindowCounter) -> DataFrame:
+    in_buckets = strings.repartition("minimiser").sortWithinPartitions("minimiser")
+    return map_in_arrow(in_buckets, counter.repeats, SUPER_KMERS).drop("minimiser")
+
+
 def _packing_dictionary(texts: DataFrame) -> bytes:
     """Common strings from a bounded sample of snippets. They only make the packed strings smaller."""
     snippets = texts.where("text <> ''").select(F.substring("text", 1, _SNIPPET_CHARACTERS).cast("binary"))

@@ -8,7 +8,8 @@ al., "Memory efficient minimum substring partitioning", 2013, and Deorowicz et a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -30,54 +31,70 @@ SUPER_KMERS = pa.schema(
 )
 """The words from `start` up to `end` of a document. `packed` is null once they are known to be repeats."""
 
-SPANS = pa.schema([SUPER_KMERS.field(name) for name in ("doc_id", "start", "end")])
-
 _SORTED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class WindowCounter:
-    """The two task-side steps. Strings are packed without loss, by Zstandard with a shared `dictionary`."""
+    """The task-side steps. Strings are packed without loss, by Zstandard with a shared `dictionary`."""
 
     window: int
     minimiser_width: int
     frequent: FrequentShingles
     dictionary: bytes
+    bucket_bytes: float
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn (doc_id, text) into super-k-mers, in which every window of a text lies exactly once."""
-        settings = zstandard.ZstdCompressionParameters(compression_level=1, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
-        pack = zstandard.ZstdCompressor(dict_data=self._dictionary(), compression_params=settings).compress
         for batch in small_batches(batches, "text"):
-            words = Words.of(batch["text"])
-            windows = np.maximum(words.counts - self.window + 1, 0)
-            minimisers = self._minimisers(words, windows)
-            texts = np.repeat(np.arange(len(batch)), windows)
-            firsts, lengths = runs(minimisers, texts)
-            text = texts[firsts]
-            starts = firsts - bounds_of(windows)[text]
-            ends = starts + lengths + self.window - 1
-            data, base = words.data.tobytes(), words.bounds[text]
-            edges = zip(words.starts[base + starts].tolist(), words.ends[base + ends - 1].tolist())
-            packed = pa.array([pack(data[low:high]) for low, high in edges], pa.binary())
-            columns = [minimisers[firsts], batch["doc_id"].take(text), starts.astype(np.int32), ends.astype(np.int32)]
-            yield _settle_copies(pa.record_batch([*columns, packed], schema=SUPER_KMERS))
+            yield self._super_kmers(batch["doc_id"], batch["text"], np.zeros(len(batch), np.int32))
 
     def repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From super-k-mers sorted by minimiser, the spans of windows that a lower `doc_id` has too.
 
-        Only the distinct strings of one minimiser are held beyond a batch.
+        Only the distinct strings of one minimiser are held beyond a batch. If they outgrow `bucket_bytes`,
+        all strings of that minimiser are passed on unjudged, still packed.
         """
-        waiting = pa.RecordBatch.from_pylist([], SUPER_KMERS)
+        waiting, crowded = pa.RecordBatch.from_pylist([], SUPER_KMERS), pa.array([], pa.int64())
         for batch in small_batches(batches, "packed", _SORTED_BYTES):
             strings = _settle_copies(pa.concat_batches([waiting, batch.cast(SUPER_KMERS)]))
-            yield strings.filter(strings["packed"].is_null()).select(SPANS.names)
-            strings = strings.filter(strings["packed"].is_valid())
+            passes = pc.or_(strings["packed"].is_null(), pc.is_in(strings["minimiser"], crowded))
+            yield strings.filter(passes)
+            strings = strings.filter(pc.invert(passes))
             may_continue = pc.equal(strings["minimiser"], batch["minimiser"][-1])
-            waiting = strings.filter(may_continue)
             yield self._repeated_windows(strings.filter(pc.invert(may_continue)))
+            waiting = strings.filter(may_continue)
+            if waiting.nbytes > self.bucket_bytes:
+                yield waiting
+                waiting, crowded = waiting[:0], batch["minimiser"][-1:]
         yield self._repeated_windows(waiting)
 
+    def by_whole_windows(self) -> WindowCounter:
+        """The counter in which a window is its own minimiser, so that a bucket holds nothing but copies."""
+        return replace(self, minimiser_width=self.window, bucket_bytes=inf)
+
+    def recut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the super-k-mers that another counter passed on into those of this one."""
+        for batch in small_batches(batches, "packed", _SORTED_BYTES // self.window + 1):
+            yield self._super_kmers(batch["doc_id"], self._unpacked(batch), batch["start"].to_numpy())
+
+    def _super_kmers(self, doc_ids: pa.Array, texts: pa.Array, words_before: np.ndarray) -> pa.RecordBatch:
+        words = Words.of(texts).single_spaced()
+        windows = np.maximum(words.counts - self.window + 1, 0)
+        minimisers, owners = self._minimisers(words, windows), np.repeat(np.arange(len(texts)), windows)
+        firsts, lengths = runs(minimisers, owners)
+        text = owners[firsts]
+        starts = firsts - bounds_of(windows)[text]
+        ends = starts + lengths + self.window - 1
+
+        settings = zstandard.ZstdCompressionParameters(compression_level=1, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
+        pack = zstandard.ZstdCompressor(dict_data=self._dictionary(), compression_params=settings).compress
+        data, base = words.data.tobytes(), words.bounds[text]
+        edges = zip(words.starts[base + starts].tolist(), words.ends[base + ends - 1].tolist())
+        packed = pa.array([pack(data[low:high]) for low, high in edges], pa.binary())
+        places = [doc_ids.take(text), words_before[text] + starts, words_before[text] + ends]
+        return _settle_copies(pa.record_batch([minimisers[firsts], *places, packed], schema=SUPER_KMERS))
+
     def _minimisers(self, words: Words, windows: np.ndarray) -> np.ndarray:
         """Frequent shingles rank last, so they gather only windows with no rarer one, which are mostly copies."""
         hashes, counts = words.shingle_hashes(self.minimiser_width)
@@ -92,15 +109,18 @@ class WindowCounter:
     def _repeated_windows(self, strings: pa.RecordBatch) -> pa.RecordBatch:
         _, sharing = runs(strings["minimiser"].to_numpy())
         strings = strings.filter(np.repeat(sharing > 1, sharing))
-        unpack = zstandard.ZstdDecompressor(self._dictionary(), format=zstandard.FORMAT_ZSTD1_MAGICLESS).decompress
-        texts = pa.array(map(unpack, strings["packed"].to_numpy(zero_copy_only=False)), pa.large_binary())
-        ranks, counts = Words.of(texts).shingle_ranks(self.window)
+        ranks, counts = Words.of(self._unpacked(strings)).shingle_ranks(self.window)
         docs = np.repeat(strings["doc_id"].to_numpy(), counts)
         repeated = docs > lowest_of_group(ranks, docs)
         docs, starts = docs[repeated], ranges(strings["start"].to_numpy(), counts)[repeated]
         firsts, lengths = runs(docs, starts - np.arange(len(starts)))
         ends = starts[firsts] + lengths + self.window - 1
-        return pa.record_batch([docs[firsts], starts[firsts].astype(np.int32), ends.astype(np.int32)], schema=SPANS)
+        columns = [docs[firsts], docs[firsts], starts[firsts], ends, pa.nulls(len(firsts), pa.binary())]
+        return pa.record_batch(columns, schema=SUPER_KMERS)
+
+    def _unpacked(self, strings: pa.RecordBatch) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor(self._dictionary(), format=zstandard.FORMAT_ZSTD1_MAGICLESS).decompress
+        return pa.array(map(unpack, strings["packed"].to_numpy(zero_copy_only=False)), pa.large_binary())
 
     def _dictionary(self) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(self.dictionary)

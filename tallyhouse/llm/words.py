@@ -33,7 +33,7 @@ class Words:
         data, text_bounds = bytes_of(texts)
         if fold_case:
             data = data | (data - np.uint8(ord("A")) < 26) * np.uint8(32)
-        inside = (data != 32) & (data - np.uint8(9) > 4)
+        inside = ~_is_blank(data)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[text_bounds] = False
@@ -45,6 +45,17 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def single_spaced(self) -> Words:
+        """The same words parted by single spaces, so that equal runs of words have equal bytes."""
+        is_kept = ~_is_blank(self.data)
+        is_kept[self.ends[self.ends < len(self.data)]] = True
+        follows_blank = self.starts[1:] > self.ends[:-1]
+        ends = np.cumsum(self.ends - self.starts)
+        ends[1:] += np.cumsum(follows_blank)
+        data = self.data[is_kept]
+        data[ends[:-1][follows_blank]] = ord(" ")
+        return Words(data, ends - (self.ends - self.starts), ends, self.bounds)
+
     def strings(self) -> pa.Array:
         """The bytes of every word."""
         words_and_gaps = binaries(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
@@ -106,3 +117,7 @@ class Words:
         filled = self.counts + missing
         counts = np.maximum(filled - width + 1, 0)
         return spaced, ranges(bounds_of(filled)[:-1], counts), counts
+
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) <= 4)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -12,13 +13,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.frequent import find_frequent_shingles
 from tallyhouse.llm.jaccard_join import JaccardJoin, cheapest_boundary, drop_near_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
+from tallyhouse.llm.super_kmers import WindowCounter
 from tallyhouse.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, documents, prose, tangled
 
 SPELLINGS = ["a", "A", "é", "\x00", "eightlet", "longer-than-sixteen-bytes", " ", "\n"]
+BLANKS = [" ", "\n", " \t\r"]
 
 
 def by_id(rows) -> dict:
@@ -36,6 +40,14 @@ def test_shingles_get_equal_numbers_exactly_if_their_words_are_equal(texts, widt
         assert len(set(zip(numbers.tolist(), shingles, strict=True))) == len(set(shingles)) == len(set(numbers))
 
 
+@given(st.lists(st.none() | st.lists(st.sampled_from(SPELLINGS)).map("".join)))
+def test_single_spacing_keeps_each_texts_words(texts):
+    words = Words.of(pa.array(texts, pa.string())).single_spaced()
+    for text, (first, end) in zip(texts, pairwise(words.bounds), strict=True):
+        spelled = words.data[words.starts[first] : words.ends[end - 1]].tobytes() if first < end else b""
+        assert spelled.decode() == " ".join(brute_force.words_of(text))
+
+
 @pytest.mark.parametrize("width, percent, boundary", [(3, 90, None), (5, 80, 60), (2, 55, 10**6), (3, 80, 0)])
 def test_components_equal_those_of_all_pairs_on_every_route(spark, large_routes, width, percent, boundary):
     texts = tangled(seed=percent + width)
@@ -74,11 +86,11 @@ def test_the_sample_is_grouped_like_by_all_pairs(spark, sample, sample_texts):
     assert by_id(queries.similar_documents(spark, sample)) == brute_force.jaccard_components(sample_texts, 3, 90)
 
 
-@pytest.mark.parametrize("window", [50, 9, 1])
-def test_passages_are_cut_as_by_brute_force(spark, large_routes, window):
+@pytest.mark.parametrize("window, bucket_bytes", [(50, 2 << 20), (9, 2 << 20), (1, 2 << 20), (12, 200)])
+def test_passages_are_cut_as_by_brute_force(spark, large_routes, window, bucket_bytes):
     texts = tangled(seed=window)
     docs = documents(spark, [*texts, *texts[:20], (None, "one")])
-    result = remove_repeated_passages(docs.withColumn("n_words", docs.text), window)
+    result = remove_repeated_passages(docs.withColumn("n_words", docs.text), window, bucket_bytes)
     assert result.columns == [*docs.columns, "n_words", "n_removed", "removed"]
     expected, originals, rows = brute_force.kept_words(texts, window), dict(texts), result.collect()
     assert sorted(row.doc_id for row in rows) == sorted(originals)
@@ -90,6 +102,19 @@ def test_passages_are_cut_as_by_brute_force(spark, large_routes, window):
         assert {row[name] for name in CLASHING} == {"mine"}
 
 
+def test_a_crowded_bucket_is_passed_on_and_rewrapped_copies_do_not_crowd_it(spark):
+    rng = random.Random(3)
+    counter = WindowCounter(20, 1, find_frequent_shingles(documents(spark, []), 1), b"", bucket_bytes=2000)
+
+    def unjudged(texts: list[str]) -> int:
+        rows = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(max_chunksize=1)
+        strings = pa.Table.from_batches(counter.cut(rows)).sort_by("minimiser").to_batches(max_chunksize=10)
+        return sum(len(batch["packed"].drop_null()) for batch in counter.repeats(strings))
+
+    assert unjudged([" ".join(["w0", "w1", *prose(rng, 18, vocabulary=2)]) for _ in range(100)]) == 100
+    assert unjudged(["".join(f"w{at}{rng.choice(BLANKS)}" for at in range(20)) for _ in range(100)]) == 0
+
+
 def test_the_layout_around_a_cut_survives(spark):
     texts = [(1, "p q r"), (2, "a\tb\np  q r c\n\nd"), (3, "x y z x y z")]
     cut = remove_repeated_passages(documents(spark, texts), window=3).select("doc_id", "text", "removed")
