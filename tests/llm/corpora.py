@@ -52,10 +52,10 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     return copy
 
 
-def tangled(seed: int) -> Texts:
+def tangled(seed: int, longest: int = 30_000) -> Texts:
     """Odd texts, a very long one, groups and chains of near copies, and a passage that many share."""
     rng = random.Random(seed)
-    passage, texts = prose(rng, 70), [prose(rng, 30_000)]
+    passage, texts = prose(rng, 70), [prose(rng, longest)]
     for size, copies in [(3, 4), (9, 8), (25, 15), (60, 12), (130, 70), (400, 6)]:
         base = prose(rng, size)
         texts += [edited(rng, base, rng.randrange(2 + size // 30)) for _ in range(copies)]
