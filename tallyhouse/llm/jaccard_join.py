@@ -56,7 +56,8 @@ class JaccardJoin:
         if width < 1 or not 50 < percent <= 100:
             raise ValueError("a shingle needs at least one word, and the similarity must be above 50 percent")
         self._width, self._percent, self._block_bytes = width, percent, block_bytes
-        self._texts = ids_and_texts(one_row_per_id(docs))
+        self.docs = one_row_per_id(docs)
+        self._texts = ids_and_texts(self.docs)
         sets = PrefixFilter(self._texts, width, percent)
         self._profiles = sets.profiles
         equal_sets = sets.profiles.where("n_shingles > 0").groupBy("fingerprint")
@@ -148,10 +149,10 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each component of the `JaccardJoin`."""
-    docs = one_row_per_id(docs)
-    later = JaccardJoin(docs, width, percent).components().where("component_id < doc_id").select("doc_id")
+    join = JaccardJoin(docs, width, percent)
+    later = join.components().where("component_id < doc_id").select("doc_id")
     dropped, count = materialize_measuring(later, F.count("*"))
-    return docs.join(broadcast_if_few(dropped, count), docs["doc_id"] == dropped["doc_id"], "anti")
+    return join.docs.join(broadcast_if_few(dropped, count), join.docs["doc_id"] == dropped["doc_id"], "anti")
 
 
 def cheapest_boundary(prefixes: DataFrame, percent: int) -> int:
