@@ -4,4 +4,4 @@ Row changes travel from broker messages to landed files, append-only raw logs, l
 type-2 snapshots and a checked star model. Reports, the ledger, fraud monitoring and models sit on top.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
