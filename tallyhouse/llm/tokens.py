@@ -6,18 +6,21 @@ known to break at word starts, each distinct word of a task is therefore encoded
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import binaries, bounds_of, bytes_of, ranges, small_batches
 from tallyhouse.llm.frames import ids_and_texts
@@ -35,6 +38,7 @@ PIECES = pa.schema(
 )
 
 _CACHED_BYTES = 8 << 20
+_WORDS_PER_RUN = 64
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _MAY_OPEN_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 _OPENS_VISIBLE = np.array([byte > 32 and byte not in _MAY_OPEN_WHITE_SPACE for byte in range(256)])
@@ -95,14 +99,25 @@ class Encoder:
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
         if self._known_bytes > _CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, chunks))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        results = self._tokenizer.encode_batch_fast([chunks[index].decode() for index in new], add_special_tokens=False)
-        for index, result in zip(new, results):
-            encoded[index] = self._known[chunks[index]] = np.array(result.ids, ID_TYPE).tobytes()
-            self._known_bytes += len(chunks[index])
-        return pa.array(encoded, pa.large_binary())
+        encoded = pa.array(list(map(self._known.get, _values(distinct))), pa.large_binary())
+        new = distinct.filter(encoded.is_null())
+        found = self._encode_in_runs(new) if self._breaks_at_words else self._encode_each(new)
+        self._known.update(zip(_values(new), _values(found)))
+        self._known_bytes += len(bytes_of(new)[0])
+        return pc.replace_with_mask(encoded, encoded.is_null(), found)
+
+    def _encode_in_runs(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as a word, so the tokenizer gets runs of words, and their lengths part the ids."""
+        data, bounds = bytes_of(words)
+        continues_run = _word_breaks(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        continues_run[::_WORDS_PER_RUN] = False
+        ids = bytes_of(self._encode_each(binaries(data, bounds[~continues_run])))[0].view(ID_TYPE)
+        return binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in _values(texts)]
+        return binaries(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -117,16 +132,28 @@ class Encoder:
     @cached_property
     def _breaks_at_words(self) -> bool:
         """Whether this is a plain byte-level tokenizer, of which no token spans a word break."""
-        definition = json.loads(self._definition.value)
-        splitter = definition["pre_tokenizer"] or {}
+        tokenizer = self._tokenizer
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
         return (
-            definition["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(map(_depends_on_neighbours, definition["added_tokens"]))
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and isinstance(model, BPE)
+            and splitter.use_regex
+            and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+            and not any(map(_depends_on_neighbours, tokenizer.get_added_tokens_decoder().values()))
         )
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id of a byte-level tokenizer stands for."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return lengths
+
 
 def token_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
     """Encode every row and cut its ids after each `capacity` of them, losing none.
@@ -149,6 +176,10 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _depends_on_neighbours(token: dict) -> bool:
-    spans_a_break = " " in token["content"] or "." in token["content"] or "," in token["content"]
-    return spans_a_break or token["lstrip"] or token["rstrip"] or token["single_word"]
+def _depends_on_neighbours(token: AddedToken) -> bool:
+    return any(mark in token.content for mark in " .,") or token.lstrip or token.rstrip or token.single_word
+
+
+def _values(strings: pa.Array) -> list[bytes]:
+    """Far faster than `to_pylist`, which makes an Arrow scalar of each."""
+    return strings.to_numpy(zero_copy_only=False).tolist()

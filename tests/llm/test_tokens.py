@@ -67,6 +67,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder_and_path,
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_a_fresh_encoder_parts_runs_of_awkward_words_rightly(spark):
+    texts = ["".join(letters) for letters in product(AWKWARD, repeat=3)]
+    ids, lengths = standard_encoding().encoder(spark).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == list(map(token_ids, texts))
+
+
 def test_special_tokens_in_a_text_can_count_as_text(spark):
     text, path = pa.array(["a <|endoftext|> b"]), standard_encoding().path
     assert 50256 in Encoding(path).encoder(spark).encode(text)[0]
