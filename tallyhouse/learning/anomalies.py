@@ -4,7 +4,7 @@ Three surprises, each a negative log-likelihood ratio, add up to the score:
 
 - amount: how far the log amount lies above the account's mean for that transaction type,
 - timing: how rarely the account books that type in this part of the day,
-- counterparty: a first transfer to someone, by an account that seldom pays anyone new.
+- counterparty: a first transfer to someone, by an account that has paid others and seldom anyone new.
 
 An account with little history borrows the habits of its peers: all accounts of its type. The habits
 are plain counts and sums, so learning is one aggregation and a transaction can be taken out again.
@@ -34,6 +34,7 @@ _HABIT = ["account_id", "kind"]
 _PEERS = ["account_type", "kind"]
 _PAYEE = ["account_id", "payee_id"]
 _TALLIES = {"count": "bigint", "total": "double", "squares": "double", "by_day_part": "array<bigint>"}
+_OWN_TALLIES = {**_TALLIES, "payees": "bigint", "opening_payment_id": "bigint"}
 
 
 def observations(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -62,16 +63,16 @@ class HabitModel:
     """The learned habits, as three tables in a folder."""
 
     def __init__(self, folder: Folder):
-        self.habits = StoredTable(
-            folder / "habits", {"account_id": "bigint", "kind": "string", **_TALLIES, "payees": "bigint"}
-        )
+        self.habits = StoredTable(folder / "habits", {"account_id": "bigint", "kind": "string", **_OWN_TALLIES})
         self.peers = StoredTable(folder / "peers", {**dict.fromkeys(_PEERS, "string"), **_TALLIES})
         self.payees = StoredTable(folder / "payees", dict.fromkeys([*_PAYEE, "first_payment_id"], "bigint"))
 
     def fit(self, observed: DataFrame) -> None:
         """Replace the stored habits by those of the sound ones among these `observations`."""
         observed = observed.where("defect IS NULL")
-        first_payment = F.min_by("transaction_id", F.struct(F.isnull("created_at"), "created_at", "transaction_id"))
+        booking_order = F.struct(F.isnull("created_at"), "created_at", "transaction_id")
+        first_payment = F.min_by("transaction_id", F.when(F.isnotnull("payee_id"), booking_order))
+        payments = [F.count_distinct("payee_id").alias("payees"), first_payment.alias("opening_payment_id")]
         by_payee = observed.dropna(subset="payee_id").groupBy(*_PAYEE)
         tallies = [
             F.count("*").alias("count"),
@@ -80,7 +81,7 @@ class HabitModel:
             F.array(*(F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS))).alias("by_day_part"),
         ]
         learned = {
-            self.habits: observed.groupBy(*_HABIT).agg(*tallies, F.count_distinct("payee_id").alias("payees")),
+            self.habits: observed.groupBy(*_HABIT).agg(*tallies, *payments),
             self.peers: observed.groupBy(*_PEERS).agg(*tallies),
             self.payees: by_payee.agg(first_payment.alias("first_payment_id")),
         }
@@ -92,7 +93,7 @@ class HabitModel:
         With `were_fitted`, each transaction is first taken out of its account's habits, so that a large
         one can't make itself look normal. A row with a defect is scored on whatever it does have.
         """
-        habits = self.habits.read().select(*_HABIT, F.struct(*_TALLIES, "payees").alias("own"))
+        habits = self.habits.read().select(*_HABIT, F.struct(*_OWN_TALLIES).alias("own"))
         peers = self.peers.read().select(*_PEERS, F.struct(*_TALLIES).alias("peer"))
         joined = lookup(lookup(lookup(observed, habits, _HABIT), peers, _PEERS), self.payees.read(), _PAYEE)
         itself = (F.lit(were_fitted) & F.isnull("defect")).cast("int")
@@ -150,4 +151,4 @@ def _timing_surprise(itself: Column) -> Column:
 def _counterparty_surprise(itself: Column) -> Column:
     is_first = F.col("payee_id").isNotNull() & F.expr("coalesce(first_payment_id = transaction_id, true)")
     payees, transfers = (F.zeroifnull(f"own.{tally}") - itself + 1 for tally in ("payees", "count"))
-    return F.when(is_first, -F.log(payees / transfers))
+    return F.when(is_first & F.expr("NOT own.opening_payment_id <=> transaction_id"), -F.log(payees / transfers))
