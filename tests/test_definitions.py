@@ -13,6 +13,8 @@ from tests.made_up import AS_IF_LARGE
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in sql_files()]
+# These report on every table at every stage, also on an empty one.
+FIXED_ROWS = {"load_counters": 4, "load_new_files_only": 9, "daily_warehouse_run": 8, "warehouse_apply_deletes": 24}
 
 
 @pytest.fixture(scope="module")
@@ -47,5 +49,4 @@ def test_query_accepts_empty_tables(outcomes, name):
     if name in DEFINED:
         assert_matches_sql(results[name].result(), standalone_sql(name), data_dir)
     else:
-        fixed_rows = {"load_counters": 4, "load_new_files_only": 9, "daily_warehouse_run": 8}
-        assert results[name].result().num_rows == fixed_rows.get(name, 0)
+        assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)
