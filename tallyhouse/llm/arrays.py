@@ -73,6 +73,7 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about `size` bytes of the column, or one longer value."""
     for batch in batches:
+        _return_free_memory()
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, count in zip(*runs(bounds_of(lengths)[:-1] // size)):
             yield batch.slice(start, count)
@@ -95,3 +96,9 @@ def text_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
             batch, characters = [], 0
     if batch:
         yield batch
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator and the system's would each keep their highest mark."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
