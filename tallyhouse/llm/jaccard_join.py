@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.frames import broadcast_if_few, ids_and_texts, one_row_per_id
 from tallyhouse.llm.overlap_scan import linked_groups, links_of_each
 from tallyhouse.llm.prefixes import PrefixFilter
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, materialize_measuring
@@ -31,6 +32,7 @@ _ROW_COST = 500
 _SIZE_STEP = 1.05
 # Counted on top of a text's bytes, so that a block of tiny texts is bounded in rows too.
 _ROW_BYTES = 1_000
+_SMALL_BLOCK_SHARE = 1 / 32
 _TILE = ("hub", "block", "outer_block")
 _LINKS = pa.schema(dict.fromkeys(("class_id", "other_id", "n_shared", "n_union"), pa.int64()))
 
@@ -114,17 +116,20 @@ class JaccardJoin:
         """Edges that connect exactly what the links within the neighbourhoods connect.
 
         Every block is scanned together with its hub. Members that are connected to the hub need not meet each
-        other, so in a neighbourhood of several blocks only the rest go on to meet every block.
+        other, so these blocks can be small. In a neighbourhood of several, only the rest go on to meet all
+        members, in blocks as large as their own, so that neither side is copied more than the other.
         """
-        counts, dealt = _deal(self._members, "block", self._block_bytes)
+        small_block = F.lit(self._block_bytes * _SMALL_BLOCK_SHARE)
+        counts, dealt = _deal(self._members, "block", small_block)
         hubs = _in_every(counts.withColumn("doc_id", F.col("hub")), "block")
-        seats = dealt.unionByName(hubs, allowMissingColumns=True).withColumn("outer_block", F.lit(0))
+        seats = union_all([dealt, hubs]).withColumn("outer_block", F.lit(0))
         is_outsider = F.expr("blocks > 1 AND NOT with_hub")
         scanned, outsiders = materialize_measuring(self._group_tiles(seats), F.count_if(is_outsider))
         if outsiders:
-            outer_counts, outer = _deal(scanned.where(is_outsider), "outer_block", self._block_bytes)
-            hosts = _in_every(lookup(dealt, outer_counts, "hub", "inner"), "outer_block")
-            seats = hosts.unionByName(_in_every(outer, "block"), allowMissingColumns=True)
+            outer_counts, outer = _deal(scanned.where(is_outsider).drop("blocks"), "outer_block", self._block_bytes)
+            visited = lookup(self._members, outer_counts, "hub", "inner")
+            counts, hosts = _deal(visited, "block", F.greatest(F.max("outer_block_bytes"), small_block))
+            seats = union_all([_in_every(hosts, "outer_block"), _in_every(lookup(outer, counts, "hub"), "block")])
             scanned = scanned.union(materialize(self._group_tiles(seats)))
         return scanned.where("root < doc_id").select(F.col("root").alias("src"), F.col("doc_id").alias("dst"))
 
@@ -199,10 +204,11 @@ def _neighbourhoods(postings: DataFrame, percent: int) -> DataFrame:
     return materialize(within_reach.select("hub", "doc_id", "n_bytes").distinct())
 
 
-def _deal(members: DataFrame, name: str, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The number of blocks that each hub's members need, and the members with their block."""
-    needed = F.ceil(F.sum(F.col("n_bytes") + _ROW_BYTES) / block_bytes)
-    counts = members.groupBy("hub").agg(F.least(needed, F.count("*")).alias(f"{name}s"))
+def _deal(members: DataFrame, name: str, block_bytes: Column | int) -> tuple[DataFrame, DataFrame]:
+    """The number and mean size of the blocks that each hub's members need, and the members with their block."""
+    total = F.sum(F.col("n_bytes") + _ROW_BYTES)
+    blocks = F.least(F.ceil(total / block_bytes), F.count("*"))
+    counts = members.groupBy("hub").agg(blocks.alias(f"{name}s"), (total / blocks).alias(f"{name}_bytes"))
     return counts, lookup(members, counts, "hub").withColumn(name, F.pmod(F.xxhash64("doc_id"), f"{name}s"))
 
 
