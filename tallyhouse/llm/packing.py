@@ -18,6 +18,7 @@ from tallyhouse.llm.tokens import ID_TYPE, Encoding, token_pieces
 from tallyhouse.storage.scratch import materialize
 
 _LENGTH_CLASSES = 512
+_STRETCHES_PER_TASK = 8
 _OPENINGS = pa.schema(dict.fromkeys(("size", "first_rank", "end_rank", "per_sequence", "first_sequence"), pa.int64()))
 
 
@@ -49,7 +50,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     # The plan has a few patterns per length class, however large the corpus is.
     openings = F.broadcast(spark.createDataFrame(_openings(sizes, cutting_plan(sizes, demand, room))))
 
-    ranked = with_total_before(stored, "rank", ["size"], ["draw", "row"])
+    # A class is ranked in as many stretches as its share of the pieces calls for, so few totals have to meet.
+    fineness = np.zeros(room + 1)
+    fineness[sizes] = np.minimum(_STRETCHES_PER_TASK * demand / demand.sum(), 1)
+    stretch = F.floor(F.col("stretch") * F.lit(fineness)[F.col("size")])
+    ranked = with_total_before(stored.withColumn("stretch", stretch), "rank", ["size"], ["draw", "row"])
     matched = ranked.join(openings, "size").where("rank >= first_rank AND rank < end_rank")
     assigned = matched.selectExpr("row", "rank", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("row.length"), "rank")
