@@ -44,7 +44,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert {row.doc_id: row.text for row in cut} == expected
     assert all((row.text, row.n_chars, row.slot) == (expected[row.doc_id], len(row.text), "mine") for row in mixed)
     copies, tokens = Counter(row.doc_id for row in mixed), Counter()
-    assert {copies[key] for key in expected if key % 2 == 0} == {2} and max(copies[key] for key in range(1, 30, 2)) == 1
+    # Of 1.5 * 3160 words, the even source gives twice its 1458. That leaves 1824 for the 1702 of the other.
+    odd = {key: len(text.split()) for key, text in expected.items() if key % 2}
+    assert {copies[key] for key in expected.keys() - odd} == {2} and min(copies[key] for key in odd) == 1
+    assert sum(odd.values()) == 1702 and abs(sum(copies[key] * odd[key] for key in odd) - 1824) <= 60
     for piece in packed:
         tokens[piece.doc_id] += piece.length
     assert tokens == {key: count * len(token_ids(expected[key])) for key, count in copies.items()}
@@ -57,6 +60,14 @@ def test_each_stage_accepts_odd_rows(spark, name, stage):
     assert len(stage(spark, docs, "unused").collect()) in counts.get(name, range(6, 15))
 
 
+def test_a_very_long_text_runs_through_whole_and_its_copy_goes(spark, tmp_path):
+    rng = random.Random(1)
+    text = " ".join(f"the {''.join(rng.choices('abcdefgh', k=7))}" for _ in range(100_000))
+    corpus(spark, [(1, text), (2, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "start", "length").distinct().collect()
+    assert {piece.doc_id for piece in pieces} == {1} and sum(piece.length for piece in pieces) == len(token_ids(text))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
