@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Texts of any length are read whole, and
+an empty table stays empty. The three stages in the middle leave out rows without a `doc_id`, and of rows
+that share one they take that with the greatest text.
 """
 
 from __future__ import annotations
@@ -17,17 +19,23 @@ from tallyhouse.storage.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that break no quality rule. Null and empty texts are too short."""
+    """Keep the rows that break no quality rule. Null and empty texts are too short; repeats are judged alike."""
     return judge_documents(_beside_row(docs, "text")).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id among documents linked by a similarity of 0.8 on five-word shingles, once."""
+    """Keep the lowest id among documents linked by a similarity of 0.8 or more on five-word shingles.
+
+    A text without words, or a null one, links with nothing and stays.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 50 words that an earlier document holds too. A document that loses all its words goes."""
+    """Cut out runs of 50 words that a document with a lower id holds too, and bring `n_chars` up to date.
+
+    A document that loses all its words goes. One that never had any stays.
+    """
     without_text = F.col("document").withField("text", F.lit(""))
     cut = remove_repeated_passages(_beside_row(docs, "doc_id", "text").withColumn("document", without_text))
     document = F.col("document").withField("text", F.col("text"))
@@ -38,12 +46,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that each source meets its target. A repeat is a second row."""
+    """Repeat or leave out whole documents so that each source meets its target. A repeat is a second row.
+
+    The null source is a source like any other, and a document without words is never taken.
+    """
     return standard_mix(_beside_row(docs, "doc_id", "text", "source")).whole_documents().select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of 2048 tokens; one row per piece."""
+    """Pack every row, repeats included, into sequences of 2048 tokens; one row per piece.
+
+    A null or empty text gives a piece of just the end id, and a null `doc_id` stays null.
+    """
     return packing_layout(docs)
 
 
