@@ -40,7 +40,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
             (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("position"),
         )
     )
-    # One number per input partition and one per shard is all that the driver gathers and sends out.
+    # One number per input partition and one per shard is all that is gathered and broadcast.
     senders, counts = (column.to_numpy() for column in sent.groupBy("sender").count().toArrow().columns)
     sender_rows = np.zeros(senders.max(initial=0) + 1, np.int64)
     sender_rows[senders] = counts
