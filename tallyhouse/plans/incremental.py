@@ -127,7 +127,7 @@ class IncrementalFact:
         run_no = self.reached.next_version()
         noted = self._noted.changes(since=run_no)
         unread = [no_rows(self.spark, log.columns) for log in logs]
-        # Spark's reader takes its paths from the driver, however they are found.
+        # Spark's reader takes its paths as a list, however they are found.
         ranges = noted.groupBy("log_no", "since_micros", "until_micros").agg(F.collect_list("path")).collect()
         for number, since, until, paths in ranges:
             start, end = (F.timestamp_micros(F.lit(bound)) for bound in (since, until))

@@ -123,7 +123,7 @@ class RawLayer:
             for name, archive in archives.items()
         )
         with scratch_scope():
-            # Spark's reader takes its paths from the driver, however they are found.
+            # Spark's reader takes its paths as a list, however they are found.
             new, files = materialize_measuring(
                 entries.join(self.ledger(), FILE_IDENTITY, "anti"), F.collect_set(F.struct("table_name", "object_path"))
             )
