@@ -10,11 +10,11 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries import all_queries
-from tallyhouse.sources.dataset import MESSAGE_COLUMNS
+from tallyhouse.sources.dataset import MESSAGE_COLUMNS, REPAIR_COLUMNS
 from tallyhouse.streaming.current_state import FactUpserts, LatestAccounts
 from tallyhouse.streaming.replay import Inbox
 from tests.comparing import defined_rows, rows_of
-from tests.made_up import frame, message
+from tests.made_up import START, account_file, frame, message
 
 
 @pytest.fixture(autouse=True)
@@ -68,6 +68,33 @@ def test_two_days_of_messages_reach_the_marts(spark, folder, capsys):
     assert "fct_transactions/v0000000000" in capsys.readouterr().out
 
 
+def test_a_warehouse_is_repaired_salvaged_erased_and_sliced(spark, folder, tmp_path):
+    inbox, feed = Inbox(folder / "messages", MESSAGE_COLUMNS), ["--location", f"{folder}/feed"]
+    warehouse = ["--warehouse", f"{folder}/warehouse", "--catalog-name", "looked_after"]
+    landing = ["--landing", f"{folder}/feed/landed"]
+    # The unusable message, its repair and the file with a missing id are made up.
+    removal = message({"op": "d", "ts_ms": 2000, "before": {"account_id": 3}}, 2)
+    deposit = image("transactions", 0, transaction_id=5, account_id=4, run_type="deposit", amount=12.5)
+    inbox.deliver(frame(spark, MESSAGE_COLUMNS, [image("account", 0, account_id=3), message("{", 1), removal, deposit]))
+    repair = image("account", 1, account_id=4, account_type="savings") | {"repaired_at": START}
+    frame(spark, REPAIR_COLUMNS, [repair]).write.parquet(f"{folder}/repairs")
+
+    main(["land", "--messages", str(inbox.folder), *feed])
+    main(["repair", *feed, "--repairs", f"{folder}/repairs"])
+    (tmp_path / "work/feed/landed/account/faulty.parquet").write_bytes(account_file(account_id=[6, None]))
+    main(["load", *warehouse, *landing])
+    main(["salvage", *warehouse, *landing])
+    main(["transform", *warehouse])
+    main(["erase", *warehouse, *feed])
+    assert rows_of(spark.table("looked_after_analytics.dim_account"), "account_id") == [("4",), ("6",)]
+
+    main(["retirable", *warehouse, *landing, "--output", f"{folder}/decisions"])
+    kept = spark.read.parquet(f"{folder}/decisions").where("decision <> 'retired'")
+    assert rows_of(kept, "object_path", "decision") == [("account/faulty.parquet", "failed")]
+    main(["dashboard", *warehouse, "--account-type", "savings", "--until", "1971-01-01", "--output", f"{folder}/cards"])
+    assert rows_of(spark.read.parquet(f"{folder}/cards").where("visual = 'total_transactions'"), "value") == [(1,)]
+
+
 def test_imported_logs_feed_a_stateful_stream(spark, awkward_data, folder):
     warehouse = ["--warehouse", f"{folder}/warehouse", "--catalog-name", "imported"]
     for _ in range(2):
