@@ -17,14 +17,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how:
     partitions of `rows` into pieces, but only where both sides come straight from a shuffle and no later
     step depends on the join's partitioning. A dimension that was just reduced by the same key breaks the
     first condition, a following aggregation the second. Joining on the key's hash as well restores both.
+    One bit of it is enough for that, and unlike the whole hash all but vanishes from a compressed shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     left_types, right_types = dict(rows.dtypes), dict(dimension.dtypes)
     if any(left_types[name] != right_types[name] for name in keys):
         raise TypeError(f"{keys} must have the same types on both sides of a lookup")
-    hashed = F.xxhash64(*keys)
+    hashed = F.xxhash64(*keys).bitwiseAND(1)
     left, right = rows.withColumn(_KEY_HASH, hashed), dimension.withColumn(_KEY_HASH, hashed)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

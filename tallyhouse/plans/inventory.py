@@ -18,6 +18,9 @@ from tallyhouse.plans.staging import staging_name
 from tallyhouse.plans.warehouse import Warehouse, snapshot_name
 from tallyhouse.sources.landed_files import LOADED
 
+# The one way to spell a number, so that the ids '7' and '007' stay apart.
+_PLAIN_NUMBER = r"\A[1-9][0-9]{0,17}\z"
+
 
 class Model(NamedTuple):
     """A table's contents at one moment, which later runs don't alter, with the name of its own id."""
@@ -48,7 +51,7 @@ def snapshot_models(warehouse: Warehouse) -> list[Model]:
 
 def mart_models(warehouse: Warehouse) -> list[Model]:
     dimensions = [Model(dimension_name(table), table.key, warehouse.dimension(table)) for table in VERSIONED_TABLES]
-    return [*dimensions, Model(FACT, TRANSACTIONS.key, warehouse.fact())]
+    return [*dimensions, Model(FACT, TRANSACTIONS.key, warehouse.fact_table.read())]
 
 
 def stored_models(warehouse: Warehouse) -> list[Model]:
@@ -56,15 +59,25 @@ def stored_models(warehouse: Warehouse) -> list[Model]:
 
 
 def measure(models: Iterable[Model]) -> DataFrame:
-    """Per `model`, even an empty one: row_count, distinct_ids, newest_event and money_total."""
+    """Per `model`, even an empty one: row_count, distinct_ids, newest_event and money_total.
+
+    Ids are counted exactly, as bits in blocks of 64 numbers, so that neighbours share one shuffled row.
+    """
     models = list(models)
     names = literal_rows(models[0].rows.sparkSession, {"model": "string"}, [[model.name] for model in models])
     return (
         union_all([*map(_measurable, models), names])
-        .groupBy("model")
+        .groupBy("model", "block", "text_id")
         .agg(
             F.count("is_row").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
+            F.bit_or("bit").alias("bits"),
+            F.max("event_time").alias("event_time"),
+            F.sum("money").alias("money"),
+        )
+        .groupBy("model")
+        .agg(
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.bit_count("bits"))).alias("distinct_ids"),
             F.max("event_time").alias("newest_event"),
             money_sum("money").alias("money_total"),
         )
@@ -97,10 +110,15 @@ def load_growth(raw: RawLayer, load_no: int | None) -> DataFrame:
 
 def _measurable(model: Model) -> DataFrame:
     money = next((name for name in ("balance", "amount") if name in model.rows.columns), "NULL")
-    return model.rows.selectExpr(
+    key = F.col(model.key)
+    is_number = dict(model.rows.dtypes)[model.key] == "bigint"
+    number = key if is_number else F.when(key.cast("string").rlike(_PLAIN_NUMBER), key.cast("bigint"))
+    return model.rows.withColumn("_number", number).selectExpr(
         f"'{model.name}' AS model",
         "true AS is_row",
-        f"CAST({model.key} AS string) AS id",
+        "shiftright(_number, 6) AS block",
+        f"IF(_number IS NULL, CAST({model.key} AS string), NULL) AS text_id",
+        f"IF({model.key} IS NULL, 0L, shiftleft(1L, int(coalesce(_number, 0) & 63))) AS bit",
         "event_time",
         f"CAST({money} AS decimal(18,2)) AS money",
     )

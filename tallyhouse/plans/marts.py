@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import ORDER_COLUMNS, RawLogs, SourceTable
+from tallyhouse.bank import ORDER_COLUMNS, TRANSACTIONS, RawLogs, SourceTable
 from tallyhouse.operators.frames import pad_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import current_rows, staged_columns, with_model_names
@@ -54,10 +54,15 @@ def current_versions(dimension: DataFrame) -> DataFrame:
 def fact_rows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every transaction with its account's present owner, which is null if the account is unknown.
 
-    Both sides are `current_rows`, and the result has the stored layout.
+    `transactions` is the log, `accounts` are `current_rows`, and the result has the stored layout. Only ids
+    go to meet the accounts. Whole rows are shuffled once, to be staged, and stay in place for an upsert.
     """
-    owners = accounts.select("account_id", "customer_id")
-    return pad_to(lookup(with_model_names(transactions), owners, "account_id"), STORED_FACT_COLUMNS)
+    key, ownership = TRANSACTIONS.key, ("account_id", "customer_id")
+    owned = lookup(transactions.select(key, "account_id"), accounts.select(*ownership), "account_id", "inner")
+    # A correction may move a transaction to another account, so its staged row picks among their owners.
+    owners = owned.groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct(*ownership))).alias("owners"))
+    staged = with_model_names(current_rows(transactions, TRANSACTIONS)).join(owners, key, "left")
+    return pad_to(staged.withColumn("customer_id", F.try_element_at("owners", "account_id")), STORED_FACT_COLUMNS)
 
 
 class Marts(NamedTuple):

@@ -132,8 +132,9 @@ def dim_account_current(spark: SparkSession, data_dir: str, location: str | None
 def fct_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store one row per transaction, credited to whoever owns its account today, as the centre of the star."""
     warehouse = open_warehouse(spark, location)
-    current = (current_rows(read_log(spark, data_dir, table), table) for table in (TRANSACTIONS, ACCOUNT))
-    warehouse.upsert_fact(fact_rows(*current), datetime.now(UTC))
+    transactions, accounts = (read_log(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNT))
+    rows = fact_rows(transactions, current_rows(accounts, ACCOUNT))
+    warehouse.upsert_fact(rows, datetime.now(UTC), staged_from=transactions)
     return warehouse.fact()
 
 

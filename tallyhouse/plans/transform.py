@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.bank import ACCOUNT, TRANSACTIONS, VERSIONED_TABLES, RawLogs, SourceTable
+from tallyhouse.bank import ACCOUNT, VERSIONED_TABLES, RawLogs, SourceTable
 from tallyhouse.parallel import concurrently
 from tallyhouse.plans.marts import fact_rows
 from tallyhouse.plans.staging import current_rows, publish_staging_view
@@ -42,7 +42,7 @@ def run_transform(
     if "snapshots" not in layers and "marts" not in layers:
         return
     with scratch_scope():
-        current = {table: current_rows(changes, table) for table, changes in source.by_table()}
+        current = {table: current_rows(source.of(table), table) for table in VERSIONED_TABLES}
         if logs is None:
             current[ACCOUNT] = warehouse.current_accounts()
         elif "snapshots" in layers and "marts" in layers:
@@ -51,7 +51,8 @@ def run_transform(
         if "snapshots" in layers:
             take_snapshots(warehouse, current, run_at)
         if "marts" in layers:
-            from_logs = partial(warehouse.upsert_fact, fact_rows(current[TRANSACTIONS], current[ACCOUNT]))
+            rows = fact_rows(source.transactions, current[ACCOUNT])
+            from_logs = partial(warehouse.upsert_fact, rows, staged_from=source.transactions)
             build_marts(warehouse, partial(warehouse.update_fact if logs is None else from_logs, run_at, full_refresh))
             log.info("marts built at %s", run_at.isoformat())
 

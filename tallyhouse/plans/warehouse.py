@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import ACCOUNT, ORDER_COLUMNS, TRANSACTIONS, VERSIONED_TABLES, SourceTable
 from tallyhouse.functions.instants import instant, month_no
-from tallyhouse.operators.frames import cast_to
+from tallyhouse.operators.frames import cast_to, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.operators.versions import VALIDITY_COLUMNS, snapshot_changes
@@ -129,8 +129,8 @@ class Warehouse:
         loads, progress = self.raw.loads(), LoadProgress(self.fact_table)
         done, accounts = progress.reflected(loads), self.current_accounts()
         if full_refresh or not done or not self._current_accounts.has_version(done.input_version):
-            transactions = current_rows(self.raw.log(TRANSACTIONS), TRANSACTIONS)
-            self.upsert_fact(fact_rows(transactions, accounts), run_at, full_refresh)
+            transactions = self.raw.log(TRANSACTIONS)
+            self.upsert_fact(fact_rows(transactions, accounts), run_at, full_refresh, staged_from=transactions)
         elif done.last_load < max(loads, default=0):
             self._merge_loads_after(done, accounts, run_at)
         else:
@@ -138,13 +138,18 @@ class Warehouse:
             return
         progress.record(loads, self._current_accounts.next_version() - 1)
 
-    def upsert_fact(self, rows: DataFrame, run_at: datetime, full_refresh: bool = False) -> None:
+    def upsert_fact(
+        self, rows: DataFrame, run_at: datetime, full_refresh: bool = False, staged_from: DataFrame | None = None
+    ) -> None:
         """Insert or replace the fact rows of all of staging, by transaction id.
 
         A stored row that has left staging stays as it is from then on, unless this is a `full_refresh`.
+        The log that the rows were `staged_from` has the same ids, and tells them at less cost.
         """
         stamped = rows.withColumns(dict.fromkeys(_RUN_COLUMNS, instant(run_at)))
         stored = self.fact_table.read(before=0 if full_refresh else None)
+        if not full_refresh and self.fact_table.is_large():
+            stored = self._without_replaced_values(stored, rows if staged_from is None else staged_from)
         self.replace_fact(upsert(stored, stamped, [TRANSACTIONS.key], ["first_run_at"], list(ORDER_COLUMNS)))
 
     def replace_fact(self, rows: DataFrame) -> None:
@@ -173,6 +178,14 @@ class Warehouse:
         for mart in self.mart_tables:
             self._register_mart(mart)
 
+    def _without_replaced_values(self, stored: DataFrame, staged: DataFrame) -> DataFrame:
+        """Spare an upsert's shuffle what it would discard: a replaced row keeps only its id and first run."""
+        key = TRANSACTIONS.key
+        with scratch_scope():
+            departed = materialize(stored.select(key).join(staged.select(key).distinct(), key, "anti"))
+            may_stay = self.fact_table.near(departed, key)
+        return union_all([stored.where(may_stay), stored.where(~may_stay).select(key, "first_run_at")])
+
     def _merge_loads_after(self, done: Reflected, accounts: DataFrame, run_at: datetime) -> None:
         owners = accounts.selectExpr("account_id", "customer_id AS owner")
         former = self._current_accounts.read(before=done.input_version + 1).select("account_id", "customer_id")

@@ -106,10 +106,13 @@ class StoredTable:
 
     def near(self, values: DataFrame, name: str, margin: int = 0, spanned_by: tuple[str, str] | None = None) -> Column:
         """The `covering_ranges` of the values, unless this table is so small that scanning it is cheaper."""
+        return covering_ranges(values, name, margin, spanned_by) if self.is_large() else F.lit(True)
+
+    def is_large(self) -> bool:
+        """Whether it pays to work out which parts of this table a job can skip."""
         threshold = int(self.folder.spark.conf.get(PRUNE_FROM_BYTES, str(_DEFAULT_PRUNE_FROM_BYTES)))
         sizes = accumulate((self.folder / write.name).size_bytes() for write in self._live())
-        is_large = any(size >= threshold for size in sizes)
-        return covering_ranges(values, name, margin, spanned_by) if is_large else F.lit(True)
+        return any(size >= threshold for size in sizes)
 
     def unresolved(self, before: int | None = None) -> DataFrame:
         """A superset of the rows that needs no shuffle: it may still hold replaced and deleted ones."""

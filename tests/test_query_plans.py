@@ -15,10 +15,14 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.plans import queries as plans
+from tallyhouse.plans.transform import run_transform
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries import queries_in
 from tallyhouse.reports import queries as reports
 from tallyhouse.sources import messages
-from tallyhouse.sources.dataset import read_log, read_messages
+from tallyhouse.sources.dataset import read_log, read_logs, read_messages
+from tallyhouse.storage.tables import PRUNE_FROM_BYTES
+from tests.made_up import at
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
 
@@ -50,6 +54,17 @@ def test_an_upsert_does_not_shuffle_the_staged_rows_again(spark, sample):
     assert plan_of(merged, "simple").count("Exchange") == 2
 
 
+def test_a_run_shuffles_whole_transactions_once(spark, configure, awkward_data, folder, monkeypatch):
+    configure({**NO_BROADCAST, PRUNE_FROM_BYTES: 0})
+    warehouse, logs, written = Warehouse(spark, folder), read_logs(spark, awkward_data), []
+    run_transform(warehouse, at(days=1), ["marts"], logs)
+    monkeypatch.setattr(warehouse, "replace_fact", written.append)
+    run_transform(warehouse, at(days=2), ["marts"], logs)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan := plan_of(*written))
+    assert sum("amount" in columns or "new#" in columns for columns in shuffled) == 1
+    assert sum("amount" in columns for columns in re.findall(r"ReadSchema: (.*)", plan)) == 1
+
+
 def test_decoding_parses_a_message_once_without_python_or_a_shuffle(spark, sample):
     plan = plan_of(messages.flatten(messages.changes(messages.decode(read_messages(spark, sample)))))
     assert plan.count("from_json(StructField(pair") == 1

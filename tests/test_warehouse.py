@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import ACCOUNT, CUSTOMERS, TABLES, TRANSACTIONS, VERSIONED_TABLES
+from tallyhouse.plans import inventory
 from tallyhouse.plans.backfill import backfill_nightly
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.incremental import IncrementalFact
@@ -103,6 +104,37 @@ def test_the_fact_gains_late_owners_and_keeps_purged_rows_until_it_is_dropped(sp
     assert rows_of(warehouse.fact(), "transaction_id") == [("2",)]
 
 
+def test_a_large_fact_keeps_purged_rows_whole_and_follows_moved_transactions(spark, configure, warehouse):
+    configure({PRUNE_FROM_BYTES: 0})
+    accounts = [change(ACCOUNT, number, customer_id=10 * number) for number in (1, 2)]
+    booked = [change(TRANSACTIONS, number, account_id=1, amount=f"{number}.00") for number in range(1, 6)]
+    run_transform(warehouse, MONDAY, ["marts"], raw_logs(spark, account=accounts, transactions=booked))
+    moves = {2: 2, 3: 99, 4: None}
+    moved = [change(TRANSACTIONS, number, MONDAY, account_id=to, amount="9.00") for number, to in moves.items()]
+    run_transform(warehouse, TUESDAY, ["marts"], raw_logs(spark, account=accounts, transactions=booked[1:] + moved))
+    shown = ("transaction_id", "customer_id", "amount", "first_run_at", "last_run_at")
+    monday, tuesday = naive(MONDAY), naive(TUESDAY)
+    assert rows_of(warehouse.fact(with_runs=True), *shown) == [
+        ("1", "10", 1, monday, monday),
+        ("2", "20", 9, monday, tuesday),
+        ("3", None, 9, monday, tuesday),
+        ("4", None, 9, monday, tuesday),
+        ("5", "10", 5, monday, tuesday),
+    ]
+
+
+def test_the_inventory_counts_ids_of_any_size_and_spelling_exactly(spark):
+    ids = {
+        "bigint": [0, 1, 1, 63, 64, 65, -1, -64, 2**63 - 1, -(2**63), None],
+        "string": ["7", "7", "007", "+7", "7 ", "7\n", "71", "0", "-7", "", "x", "9" * 19, None],
+    }
+    rows = {kind: frame(spark, {"id": kind, "event_time": "timestamp"}, zip(values)) for kind, values in ids.items()}
+    rows["empty"] = rows["string"].limit(0)
+    figures = inventory.measure(inventory.Model(name, "id", model) for name, model in rows.items())
+    expected = [("bigint", 11, 9), ("empty", 0, 0), ("string", 13, 11)]
+    assert rows_of(figures, "model", "row_count", "distinct_ids") == expected
+
+
 def test_emptied_dimensions_return_with_all_versions(spark, warehouse):
     run_transform(warehouse, MONDAY, ["snapshots"], small_bank(spark))
     run_transform(warehouse, TUESDAY, logs=small_bank(spark, email="quill@example.test"))
