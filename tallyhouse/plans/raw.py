@@ -19,6 +19,7 @@ from tallyhouse.sources.feed_audits import EVENT_COLUMNS
 from tallyhouse.sources.file_audits import file_counters
 from tallyhouse.sources.landed_files import LEDGER_COLUMNS, LOADED, SALVAGED, loaded_columns
 from tallyhouse.sources.landing_folder import LandingFolder
+from tallyhouse.storage.encoding import write_options
 from tallyhouse.storage.scratch import materialize_measuring, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -179,7 +180,8 @@ class RawLayer:
             self.namespace.swap_in(name, table)
 
     def _write(self, name: str, rows: DataFrame, load_folder: str) -> None:
-        pad_to(rows, _LAYOUTS[name]).write.parquet(f"{load_folder}/{name}")
+        part = pad_to(rows, _LAYOUTS[name])
+        part.write.options(**write_options(part)).parquet(f"{load_folder}/{name}")
 
     def _all_loads(self) -> dict[int, str]:
         names = (name for name in self.folder.names() if name.startswith(_LOAD_PREFIX))

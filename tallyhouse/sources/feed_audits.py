@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.ordered import Timelines, running_count
 from tallyhouse.sources.messages import POSITION, changes, flatten, image_fields, per_table
+from tallyhouse.storage.encoding import write_options
 from tallyhouse.storage.scratch import materialize
 
 EVENT_COLUMNS = {
@@ -133,7 +134,9 @@ def last_events_with_state(events: DataFrame) -> DataFrame:
     The source cascades deletes down from customers to accounts to transactions, but the feed may lack
     the events of the cascade. A change that follows a delete revives the row.
     """
-    last_events = materialize(latest_by_key(events.where("row_id IS NOT NULL"), ["table_name", "row_id"]))
+    # The id leads, since a sort is fast only where its first column tells the rows apart.
+    latest = latest_by_key(events.where("row_id IS NOT NULL"), ["row_id", "table_name"])
+    last_events = materialize(latest, **write_options(latest))
 
     state = F.when(F.col("op") == DELETE_OP, "deleted").when(F.col("parent_gone"), "cascaded").otherwise("live")
     levels: list[DataFrame] = []

@@ -21,6 +21,7 @@ from tallyhouse.operators.frames import cast_to, computed_once, map_in_arrow
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import parquet_cells
 from tallyhouse.sources.messages import per_table
+from tallyhouse.storage.encoding import write_options
 from tallyhouse.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(parquet_cells)
@@ -87,7 +88,7 @@ class OpenedFiles:
 
         Storing the rejected paths tells Spark how few they are, so that the rows needn't be shuffled.
         """
-        records = materialize(self.records)
+        records = materialize(self.records, **write_options(self.records))
         return OpenedFiles(records, materialize(_rejected(records)))
 
     def without_bad_rows(self) -> OpenedFiles:
@@ -175,6 +176,15 @@ def _bad_columns_sql() -> str:
 
 @cache
 def _typed_columns() -> dict[str, Column]:
-    values = {name: from_text(F.col(name + parquet_cells.TEXT), sql_type) for name, sql_type in _CELL_COLUMNS.items()}
-    values |= {name: F.coalesce(name, values[name]) for name in _READY_COLUMNS}
+    values = {name: _typed_cell(name, sql_type) for name, sql_type in _CELL_COLUMNS.items()}
     return {"table_name": table_of_path(), "landed_at": F.timestamp_micros("landed_micros"), **values}
+
+
+def _typed_cell(name: str, sql_type: str) -> Column:
+    text = F.col(name + parquet_cells.TEXT)
+    if name not in _READY_COLUMNS:
+        return from_text(text, sql_type)
+    # Inlined, these conversions make one generated method too long for the JVM to compile, which slows
+    # even the rows that need none. A lambda keeps them out of it.
+    converted = F.transform(F.array(text), lambda cell: from_text(cell, sql_type))[0]
+    return F.coalesce(name, F.when(text.isNotNull(), converted))

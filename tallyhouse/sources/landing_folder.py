@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(folder_steps)
 
 _INDEX_COLUMNS = {"object_path": "string", "landed_at": "timestamp", "stored_path": "string"}
 _FILES_PER_TASK = 2_000
-_BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_TASK = 8 * 2**20
 
 
 class LandingFolder:

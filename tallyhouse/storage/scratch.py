@@ -62,8 +62,8 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from shared storage.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once and read them back from shared storage; `options` are the Parquet writer's.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint, the
     Parquet copy also gives later steps column pruning and true sizes for choosing joins.
@@ -71,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     root, scope = shared_folder(spark), _scope.get()
     folder = scope.enter_context(root.temporary_child("scratch")) if scope else root.session_child("scratch")
-    rows.write.mode("append").parquet(str(folder))
+    rows.write.mode("append").options(**options).parquet(str(folder))
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 

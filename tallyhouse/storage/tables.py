@@ -19,6 +19,7 @@ from tallyhouse.operators.frames import cast_to, no_rows, no_rows_sql
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.upsert import differences
+from tallyhouse.storage.encoding import write_options
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.pruning import covering_ranges
 from tallyhouse.storage.scratch import job_folder
@@ -242,7 +243,7 @@ class StoredTable:
     def _publish(self, write: _Write, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         with self.folder.publish(write.name) as draft:
             writer = rows.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)
-            writer.partitionBy(*partition_by).parquet(str(draft))
+            writer.options(**write_options(rows)).partitionBy(*partition_by).parquet(str(draft))
 
 
 def store(

@@ -14,6 +14,7 @@ from tallyhouse.operators.frames import on_all_cores, pad_to, union_all
 from tallyhouse.parallel import concurrently
 from tallyhouse.sources import messages
 from tallyhouse.sources.landing_folder import LandingFolder
+from tallyhouse.storage.encoding import write_options
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize, materialize_measuring
 from tallyhouse.storage.tables import StoredTable
@@ -117,7 +118,7 @@ class ChangeLanding(StreamJob):
         # Only the quarantine keeps the text, which is most of a message, so little is left to shuffle.
         texts = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("message_key", "message_value")}
         decoded = messages.flatten(messages.decode(on_all_cores(batch))).withColumns(texts)
-        arrived = materialize(decoded.distinct())
+        arrived = materialize(decoded.distinct(), **write_options(decoded))
         if batch_id == 0:
             return arrived
         seen = self._seen.read(batch_id).where(self._seen.streamed.near(arrived, "broker_day"))

@@ -14,6 +14,7 @@ from tallyhouse.bank import Columns, ddl
 from tallyhouse.operators.frames import cast_to
 from tallyhouse.parallel import concurrently
 from tallyhouse.sources.dataset import Archive, batch_bytes
+from tallyhouse.storage.encoding import write_options
 from tallyhouse.storage.folders import Folder
 from tallyhouse.streaming.job import StreamJob
 
@@ -33,8 +34,9 @@ class Inbox:
         """Add the rows, unless a delivery of that name has been made."""
         name = f"delivery-{name or uuid4().hex}"
         if not (self.folder / name).exists():
+            delivery = cast_to(rows, self.columns)
             with self.folder.publish(name) as draft:
-                cast_to(rows, self.columns).write.mode("append").parquet(str(draft))
+                delivery.write.mode("append").options(**write_options(delivery)).parquet(str(draft))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         spark = self.folder.spark

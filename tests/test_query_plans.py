@@ -20,11 +20,14 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries import queries_in
 from tallyhouse.reports import queries as reports
 from tallyhouse.sources import messages
-from tallyhouse.sources.dataset import read_log, read_logs, read_messages
+from tallyhouse.sources.dataset import read_landed_objects, read_log, read_logs, read_messages
+from tallyhouse.sources.landed_files import open_files
 from tallyhouse.storage.tables import PRUNE_FROM_BYTES
+from tallyhouse.streaming.replay import Inbox
 from tests.made_up import at
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+LONGEST_COMPILED_METHOD = 8000
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -71,6 +74,18 @@ def test_decoding_parses_a_message_once_without_python_or_a_shuffle(spark, sampl
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_a_load_generates_no_method_too_long_for_the_jvm_to_compile(spark, configure, awkward_data):
+    configure({"spark.sql.adaptive.enabled": False})
+    code = plan_of(open_files(read_landed_objects(spark, awkward_data)).records, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
+
+
+def test_several_tasks_can_share_one_delivered_file(spark, configure, folder):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    Inbox(folder, {"text": "string"}).deliver(spark.range(0, 200_000, 1, 1).selectExpr("sha2(string(id), 512) AS text"))
+    assert spark.read.parquet(f"{folder}/*").select(F.spark_partition_id()).distinct().count() >= 3
+
+
 @pytest.mark.parametrize("name", queries_in(reports))
 def test_reports_force_no_broadcast_but_that_of_a_top_list(spark, configure, small_sample, name):
     configure(NO_BROADCAST)
