@@ -36,9 +36,9 @@ def with_model_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(_RENAMED)
 
 
-def as_staged(current: DataFrame, table: SourceTable) -> DataFrame:
-    """Give `current_rows` the names and types of the staging model."""
-    return cast_to(with_model_names(current), staged_columns(table))
+def as_staged(current: DataFrame, table: SourceTable, key_type: str = "string") -> DataFrame:
+    """Give `current_rows` the names and types of the staging model, and their own id the `key_type`."""
+    return cast_to(with_model_names(current), staged_columns(table) | {table.key: key_type})
 
 
 def stage(log: DataFrame, table: SourceTable) -> DataFrame:

@@ -108,9 +108,13 @@ class Warehouse:
         return Marts(fact, *(dimensions if all_versions else map(current_versions, dimensions)))
 
     def take_snapshot(self, table: SourceTable, current: DataFrame, run_at: datetime) -> None:
-        """Merge a table's current rows into its snapshot, writing only the versions opened or closed."""
-        snapshot = self.snapshots[table]
-        changes = snapshot_changes(snapshot.read(), as_staged(current, table), table.key, table.tracked, run_at)
+        """Merge a table's current rows into its snapshot, writing only the versions opened or closed.
+
+        Ids are matched in the log's type, so that the rows stay in the partitions in which they were staged.
+        """
+        snapshot, key_type = self.snapshots[table], dict(current.dtypes)[table.key]
+        stored = cast_to(snapshot.read(), snapshot.columns | {table.key: key_type})
+        changes = snapshot_changes(stored, as_staged(current, table, key_type), table.key, table.tracked, run_at)
         if snapshot.exists():
             snapshot.merge(changes)
         else:

@@ -28,6 +28,8 @@ PRUNE_FROM_BYTES = "spark.tallyhouse.pruneFromBytes"
 """Session setting: the size of a table from which a lookup first works out which parts it can skip."""
 
 _DEFAULT_PRUNE_FROM_BYTES = 32 * 2**20
+# Every version stays on disk, so it is worth compressing well.
+_CODEC = "zstd"
 _FULL, _DELTA, _DROPPED = "full", "delta", "dropped"
 _WRITE_NAME = re.compile(rf"v(\d+)-({_FULL}|{_DELTA}|{_DROPPED})")
 _VERSION, _DELETED = "_version", "_deleted"
@@ -243,7 +245,7 @@ class StoredTable:
     def _publish(self, write: _Write, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         with self.folder.publish(write.name) as draft:
             writer = rows.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)
-            writer.options(**write_options(rows)).partitionBy(*partition_by).parquet(str(draft))
+            writer.options(**write_options(rows)).partitionBy(*partition_by).parquet(str(draft), compression=_CODEC)
 
 
 def store(

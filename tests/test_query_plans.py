@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bank import TRANSACTIONS
+from tallyhouse.bank import ACCOUNT, TRANSACTIONS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.upsert import upsert
@@ -68,6 +68,16 @@ def test_a_run_shuffles_whole_transactions_once(spark, configure, awkward_data,
     assert sum("amount" in columns for columns in re.findall(r"ReadSchema: (.*)", plan)) == 1
 
 
+def test_a_snapshot_merge_does_not_shuffle_the_staged_rows_again(spark, configure, awkward_data, folder, monkeypatch):
+    configure(NO_BROADCAST)
+    warehouse, merged = Warehouse(spark, folder), []
+    current = latest_by_key(read_log(spark, awkward_data, ACCOUNT), ACCOUNT.key)
+    warehouse.take_snapshot(ACCOUNT, current, at(days=1))
+    monkeypatch.setattr(warehouse.snapshots[ACCOUNT], "merge", merged.append)
+    warehouse.take_snapshot(ACCOUNT, current, at(days=2))
+    assert plan_of(*merged, "simple").count("Exchange") == 2
+
+
 def test_decoding_parses_a_message_once_without_python_or_a_shuffle(spark, sample):
     plan = plan_of(messages.flatten(messages.changes(messages.decode(read_messages(spark, sample)))))
     assert plan.count("from_json(StructField(pair") == 1

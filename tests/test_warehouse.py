@@ -150,6 +150,12 @@ def test_emptied_dimensions_return_with_all_versions(spark, warehouse):
     assert [result[2:] for result in failure.value.results] == [(0, "passed"), (1, "failed"), (None, "not_run")]
 
 
+def test_snapshots_and_marts_are_stored_with_zstd(spark, warehouse, tmp_path):
+    run_transform(warehouse, MONDAY, logs=small_bank(spark))
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
 def test_a_failing_layer_stops_the_later_ones(spark, warehouse):
     logs = small_bank(spark)
     with pytest.raises(Exception, match="made-up failure"):
